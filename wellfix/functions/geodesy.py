@@ -37,6 +37,7 @@ CLARKE_1866 = Ellipsoid(6378206.4, 6356583.8)
 # No two places on WGS84 are further apart than the poles are.
 LONGEST_GEODESIC_M = 20_003_932.0
 
+_LONGEST_CHORD_TEST_M = 2000
 _SHORT_LINE_DEGREES = 0.2
 _CONVERGED_RADIANS = 1e-12
 _ITERATIONS = 12
@@ -49,12 +50,16 @@ _LONGEST_ARC_RADIANS = 3.135
 
 def geocentric(lon: str, lat: str, ellipsoid: Ellipsoid = WGS84) -> tuple[Column, Column, Column]:
     """Earth-centred X, Y and Z in metres of a place at height zero."""
+    return tuple(map(F.expr, _geocentric(lon, lat, ellipsoid)))
+
+
+def _geocentric(lon: str, lat: str, ellipsoid: Ellipsoid) -> tuple[str, str, str]:
     phi, lam = f"radians({lat})", f"radians({lon})"
     normal = f"{ellipsoid.a}d / sqrt(1d - {ellipsoid.e2}d * pow(sin({phi}), 2d))"
     return (
-        F.expr(f"{normal} * cos({phi}) * cos({lam})"),
-        F.expr(f"{normal} * cos({phi}) * sin({lam})"),
-        F.expr(f"{normal} * {1 - ellipsoid.e2}d * sin({phi})"),
+        f"{normal} * cos({phi}) * cos({lam})",
+        f"{normal} * cos({phi}) * sin({lam})",
+        f"{normal} * {1 - ellipsoid.e2}d * sin({phi})",
     )
 
 
@@ -79,14 +84,30 @@ def geodesic_m(a: str, b: str) -> Column:
     lat_a, lat_b = f"{a}.lat", f"{b}.lat"
     lon_gap = f"abs({a}.lon - {b}.lon)"
     return F.expr(f"""
-        CASE WHEN abs({lat_a}) <= 90d AND abs({a}.lon) <= 180d
-              AND abs({lat_b}) <= 90d AND abs({b}.lon) <= 180d
+        CASE WHEN {_on_globe(a)} AND {_on_globe(b)}
         THEN if(greatest({lon_gap}, abs({lat_a} - {lat_b})) < {_SHORT_LINE_DEGREES}d,
                 {_short_line(lat_a, lat_b, lon_gap)},
                 {_long_line(lat_a, lat_b, lon_gap)})
         END""")
 
 
+def is_within(a: str, b: str, metres: float) -> Column:
+    """Whether `geodesic_m(a, b) <= metres`, for up to a few kilometres and without any iteration.
+
+    It compares the straight line between the points with the chord of an arc of that length.
+    """
+    if metres > _LONGEST_CHORD_TEST_M:
+        return geodesic_m(a, b) <= metres
+    ends = zip(_geocentric(f"{a}.lon", f"{a}.lat", WGS84), _geocentric(f"{b}.lon", f"{b}.lat", WGS84))
+    chord2 = " + ".join(f"pow({start} - {end}, 2d)" for start, end in ends)
+    limit = metres - metres**3 / (24 * WGS84.a**2)
+    return F.expr(f"CASE WHEN {_on_globe(a)} AND {_on_globe(b)} THEN {chord2} <= {limit**2}d END")
+
+
+def _on_globe(point: str) -> str:
+    return f"abs({point}.lat) <= 90d AND abs({point}.lon) <= 180d"
+
+
 def _short_line(lat_a: str, lat_b: str, lon_gap: str) -> str:
     """A series about the middle latitude, within two micrometres for lines of up to 30 km."""
     e2 = WGS84.e2

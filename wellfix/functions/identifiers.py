@@ -35,6 +35,16 @@ def leading_number(text: str) -> Column:
     return F.expr(f"regexp_substr(regexp_replace({text}, '[^0-9]+', ''), '^[0-9]{{10}}')")
 
 
+def repaired_number(text: str) -> Column:
+    """The well number in an identifier that may have separators or a bore, or lack a leading zero.
+
+    Null for the placeholder, and for identifiers that are cut short or hold letters.
+    """
+    digits = f"regexp_replace({text}, '[ -]+', '')"
+    padded = f"if(length({digits}) IN (9, 11, 13), concat('0', {digits}), {digits})"
+    return F.expr(rf"regexp_substr({padded}, r'\A(?!{PLACEHOLDER_NUMBER})[0-9]{{10}}(?=[0-9]{{0,4}}\z)')")
+
+
 def county_code(number: str) -> Column:
     """The part of a well number that names its county."""
     return F.expr(f"left({number}, 3)")

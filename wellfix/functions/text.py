@@ -69,3 +69,18 @@ def folder_name(text: str) -> Column:
     plain = _matches(text, f"[a-z0-9_]{{1,{_LONGEST_FOLDER_NAME}}}")
     readable = f"left(regexp_replace(lower({text}), '[^a-z0-9]+', '_'), {_LONGEST_FOLDER_NAME})"
     return F.expr(f"if({plain}, {text}, concat({readable}, '-', md5({text})))")
+
+
+def first_word(text: str) -> Column:
+    """The first run of letters and digits, in upper case. Vendors differ mostly in what they add after it."""
+    return F.expr(rf"upper(regexp_substr({text}, r'[\p{{L}}\p{{M}}\p{{N}}]+'))")
+
+
+def likeness(a: str, b: str) -> Column:
+    """1 for equal texts, 0.5 for texts a typing error apart, -1 for others and 0 if either is null."""
+    return F.expr(f"CASE WHEN {a} = {b} THEN 1d WHEN levenshtein({a}, {b}, 2) >= 0 THEN 0.5d WHEN {a} != {b} THEN -1d ELSE 0d END")
+
+
+def sameness(a: str, b: str) -> Column:
+    """1 for equal values, -1 for different ones and 0 if either is null."""
+    return F.expr(f"coalesce(2d * int({a} = {b}) - 1d, 0d)")

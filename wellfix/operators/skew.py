@@ -38,10 +38,10 @@ class HotKeys:
     slices: Mapping[int, int]
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
-        """Estimate the keys' sizes in one job that reads only the key columns."""
+    def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> "HotKeys":
+        """Estimate which keys have more than `limit` rows, in one job that reads only the key columns."""
         key_hash = f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
-        limit = hot_key_rows(rows.sparkSession)
+        limit = limit or hot_key_rows(rows.sparkSession)
         fraction = min(1.0, _PROBES_PER_SLICE / limit)
         largest = (
             rows.selectExpr(f"{key_hash} AS key_hash")
@@ -90,17 +90,41 @@ def spread_join(
     if not hot:
         return many.join(few, list(keys), how)
 
-    salted = many.withColumns({"_salt": hot.salt(many), "_matched": F.lit(True)})
-    can_match = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    copies = F.when(can_match, hot.slice_count()).otherwise(1)
-    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salted, repeated = _salt(many.withColumn("_matched", F.lit(True)), few, keys, hot, "_salt")
     joined = salted.join(repeated, [*keys, "_salt"], how)
     if how == "right":
         # A repeated row has partners, even if one of its slices happens to be empty.
-        joined = joined.where(F.col("_matched") | (copies == 1))
+        joined = joined.where(F.col("_matched") | (_copies(keys, hot) == 1))
     return joined.drop("_salt", "_matched")
 
 
+def spread_pairs(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which both sides may be hot: such a key's pairs are computed block by block."""
+    # A block of this many rows on each side yields a hundred times the rows of one slice.
+    limit = math.isqrt(100 * hot_key_rows(left.sparkSession))
+    hot_left, hot_right = HotKeys.find(left, keys, limit), HotKeys.find(right, keys, limit)
+    salts = []
+    if hot_left:
+        left, right = _salt(left, right, keys, hot_left, "_left_salt")
+        salts.append("_left_salt")
+    if hot_right:
+        right, left = _salt(right, left, keys, hot_right, "_right_salt")
+        salts.append("_right_salt")
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def _copies(keys: Sequence[str], hot: HotKeys) -> Column:
+    can_match = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    return F.when(can_match, hot.slice_count()).otherwise(1)
+
+
+def _salt(
+    many: DataFrame, few: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
+) -> tuple[DataFrame, DataFrame]:
+    every_slice = F.explode(F.sequence(F.lit(0), _copies(keys, hot) - 1))
+    return many.withColumn(name, hot.salt(many)), few.withColumn(name, every_slice)
+
+
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows together for a partitioned write, but give a hot key several tasks."""
     hot = HotKeys.find(rows, keys)
@@ -128,3 +152,11 @@ def top_per_key(
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(f"{rank} <= {count:d}")
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as the SQL expression `times`, at least 1, says. Many copies take several tasks."""
+    limit = hot_key_rows(rows.sparkSession)
+    chunks = rows.withColumn("_from", F.expr(f"explode(sequence(1L, {times}, {limit}L))")).hint("rebalance")
+    copies = F.expr(f"explode(sequence(_from, least(_from + {limit - 1}, {times})))")
+    return chunks.withColumn("_copy", copies).drop("_from", "_copy")

@@ -78,7 +78,7 @@ def schema_merge_append(
 ) -> DataFrame:
     """Append the SP files over several loads, widening the table as headers change, and describe its columns."""
     loader = bronze.ReportLoader(warehouse or Warehouse.scratch(spark))
-    for wave in arrival_waves(read_table(spark, data_dir, "sp_files"), "landed_at", waves):
+    for wave in arrival_waves(read_table(spark, data_dir, "sp_files"), "landed_at", waves).values():
         loader.load(wave)
 
     brought_by = (

@@ -4,7 +4,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellfix.functions.points import in_range
 from wellfix.operators.geometry import with_parsed_point
+from wellfix.operators.skew import latest_per_key
 from wellfix.operators.standardize import standardize, union_all
 from wellfix.sources.dataset import read_table
 from wellfix.vendors import VENDORS, Vendor
@@ -27,3 +29,10 @@ def read_check_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The field checks whose text is a point, with that point as `geom`."""
     checks = read_table(spark, data_dir, "field_checks")
     return with_parsed_point(checks, "geom", "geom_wkt").where("geom IS NOT NULL")
+
+
+def read_gps_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each well's latest GPS measurement: `uwi_10`, the point `gps` and `checked_at`."""
+    checks = read_check_points(spark, data_dir).where("check_method = 'GPS' AND uwi_10 IS NOT NULL")
+    points = checks.where(in_range("geom")).selectExpr("uwi_10", "geom AS gps", "checked_at", "check_id")
+    return latest_per_key(points, ["uwi_10"], ["checked_at", "check_id"]).drop("check_id")

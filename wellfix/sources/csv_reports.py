@@ -37,12 +37,16 @@ def with_header(deliveries: DataFrame) -> DataFrame:
     return computed_once(first.withColumn("names", F.expr(_fields("_first"))).drop("_first"), "names")
 
 
-def data_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record after the header, with its fields in `values` in place of `csv_text`."""
+def all_records(deliveries: DataFrame) -> DataFrame:
+    """One row per record, with `is_header` and its fields in `values` in place of `csv_text`."""
     keep = [name for name in deliveries.columns if name != "csv_text"]
     records = f"posexplode(regexp_extract_all(csv_text, r'{_RECORD}', 1)) AS (_number, _record)"
-    data = deliveries.selectExpr(*keep, records).where("_number > 0")
-    return data.selectExpr(*keep, f"{_fields('_record')} AS values")
+    return deliveries.selectExpr(*keep, records).selectExpr(*keep, "_number = 0 AS is_header", f"{_fields('_record')} AS values")
+
+
+def data_records(deliveries: DataFrame) -> DataFrame:
+    """The records after the header."""
+    return all_records(deliveries).where("NOT is_header").drop("is_header")
 
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:

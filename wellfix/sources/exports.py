@@ -23,7 +23,7 @@ def land_lines(lines: DataFrame, path: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, path: str, schema: str | None = DOCUMENT_SCHEMA) -> DataFrame:
     """The nested documents in a folder of exports as the tools write them. Without a schema, it is inferred."""
-    return spark.read.json(path, schema, allowSingleQuotes=False, allowNonNumericNumbers=False)
+    return spark.read.json(path, schema)
 
 
 def with_document(lines: DataFrame) -> DataFrame:

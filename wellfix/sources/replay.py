@@ -5,17 +5,21 @@ from pyspark.sql import DataFrame
 DEFAULT_WAVES = 3
 
 
-def arrival_waves(feed: DataFrame, arrived_at: str, waves: int = DEFAULT_WAVES) -> list[DataFrame]:
+def arrival_waves(feed: DataFrame, arrived_at: str, waves: int = DEFAULT_WAVES) -> dict[str, DataFrame]:
     """All rows of the feed, cut into consecutive, equally long spans of the timestamp `arrived_at`.
 
-    Each wave is a range filter, so a feed that is stored in order of arrival is read only once.
+    Each wave is a range filter, so a feed that is stored in order of arrival is read only once. Its
+    name is the same whenever the same feed is replayed, so that a second replay can be recognised.
     """
     if waves < 1:
         raise ValueError("A replay needs at least one wave.")
-    first, last = feed.selectExpr(f"min({arrived_at})", f"max({arrived_at})").first()
+    first, last, rows = feed.selectExpr(f"min({arrived_at})", f"max({arrived_at})", "count(*)").first()
     if first is None:
-        return [feed]
+        return {"empty": feed}
     cuts = [f"TIMESTAMP_NTZ '{(first + (last - first) * i / waves).isoformat()}'" for i in range(1, waves)]
     starts = ["true", *(f"{arrived_at} >= {cut}" for cut in cuts)]
     ends = [*(f"{arrived_at} < {cut}" for cut in cuts), "true"]
-    return [feed.where(f"{start} AND {end}") for start, end in zip(starts, ends)]
+    return {
+        f"{rows}-until-{last:%Y%m%d%H%M%S}-wave-{number}-of-{waves}": feed.where(f"{start} AND {end}")
+        for number, (start, end) in enumerate(zip(starts, ends), start=1)
+    }

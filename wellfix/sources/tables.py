@@ -92,10 +92,14 @@ class BatchTable(Table):
         """The rows from a batch onwards, with their `_batch`."""
         return super().read().where(F.col("_batch") >= batch)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows as a new batch, unless one with the same `label` is there already."""
-        if label is None or not any(batch.partition("_")[2] == label for batch in self.batches()):
-            self.put(self.next_batch(label or "load"), rows)
+    def append(self, rows: DataFrame, label: str | None = None) -> str:
+        """Add rows as a new batch, unless one with the same `label` is there already. Returns its name."""
+        for batch in self.batches():
+            if batch.partition("_")[2] == label:
+                return batch
+        batch = self.next_batch(label or "load")
+        self.put(batch, rows)
+        return batch
 
     def put(self, batch: str, rows: DataFrame) -> None:
         """Store rows as the named batch, in place of whatever it held, and leave the others alone."""
