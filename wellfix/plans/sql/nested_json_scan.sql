@@ -1,0 +1 @@
+FROM flatten_nested
