@@ -50,11 +50,17 @@ def is_listed(threshold_m: float, prefix: str, vendors: Sequence[Vendor] = VENDO
     return (spread(vendors) > checked_threshold(threshold_m)) & F.col("uwi_10").startswith(prefix)
 
 
-def markers(report: DataFrame, *keep: str, vendors: Sequence[Vendor] = VENDORS) -> DataFrame:
-    """One row per vendor and report row, with `lat` and `lon` if the vendor's point text is readable."""
-    texts = ", ".join(f"named_struct('vendor', '{v.code}', 'text', geom_{v.name})" for v in vendors)
-    points = with_parsed_point(report.selectExpr("*", f"inline(array({texts}))"), "geom", "text")
-    return points.selectExpr("uwi_10", "well_name_env AS well_name", "vendor", "geom.lat", "geom.lon", *keep)
+def vendor_positions(report: DataFrame, vendors: Sequence[Vendor] = VENDORS) -> DataFrame:
+    """One row per report row and vendor, with `lat` and `lon` where the vendor's point text is readable."""
+    texts = ", ".join(f"'{vendor.code}', geom_{vendor.name}" for vendor in vendors)
+    stacked = report.selectExpr("*", f"stack({len(vendors)}, {texts}) AS (vendor, text)")
+    points = with_parsed_point(stacked, "geom", "text")
+    return points.selectExpr("uwi_10", "well_name_env AS well_name", "vendor", "geom.lat", "geom.lon")
+
+
+def markers(report: DataFrame, vendors: Sequence[Vendor] = VENDORS) -> DataFrame:
+    """The `vendor_positions` that can be drawn."""
+    return vendor_positions(report, vendors).where("lat IS NOT NULL")
 
 
 def share_columns(counted: str, listed: str) -> list[Column]:

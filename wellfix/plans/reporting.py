@@ -70,4 +70,4 @@ def discrepancy_summary(
     # Rows that the report leaves out lose their points, so they are counted but do not move the centre.
     shown = compared.withColumns({point: F.when(listed, to_wkt(point)) for point in point_columns()})
     once_per_row = f"vendor = '{ENV.code}'"
-    return report.markers(shown).agg(*report.share_columns(once_per_row, "lat IS NOT NULL"), *report.center_columns())
+    return report.vendor_positions(shown).agg(*report.share_columns(once_per_row, "lat IS NOT NULL"), *report.center_columns())
