@@ -48,9 +48,8 @@ def dense_clusters(wells: DataFrame, radius_m: float, min_neighbors: int) -> Dat
     members = with_component(durable(spread_join(wells, cores.toDF("node"), ["node"], "semi")), "node", links)
     named = with_component_totals(members, "min(uwi_10) AS cluster_id").selectExpr("node AS b", "cluster_id")
 
-    # Every site is in its own reach, so this also names the cores.
-    reached = spread_join(to_core, named.distinct(), ["b"]).groupBy(F.col("a").alias("node"))
-    kinds = reached.agg(F.expr("min(cluster_id) AS cluster_id"), F.expr("if(any(a = b), 'core', 'border') AS kind"))
-    return spread_join(wells, kinds, ["node"], "left").selectExpr(
-        "uwi_10", "coalesce(kind, 'noise') AS member_kind", "cluster_id"
-    )
+    # A core reaches its own cluster, so this names the cores too.
+    reached = spread_join(to_core, named.distinct(), ["b"]).groupBy("a").agg(F.expr("min(cluster_id) AS cluster_id"))
+    sites = reached.join(cores.withColumn("is_core", F.lit(True)), "a", "left").withColumnRenamed("a", "node")
+    kind = "CASE WHEN is_core THEN 'core' WHEN cluster_id IS NOT NULL THEN 'border' ELSE 'noise' END"
+    return spread_join(wells, sites, ["node"], "left").selectExpr("uwi_10", f"{kind} AS member_kind", "cluster_id")

@@ -70,7 +70,7 @@ class SiteGrid:
 
     def __init__(self, rows: DataFrame, radius_m: float | None = None, by: Sequence[str] = ()):
         self._by, self._radius = list(by), radius_m
-        self._top = _WORLD_M if radius_m is None else 4 * (float(radius_m) + _SLACK_M)
+        self._top = _WORLD_M if radius_m is None else 8 * (float(radius_m) + _SLACK_M)
         self._sites = durable(_sites(rows, by, "site"))
         self._depth = self._find_depth()
         self._cells = staged(self._summarize()) if self._depth else None
@@ -220,13 +220,22 @@ class SiteGrid:
         return measured if self._radius is None else measured.where(f"distance_m <= {self._radius}d")
 
 
-def pairs_within(left: DataFrame, right: DataFrame, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
-    """Every pair of rows whose `geom` are at most `radius_m` apart, as structs `a` and `b` with `distance_m`.
+def pairs_between(left: DataFrame, right: DataFrame, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
+    """Every left and right row whose `geom` are at most `radius_m` apart, as structs `a`, `b` and `distance_m`.
 
     Both tables are read several times, so they should be stored or checkpointed.
     """
-    close = durable(SiteGrid(right, radius_m, by).within(None if left is right else left))
+    return _rows_at(SiteGrid(right, radius_m, by).within(left), left, right, by)
+
+
+def pairs_among(rows: DataFrame, identifier: str, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
+    """Like `pairs_between` within one table: each pair once, with the smaller `identifier` as `a`."""
+    close = SiteGrid(rows, radius_m, by).within().where("place != found OR weight > 1")
+    return _rows_at(close, rows, rows, by).where(f"a.{identifier} < b.{identifier}")
+
+
+def _rows_at(close: DataFrame, left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
     lefts = with_place(left).select(*by, "place", F.struct(*left.columns).alias("a"))
     rights = with_place(right, "found").select(*by, "found", F.struct(*right.columns).alias("b"))
-    with_left = durable(spread_pairs(close, lefts, [*by, "place"]))
+    with_left = durable(spread_pairs(durable(close), lefts, [*by, "place"]))
     return spread_pairs(with_left, rights, [*by, "found"]).select(*by, "a", "b", "distance_m")

@@ -19,7 +19,7 @@ from wellfix.operators.compare import (
     with_vendor_distances,
 )
 from wellfix.operators.geometry import with_distances
-from wellfix.operators.neighbors import pairs_within
+from wellfix.operators.neighbors import pairs_between
 from wellfix.operators.skew import spread_join
 from wellfix.operators.standardize import moment
 from wellfix.plans.inputs import read_gps_points, read_silver
@@ -134,7 +134,7 @@ def learn_record_matcher(
     texts |= {name: squeezed(name) for name in ("well_name", "well_number")}
     records = durable(chosen.where(is_proper("uwi_10") & is_usable("geom")).withColumns(texts))
     env, occ = (records.where(F.col("vendor") == vendor.code) for vendor in (ENV, OCC))
-    pairs = durable(pairs_within(env, occ, radius_m).selectExpr("a.uwi_10 AS env_uwi_10", "b.uwi_10 AS occ_uwi_10", "*"))
+    pairs = durable(pairs_between(env, occ, radius_m).selectExpr("a.uwi_10 AS env_uwi_10", "b.uwi_10 AS occ_uwi_10", "*"))
 
     rivals = pairs.groupBy("env_uwi_10").agg(
         F.expr("min(distance_m) AS nearest_m"), F.expr("count_if(a.well_number = b.well_number) AS namesakes")

@@ -8,7 +8,7 @@ from wellfix.functions.points import in_range, is_usable
 from wellfix.functions.text import tidy
 from wellfix.operators.clusters import chained_clusters, dense_clusters
 from wellfix.operators.compare import chosen_records, triplets
-from wellfix.operators.neighbors import SiteGrid, pairs_within, with_place
+from wellfix.operators.neighbors import SiteGrid, pairs_among, with_place
 from wellfix.operators.skew import spread_join, top_per_key
 from wellfix.plans.inputs import read_check_points, read_silver
 from wellfix.scratch import durable
@@ -19,7 +19,7 @@ def colocated_wells(spark: SparkSession, data_dir: str, *, radius_m: float = 10.
     """List the pairs of well numbers that one vendor puts in nearly the same place, as possible duplicates."""
     chosen = chosen_records(read_silver(spark, data_dir), "well_name")
     wells = durable(chosen.where(is_usable("geom")).withColumn("well_name", tidy("well_name")))
-    pairs = pairs_within(wells, wells, radius_m, by=["vendor"]).where("a.uwi_10 < b.uwi_10")
+    pairs = pairs_among(wells, "uwi_10", radius_m, by=["vendor"])
     return pairs.selectExpr(
         "vendor", "a.uwi_10 AS uwi_a", "b.uwi_10 AS uwi_b", "distance_m", "(a.well_name = b.well_name) IS TRUE AS same_name"
     )
