@@ -4,7 +4,7 @@ import uuid
 import pytest
 
 from wellfix.operators.skew import HOT_KEY_ROWS
-from wellfix.session import build_session, temporary_settings
+from wellfix.session import build_session
 from wellfix.sources.warehouse import Warehouse
 
 
@@ -42,7 +42,24 @@ def warehouse(open_warehouse):
 
 
 @pytest.fixture
-def small_hot_keys(spark):
+def configure(spark):
+    """Changes SQL settings until the end of the test."""
+    before = {}
+
+    def change(settings):
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def small_hot_keys(configure):
     """Makes a key hot at 20 rows, so that small inputs take the paths that split keys."""
-    with temporary_settings(spark, {HOT_KEY_ROWS: "20"}):
-        yield
+    configure({HOT_KEY_ROWS: "20"})

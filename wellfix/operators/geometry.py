@@ -36,7 +36,9 @@ def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
     cannot do so through a generator, here of exactly one row. Filters on other columns still pass.
     """
     others = [quoted(name) for name in rows.columns if name not in columns]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    # Spark remembers a generator's inputs by position, and pruning a struct shifts the columns after it.
+    inputs_first = rows.selectExpr(*columns, *others)
+    return inputs_first.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
 
 
 def with_wgs84_point(rows: DataFrame, name: str, lon: str, lat: str, srid: int = WGS84_SRID) -> DataFrame:

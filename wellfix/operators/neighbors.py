@@ -98,7 +98,7 @@ class SiteGrid:
         return found.groupBy(*self._by, "place").agg(F.sum("weight").alias("weight"))
 
     def nearest(self, queries: DataFrame, count: int) -> DataFrame:
-        """The `count` nearest sites of each query, and any that tie with the last of them."""
+        """The sites of each query's `count` nearest rows, and any that tie with the last of them."""
         if self._radius is None:
             frontier = self._bounded_by_own_cells(queries, count)
         else:
@@ -112,9 +112,10 @@ class SiteGrid:
             cells = self._open(frontier, level).withColumn("exact", exact).withColumn("reach", tightened)
             in_reach = f"greatest({_TO_BOX}, exact - extent) <= reach"
             frontier = durable(cells.where(in_reach).select(*frontier.columns))
-        by_distance = Window.partitionBy(*self._by, "place").orderBy("distance_m")
-        ranked = self._measure([self._open_leaves(frontier)]).withColumn("_rank", F.rank().over(by_distance))
-        return ranked.where(f"_rank <= {count}").drop("_rank")
+        of_place = Window.partitionBy(*self._by, "place")
+        nearer = F.sum("weight").over(of_place) - F.sum("weight").over(of_place.orderBy(F.desc("distance_m")))
+        ranked = self._measure([self._open_leaves(frontier)]).withColumn("_nearer", nearer)
+        return ranked.where(f"_nearer < {count}").drop("_nearer")
 
     def diameters(self) -> DataFrame:
         """For each group of `by`, the largest distance between two of its sites as `diameter_m`.

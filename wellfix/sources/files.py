@@ -1,16 +1,13 @@
 """Small files and folder listings, on whichever file system Spark is set up to reach."""
 
-import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
 from wellfix.scratch import scratch_folder
 from wellfix.session import shuffle_partitions, temporary_settings
 
-_LISTING = threading.Lock()
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -78,8 +75,6 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(shuffle_partitions(spark))}
 
 
-@contextmanager
-def listing_many_folders(spark: SparkSession) -> Iterator[None]:
-    """Open a file source under `listing_settings`, one thread at a time."""
-    with _LISTING, temporary_settings(spark, listing_settings(spark)):
-        yield
+def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which to open a file source under `listing_settings`."""
+    return temporary_settings(spark, listing_settings(spark))

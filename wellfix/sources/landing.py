@@ -11,10 +11,11 @@ from wellfix.operators.skew import spread_by
 from wellfix.sources import files
 from wellfix.vendors import Vendor
 
-# Spark's defaults would escape quotes with backslashes, trim values and rewrite line breaks.
+# Spark's defaults would escape quotes with backslashes, drop NULs, trim values and rewrite line breaks.
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

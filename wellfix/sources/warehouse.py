@@ -5,6 +5,7 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class Warehouse:
         name, folder = self.prefix + layer, self.folder(layer)
         if layer not in self._layers:
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {sql_text(folder)}")
-            found = files.absolute(self.spark, self.spark.catalog.getDatabase(name).locationUri)
+            found = files.absolute(self.spark, unquote(self.spark.catalog.getDatabase(name).locationUri))
             if found != folder:
                 raise ValueError(f"Schema {name} belongs to {found}. Give this warehouse another prefix.")
             self._layers.add(layer)
