@@ -20,23 +20,24 @@ _DESCRIPTION = ["county", "lease", "operator", "well_number"]
 _PROFILE = f"struct(geom, {', '.join(_DESCRIPTION)})"
 _SAME_PLACE_M, _SAME_AREA_M = 250, 2000
 
-# Weights of evidence. Neighbours on a pad share place, lease and operator, so a different number on
-# the lease must outweigh them all, yet a shared well number survives any single contradiction.
+# Points of evidence for agreeing, and against for disagreeing. Neighbours on a pad share place, lease
+# and operator, so a different number on the lease must outweigh them all. A shared well number
+# survives any one contradiction, but not that of both place and lease.
+_WEIGHTS = {"place": (2, 2), "well_number": (2, 6), "lease": (2, 4), "operator": (1, 1)}
 _SHARED_NUMBER = 6
 _ENOUGH = 5
 
 
 def _evidence(a: str, b: str) -> Column:
     """How strongly two profiles speak for being one well, apart from their well numbers."""
-    in_area = is_within(f"{a}.geom", f"{b}.geom", _SAME_AREA_M)
-    place = F.when(is_within(f"{a}.geom", f"{b}.geom", _SAME_PLACE_M), 2).when(~in_area, -2).otherwise(0)
-    number = sameness(f"{a}.well_number", f"{b}.well_number")
-    return (
-        place
-        + F.least(2 * number, 6 * number)
-        + 2 * likeness(f"{a}.lease", f"{b}.lease")
-        + likeness(f"{a}.operator", f"{b}.operator")
-    )
+    same_place, same_area = (is_within(f"{a}.geom", f"{b}.geom", metres) for metres in (_SAME_PLACE_M, _SAME_AREA_M))
+    agreement = {
+        "place": F.when(same_place, 1).when(~same_area, -1).otherwise(0),
+        "well_number": sameness(f"{a}.well_number", f"{b}.well_number"),
+        "lease": likeness(f"{a}.lease", f"{b}.lease"),
+        "operator": likeness(f"{a}.operator", f"{b}.operator"),
+    }
+    return sum(F.least(pro * agreement[field], against * agreement[field]) for field, (pro, against) in _WEIGHTS.items())
 
 
 def _upheld_claims(mentions: DataFrame) -> DataFrame:
