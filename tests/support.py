@@ -59,8 +59,13 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 
 
 def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:
-    """The result has the columns, types and rows of the plain SQL statement `name`."""
-    actual, expected = result.toArrow(), run_sql(data_dir, plain_sql.statement(name))
+    """The result equals that of the library's plain SQL statement `name`."""
+    assert_equals_sql(result, data_dir, plain_sql.statement(name))
+
+
+def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    """The result has the columns, types and rows that the SQL gives."""
+    actual, expected = result.toArrow(), run_sql(data_dir, sql)
     columns, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert columns == wanted, f"{columns} is not {wanted}"
     assert_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))

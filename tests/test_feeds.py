@@ -10,12 +10,14 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_rows, write_tables
+from wellfix.operators.documents import flatten
 from wellfix.plans import documents, ingest, quality
 from wellfix.sources.bronze import ReportLoader
 from wellfix.sources.csv_reports import DeliveryFolder, all_records, read_csv_folder
 from wellfix.sources.dataset import SCHEMAS
+from wellfix.sources.exports import read_documents
 from wellfix.sources.json_text import with_json_object
-from wellfix.sources.landing import write_landings
+from wellfix.sources.landing import read_with_inferred_types, write_landings
 from wellfix.sources.records import column_names, field_name
 
 NOON = datetime(2024, 1, 1, 12)
@@ -39,19 +41,31 @@ def test_any_text_is_split_like_pythons_csv_reader_does(spark):
     assert [(record.file_id, record["values"]) for record in records] == expected
 
 
-def test_any_text_survives_a_landing(spark, tmp_path):
+def test_any_text_survives_a_landing(spark, tmp_path, warehouse):
     texts = random_texts([*"a0 ,'\"\\\n\r\t#é\0\ufeff\u2028🛢", "\r\n", '""', "null"], 3000, 7)
     counties = ["a", "../../out", "é/..", "x" * 400]
     rows = [(text, i, text[::-1], counties[i % 4]) for i, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "`a, \"b\".` string, id long, `two\nlines` string, _landing string")
-    landed = write_landings(frame, str(tmp_path / "inner" / "landing"))
+    landed = write_landings(frame, warehouse, "landing")
     assert_rows(landed, [(first or None, i, last or None) for first, i, last, _ in rows])
-    assert {path.parent.parent for path in tmp_path.rglob("*.csv")} == {tmp_path / "inner" / "landing"}
+    assert {path.parent.parent for path in tmp_path.rglob("*.csv")} == {tmp_path / "warehouse" / "landing"}
 
 
-def test_deliveries_are_landed_byte_for_byte(spark, tmp_path):
+def test_types_are_inferred_but_identifiers_stay_text(spark, tmp_path):
+    Path(tmp_path, "wells.csv").write_text('API,Lease Name,Depth\n0507300001,"a ""b""",12.5\n')
+    assert_rows(read_with_inferred_types(spark, str(tmp_path), ["API"]), [("0507300001", 'a "b"', 12.5)])
+
+
+def test_a_folder_of_exports_is_read_with_or_without_the_declared_schema(spark, tmp_path):
+    Path(tmp_path, "a_well.json").write_text('{"repo_id": "main", "locat": {"lat": 36.5}, "new": {"depth": 1}}\n')
+    assert len(flatten(read_documents(spark, str(tmp_path))).columns) == 51
+    inferred = flatten(read_documents(spark, str(tmp_path), schema=None))
+    assert inferred.first().asDict() == {"repo_id": "main", "surface_lat": 36.5, "depth": 1}
+
+
+def test_deliveries_are_landed_byte_for_byte(spark, warehouse):
     sent = spark.createDataFrame(deliveries("", "\ufeffa\r", 'a\n"open\n', "é\r\n\r\n"), SCHEMAS["sp_files"])
-    folder = DeliveryFolder(spark, str(tmp_path))
+    folder = DeliveryFolder(warehouse, "landing")
     folder.land(sent, "first")
     assert_rows(folder.read("first"), sent.collect())
 

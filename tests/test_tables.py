@@ -103,6 +103,14 @@ def test_two_warehouses_cannot_share_schema_names(spark, warehouse, tmp_path):
         Warehouse(spark, str(tmp_path / "other"), warehouse.prefix).schema("gold")
 
 
+def test_a_warehouse_keeps_to_a_folder_of_its_own(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="holds other files"):
+        Warehouse(spark, str(tmp_path))
+    for name in ("..", "a/../..", ""):
+        with pytest.raises(ValueError, match="does not name a folder"):
+            warehouse.table("gold", name)
+
+
 def test_a_root_may_have_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "o'brien wells"), "odd_root_")
     assert_rows(warehouse.table("gold", "a").replace(rows(spark, (1, 1))), [(1, 1)])

@@ -1,6 +1,7 @@
 """Training, saving and applying a yes-or-no model with Spark ML."""
 
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,8 +21,8 @@ def with_features(rows: DataFrame, features: Mapping[str, Column]) -> DataFrame:
     return rows.select("*", vector.alias("features", metadata=metadata))
 
 
-def train(examples: DataFrame, label: str, path: str) -> None:
-    """Fit a random forest to `features` and the boolean `label`, and save it to `path`.
+def train(examples: DataFrame, label: str, folder: str) -> str:
+    """Fit a random forest to `features` and the boolean `label`. Returns where in `folder` it was saved.
 
     Two almost weightless rows, one of each label, make a model even of examples that show only one
     label or none. Without examples it answers one half.
@@ -33,7 +34,9 @@ def train(examples: DataFrame, label: str, path: str) -> None:
     weighted = examples.selectExpr("features", f"double({label}) AS label", "1d AS weight").union(prior)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     forest = RandomForestClassifier(weightCol="weight", numTrees=24, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=0)
-    forest.fit(weighted.withMetadata("label", two_classes)).write().overwrite().save(path)
+    path = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    forest.fit(weighted.withMetadata("label", two_classes)).save(path)
+    return path
 
 
 def with_probability(rows: DataFrame, name: str, path: str) -> DataFrame:

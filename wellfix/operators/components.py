@@ -64,12 +64,13 @@ def connected_components(links: DataFrame, _step: int = 0) -> DataFrame:
     roots = durable(_local_roots(placed.withColumns(ranks)))
 
     chosen = F.expr(f"min_by(root, struct(xxhash64({_step}, root), root)) AS component")
-    labels = roots.groupBy("node").agg(chosen)
-    if roots.groupBy("node").count().where("count > 1").isEmpty():
-        return roots.withColumnRenamed("root", "component")
-    between_roots = roots.join(labels, "node").where("root != component").selectExpr("root AS a", "component AS b")
+    labels = durable(roots.groupBy("node").agg(chosen, F.expr("min(root) != max(root) AS is_split")))
+    split, labels = labels.where("is_split"), labels.drop("is_split")
+    if split.isEmpty():
+        return labels
+    between_roots = roots.join(split, "node").where("root != component").selectExpr("root AS a", "component AS b")
     merged = connected_components(between_roots.distinct(), _step + 1).toDF("component", "merged")
-    relabelled = spread_join(durable(labels), merged, ["component"], "left")
+    relabelled = spread_join(labels, merged, ["component"], "left")
     return durable(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 
 

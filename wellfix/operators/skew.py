@@ -32,10 +32,11 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that are too large for a task, by hash, and into how many slices to cut each."""
+    """The keys that are too large for a task: into how many slices to cut each, by hash, and their rows in all."""
 
     key_hash: str
     slices: Mapping[int, int]
+    estimated_rows: float
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> "HotKeys":
@@ -52,8 +53,9 @@ class HotKeys:
             .orderBy(F.desc("count"))
             .take(_MAX_HOT_KEYS)
         )
-        sizes = {key: math.ceil(probes / (limit * fraction)) for key, probes in largest}
-        return cls(key_hash, {key: min(size, _MAX_SLICES) for key, size in sizes.items()})
+        sizes = {key: probes / fraction for key, probes in largest}
+        slices = {key: min(math.ceil(size / limit), _MAX_SLICES) for key, size in sizes.items()}
+        return cls(key_hash, slices, sum(sizes.values()))
 
     def __bool__(self) -> bool:
         return bool(self.slices)

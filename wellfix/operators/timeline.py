@@ -91,6 +91,7 @@ class Timeline:
         drawn = (
             probe.where(self._hot.is_hot())
             .select(position.alias("cut"))
+            .sample(min(1.0, 4 * wanted / self._hot.estimated_rows), seed=1)
             .orderBy(F.rand(0))
             .limit(wanted)
             .agg(F.collect_list("cut").alias("cuts"))

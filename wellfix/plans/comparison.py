@@ -3,16 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfix.operators.compare import (
-    AGREEMENT_M,
-    all_pairs_over,
-    any_pair_over,
-    pair_distances,
-    side_by_side,
-    surface_locations,
-    triplets,
-    with_flat_points,
-)
+from wellfix.operators.compare import pair_distances, side_by_side, triplets
 from wellfix.operators.geometry import with_converted_point
 from wellfix.plans.inputs import read_check_points, read_silver
 from wellfix.sources.dataset import read_table
@@ -50,13 +41,3 @@ def triplet_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.expr(f"min(CASE WHEN vendor = '{ENV.code}' THEN well_name END) AS well_name")
     wells = triplets(read_silver(spark, data_dir), "county", "operator", extra=[name])
     return wells.select("uwi_10", "well_name", "county", "operator", "spread_m", "flagged")
-
-
-def any_pair_over_threshold(spark: SparkSession, data_dir: str, *, threshold_m: float = AGREEMENT_M) -> DataFrame:
-    """List the gold rows in which any two vendors are further apart than a threshold."""
-    return with_flat_points(any_pair_over(surface_locations(read_silver(spark, data_dir)), threshold_m))
-
-
-def all_pairs_over_threshold(spark: SparkSession, data_dir: str, *, threshold_m: float = AGREEMENT_M) -> DataFrame:
-    """List the gold rows in which no two of the three vendors agree within a threshold."""
-    return with_flat_points(all_pairs_over(surface_locations(read_silver(spark, data_dir)), threshold_m))

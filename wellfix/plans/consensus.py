@@ -1,7 +1,5 @@
 """Jobs that settle on one best account of each well."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +39,28 @@ def consensus_location(spark: SparkSession, data_dir: str, *, radius_m: float =
     return geometric_medians(evidence.where(F.col("offset_m") <= radius_m))
 
 
+def _reweighted(wells: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Each vendor's loss against the weighted means of the wells' points, and the weight that follows from it."""
+    lon, lat = (" + ".join(f"{weights[v.code]}d * {v.name}.{axis}" for v in VENDORS) for axis in ("lon", "lat"))
+    points = wells.selectExpr(
+        f"struct({lon} AS lon, {lat} AS lat) AS consensus",
+        f"posexplode(array({', '.join(vendor.name for vendor in VENDORS)})) AS (position, point)",
+    )
+    errors = points.select("position", F.pow(geodesic_m("point", "consensus"), 2).alias("error"))
+    losses = ", ".join(
+        f"struct('{vendor.code}' AS vendor, 1d + coalesce(sum(error) FILTER (WHERE position = {i}), 0d) AS loss)"
+        for i, vendor in enumerate(VENDORS)
+    )
+    totals = errors.selectExpr("count_if(position = 0) AS wells", f"array({losses}) AS losses").selectExpr(
+        "*",
+        "aggregate(losses.loss, 0d, (sum, loss) -> sum + loss) AS total",
+        "aggregate(losses.loss, 0d, (sum, loss) -> sum + ln(total / loss)) AS scale",
+    )
+    return totals.selectExpr("*", "inline(losses)").selectExpr(
+        "vendor", "wells", "loss", "ln(total / loss) / scale AS weight"
+    )
+
+
 def vendor_trust_weights(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
     """Estimate how far to trust each vendor, without any ground truth.
 
@@ -49,21 +69,10 @@ def vendor_trust_weights(spark: SparkSession, data_dir: str, *, iterations: int
     """
     if iterations < 1:
         raise ValueError("At least one iteration is needed.")
-    undisputed = triplets(read_silver(spark, data_dir)).where(" AND ".join(f"{d} <= {DISPUTE_M}" for d in vendor_pairs()))
+    all_close = " AND ".join(f"{distance} <= {DISPUTE_M}" for distance in vendor_pairs())
+    undisputed = triplets(read_silver(spark, data_dir)).where(all_close)
     wells = durable(undisputed.selectExpr(*(f"struct({v.name}.lon, {v.name}.lat) AS {v.name}" for v in VENDORS)))
-    points = wells.selectExpr("*", f"posexplode(array({', '.join(wells.columns)})) AS (vendor, point)")
-    squared_error = F.pow(geodesic_m("point", "consensus"), 2).alias("error")
-    totals = [f"1d + coalesce(sum(error) FILTER (WHERE vendor = {i}), 0d)" for i in range(len(VENDORS))]
-
-    weights = [1 / len(VENDORS)] * len(VENDORS)
-    for _ in range(iterations):
-        means = (
-            " + ".join(f"{weight}d * {vendor.name}.{axis}" for vendor, weight in zip(VENDORS, weights)) + f" AS {axis}"
-            for axis in ("lon", "lat")
-        )
-        errors = points.selectExpr("*", f"struct({', '.join(means)}) AS consensus").select("vendor", squared_error)
-        count, *losses = errors.selectExpr("count_if(vendor = 0)", *totals).first()
-        scores = [math.log(sum(losses) / loss) for loss in losses]
-        weights = [score / sum(scores) for score in scores]
-    rows = ", ".join(f"('{v.code}', {count}L, {loss}d, {weight}d)" for v, loss, weight in zip(VENDORS, losses, weights))
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS trust(vendor, wells, loss, weight)")
+    trust = _reweighted(wells, {vendor.code: 1 / len(VENDORS) for vendor in VENDORS})
+    for _ in range(iterations - 1):
+        trust = _reweighted(wells, {row.vendor: row.weight for row in trust.collect()})
+    return trust

@@ -46,7 +46,7 @@ def load_nested_records(spark: SparkSession, data_dir: str, *, warehouse: Wareho
     """Load the JSON exports into `well_bronze` in place of what it held, taking each key's last line."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = read_table(spark, data_dir, "well_json_lines")
-    parsed = staged(exports.parse_lines(exports.land_lines(lines, warehouse.folder("landing", "well_exports"))))
+    parsed = staged(exports.parse_lines(exports.land_lines(lines, warehouse)))
     warehouse.table("quarantine", "well_export_lines").replace(exports.rejected(parsed))
 
     latest = latest_per_key(exports.accepted(parsed).drop("file_name"), ["id"], ["landed_at", "line_id"])

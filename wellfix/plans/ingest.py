@@ -119,7 +119,7 @@ def normalize_column_names(spark: SparkSession, data_dir: str, *, warehouse: War
 def export_headers(warehouse: Warehouse, headers: DataFrame, vendor: Vendor) -> DataFrame:
     """Write a vendor's records under `export/headers`, one landing per county, and read them back."""
     by_county = headers.withColumn("_landing", landing_name(vendor.texts["county"], vendor))
-    return write_landings(by_county, warehouse.folder("export", "headers", vendor.name))
+    return write_landings(by_county, warehouse, "export", "headers", vendor.name)
 
 
 def county_landing_export(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

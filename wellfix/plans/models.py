@@ -109,8 +109,8 @@ def predict_wrong_location(
             (F.col("checked_at") < moment(train_before)).eqNullSafe(True).alias("for_training"),
         )
     )
-    model = warehouse.folder("models", "wrong_location")
-    classifier.train(points.where("for_training AND is_wrong IS NOT NULL"), "is_wrong", model)
+    examples = points.where("for_training AND is_wrong IS NOT NULL")
+    model = classifier.train(examples, "is_wrong", warehouse.folder("models", "wrong_location"))
     scored = classifier.with_probability(points.where("NOT for_training"), "risk", model)
     warehouse.report("wrong_location", **classifier.quality(scored, "is_wrong", "risk"))
     return scored.drop("features", "for_training")
@@ -157,8 +157,7 @@ def learn_record_matcher(
             (F.col("b.geom.lon") < train_west_of).alias("for_training"),
         )
     )
-    model = warehouse.folder("models", "record_matcher")
-    classifier.train(candidates.where("for_training"), "same_well", model)
+    model = classifier.train(candidates.where("for_training"), "same_well", warehouse.folder("models", "record_matcher"))
     scored = classifier.with_probability(candidates.where("NOT for_training"), "match_score", model)
     warehouse.report("record_matcher", **classifier.quality(scored, "same_well", "match_score"))
     return scored.drop("features", "for_training")

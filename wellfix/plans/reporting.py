@@ -1,11 +1,20 @@
-"""Jobs that report disputed wells, from the vendors' records or offline from a snapshot."""
+"""Jobs that report disputed wells: from a warehouse's gold table, from the vendors' records, or from a snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.points import to_wkt
 from wellfix.operators import report
-from wellfix.operators.compare import AGREEMENT_M, DISPUTE_M, checked_threshold, point_columns, surface_locations
+from wellfix.operators.compare import (
+    AGREEMENT_M,
+    DISPUTE_M,
+    all_pairs_over,
+    any_pair_over,
+    checked_threshold,
+    point_columns,
+    surface_locations,
+    with_flat_points,
+)
 from wellfix.operators.geometry import with_points_as_text
 from wellfix.plans.inputs import read_silver
 from wellfix.plans.refresh import gold_table
@@ -13,31 +22,48 @@ from wellfix.sources.warehouse import Warehouse
 from wellfix.vendors import ENV
 
 
-def export_snapshot(gold: DataFrame, path: str) -> DataFrame:
-    """Overwrite `path` with the gold table as Parquet, its points as text, and return what it holds."""
-    snapshot = with_points_as_text(gold, *point_columns())
-    snapshot.write.parquet(path, mode="overwrite")
-    return gold.sparkSession.read.schema(snapshot.schema).parquet(path)
+def read_gold(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    """The warehouse's gold table, which is built first if it is missing. Without a warehouse nothing is stored."""
+    if warehouse and gold_table(warehouse).exists():
+        return gold_table(warehouse).read()
+    computed = surface_locations(read_silver(spark, data_dir))
+    return gold_table(warehouse).replace(computed) if warehouse else computed
 
 
-def report_from_snapshot(snapshot: DataFrame, threshold_m: float = DISPUTE_M, prefix: str = "") -> DataFrame:
-    """The report from an exported snapshot. Its filters reach the Parquet scan, and nothing is shuffled."""
-    return report.disagreeing(report.complete_rows(snapshot), threshold_m, prefix)
+def any_pair_over_threshold(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, threshold_m: float = AGREEMENT_M
+) -> DataFrame:
+    """List the gold rows in which any two vendors are further apart than a threshold."""
+    return with_flat_points(any_pair_over(read_gold(spark, data_dir, warehouse), threshold_m))
+
+
+def all_pairs_over_threshold(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, threshold_m: float = AGREEMENT_M
+) -> DataFrame:
+    """List the gold rows in which no two of the three vendors agree within a threshold."""
+    return with_flat_points(all_pairs_over(read_gold(spark, data_dir, warehouse), threshold_m))
 
 
 def parquet_wkt_export(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Refresh the gold table and export it with its points as text, for tools without spatial types."""
+    """Export the stored gold table as Parquet with its points as text, for tools without spatial types."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    gold = gold_table(warehouse).replace(surface_locations(read_silver(spark, data_dir)))
-    return export_snapshot(gold, warehouse.folder("export", "well_surface_locations"))
+    snapshot = with_points_as_text(read_gold(spark, data_dir, warehouse), *point_columns())
+    folder = warehouse.folder("export", "well_surface_locations")
+    snapshot.write.parquet(folder, mode="overwrite")
+    return spark.read.schema(snapshot.schema).parquet(folder)
 
 
 def discrepancy_report(
-    spark: SparkSession, data_dir: str, *, threshold_m: float = DISPUTE_M, prefix: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    threshold_m: float = DISPUTE_M,
+    prefix: str = "",
 ) -> DataFrame:
     """List the wells that all three vendors locate and that any two place too far apart."""
     threshold_m = checked_threshold(threshold_m)
-    compared = report.complete_rows(surface_locations(read_silver(spark, data_dir)))
+    compared = report.complete_rows(read_gold(spark, data_dir, warehouse))
     return with_points_as_text(report.disagreeing(compared, threshold_m, prefix), *point_columns())
 
 
@@ -46,28 +72,45 @@ def snapshot_prefix_report(
     data_dir: str,
     *,
     warehouse: Warehouse | None = None,
+    snapshot: str = "",
     threshold_m: float = AGREEMENT_M,
     prefix: str = "042",
 ) -> DataFrame:
-    """Export a snapshot, and report from its files alone on the well numbers with a given prefix."""
+    """Report on the well numbers with a given prefix from a snapshot's files alone.
+
+    `snapshot` is the folder of an earlier export; without it, one is exported first. The filters
+    reach the Parquet scan, and nothing is shuffled.
+    """
     threshold_m = checked_threshold(threshold_m)
-    return report_from_snapshot(parquet_wkt_export(spark, data_dir, warehouse=warehouse), threshold_m, prefix)
+    rows = spark.read.parquet(snapshot) if snapshot else parquet_wkt_export(spark, data_dir, warehouse=warehouse)
+    return report.disagreeing(report.complete_rows(rows), threshold_m, prefix)
 
 
 def discrepancy_map_points(
-    spark: SparkSession, data_dir: str, *, threshold_m: float = DISPUTE_M, prefix: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    threshold_m: float = DISPUTE_M,
+    prefix: str = "",
 ) -> DataFrame:
     """Turn the report into map markers, one for each vendor's position of each reported well."""
-    return report.markers(discrepancy_report(spark, data_dir, threshold_m=threshold_m, prefix=prefix))
+    listed = discrepancy_report(spark, data_dir, warehouse=warehouse, threshold_m=threshold_m, prefix=prefix)
+    return report.markers(listed)
 
 
 def discrepancy_summary(
-    spark: SparkSession, data_dir: str, *, threshold_m: float = DISPUTE_M, prefix: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    threshold_m: float = DISPUTE_M,
+    prefix: str = "",
 ) -> DataFrame:
     """Give the report's headline figures and the centre of its map, from one pass over the comparison."""
     listed = report.is_listed(threshold_m, prefix)
-    compared = report.complete_rows(surface_locations(read_silver(spark, data_dir)))
+    compared = report.complete_rows(read_gold(spark, data_dir, warehouse))
     # Rows that the report leaves out lose their points, so they are counted but do not move the centre.
     shown = compared.withColumns({point: F.when(listed, to_wkt(point)) for point in point_columns()})
-    once_per_row = f"vendor = '{ENV.code}'"
-    return report.vendor_positions(shown).agg(*report.share_columns(once_per_row, "lat IS NOT NULL"), *report.center_columns())
+    shares = report.share_columns(counted=f"vendor = '{ENV.code}'", listed="lat IS NOT NULL")
+    return report.vendor_positions(shown).agg(*shares, *report.center_columns())

@@ -1,6 +1,6 @@
 """Jobs that estimate from summaries of fixed size, where an exact answer would shuffle every row."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ _QUANTILE_ACCURACY = 5000
 _HLL_BITS, _THETA_BITS = 14, 15
 # Counts are off by at most 0.05% of the rows.
 _TRACKED_VALUES = 5000
+_SKETCHES_PER_MERGE = 512
 
 
 def approx_distance_quantiles(
@@ -47,10 +48,26 @@ def approx_distinct_wells(spark: SparkSession, data_dir: str, *, warehouse: Ware
     )
 
 
+def _merged_in_two_steps(rows: DataFrame, sketches: Mapping[str, str], merge: str) -> DataFrame:
+    """One row of the named SQL `sketches`, and `total_rows`. `merge` is their union, with `#` for the name.
+
+    A plain aggregation would send the sketches of all tasks to a single one.
+    """
+    tasks = rows.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+    partial = tasks.groupBy("_tasks").agg(
+        F.expr("count(*) AS total_rows"), *(F.expr(f"{sketch} AS {name}") for name, sketch in sketches.items())
+    )
+    merged = (f"{merge.replace('#', name)} AS {name}" for name in sketches)
+    return partial.selectExpr("sum(total_rows) AS total_rows", *merged)
+
+
 def approx_vendor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate from one theta sketch per vendor how many wells two vendors share, without joining them."""
-    sketches = read_silver(spark, data_dir).where("uwi_10 IS NOT NULL").selectExpr(
-        *(f"theta_sketch_agg(xxhash64(uwi_10), {_THETA_BITS}) FILTER (WHERE vendor = '{v.code}') AS {v.name}" for v in VENDORS)
+    wells = f"theta_sketch_agg(xxhash64(uwi_10), {_THETA_BITS})"
+    sketches = _merged_in_two_steps(
+        read_silver(spark, data_dir).where("uwi_10 IS NOT NULL"),
+        {vendor.name: f"{wells} FILTER (WHERE vendor = '{vendor.code}')" for vendor in VENDORS},
+        f"theta_union_agg(#, {_THETA_BITS})",
     )
     pairs = [f"'{a.code}', '{b.code}', {a.name}, {b.name}" for a, b in vendor_pairs().values()]
     return sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (vendor_a, vendor_b, a, b)").selectExpr(
@@ -71,9 +88,13 @@ def approx_revision_heavy_hitters(
     Values from about 0.75% up are reported, which leaves room for the error of the counts.
     """
     reported_share = 0.0075
-    most = ", ".join(f"'{field}', approx_top_k({field}, {int(2 / reported_share)}, {_TRACKED_VALUES})" for field in fields)
-    summary = read_table(spark, data_dir, "header_revisions").selectExpr(f"map({most}) AS most", "count(*) AS total_rows")
-    values = summary.selectExpr("total_rows", "explode(most) AS (field_name, items)").selectExpr(
+    sketches = _merged_in_two_steps(
+        read_table(spark, data_dir, "header_revisions"),
+        {field: f"approx_top_k_accumulate({field}, {_TRACKED_VALUES})" for field in fields},
+        f"approx_top_k_combine(#, {_TRACKED_VALUES})",
+    )
+    most = ", ".join(f"'{field}', approx_top_k_estimate({field}, {int(2 / reported_share)})" for field in fields)
+    values = sketches.selectExpr("total_rows", f"explode(map({most})) AS (field_name, items)").selectExpr(
         "field_name", "inline(items) AS (field_value, estimated_rows)", "total_rows"
     )
     return values.where(f"field_value IS NOT NULL AND estimated_rows >= {reported_share}d * total_rows")

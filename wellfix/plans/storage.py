@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellfix.operators import report
 from wellfix.operators.compare import surface_locations
-from wellfix.operators.documents import flatten
 from wellfix.operators.geometry import with_points_as_text
 from wellfix.plans.ingest import export_headers
 from wellfix.plans.inputs import LOAD_TIME, read_silver
 from wellfix.plans.refresh import gold_table, store_silver
 from wellfix.plans.reporting import parquet_wkt_export
-from wellfix.sources.dataset import DOCUMENT_SCHEMA, read_table
-from wellfix.sources.exports import read_documents
-from wellfix.sources.landing import read_with_inferred_types
+from wellfix.sources.dataset import read_table
 from wellfix.sources.warehouse import Warehouse
-from wellfix.vendors import ENV, OCC, VENDORS, vendor_pairs
+from wellfix.vendors import OCC, VENDORS, vendor_pairs
 
 
 def csv_landing_sink(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -22,23 +19,6 @@ def csv_landing_sink(spark: SparkSession, data_dir: str, *, warehouse: Warehouse
     return export_headers(warehouse or Warehouse.scratch(spark), read_table(spark, data_dir, OCC.header_table), OCC)
 
 
-def csv_infer_scan(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Write the ENV records as CSV landings and read them without a schema, keeping identifiers as text."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    landed = export_headers(warehouse, read_table(spark, data_dir, ENV.header_table), ENV)
-    if not landed.inputFiles():
-        return landed
-    folder = warehouse.folder("export", "headers", ENV.name)
-    return read_with_inferred_types(spark, folder, [ENV.short_id, ENV.texts["well_number"]])
-
-
-def nested_json_scan(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Export the well documents as nested JSON lines, and read them from that folder, flattened."""
-    folder = (warehouse or Warehouse.scratch(spark)).folder("export", "well_documents")
-    read_table(spark, data_dir, "well_docs").drop("exported_at").write.json(folder, mode="overwrite")
-    return flatten(read_documents(spark, folder, f"doc_id bigint, {DOCUMENT_SCHEMA}"))
-
-
 def parquet_snapshot_scan(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the gold snapshot, and read from it the wells that the offline report starts from."""
     return report.complete_wells(parquet_wkt_export(spark, data_dir, warehouse=warehouse))
@@ -63,15 +43,6 @@ def table_rebuild(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
     return with_points_as_text(table.rebuild(read_silver(spark, data_dir)), "geom")
 
 
-def delete_all_rows(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Fill the staging table of flat documents and empty it again. Returns what it held, and what is left."""
-    table = (warehouse or Warehouse.scratch(spark)).table("staging", "flat_documents")
-    held = table.replace(flatten(read_table(spark, data_dir, "well_docs"))).count()
-    table.truncate()
-    left = table.read()
-    return left.selectExpr(f"{held}L AS rows_deleted", "count(*) AS rows_left", f"{len(left.columns)} AS columns_left")
-
-
 def layer_row_counts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the silver tables, and list the layer's tables with their row counts."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -1,5 +1,6 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
+import atexit
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,12 @@ from wellfix.session import is_local
 _CHOOSING_FOLDER = threading.Lock()
 
 
+def _local_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="wellfix-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _CHOOSING_FOLDER:
@@ -18,7 +25,7 @@ def _checkpoint_folder(spark: SparkSession) -> str:
             shared = spark.conf.get("spark.checkpoint.dir", None)
             if not shared and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="wellfix-"))
+            context.setCheckpointDir(shared or _local_folder())
     return context.getCheckpointDir()
 
 

@@ -97,7 +97,7 @@ def _set_aside(warehouse: Warehouse, vendor: Vendor, what: str, rows: DataFrame)
 
 
 def _land_and_load(warehouse: Warehouse, vendor: Vendor, rows: DataFrame) -> DataFrame:
-    landed = write_landings(rows, warehouse.folder("landing", vendor.name))
+    landed = write_landings(rows, warehouse, "landing", vendor.name)
     return warehouse.table("bronze", vendor.layer_table).replace(landed)
 
 
@@ -167,7 +167,7 @@ class ReportLoader:
 
 def load_sp(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     """Land the deliveries as files, and append those files that are new to the bronze table."""
-    folder = DeliveryFolder(warehouse.spark, warehouse.folder("landing", SP.name))
+    folder = DeliveryFolder(warehouse, "landing", SP.name)
     folder.land(deliveries, "latest")
     loader = ReportLoader(warehouse)
     loader.load(folder.read("latest"))

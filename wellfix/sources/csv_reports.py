@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wellfix.operators.geometry import computed_once
 from wellfix.session import concurrently, shuffle_partitions
 from wellfix.sources import files
+from wellfix.sources.warehouse import Warehouse
 
 ARRIVAL_ORDER = ["landed_at", "file_id"]
 DELIVERY_COLUMNS = ["file_id", "file_name", "landed_at"]
@@ -73,9 +74,9 @@ class DeliveryFolder:
     times. So a name can arrive twice, and no sender chooses a path.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self._files, self._manifest = f"{path}/files", f"{path}/manifest"
+    def __init__(self, warehouse: Warehouse, *folder: str):
+        self.spark = warehouse.spark
+        self._files, self._manifest = warehouse.folder(*folder, "files"), warehouse.folder(*folder, "manifest")
 
     def land(self, deliveries: DataFrame, drop: str) -> None:
         """Write the deliveries as the named drop, replacing what it held."""

@@ -6,17 +6,19 @@ from pyspark.sql import functions as F
 from wellfix.operators.documents import HAS_KEY, cleaned, with_id
 from wellfix.sources.dataset import DOCUMENT_SCHEMA, SCHEMAS
 from wellfix.sources.json_text import with_json_object
+from wellfix.sources.warehouse import Warehouse
 
 LINE_SCHEMA = SCHEMAS["well_json_lines"]
 # Spark's default would cut arrival times to milliseconds, and they decide between versions.
 LINE_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def land_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Overwrite `path` with the lines as JSON files, and read them back.
+def land_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the landing of exports by these lines, as JSON files, and read them back.
 
     Each line is wrapped in an object with its origin, so a broken one can be traced and repaired.
     """
+    path = warehouse.folder("landing", "well_exports")
     lines.write.options(**LINE_FORMAT).json(path, mode="overwrite")
     return lines.sparkSession.read.options(**LINE_FORMAT).json(path, LINE_SCHEMA)
 

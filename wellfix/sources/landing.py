@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from wellfix.functions.text import folder_name
 from wellfix.operators.skew import spread_by
 from wellfix.sources import files
+from wellfix.sources.warehouse import Warehouse
 from wellfix.vendors import Vendor
 
 # Spark's defaults would escape quotes with backslashes, drop NULs, trim values and rewrite line breaks.
@@ -29,11 +30,12 @@ def landing_name(county: str, vendor: Vendor) -> Column:
     return F.expr(f"concat(coalesce(lower(nullif(trim({county}), '')), 'unknown'), '_{vendor.layer_table}')")
 
 
-def write_landings(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the landings under `path` by `rows`, split by their `_landing` column, and read them back.
+def write_landings(rows: DataFrame, warehouse: Warehouse, *folder: str) -> DataFrame:
+    """Replace the landings in a warehouse folder by `rows`, split by their `_landing`, and read them back.
 
     All text survives unchanged, except that empty text comes back as null.
     """
+    path = warehouse.folder(*folder)
     in_folders = spread_by(rows, ["_landing"]).withColumn("_landing", folder_name("_landing"))
     writer = in_folders.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE, partitionOverwriteMode="static")
     writer.partitionBy("_landing").csv(path, mode="overwrite", quoteAll=True)

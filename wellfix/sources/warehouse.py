@@ -15,6 +15,7 @@ from wellfix.scratch import scratch_folder
 from wellfix.sources import files
 from wellfix.sources.tables import BatchTable, KeyedTable, Table, sql_text
 
+_MARKER = "_WELLFIX_WAREHOUSE"
 _log = logging.getLogger(__name__)
 
 
@@ -24,6 +25,9 @@ class Warehouse:
     The layers are `bronze`, `silver` and `gold` for data, `quarantine` for rejected input and
     `state` for what incremental jobs remember. `prefix` goes before the schema names, so that
     several warehouses can share a catalog.
+
+    Jobs overwrite their own tables and landings under the root, so a warehouse starts only in a new
+    or empty folder, and marks it as its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -31,6 +35,10 @@ class Warehouse:
             raise ValueError(f"{prefix!r} cannot start a schema name.")
         self.spark, self.root, self.prefix = spark, files.absolute(spark, str(root)), prefix
         self._layers: set[str] = set()
+        if not files.exists(spark, self.folder(_MARKER)):
+            if files.children(spark, self.root):
+                raise ValueError(f"{self.root} holds other files, so it cannot become a warehouse.")
+            files.write_text(spark, self.folder(_MARKER), "")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -38,6 +46,9 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"), f"run_{uuid.uuid4().hex[:12]}_")
 
     def folder(self, *parts: str) -> str:
+        """A path under the root. The parts are plain names, so none can lead out of it."""
+        if not parts or not all(re.fullmatch(r"\w[\w.-]*", part) for part in parts):
+            raise ValueError(f"{parts} does not name a folder in the warehouse.")
         return "/".join([self.root, *parts])
 
     def schema(self, layer: str) -> str:

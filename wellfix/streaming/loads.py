@@ -21,7 +21,7 @@ class ReportArrivals(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.folder = DeliveryFolder(self.spark, warehouse.folder("inbox", "sp_files"))
+        self.folder = DeliveryFolder(warehouse, "inbox", "sp_files")
         self.loader = ReportLoader(warehouse)
 
     def transform(self, contents: DataFrame) -> DataFrame:
