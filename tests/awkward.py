@@ -15,7 +15,9 @@ from tests.support import write_tables
 
 HOT_WELL = "0420000000"
 ODD_NUMBERS = [None, "", "0000000000", "042", " 0420000001", "0420000002\n", "042-0000003", "٠٤٢٠٠٠٠٠٠٤", "420000005"]
-TEXTS = [None, "", "  ", "ALDER", "alder ", " AL  DER", 'say "A", B', "ÓRÉ", "ORE", "a\\b", "two\nlines", "cr\r\nlf", "🛢 1"]
+TEXTS = [
+    None, "", "  ", "ALDER", "alder ", " AL  DER", 'say "A", B', "ÓRÉ", "ORE", "a\\b", "two\nlines", "cr\r\nlf", "🛢 1"
+]
 COUNTIES = ["TARNOVALE"] * 6 + ["tarnovale ", "EAST", None, "", "../UP", "N/A", "O'ÑU", "X" * 300]
 ODD_PLACES = [
     (None, 36.0),
@@ -135,21 +137,27 @@ class _Maker(random.Random):
 
     def check(self) -> dict:
         number, lon, lat = self.well()
-        shapes = ["POINT({} {})"] * 8 + [" point\t( {}\n{} )\r\n", "POINT({}, {})", "MULTIPOINT({} {})", "POINT({} {} 1)"]
+        shapes = ["POINT({} {})"] * 8 + [
+            " point\t( {}\n{} )\r\n", "POINT({}, {})", "MULTIPOINT({} {})", "POINT({} {} 1)"
+        ]
         text = self.choice(shapes).format(lon, lat)
         return {"uwi_10": number, "check_method": self.choice(["GPS", "GPS", "gps", None]), "geom_wkt": text}
 
     def document(self) -> dict:
         number, lon, lat = self.well()
         lon, lat = (value if value is None or math.isfinite(value) else 1e30 for value in (lon, lat))
-        dates = [None, "", "n/a", "2019-02-30", " 2020-02-29 ", "2024-03-10T02:30:00.5", "2024-01-01 24:00:00", "1500-01-01"]
+        dates = [
+            None, "", "n/a", "2019-02-30", " 2020-02-29 ", "2024-03-10T02:30:00.5", "2024-01-01 24:00:00", "1500-01-01"
+        ]
         return {
             "repo_id": self.choice([None, "", "main", "main", *(f"repo-{i}" for i in range(40))]),
             "uwi": self.choice([{"uwi": number and number + self.choice(["", "00", "-0100"]), "wsn": 1}] * 9 + [None]),
             "locat": {"lon": lon, "lat": lat},
             "bhloc": self.choice([None, {"lon": -97.49, "lat": 36.01}]),
             "well": {"chgdate": self.choice(dates), **self.texts("operator", "leasename", "label")},
-            "zdata": {name: self.choice([None, 0.0, 9000.0, 9.9e29, -1e30, 1e31]) for name in ("td", "cumoil", "wtrdepth")},
+            "zdata": {
+                name: self.choice([None, 0.0, 9000.0, 9.9e29, -1e30, 1e31]) for name in ("td", "cumoil", "wtrdepth")
+            },
         }
 
 
@@ -174,10 +182,16 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
         sp_headers=make.headers(make.sp),
         occ_pages=make.pages(),
         env_records=[
-            {"line_id": i, "fetched_at": make.time(), "json_text": make.line(make.members(make.env()))} for i in range(200)
+            {"line_id": i, "fetched_at": make.time(), "json_text": make.line(make.members(make.env()))}
+            for i in range(200)
         ],
         sp_files=[
-            {"file_id": i, "file_name": f"../é {make.randrange(40)}.csv", "landed_at": make.time(), "csv_text": make.report()}
+            {
+                "file_id": i,
+                "file_name": f"../é {make.randrange(40)}.csv",
+                "landed_at": make.time(),
+                "csv_text": make.report(),
+            }
             for i in range(-2, 50)
         ],
         header_revisions=make.with_copies([make.revision() | {"revision_id": i} for i in range(700)]),

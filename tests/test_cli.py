@@ -20,7 +20,9 @@ def test_parameters_reach_the_job(spark, tables, tmp_path):
 def test_tables_are_stored_in_the_named_warehouse(spark, tables, tmp_path, capsys):
     main(["standardize_sp", tables("sf0.001"), "--warehouse", str(tmp_path), "--schema-prefix", "cli_"])
     assert "uwi_14" in capsys.readouterr().out
-    assert {row.srid for row in spark.table("cli_silver.well_header_sp").select("geom.srid").dropna().collect()} == {4326}
+    assert {
+        row.srid for row in spark.table("cli_silver.well_header_sp").select("geom.srid").dropna().collect()
+    } == {4326}
 
 
 @pytest.mark.parametrize("threshold", ["-5", "far"])

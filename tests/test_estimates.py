@@ -23,6 +23,13 @@ def sketched_dir(request, spark, tables, tmp_path_factory):
     return tables("sf0.1") if request.param == "given" else awkward_tables(tmp_path_factory.mktemp("sketches"))
 
 
+@pytest.fixture
+def many_merges(configure, monkeypatch):
+    """Gives each task's sketch a merge of its own, some of them in otherwise empty partitions."""
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 1)
+    configure({"spark.sql.adaptive.enabled": "false"})
+
+
 def test_distance_quantiles_are_close_in_rank(spark, sketched_dir):
     exact = defaultdict(list)
     for row in stated(sketched_dir, "pairwise_distances"):
@@ -48,7 +55,7 @@ def test_distinct_wells_are_within_five_percent(spark, sketched_dir):
     assert not estimates
 
 
-def test_vendor_overlap_is_within_three_percent(spark, sketched_dir):
+def test_vendor_overlap_is_within_three_percent(spark, sketched_dir, many_merges):
     listed = defaultdict(set)
     for row in stated(sketched_dir, "union_sources"):
         listed[row["vendor"]] |= {row["uwi_10"]} - {None}
@@ -59,7 +66,7 @@ def test_vendor_overlap_is_within_three_percent(spark, sketched_dir):
         assert row[2:] == pytest.approx((len(a | b), len(a & b), len(a - b), len(b - a)), abs=0.03 * len(a | b))
 
 
-def test_heavy_hitters_hold_every_value_of_one_percent_and_none_under_half(spark, sketched_dir):
+def test_heavy_hitters_hold_every_value_of_one_percent_and_none_under_half(spark, sketched_dir, many_merges):
     feed = run_sql(sketched_dir, "SELECT uwi_10, operator, county FROM header_revisions")
     exact = Counter((name, value) for name, values in feed.to_pydict().items() for value in values if value is not None)
     reported = {row[:2]: row for row in sketches.approx_revision_heavy_hitters(spark, sketched_dir).collect()}
@@ -103,15 +110,21 @@ def test_wrong_locations_are_predicted_on_held_out_wells(spark, tables, warehous
 
 
 def test_exactly_the_wells_not_trained_on_are_scored(spark, data_dir):
-    held_out = [row for row in stated(data_dir, "vendor_errors") if not row["checked_at"] or row["checked_at"].year >= 2025]
+    held_out = [
+        row for row in stated(data_dir, "vendor_errors") if not row["checked_at"] or row["checked_at"].year >= 2025
+    ]
     scored = models.predict_wrong_location(spark, data_dir).collect()
-    labels = [(row["uwi_10"], row["vendor"], None if row["error_m"] is None else row["error_m"] > 100) for row in held_out]
+    labels = [
+        (row["uwi_10"], row["vendor"], None if row["error_m"] is None else row["error_m"] > 100) for row in held_out
+    ]
     assert_rows([row[:3] for row in scored], labels)
     assert all(0 <= row.risk <= 1 for row in scored)
 
 
 def test_the_matcher_scores_every_eastern_candidate(spark, tables, data_dir):
-    proper = [w for w in stated(data_dir, "usable_wells") if len(w["uwi_10"]) == 10 and set(w["uwi_10"]) <= set("0123456789")]
+    proper = [
+        w for w in stated(data_dir, "usable_wells") if len(w["uwi_10"]) == 10 and set(w["uwi_10"]) <= set("0123456789")
+    ]
     env, occ = ([w for w in proper if w["vendor"] == v and int(w["uwi_10"])] for v in ("ENV", "OCC"))
     occ = [well for well in occ if well["geom"]["lon"] >= -100]
     a, b = (np.array([(w["geom"]["lon"], w["geom"]["lat"]) for w in wells]) for wells in (env, occ))
@@ -127,7 +140,11 @@ def test_the_matcher_scores_every_eastern_candidate(spark, tables, data_dir):
 
 
 def test_offset_clusters_explain_most_of_the_scatter(spark, data_dir):
-    pairs = [p for p in stated(data_dir, "pairwise_distances") if p["uwi_10"] is not None and 500 < (p["distance_m"] or 0) <= 20_000]
+    pairs = [
+        p
+        for p in stated(data_dir, "pairwise_distances")
+        if p["uwi_10"] is not None and 500 < (p["distance_m"] or 0) <= 20_000
+    ]
     others = {("ENV", "OCC"): "ENV", ("OCC", "SP"): "SP"}
     rows = models.offset_pattern_clusters(spark, data_dir).collect()
     expected = [(p["uwi_10"], others.get((p["vendor_a"], p["vendor_b"]))) for p in pairs]
@@ -143,13 +160,21 @@ def field(count):
     """Made-up wells in rows of four per lease, as the rows that each vendor would list for them."""
     draw, wells = random.Random(0), []
     for i in range(count):
-        lease, lon, lat = "".join(random.Random(i // 4).choices("ABCDEFGHIJ", k=9)), -97.9 + i // 4 * 0.007, 35.5 + i % 4 * 2e-4
+        lease, lon, lat = "".join(
+            random.Random(i // 4).choices("ABCDEFGHIJ", k=9)
+        ), -97.9 + i // 4 * 0.007, 35.5 + i % 4 * 2e-4
         number, on_lease, operator = f"042{i + 1:07d}", f"{i % 4 + 1}H", "ALDER"
         common = {"record_id": i, "county": "TARNOVALE", "county_name": "TARNOVALE", "well_num": on_lease}
         occ = {"api": number, "sh_lon": lon, "sh_lat": lat, "operator": f"{operator} OIL", "well_name": lease}
         env = {"api_uwi_unformatted": number, "longitude": lon + draw.uniform(0, 2e-4), "latitude": lat}
         env |= {"envoperator": operator, "wellname": f"{lease} {on_lease}", "wellnumber": on_lease}
-        sp = {"api": f"{number}0000", "longitude": lon + 3.3e-4, "latitude": lat, "current_operator": operator, "lease_name": lease}
+        sp = {
+            "api": f"{number}0000",
+            "longitude": lon + 3.3e-4,
+            "latitude": lat,
+            "current_operator": operator,
+            "lease_name": lease,
+        }
         wells.append((common | occ, common | env, common | sp))
     return map(list, zip(*wells))
 
@@ -167,7 +192,9 @@ def test_records_with_damaged_identifiers_find_their_well(spark, tmp_path):
     stranger = {"record_id": 99, "api": "", "sh_lon": 0.0, "sh_lat": 0.0}
     document = {"doc_id": 8, "uwi": {"uwi": "TMP-1"}, "locat": {"lon": occ[8]["sh_lon"], "lat": occ[8]["sh_lat"]}}
     document["well"] = {"leasename": occ[8]["well_name"].lower(), "label": occ[8]["well_num"]}
-    data_dir = write_tables(tmp_path, occ_headers=[*occ, occ[0], stranger], env_headers=env, sp_headers=sp, well_docs=[document])
+    data_dir = write_tables(
+        tmp_path, occ_headers=[*occ, occ[0], stranger], env_headers=env, sp_headers=sp, well_docs=[document]
+    )
 
     resolved = identity.resolve_well_entities(spark, data_dir).collect()
     assert len(resolved) == len({row[:2] for row in resolved}) == 3 * 40 + 2
@@ -180,12 +207,21 @@ def test_records_with_damaged_identifiers_find_their_well(spark, tmp_path):
 def test_planted_errors_score_above_every_sound_single_vendor_well(spark, tmp_path):
     occ, env, sp = field(160)
     alone = range(0, 160, 8)
-    errors = {0: {"sh_lon": 97.9}, 8: {"sh_lon": 0.0, "sh_lat": 0.0}, 16: {"sh_lon": -96.9}, 24: {"sh_lat": 35.7}, 32: {"sh_lat": 1e6}}
+    errors = {
+        0: {"sh_lon": 97.9},
+        8: {"sh_lon": 0.0, "sh_lat": 0.0},
+        16: {"sh_lon": -96.9},
+        24: {"sh_lat": 35.7},
+        32: {"sh_lat": 1e6},
+    }
     for i, error in errors.items():
         occ[i] |= error
     env, sp = ([row for i, row in enumerate(rows) if i not in alone] for rows in (env, sp))
     data_dir = write_tables(tmp_path, occ_headers=occ, env_headers=env, sp_headers=sp, counties=TWO_COUNTIES)
 
-    scores = {int(row.uwi_10[3:]) - 1: row.anomaly_score for row in anomalies.location_anomaly_scores(spark, data_dir).collect()}
+    scores = {
+        int(row.uwi_10[3:]) - 1: row.anomaly_score
+        for row in anomalies.location_anomaly_scores(spark, data_dir).collect()
+    }
     assert set(scores) == set(alone)
     assert all((0.5 < score <= 1) if i in errors else (0 <= score < 0.1) for i, score in scores.items())

@@ -29,14 +29,18 @@ def random_texts(alphabet, count, longest):
 
 
 def deliveries(*texts):
-    return [{"file_id": i, "file_name": f"{i}.csv", "landed_at": NOON, "csv_text": text} for i, text in enumerate(texts)]
+    return [
+        {"file_id": i, "file_name": f"{i}.csv", "landed_at": NOON, "csv_text": text} for i, text in enumerate(texts)
+    ]
 
 
 def test_any_text_is_split_like_pythons_csv_reader_does(spark):
     texts = random_texts(["a", "é", " ", "\\", ",", ",", '"', '"', '""', "\n", "\r\n"], 3000, 14)
     texts += ['"' + 'long ""value"",\n' * 30_000 + '",b', ",".join("x" * 20_000) + '\n"y"']
     records = all_records(spark.createDataFrame(enumerate(texts), "file_id long, csv_text string")).collect()
-    expected = [(i, row) for i, text in enumerate(texts[:-2]) for row in csv.reader(io.StringIO(text, newline="")) if row]
+    expected = [
+        (i, row) for i, text in enumerate(texts[:-2]) for row in csv.reader(io.StringIO(text, newline="")) if row
+    ]
     expected += [(3000, ['long "value",\n' * 30_000, "b"]), (3001, ["x"] * 20_000), (3001, ["y"])]
     assert [(record.file_id, record["values"]) for record in records] == expected
 

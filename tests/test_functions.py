@@ -57,6 +57,10 @@ def test_identifiers_stay_text(spark):
     check(spark, identifiers.repaired_number("v"), repairable | dict.fromkeys(["0507", "TMP0507300001", "0000000000"]))
 
 
+def test_spellings_of_a_number_on_the_lease_are_unified(spark):
+    check(spark, identifiers.number_on_lease("v"), {"#2h": "2H", " 010": "10", "1-05": "1-5", "00": "0", "#": None})
+
+
 def test_hash_keys_keep_their_parts_apart(spark):
     parts = [("ab", "c"), ("a", "bc"), ("a", None), (None, "a"), ("a", "null"), ("a", ""), ('a","', "")]
     keys = spark.createDataFrame(parts, "p string, q string").select(identifiers.hash_key("well", "p", "q"))
@@ -91,7 +95,9 @@ def test_point_text_is_rounded_to_nearest_and_reads_back(spark, places):
 
 def test_other_text_is_not_a_point(spark):
     points = {" point\t( -1e-4\n+2. )\r\n": -1e-4, "POINT(400 .5)": 400.0}
-    others = ["POINT EMPTY", "POINT(1, 2)", "POINT(1 2 3)", "MULTIPOINT(1 2)", "POINT(1 2", "POINT(1e999 2)", "POINT(12)"]
+    others = [
+        "POINT EMPTY", "POINT(1, 2)", "POINT(1 2 3)", "MULTIPOINT(1 2)", "POINT(1 2", "POINT(1e999 2)", "POINT(12)"
+    ]
     cases = points | dict.fromkeys([*others, "POINT(1 2)x", "POINT(NaN 2)", "", None])
     parsed = with_parsed_point(spark.createDataFrame(zip(cases), "v string"), "geom", "v")
     assert dict(parsed.select("v", "geom.lon").collect()) == cases

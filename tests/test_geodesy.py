@@ -13,7 +13,10 @@ POINTS = "a struct<lon double, lat double>, b struct<lon double, lat double>"
 
 
 def evaluate(spark, pairs, *columns):
-    pairs = [[point and tuple(value if value is None else float(value) for value in point) for point in pair] for pair in pairs]
+    pairs = [
+        [point and tuple(value if value is None else float(value) for value in point) for point in pair]
+        for pair in pairs
+    ]
     return list(zip(*spark.createDataFrame(pairs, POINTS).select(*columns).collect()))
 
 

@@ -48,7 +48,10 @@ def test_a_county_refresh_replaces_only_its_own_county(spark, tmp_path, warehous
         places = [(number, county) for county, numbers in wells.items() for number in numbers]
         common = [{"record_id": i, "county": county} for i, (_, county) in enumerate(places)]
         occ = [row | {"api": number, "sh_lat": 1.0, "sh_lon": 2.0} for row, (number, _) in zip(common, places)]
-        env = [row | {"api_uwi_unformatted": row["api"], "latitude": 1.0, "longitude": 2.0, "stateprovince": "CQ"} for row in occ]
+        env = [
+            row | {"api_uwi_unformatted": row["api"], "latitude": 1.0, "longitude": 2.0, "stateprovince": "CQ"}
+            for row in occ
+        ]
         return write_tables(tmp_path / folder, occ_headers=occ, env_headers=env)
 
     before, after = tables_with("before", EAST=["1"], WEST=["2"]), tables_with("after", WEST=["3"])
@@ -75,7 +78,9 @@ def test_a_second_run_leaves_the_same_rows(spark, tables, open_warehouse, job):
 
 
 def test_the_upsert_reports_its_counts_and_the_point_is_added_to_its_table(spark, tables, warehouse):
-    actions = dict(documents.keyed_upsert(spark, tables("sf0.001"), warehouse=warehouse).groupBy("action").count().collect())
+    actions = dict(
+        documents.keyed_upsert(spark, tables("sf0.001"), warehouse=warehouse).groupBy("action").count().collect()
+    )
     assert warehouse.reported("well_documents") == {"inserted": actions["inserted"], "updated": actions["updated"]}
     columns = documents.document_table(warehouse).read().columns
     assert documents.nested_point_table(spark, "unused", warehouse=warehouse).count() == sum(actions.values())
@@ -88,7 +93,11 @@ def test_every_validated_row_is_either_clean_or_quarantined(spark, tables, wareh
     quarantined = warehouse.table("quarantine", "well_header").read().select("vendor", "record_id")
     delivered = " UNION ALL ".join(f"SELECT '{v.upper()}', record_id FROM {v}_headers" for v in ("occ", "env", "sp"))
     assert_rows(clean.union(quarantined), zip(*run_sql(tables("sf0.01"), delivered).to_pydict().values()))
-    faulty = {(r["vendor"], r["record_id"]) for r in stated(tables("sf0.01"), "header_validation") if r["rule_name"] != "delivered_twice"}
+    faulty = {
+        (r["vendor"], r["record_id"])
+        for r in stated(tables("sf0.01"), "header_validation")
+        if r["rule_name"] != "delivered_twice"
+    }
     assert_rows(clean, set(map(tuple, clean.union(quarantined).collect())) - faulty)
 
 
@@ -112,4 +121,6 @@ def test_any_number_of_vendors_can_be_compared(spark):
     gold = surface_locations(silver, vendors, named_by=vendors[0])
     assert sum(name.startswith("distance_") for name in gold.columns) == 6
     assert_rows(gold.select("well_name_p", "distance_p_s"), [("A", 333958.472), ("B", 333958.472)], 1e-3)
-    assert_rows(with_names(gold.select("uwi_10").distinct(), well_names(silver, vendors[0]), one_name=True), [("1", "A")])
+    assert_rows(
+        with_names(gold.select("uwi_10").distinct(), well_names(silver, vendors[0]), one_name=True), [("1", "A")]
+    )

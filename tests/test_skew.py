@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, final_plan
 from wellfix.operators.quantiles import exact_percentiles
-from wellfix.operators.skew import HotKeys, latest_per_key, repeat_rows, spread_by, spread_join, spread_pairs, top_per_key
+from wellfix.operators.skew import (
+    HotKeys,
+    latest_per_key,
+    repeat_rows,
+    spread_by,
+    spread_join,
+    spread_pairs,
+    top_per_key,
+)
 from wellfix.operators.timeline import Running, Timeline
 
 
@@ -70,7 +78,8 @@ def test_running_aggregates_carry_across_slices(spark, small_hot_keys):
     cases = [(function, span) for function in ("sum", "max", "nearest") for span in frames][:-1]
     plain = []
     for function, span in cases:
-        call = f"{'first' if span == 'after' else 'last'}(value, true)" if function == "nearest" else f"{function}(value)"
+        nearest = "first(value, true)" if span == "after" else "last(value, true)"
+        call = nearest if function == "nearest" else f"{function}(value)"
         plain.append(f"{call} OVER (PARTITION BY key ORDER BY time, id ROWS BETWEEN {frames[span]})")
     columns = {f"{function}_{span}": Running(function, "value", span) for function, span in cases}
     scanned = Timeline(rows, ["key"], ["time", "id"]).scan(rows, **columns)

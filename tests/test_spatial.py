@@ -112,7 +112,9 @@ def test_dense_clusters(wells, among):
 
 
 def test_a_crowd_is_searched_without_pairing_it_up(spark):
-    crowd = spark.range(30_000).selectExpr("struct(-97.5d + id % 200 / 2e6d AS lon, 36d + (id DIV 200) / 2e6d AS lat) AS geom")
+    crowd = spark.range(30_000).selectExpr(
+        "struct(-97.5d + id % 200 / 2e6d AS lon, 36d + (id DIV 200) / 2e6d AS lat) AS geom"
+    )
     rows, weight = SiteGrid(crowd, 30).within(whole_if="to_all <= 30").selectExpr("count(*)", "sum(weight)").first()
     assert weight == 30_000**2 and rows <= 8 * 30_000
 
@@ -146,7 +148,9 @@ def test_geometric_medians_are_near_the_optimum(spark, small_hot_keys):
     for median in medians:
         points = evidence[int(median.uwi_10)]
         assert median.evidence_points == len(points)
-        assert median.total_m == pytest.approx(brute_force.distances([(median.lon, median.lat)], points).sum(), abs=1e-4)
+        assert median.total_m == pytest.approx(
+            brute_force.distances([(median.lon, median.lat)], points).sum(), abs=1e-4
+        )
         assert median.total_m <= brute_force.least_total_distance(points) * 1.001 + 0.05
         assert len(points) > 1 or [median.lon, median.lat] == points[0]
 

@@ -11,7 +11,9 @@ from wellfix.sources.warehouse import Warehouse
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("data_dir", help="the folder of input tables")
-    command.add_argument("--output", help="write the result as Parquet to this new folder, instead of showing some rows")
+    command.add_argument(
+        "--output", help="write the result as Parquet to this new folder, instead of showing some rows"
+    )
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     for name, default in options(job).items():
         flag, shown = "--" + name.replace("_", "-"), f"default: {default!r}"

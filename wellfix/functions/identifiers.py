@@ -45,6 +45,11 @@ def repaired_number(text: str) -> Column:
     return F.expr(rf"regexp_substr({padded}, r'\A(?!{PLACEHOLDER_NUMBER})[0-9]{{10}}(?=[0-9]{{0,4}}\z)')")
 
 
+def number_on_lease(text: str) -> Column:
+    """A well's number on its lease in one spelling, so that `#2h`, `02H` and `2H` are equal; null if blank."""
+    return F.expr(f"nullif(upper(regexp_replace({text}, '[# ]+|(?<![0-9])0+(?=[0-9])', '')), '')")
+
+
 def county_code(number: str) -> Column:
     """The part of a well number that names its county."""
     return F.expr(f"left({number}, 3)")

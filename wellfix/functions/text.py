@@ -78,7 +78,7 @@ def first_word(text: str) -> Column:
 
 def likeness(a: str, b: str) -> Column:
     """1 for equal texts, 0.5 for texts a typing error apart, -1 for others and 0 if either is null."""
-    return F.expr(f"CASE WHEN {a} = {b} THEN 1d WHEN levenshtein({a}, {b}, 2) >= 0 THEN 0.5d WHEN {a} != {b} THEN -1d ELSE 0d END")
+    return F.when(F.expr(f"{a} != {b} AND levenshtein({a}, {b}, 2) >= 0"), 0.5).otherwise(sameness(a, b))
 
 
 def sameness(a: str, b: str) -> Column:

@@ -33,7 +33,9 @@ def train(examples: DataFrame, label: str, folder: str) -> str:
     )
     weighted = examples.selectExpr("features", f"double({label}) AS label", "1d AS weight").union(prior)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    forest = RandomForestClassifier(weightCol="weight", numTrees=24, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=0)
+    forest = RandomForestClassifier(
+        weightCol="weight", numTrees=24, maxDepth=6, minInstancesPerNode=5, bootstrap=False, seed=0
+    )
     path = f"{folder}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     forest.fit(weighted.withMetadata("label", two_classes)).save(path)
     return path

@@ -128,7 +128,9 @@ def geometric_medians(evidence: DataFrame) -> DataFrame:
     for _ in range(_MAX_PASSES):
         recentered = spread_join(evidence.drop("center"), durable(_improved(evidence)), ["uwi_10"], hot=hot)
         total = F.sum(geodesic_m("center", "geom")).alias("total_m")
-        wells = durable(recentered.groupBy("uwi_10", "center", "bound").agg(total, F.expr("count(*) AS evidence_points")))
+        wells = durable(
+            recentered.groupBy("uwi_10", "center", "bound").agg(total, F.expr("count(*) AS evidence_points"))
+        )
         settled.append(wells.where(is_proven))
         unproven = wells.where(f"NOT ({is_proven})").select("uwi_10", "center")
         if unproven.isEmpty():

@@ -37,7 +37,9 @@ def _evidence(a: str, b: str) -> Column:
         "lease": likeness(f"{a}.lease", f"{b}.lease"),
         "operator": likeness(f"{a}.operator", f"{b}.operator"),
     }
-    return sum(F.least(pro * agreement[field], against * agreement[field]) for field, (pro, against) in _WEIGHTS.items())
+    return sum(
+        F.least(pro * agreement[field], against * agreement[field]) for field, (pro, against) in _WEIGHTS.items()
+    )
 
 
 def _upheld_claims(mentions: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def _candidates(homed: DataFrame) -> DataFrame:
     near = durable(SiteGrid(targets, _SAME_AREA_M, by=["well_number"]).nearest(seekers, 1))
     at_sites = with_place(targets, "found").groupBy("well_number", "found").agg(F.expr(other))
     namesakes = spread_join(near, at_sites, ["well_number", "found"]).select("well_number", "place", "other")
-    by_place = spread_join(with_place(seekers), namesakes, ["well_number", "place"]).withColumn("matched_by", F.lit("place"))
+    by_place = spread_join(with_place(seekers), namesakes, ["well_number", "place"]).withColumn(
+        "matched_by", F.lit("place")
+    )
 
     # A description identifies a well only if it fits a single confirmed one, or none at all.
     described = homed.dropna(subset=_DESCRIPTION).groupBy(*_DESCRIPTION).agg(
@@ -88,7 +92,10 @@ def resolve(mentions: DataFrame) -> DataFrame:
     )
     homed = durable(
         mentions.join(upheld, "mention", "left").selectExpr(
-            *mentions.columns, "upheld", "coalesce(best.number, mention) AS home", "coalesce(best.sources, 0) AS sources"
+            *mentions.columns,
+            "upheld",
+            "coalesce(best.number, mention) AS home",
+            "coalesce(best.sources, 0) AS sources",
         )
     )
 

@@ -165,7 +165,9 @@ class SiteGrid:
         box = ", ".join(f"min(site.{axis}) AS low_{axis}, max(site.{axis}) AS high_{axis}" for axis in _AXES)
         cells = (
             self._sites.withColumn("level", F.expr(f"explode(sequence(1, {self._depth}))"))
-            .groupBy("level", self._cell("site", "level - 1").alias("parent"), self._cell("site", "level").alias("cell"))
+            .groupBy(
+                "level", self._cell("site", "level - 1").alias("parent"), self._cell("site", "level").alias("cell")
+            )
             .agg(
                 F.expr(f"min(struct({off_centre}, site)).site AS site"),
                 F.expr(f"struct({box}) AS box"),

@@ -1,14 +1,13 @@
 """Scoring the locations that no second vendor can confirm."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.identifiers import county_code, is_proper
 from wellfix.functions.points import is_usable
 from wellfix.functions.text import first_word, squeezed
-from wellfix.operators.compare import AGREEMENT_M, located_by_at_least, side_by_side, with_vendor_distances
+from wellfix.operators.compare import AGREEMENT_M, side_by_side, with_vendor_distances
 from wellfix.operators.counties import with_located_county, with_numbered_county
-from wellfix.operators.geometry import with_distances
 from wellfix.operators.neighbors import SiteGrid, with_place
 from wellfix.operators.skew import HotKeys, spread_join
 from wellfix.plans.inputs import read_silver
@@ -16,88 +15,101 @@ from wellfix.scratch import durable
 from wellfix.sources.dataset import read_table
 from wellfix.vendors import PRECEDENCE, vendor_pairs
 
-# A place as odd as that of one confirmed well in a thousand scores one half.
-_SURPRISE_AT_HALF = 3
-# Each signal as a grade of a few steps, from 0 for ordinary; null where there is nothing to go by.
+# Each signal as a grade from 0 for ordinary up to at most 16; null where there is nothing to go by.
 _GRADES = {
-    "county": "if(located_county IS NULL, 2, int(NOT (located_county <=> county OR located_county <=> county_name)))",
-    "lease": "int(floor(log2(greatest(lease_distance_m / 250, if(lease_distance_m IS NULL, NULL, 1)))))",
+    "county": "CASE WHEN located_county IS NULL THEN 2 WHEN located_county IN (county, county_name) THEN 0 ELSE 1 END",
+    "lease": "int(log2(1 + lease_distance_m / 250))",
     "operator": "int(operator_wells = 0)",
     "neighbors": "int(neighbors = 0)",
 }
+# A place as odd as that of one confirmed well in a thousand scores one half.
+_SURPRISE_AT_HALF = 3
 
 
-def _wells(silver: DataFrame, counties: DataFrame) -> DataFrame:
-    """The wells that one vendor locates, and those on which two vendors agree (`is_confirmed`)."""
-    texts = {"county": squeezed, "operator": first_word, "well_name": first_word}
-    wells = with_vendor_distances(located_by_at_least(side_by_side(silver.where(is_proper("uwi_10")), *texts), 1))
-    agreeing, alone = [], []
+def _single_and_confirmed_wells(silver: DataFrame) -> DataFrame:
+    """The wells that one vendor locates, and those on whose usable point two vendors agree (`is_confirmed`)."""
+    wells = side_by_side(silver.where(is_proper("uwi_10")), "county", "operator", "well_name")
+    cases = []
     for vendor in PRECEDENCE:
-        own = ", ".join(name for name, pair in vendor_pairs().items() if vendor in pair)
-        others_absent = " AND ".join(f"{other.name} IS NULL" for other in PRECEDENCE if other is not vendor)
-        pick = f"struct('{vendor.code}' AS vendor, {vendor.name} AS record, {{}} AS is_confirmed)"
-        agreeing.append(f"WHEN least({own}) <= {AGREEMENT_M} THEN {pick.format('true')}")
-        alone.append(f"WHEN {others_absent} THEN {pick.format('false')}")
-    picked = wells.selectExpr("uwi_10", f"inline(array_compact(array(CASE {' '.join(agreeing + alone)} END)))").select(
-        "uwi_10",
-        "vendor",
-        "is_confirmed",
-        "record.lon",
-        "record.lat",
-        F.when(is_usable("record"), F.expr("struct(record.lon, record.lat)")).alias("geom"),
-        *(tidied(f"record.{name}").alias(name) for name, tidied in texts.items()),
+        nearest = f"least({', '.join(name for name, pair in vendor_pairs().items() if vendor in pair)})"
+        alone = " AND ".join(f"{other.name} IS NULL" for other in PRECEDENCE if other is not vendor)
+        picked = f"struct('{vendor.code}' AS vendor, {vendor.name} AS record, NOT ({alone}) AS is_confirmed)"
+        cases.append(f"WHEN {nearest} <= {AGREEMENT_M} OR {alone} THEN {picked}")
+    records = with_vendor_distances(wells).selectExpr("uwi_10", f"CASE {' '.join(cases)} END AS picked")
+    name, operator = first_word("record.well_name"), first_word("record.operator")
+    described = records.select("uwi_10", "picked.*").withColumns(
+        {
+            "lon": F.col("record.lon"),
+            "lat": F.col("record.lat"),
+            "geom": F.when(is_usable("record"), F.expr("struct(record.lon, record.lat)")),
+            "county": squeezed("record.county"),
+            "operator": operator,
+            "lease": F.when(name.isNotNull(), F.concat_ws("/", county_code("uwi_10"), operator, name)),
+        }
     )
-    lease = F.when(F.expr("well_name IS NOT NULL"), F.struct(county_code("uwi_10"), "operator", "well_name"))
-    return with_located_county(with_numbered_county(picked, counties), counties).withColumn("lease", lease)
+    return described.drop("record").where("NOT is_confirmed OR geom IS NOT NULL")
 
 
 def _with_signals(wells: DataFrame, radius_m: float) -> DataFrame:
-    """Add what the other confirmed wells say about each well. A confirmed well never vouches for itself."""
-    confirmed = wells.where("is_confirmed AND geom IS NOT NULL")
-    own = "int(is_confirmed AND geom IS NOT NULL)"
-    leases = confirmed.groupBy("lease").agg(F.expr("struct(count(*) AS wells, sum(lon) AS lon, sum(lat) AS lat) AS on_lease"))
-    operators = confirmed.groupBy("operator", "located_county").agg(F.expr("count(*) AS operated"))
-    around = SiteGrid(confirmed, radius_m).count_within(wells.where("geom IS NOT NULL"))
-
-    rows = with_place(wells)
-    for summary, keys in ((leases, ["lease"]), (operators, ["operator", "located_county"]), (around, ["place"])):
-        rows = spread_join(rows, summary, keys, "left", hot=HotKeys.find(with_place(wells), keys))
-    others_mean = (f"try_divide(on_lease.{axis} - {own} * {axis}, on_lease.wells - {own}) AS {axis}" for axis in ("lon", "lat"))
-    counted = rows.selectExpr(
+    """Add what the confirmed wells around it say about each well. A confirmed well never vouches for itself."""
+    located = wells.where("geom IS NOT NULL")
+    confirmed, leased = located.where("is_confirmed"), located.where("lease IS NOT NULL")
+    around = SiteGrid(confirmed, radius_m).count_within(located)
+    operated = confirmed.groupBy("operator", "located_county").agg(F.expr("count(*) AS operated"))
+    on_lease = (
+        SiteGrid(leased.where("is_confirmed"), by=["lease"])
+        .nearest(leased, 2)
+        .groupBy("lease", "place")
+        .agg(
+            F.expr("min(distance_m) AS nearest_m"),
+            F.expr("min(CASE WHEN place != found OR weight > 1 THEN distance_m END) AS nearest_other_m"),
+        )
+    )
+    rows = wells
+    for summary in (around, operated, on_lease):
+        keys = [name for name in summary.columns if name in wells.columns]
+        rows = spread_join(rows, summary, keys, "left", hot=HotKeys.find(wells, keys))
+    return rows.selectExpr(
         *wells.columns,
-        f"struct({', '.join(others_mean)}) AS lease_center",
-        f"CASE WHEN operator IS NOT NULL THEN greatest(operated - {own}, 0) END AS operator_wells",
-        f"greatest(weight - {own}, 0) AS neighbors",
+        "if(is_confirmed, nearest_other_m, nearest_m) AS lease_distance_m",
+        "CASE WHEN operator IS NOT NULL THEN coalesce(operated - int(is_confirmed), 0) END AS operator_wells",
+        "coalesce(weight - int(is_confirmed), 0) AS neighbors",
     )
-    return with_distances(counted, lease_distance_m=("geom", "lease_center"))
+
+
+def _surprises(confirmed: DataFrame) -> dict[str, Column]:
+    """For each signal, -log10 of the share of confirmed wells whose grade is at least a row's."""
+    grades = ", ".join(f"'{signal}', {grade}" for signal, grade in _GRADES.items())
+    graded = confirmed.selectExpr(f"stack({len(_GRADES)}, {grades}) AS (signal, grade)").dropna()
+    # At most 24 grades exist in all, however many wells there are.
+    counted = graded.groupBy("signal", "grade").count().collect()
+    surprises = {}
+    for signal, expression in _GRADES.items():
+        wells = {grade: count for name, grade, count in counted if name == signal}
+        as_bad = " + ".join(["1", *(f"{count}L * int({expression} <= {grade})" for grade, count in wells.items())])
+        surprises[signal] = F.expr(f"coalesce(log10({1 + sum(wells.values())} / ({as_bad})), 0d)")
+    return surprises
 
 
 def location_anomaly_scores(spark: SparkSession, data_dir: str, *, radius_m: float = 2000.0) -> DataFrame:
     """Score from 0 to 1 how implausible the place is of each well that only one vendor locates.
 
     Four signals are graded: lying outside the well's county, far from the rest of its lease, in a
-    county where its operator has no other well, and without neighbours. Each grade is worth the
-    surprise, -log10 of the share, of a well on which two vendors agree being at least that bad. The
-    score rises with the summed surprise, and is 1 for a point that cannot be a well at all.
+    county where its operator has no other well, and without neighbours. A grade counts for as much
+    as it is rare among the wells on which two vendors agree, so the score needs no tuning. It is 1
+    for a point that cannot be a well at all.
     """
-    wells = durable(_wells(read_silver(spark, data_dir), read_table(spark, data_dir, "counties")))
-    grades = ", ".join(f"'{signal}', {grade}" for signal, grade in _GRADES.items())
-    graded = durable(_with_signals(wells, radius_m).withColumn("grades", F.expr(f"map({grades})")))
-
-    # At most some twenty grades exist in all, however many wells there are.
-    seen = graded.where("is_confirmed").selectExpr("explode(grades) AS (signal, grade)").groupBy("signal", "grade").count()
-    frequencies = seen.selectExpr("collect_list(struct(*))").scalar()
-
-    def wells_with(condition: str) -> str:
-        return f"aggregate(filter(frequencies, f -> f.signal = signal AND {condition}), 1L, (sum, f) -> sum + f.count)"
+    counties = read_table(spark, data_dir, "counties")
+    wells = with_numbered_county(_single_and_confirmed_wells(read_silver(spark, data_dir)), counties)
+    signals = durable(_with_signals(durable(with_place(with_located_county(wells, counties))), radius_m))
 
-    surprise = f"if(grade IS NULL, 0d, log10({wells_with('true')} / {wells_with('f.grade >= grade')}))"
-    scored = graded.where("NOT is_confirmed").withColumn("frequencies", frequencies).selectExpr(
-        "*",
-        f"map_values(transform_values(grades, (signal, grade) -> struct({surprise} AS surprise, signal AS signal))) AS signals",
-        "aggregate(signals.surprise, 0d, (sum, one) -> sum + one) AS surprise",
+    surprises = _surprises(signals.where("is_confirmed"))
+    total = sum(surprises.values())
+    largest = F.greatest(
+        *(F.struct(value.alias("size"), F.lit(name).alias("name")) for name, value in surprises.items())
     )
-    return scored.selectExpr(
+    unusable = F.col("geom").isNull()
+    return signals.where("NOT is_confirmed").select(
         "uwi_10",
         "vendor",
         "lon",
@@ -106,6 +118,6 @@ def location_anomaly_scores(spark: SparkSession, data_dir: str, *, radius_m: flo
         "lease_distance_m",
         "operator_wells",
         "neighbors",
-        f"if(geom IS NULL, 1d, surprise / (surprise + {_SURPRISE_AT_HALF})) AS anomaly_score",
-        "CASE WHEN geom IS NULL THEN 'unusable_point' WHEN surprise > 0 THEN array_max(signals).signal END AS main_reason",
+        F.when(unusable, 1.0).otherwise(total / (total + _SURPRISE_AT_HALF)).alias("anomaly_score"),
+        F.when(unusable, "unusable_point").when(total > 0, largest["name"]).alias("main_reason"),
     )

@@ -37,7 +37,9 @@ def odd_vendor_out(spark: SparkSession, data_dir: str) -> DataFrame:
         ((between_others, (a, b)),) = ((name, pair) for name, pair in vendor_pairs().items() if vendor not in pair)
         stands_out = " AND ".join([*(f"{name} > {DISPUTE_M}" for name in own), f"{between_others} <= {AGREEMENT_M}"])
         proposed = ", ".join(f"({a.name}.{axis} + {b.name}.{axis}) / 2 AS {axis}" for axis in ("lon", "lat"))
-        cases.append(f"WHEN {stands_out} THEN struct('{vendor.code}' AS code, least({', '.join(own)}) AS metres, {proposed})")
+        cases.append(
+            f"WHEN {stands_out} THEN struct('{vendor.code}' AS code, least({', '.join(own)}) AS metres, {proposed})"
+        )
     all_apart = " AND ".join(f"{name} > {DISPUTE_M}" for name in vendor_pairs())
     disputed = triplets(read_silver(spark, data_dir)).where("flagged")
     return disputed.withColumn("odd", F.expr(f"CASE {' '.join(cases)} END")).selectExpr(
@@ -76,7 +78,9 @@ def datum_offset_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     wells = side_by_side(read_silver(spark, data_dir), "surface_longitude", "surface_latitude")
     in_counties = with_numbered_county(wells, read_table(spark, data_dir, "counties")).where("county_name IS NOT NULL")
     offsets = (
-        in_counties.selectExpr("county_name", "sp", f"stack(2, '{ENV.code}', env, '{OCC.code}', occ) AS (vendor, other)")
+        in_counties.selectExpr(
+            "county_name", "sp", f"stack(2, '{ENV.code}', env, '{OCC.code}', occ) AS (vendor, other)"
+        )
         .where("sp IS NOT NULL AND other IS NOT NULL")
         .selectExpr(
             "*",
@@ -103,7 +107,9 @@ def county_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(in_range("geom") & F.col("stated_county").isNotNull())
     )
     misplaced = with_located_county(records, counties).where("NOT (located_county <=> stated_county)").drop("geom")
-    return with_numbered_county(misplaced.distinct(), counties).selectExpr(*misplaced.columns, "county_name AS id_county")
+    return with_numbered_county(misplaced.distinct(), counties).selectExpr(
+        *misplaced.columns, "county_name AS id_county"
+    )
 
 
 def repeated_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +136,9 @@ def attribute_agreement(spark: SparkSession, data_dir: str, *, max_edits: int =
     wells = side_by_side(read_silver(spark, data_dir).where("uwi_10 IS NOT NULL"), *fields)
     texts = wells.select(
         *(
-            F.struct(F.expr(f"{v.name}.{field} AS raw"), squeezed(f"{v.name}.{field}").alias("tidy")).alias(f"{v.name}_{field}")
+            F.struct(
+                F.expr(f"{v.name}.{field} AS raw"), squeezed(f"{v.name}.{field}").alias("tidy")
+            ).alias(f"{v.name}_{field}")
             for v in VENDORS
             for field in fields
         )
@@ -157,10 +165,16 @@ def status_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = wells.select(*(tidy(f"{v.name}.well_status").alias(v.name) for v in VENDORS))
     directions = [f"'{a.code}', {a.name}, '{b.code}', {b.name}" for a, b in permutations(VENDORS, 2)]
     keys = ["from_vendor", "from_status", "to_vendor"]
-    stacked = statuses.selectExpr(f"stack({len(directions)}, {', '.join(directions)}) AS ({', '.join(keys)}, to_status)")
+    stacked = statuses.selectExpr(
+        f"stack({len(directions)}, {', '.join(directions)}) AS ({', '.join(keys)}, to_status)"
+    )
     votes = stacked.dropna().groupBy(*keys, "to_status").agg(F.expr("count(*) AS votes"))
-    winners = votes.groupBy(*keys).agg(F.expr("min(struct(-votes, to_status, votes)) AS best"), F.expr("sum(votes) AS wells"))
-    return winners.selectExpr(*keys, "best.to_status", "wells", "best.votes AS matching_wells", "best.votes / wells AS confidence")
+    winners = votes.groupBy(*keys).agg(
+        F.expr("min(struct(-votes, to_status, votes)) AS best"), F.expr("sum(votes) AS wells")
+    )
+    return winners.selectExpr(
+        *keys, "best.to_status", "wells", "best.votes AS matching_wells", "best.votes / wells AS confidence"
+    )
 
 
 def vendor_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

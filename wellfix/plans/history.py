@@ -153,7 +153,10 @@ def monthly_discrepancy_trend(spark: SparkSession, data_dir: str, *, threshold_m
     points = " + ".join(f"int({v.name} IS NOT NULL)" for v in VENDORS)
     all_close = F.least(*(is_within(a.name, b.name, threshold_m) for a, b in vendor_pairs().values()))
     states = with_held_points(monthly.withColumns(carried)).select(
-        "uwi_10", "month", F.expr(f"int({points} >= 2) AS compared"), all_close.eqNullSafe(False).cast("int").alias("disputed")
+        "uwi_10",
+        "month",
+        F.expr(f"int({points} >= 2) AS compared"),
+        all_close.eqNullSafe(False).cast("int").alias("disputed"),
     )
     changes = states.withColumns({n: F.col(n) - F.lag(n, default=0).over(of_well) for n in ("compared", "disputed")})
     months = changes.groupBy("month").agg(
@@ -161,12 +164,14 @@ def monthly_discrepancy_trend(spark: SparkSession, data_dir: str, *, threshold_m
         F.expr("count_if(disputed = 1) AS begun"),
         F.expr("count_if(disputed = -1) AS ended"),
     )
-    return months.selectExpr(
+    totals = months.selectExpr(
         "*",
         "sum(more_compared) OVER (ORDER BY month) AS compared",
         "sum(begun - ended) OVER (ORDER BY month) AS disputed",
         "coalesce(add_months(lead(month) OVER (ORDER BY month), -1), month) AS unchanged_until",
-    ).withColumn("month_start", F.expr("explode(sequence(month, unchanged_until, INTERVAL 1 MONTH))")).selectExpr(
+    )
+    calendar = totals.withColumn("month_start", F.expr("explode(sequence(month, unchanged_until, INTERVAL 1 MONTH))"))
+    return calendar.selectExpr(
         "month_start",
         "compared",
         "disputed",
@@ -212,4 +217,6 @@ def vendor_copy_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     lags = trailing.selectExpr("leader", "vendor AS follower", days)
     pairs = exact_percentiles(lags, ["leader", "follower"], "days", {"median_lag_days": 0.5}, {"shared_claims": "true"})
     made = firsts.groupBy(F.col("vendor").alias("follower")).agg(F.expr("count(*) AS follower_claims"))
-    return pairs.join(made, "follower").select("leader", "follower", "shared_claims", "follower_claims", "median_lag_days")
+    return pairs.join(made, "follower").select(
+        "leader", "follower", "shared_claims", "follower_claims", "median_lag_days"
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfix.functions.identifiers import is_proper, repaired_number
+from wellfix.functions.identifiers import is_proper, number_on_lease, repaired_number
 from wellfix.functions.points import is_usable, make_point
 from wellfix.functions.text import first_word, matches, squeezed, tidy
 from wellfix.operators.compare import side_by_side
@@ -57,7 +57,7 @@ def _mentions(records: DataFrame, *identifiers: str) -> DataFrame:
         squeezed("county").alias("county"),
         first_word("well_name").alias("lease"),
         first_word("operator").alias("operator"),
-        squeezed("well_number").alias("well_number"),
+        number_on_lease("well_number").alias("well_number"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfix.functions.identifiers import is_proper
+from wellfix.functions.identifiers import is_proper, number_on_lease
 from wellfix.functions.points import in_range, is_usable, is_zero_point
 from wellfix.functions.text import first_word, likeness, sameness, squeezed
 from wellfix.operators import classifier
@@ -42,7 +42,9 @@ def learn_datum_offset(spark: SparkSession, data_dir: str) -> DataFrame:
         "round((occ.surface_longitude - x) * 1e6d) AS lon",
         "round((occ.surface_latitude - y) * 1e6d) AS lat",
     )
-    plausible = offsets.where("abs(lon) <= 2000 AND abs(lat) <= 2000 AND x BETWEEN -125 AND -65 AND y BETWEEN 24 AND 50")
+    plausible = offsets.where(
+        "abs(lon) <= 2000 AND abs(lat) <= 2000 AND x BETWEEN -125 AND -65 AND y BETWEEN 24 AND 50"
+    )
     examples = durable(plausible.selectExpr("(x + 97.7d) / 10 AS u", "(y - 36) / 10 AS v", "lon", "lat"))
 
     # Wells on one line leave the plane open; the determinant is then zero up to rounding.
@@ -87,7 +89,9 @@ def _described_points(spark: SparkSession, data_dir: str) -> DataFrame:
         "is_rounded": F.expr("round(geom.lon, 3) = geom.lon AND round(geom.lat, 3) = geom.lat"),
         "is_far_off": is_zero_point("geom") | F.expr("geom.lon > 0"),
     }
-    return classifier.with_features(points.where(in_range("geom")), features).select("uwi_10", "vendor", "geom", "features")
+    return classifier.with_features(points.where(in_range("geom")), features).select(
+        "uwi_10", "vendor", "geom", "features"
+    )
 
 
 def predict_wrong_location(
@@ -130,11 +134,17 @@ def learn_record_matcher(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     chosen = chosen_records(read_silver(spark, data_dir, ENV, OCC), "operator", "well_name", "well_number")
-    texts = {"operator": first_word("operator"), "lease": first_word("well_name")}
-    texts |= {name: squeezed(name) for name in ("well_name", "well_number")}
+    texts = {
+        "operator": first_word("operator"),
+        "lease": first_word("well_name"),
+        "well_name": squeezed("well_name"),
+        "well_number": number_on_lease("well_number"),
+    }
     records = durable(chosen.where(is_proper("uwi_10") & is_usable("geom")).withColumns(texts))
     env, occ = (records.where(F.col("vendor") == vendor.code) for vendor in (ENV, OCC))
-    pairs = durable(pairs_between(env, occ, radius_m).selectExpr("a.uwi_10 AS env_uwi_10", "b.uwi_10 AS occ_uwi_10", "*"))
+    pairs = durable(
+        pairs_between(env, occ, radius_m).selectExpr("a.uwi_10 AS env_uwi_10", "b.uwi_10 AS occ_uwi_10", "*")
+    )
 
     rivals = pairs.groupBy("env_uwi_10").agg(
         F.expr("min(distance_m) AS nearest_m"), F.expr("count_if(a.well_number = b.well_number) AS namesakes")
@@ -157,7 +167,9 @@ def learn_record_matcher(
             (F.col("b.geom.lon") < train_west_of).alias("for_training"),
         )
     )
-    model = classifier.train(candidates.where("for_training"), "same_well", warehouse.folder("models", "record_matcher"))
+    model = classifier.train(
+        candidates.where("for_training"), "same_well", warehouse.folder("models", "record_matcher")
+    )
     scored = classifier.with_probability(candidates.where("NOT for_training"), "match_score", model)
     warehouse.report("record_matcher", **classifier.quality(scored, "same_well", "match_score"))
     return scored.drop("features", "for_training")
@@ -169,7 +181,9 @@ def offset_pattern_clusters(
     """Cluster the offsets of disputed points from the regulator's, to reveal shifts that recur."""
     wells = side_by_side(read_silver(spark, data_dir).where("uwi_10 IS NOT NULL"))
     points = wells.selectExpr("uwi_10", "occ", f"stack(2, '{ENV.code}', env, '{SP.code}', sp) AS (vendor, geom)")
-    disputed = with_distances(points, metres=("geom", "occ")).where(f"metres > {DISPUTE_M} AND metres <= {float(max_offset_m)}")
+    disputed = with_distances(points, metres=("geom", "occ")).where(
+        f"metres > {DISPUTE_M} AND metres <= {float(max_offset_m)}"
+    )
     metres_per_degree = 111_320
     offsets = durable(
         disputed.selectExpr(
@@ -183,5 +197,7 @@ def offset_pattern_clusters(
         return offsets.selectExpr("*", "0 AS cluster_id", "0d AS center_east_m", "0d AS center_north_m")
     vectors = offsets.withColumn("features", array_to_vector(F.array("east_m", "north_m")))
     model = KMeans(k=clusters, tol=1.0, seed=0, predictionCol="cluster_id").fit(vectors)
-    east, north = (F.lit([float(center[axis]) for center in model.clusterCenters()])[F.col("cluster_id")] for axis in (0, 1))
+    east, north = (
+        F.lit([float(center[axis]) for center in model.clusterCenters()])[F.col("cluster_id")] for axis in (0, 1)
+    )
     return model.transform(vectors).drop("features").withColumns({"center_east_m": east, "center_north_m": north})

@@ -21,7 +21,11 @@ def colocated_wells(spark: SparkSession, data_dir: str, *, radius_m: float = 10.
     wells = durable(chosen.where(is_usable("geom")).withColumn("well_name", tidy("well_name")))
     pairs = pairs_among(wells, "uwi_10", radius_m, by=["vendor"])
     return pairs.selectExpr(
-        "vendor", "a.uwi_10 AS uwi_a", "b.uwi_10 AS uwi_b", "distance_m", "(a.well_name = b.well_name) IS TRUE AS same_name"
+        "vendor",
+        "a.uwi_10 AS uwi_a",
+        "b.uwi_10 AS uwi_b",
+        "distance_m",
+        "(a.well_name = b.well_name) IS TRUE AS same_name",
     )
 
 

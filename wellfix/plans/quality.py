@@ -48,7 +48,8 @@ def header_validation(spark: SparkSession, data_dir: str, *, warehouse: Warehous
     failing = records.where("size(reasons) > 0")
     clean = records.where(is_sound).select(*silver.columns)
     set_aside = repeat_rows(failing, f"count - int({is_sound})").drop("count")
-    clean_table, quarantine = warehouse.table("silver", "well_header_clean"), warehouse.table("quarantine", "well_header")
+    clean_table = warehouse.table("silver", "well_header_clean")
+    quarantine = warehouse.table("quarantine", "well_header")
     concurrently(spark, lambda: clean_table.replace(clean), lambda: quarantine.replace(set_aside))
     return failing.selectExpr("vendor", "record_id", "explode(reasons) AS rule_name", "uwi_10")
 
@@ -66,7 +67,11 @@ def nested_cleaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     repositories = flatten(read_table(spark, data_dir, "well_docs")).groupBy("repo_id")
     counted = repositories.agg(F.expr("count(*) AS documents"), F.array(*fields).alias("fields"))
     return counted.selectExpr("repo_id", "documents", "inline(fields)").selectExpr(
-        "repo_id", "column_name", "documents - sent AS missing_values", "sent - usable AS removed_values", "usable AS usable_values"
+        "repo_id",
+        "column_name",
+        "documents - sent AS missing_values",
+        "sent - usable AS removed_values",
+        "usable AS usable_values",
     )
 
 
@@ -91,7 +96,11 @@ def csv_type_inference(
     for name in fits:
         inferred = inferred.when(F.col(f"all_{name}"), name)
     return columns.where("column_name IS NOT NULL").select(
-        "file_id", F.expr("position + 1 AS ordinal"), "column_name", inferred.otherwise("string").alias("inferred_type"), "filled_values"
+        "file_id",
+        F.expr("position + 1 AS ordinal"),
+        "column_name",
+        inferred.otherwise("string").alias("inferred_type"),
+        "filled_values",
     )
 
 
@@ -133,7 +142,9 @@ def _member_counts(lines: DataFrame) -> DataFrame:
                 columns = [pa.array(feeds), valid_paths, pa.array(kinds), pa.array(counts.values()), first_seen]
                 yield pa.record_batch(columns, ["feed", "member_path", "json_type", "line_count", "first_seen"])
 
-    return lines.mapInArrow(count, "feed string, member_path string, json_type string, line_count bigint, first_seen timestamp_ntz")
+    return lines.mapInArrow(
+        count, "feed string, member_path string, json_type string, line_count bigint, first_seen timestamp_ntz"
+    )
 
 
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,13 +48,22 @@ def cross_repo_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     diameters = SiteGrid(documents.where(in_range("geom")), by=["uwi_10"]).diameters()
     return wells.where("repos >= 2").join(diameters, "uwi_10", "left").selectExpr(
-        "uwi_10", "repos", "copies", "operators", "if(points >= 2, diameter_m, NULL) AS max_distance_m", "freshest_doc_id"
+        "uwi_10",
+        "repos",
+        "copies",
+        "operators",
+        "if(points >= 2, diameter_m, NULL) AS max_distance_m",
+        "freshest_doc_id",
     )
 
 
 def bottom_hole_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure from each well's surface to its bottom hole, and mark a reach beyond the length drilled."""
     documents = _documents(spark, data_dir, "bottom_lon", "bottom_lat", "td")
-    located = documents.withColumn("bottom", make_point("bottom_lon", "bottom_lat")).where(in_range("geom") & in_range("bottom"))
-    reaches = located.select(*DOCUMENT_KEY, geodesic_m("geom", "bottom").alias("reach_m"), F.expr(f"td * {_METRES_PER_FOOT}d AS td_m"))
+    located = documents.withColumn("bottom", make_point("bottom_lon", "bottom_lat")).where(
+        in_range("geom") & in_range("bottom")
+    )
+    reaches = located.select(
+        *DOCUMENT_KEY, geodesic_m("geom", "bottom").alias("reach_m"), F.expr(f"td * {_METRES_PER_FOOT}d AS td_m")
+    )
     return reaches.withColumn("impossible", F.expr("reach_m > td_m"))

@@ -29,7 +29,9 @@ def approx_distance_quantiles(
     pairs = distances.groupBy("vendor_a", "vendor_b").agg(
         F.expr("count(*) AS pairs"), F.map_from_arrays(F.lit(list(percents)), estimates).alias("estimates")
     )
-    return pairs.selectExpr("*", "explode(estimates) AS (pct, distance_m)").select("vendor_a", "vendor_b", "pct", "pairs", "distance_m")
+    return pairs.selectExpr("*", "explode(estimates) AS (pct, distance_m)").select(
+        "vendor_a", "vendor_b", "pct", "pairs", "distance_m"
+    )
 
 
 def approx_distinct_wells(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -53,12 +55,15 @@ def _merged_in_two_steps(rows: DataFrame, sketches: Mapping[str, str], merge: st
 
     A plain aggregation would send the sketches of all tasks to a single one.
     """
-    tasks = rows.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+    # Not every union can start from nothing, so both steps have a key and an uncounted row of nulls is added.
+    nulls = rows.sparkSession.range(1, numPartitions=1).select()
+    padded = rows.withColumn("_row", F.lit(1)).unionByName(nulls, allowMissingColumns=True)
+    tasks = padded.withColumn("_tasks", F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
     partial = tasks.groupBy("_tasks").agg(
-        F.expr("count(*) AS total_rows"), *(F.expr(f"{sketch} AS {name}") for name, sketch in sketches.items())
+        F.expr("count(_row) AS total_rows"), *(F.expr(f"{sketch} AS {name}") for name, sketch in sketches.items())
     )
-    merged = (f"{merge.replace('#', name)} AS {name}" for name in sketches)
-    return partial.selectExpr("sum(total_rows) AS total_rows", *merged)
+    merged = (F.expr(f"{merge.replace('#', name)} AS {name}") for name in sketches)
+    return partial.groupBy(F.lit("all")).agg(F.expr("sum(total_rows) AS total_rows"), *merged)
 
 
 def approx_vendor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

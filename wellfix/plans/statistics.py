@@ -73,7 +73,9 @@ def county_discrepancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def operator_discrepancy_ranking(spark: SparkSession, data_dir: str, *, min_wells: int = 10) -> DataFrame:
     """Rank the operators with enough wells by the share of them that the vendors dispute."""
     wells = triplets(read_silver(spark, data_dir), "operator")
-    operators = durable(wells.groupBy("operator").agg(F.expr("count(*) AS triplets"), F.expr("count_if(flagged) AS flagged")))
+    operators = durable(
+        wells.groupBy("operator").agg(F.expr("count(*) AS triplets"), F.expr("count_if(flagged) AS flagged"))
+    )
     overall = operators.selectExpr("try_divide(sum(flagged), sum(triplets))").scalar()
     ranked = operators.where(f"operator IS NOT NULL AND triplets >= {min_wells:d}").selectExpr(
         "*", "flagged / triplets AS flagged_share"
@@ -81,7 +83,9 @@ def operator_discrepancy_ranking(spark: SparkSession, data_dir: str, *, min_well
     shares = ranked.groupBy("flagged_share").count()
     ahead = Timeline(shares, [], ["flagged_share"]).scan(shares, ahead=Running("sum", "count", "after"))
     return spread_join(ranked, ahead, ["flagged_share"]).select(
-        *ranked.columns, F.expr("coalesce(ahead, 0) + 1 AS share_rank"), F.try_divide("flagged_share", overall).alias("lift")
+        *ranked.columns,
+        F.expr("coalesce(ahead, 0) + 1 AS share_rank"),
+        F.try_divide("flagged_share", overall).alias("lift"),
     )
 
 

@@ -117,10 +117,14 @@ def unpivot_source_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.markers(with_points_as_text(surface_locations(read_silver(spark, data_dir)), *point_columns()))
 
 
-def discrepancy_share(spark: SparkSession, data_dir: str, *, threshold_m: float = DISPUTE_M, prefix: str = "") -> DataFrame:
+def discrepancy_share(
+    spark: SparkSession, data_dir: str, *, threshold_m: float = DISPUTE_M, prefix: str = ""
+) -> DataFrame:
     """Count the complete gold rows and those that the report lists, with their percentage."""
     compared = report.complete_rows(surface_locations(read_silver(spark, data_dir)))
-    return compared.withColumn("listed", report.is_listed(threshold_m, prefix)).agg(*report.share_columns("true", "listed"))
+    return compared.withColumn("listed", report.is_listed(threshold_m, prefix)).agg(
+        *report.share_columns("true", "listed")
+    )
 
 
 def mean_center(spark: SparkSession, data_dir: str, *, threshold_m: float = DISPUTE_M, prefix: str = "") -> DataFrame:

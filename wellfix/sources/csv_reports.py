@@ -42,7 +42,9 @@ def all_records(deliveries: DataFrame) -> DataFrame:
     """One row per record, with `is_header` and its fields in `values` in place of `csv_text`."""
     keep = [name for name in deliveries.columns if name != "csv_text"]
     records = f"posexplode(regexp_extract_all(csv_text, r'{_RECORD}', 1)) AS (_number, _record)"
-    return deliveries.selectExpr(*keep, records).selectExpr(*keep, "_number = 0 AS is_header", f"{_fields('_record')} AS values")
+    return deliveries.selectExpr(*keep, records).selectExpr(
+        *keep, "_number = 0 AS is_header", f"{_fields('_record')} AS values"
+    )
 
 
 def data_records(deliveries: DataFrame) -> DataFrame:

@@ -38,7 +38,9 @@ class LiveDisputes(StreamJob):
     def transform(self, revisions: DataFrame) -> DataFrame:
         held = with_point(of_compared_vendors(revisions)).groupBy("uwi_10").agg(*held_versions())
         latest = F.greatest(*(f"{vendor.name}_version.revised_at" for vendor in VENDORS))
-        return with_vendor_distances(with_held_points(held)).select("uwi_10", *vendor_pairs(), latest.alias("last_revised_at"))
+        return with_vendor_distances(with_held_points(held)).select(
+            "uwi_10", *vendor_pairs(), latest.alias("last_revised_at")
+        )
 
     def store(self, batch: DataFrame, label: str) -> None:
         disputed = (spread() > self.threshold_m).eqNullSafe(True)
@@ -83,7 +85,9 @@ class MoveAlerts(StreamJob):
         moved = with_distances(newer, moved_m=("previous.geom", "geom")).where(F.col("moved_m") > self.threshold_m)
         # Alerts go first: once the held points have moved on, they could not be computed again.
         self.alerts.append(
-            moved.selectExpr("revision_id", *RECORD_KEY, "revised_at", "previous.revision_id AS previous_revision_id", "moved_m"),
+            moved.selectExpr(
+                "revision_id", *RECORD_KEY, "revised_at", "previous.revision_id AS previous_revision_id", "moved_m"
+            ),
             label,
         )
         self.held.merge(batch.drop("received_at"), VERSION, label)
@@ -111,7 +115,12 @@ class CheckFollowups(StreamJob):
 
     def transform(self, checks: DataFrame, revisions: DataFrame) -> DataFrame:
         checked = with_parsed_point(checks, "geom", "geom_wkt").selectExpr(
-            "true AS is_check", "check_id AS id", "uwi_10", "checked_at AS happened_at", "geom", "string(NULL) AS vendor"
+            "true AS is_check",
+            "check_id AS id",
+            "uwi_10",
+            "checked_at AS happened_at",
+            "geom",
+            "string(NULL) AS vendor",
         )
         revised = with_point(revisions.where("uwi_10 IS NOT NULL")).selectExpr(
             "false", "revision_id", "uwi_10", "revised_at", "geom", "vendor"
@@ -123,7 +132,9 @@ class CheckFollowups(StreamJob):
         first, last = batch.agg(F.min("happened_at"), F.max("happened_at")).first()
         events = self.events.read_since("").withColumn("is_new", F.col("_batch") == logged_as)
         wait = F.lit(timedelta(days=self.days))
-        near = events.where(F.col("happened_at").between(moment(first) - wait, moment(last) + wait) if first else "false")
+        near = events.where(
+            F.col("happened_at").between(moment(first) - wait, moment(last) + wait) if first else "false"
+        )
 
         # A follow-up falls in the check's own period or the next. Old events meet only new ones.
         period = f"floor(unix_date(date(happened_at)) / {self.days:d})"
@@ -132,12 +143,19 @@ class CheckFollowups(StreamJob):
             "uwi_10", f"explode(array({period}, {period} + 1)) AS period", "is_new AS new_check", f"{event} AS c"
         )
         revisions = near.where("NOT is_check").selectExpr(
-            "uwi_10", f"{period} AS period", "explode(if(is_new, array(true, false), array(true))) AS new_check", f"{event} AS r"
+            "uwi_10",
+            f"{period} AS period",
+            "explode(if(is_new, array(true, false), array(true))) AS new_check",
+            f"{event} AS r",
         )
         delay = F.expr("r.happened_at - c.happened_at")
-        pairs = spread_pairs(checks, revisions, ["uwi_10", "period", "new_check"]).where((delay > timedelta()) & (delay <= wait))
+        pairs = spread_pairs(checks, revisions, ["uwi_10", "period", "new_check"]).where(
+            (delay > timedelta()) & (delay <= wait)
+        )
         gap = geodesic_m("c.geom", "r.geom").alias("gap_m")
-        self.pairs.append(pairs.select(F.expr("c.id AS check_id"), F.expr("r.id AS revision_id"), "r.vendor", gap), label)
+        self.pairs.append(
+            pairs.select(F.expr("c.id AS check_id"), F.expr("r.id AS revision_id"), "r.vendor", gap), label
+        )
 
     def result(self) -> DataFrame:
         pairs = self.pairs.read()

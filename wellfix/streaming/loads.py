@@ -90,4 +90,6 @@ def stream_nested_upsert(
 ) -> DataFrame:
     """Keep the well documents current as exports arrive, never letting an older version replace a newer."""
     documents = DocumentUpserts(warehouse or Warehouse.scratch(spark)).replay(data_dir, waves)
-    return documents.select(*DOCUMENT_KEY, "line_id", "app_row_changed", "operator", "surface_lat", "surface_lon", "cumoil")
+    return documents.select(
+        *DOCUMENT_KEY, "line_id", "app_row_changed", "operator", "surface_lat", "surface_lon", "cumoil"
+    )

@@ -85,7 +85,11 @@ class EditSessions(StreamJob):
 
     def transform(self, revisions: DataFrame) -> DataFrame:
         singles = revisions.where("uwi_10 IS NOT NULL").selectExpr(
-            *RECORD_KEY, "revised_at AS started_at", "revised_at AS ended_at", "1L AS revisions", "revision_id AS last_revision_id"
+            *RECORD_KEY,
+            "revised_at AS started_at",
+            "revised_at AS ended_at",
+            "1L AS revisions",
+            "revision_id AS last_revision_id",
         )
         return singles.dropDuplicates(["last_revision_id"])
 
@@ -107,7 +111,9 @@ class EditSessions(StreamJob):
             F.expr("sum(CASE WHEN started_at = session THEN revisions END) AS revisions"),
             F.expr("any(is_new OR started_at != session) AS changed"),
         )
-        changes = merged.where("changed").select(*self.sessions.key, "ending.ended_at", "revisions", "ending.last_revision_id")
+        changes = merged.where("changed").select(
+            *self.sessions.key, "ending.ended_at", "revisions", "ending.last_revision_id"
+        )
         self.sessions.apply(changes, deleted=F.col("revisions").isNull(), label=label)
 
     def result(self) -> DataFrame:
