@@ -39,11 +39,11 @@ LONGEST_GEODESIC_M = 20_003_932.0
 
 _LONGEST_CHORD_TEST_M = 2000
 _SHORT_LINE_DEGREES = 0.2
-_CONVERGED_RADIANS = 1e-12
-_ITERATIONS = 12
+_CONVERGED = 2e-7
+_ITERATIONS = 7
 # The iteration slows down as the longitudes become opposite.
 _NEAR_ANTIPODE_RADIANS = 2.8
-_ITERATIONS_NEAR_ANTIPODE = 200
+_ITERATIONS_NEAR_ANTIPODE = 100
 # Beyond this arc, about 19,930 km, the method loses precision and can miss the shortest path.
 _LONGEST_ARC_RADIANS = 3.135
 
@@ -130,39 +130,48 @@ def _let(name: str, value: str, body: str) -> str:
 def _long_line(lat_a: str, lat_b: str, lon_gap: str) -> str:
     """Vincenty's inverse method (1975), or null where it does not converge.
 
-    `line` holds what is fixed for the pair. `arc` is the great circle on the auxiliary sphere for
-    a trial longitude difference `lam`: its length `sigma`, and the sine and squared cosine of its
-    azimuth at the equator.
+    `line` holds what is fixed for the pair. Each `trial` follows a great circle on the auxiliary
+    sphere over the longitude difference `tried`, and proposes the `next`.
     """
-    f = WGS84.flattening
-    u1, u2 = (f"atan({1 - f}d * tan(radians({lat})))" for lat in (lat_a, lat_b))
+    u1, u2 = (f"atan({WGS84.b / WGS84.a}d * tan(radians({lat})))" for lat in (lat_a, lat_b))
     line = f"""named_struct(
         'sines', sin({u1}) * sin({u2}), 'cosines', cos({u1}) * cos({u2}),
         'rise', pow(sin(({u1} - {u2}) * 0.5d), 2d), 'gap', radians(180d - abs(180d - {lon_gap})))"""
-
-    mid = "(cos(arc.sigma) - 2d * line.sines / arc.cos2)"
-    c = f"(arc.cos2 * ({f * (1 + f) / 4}d - {3 * f * f / 16}d * arc.cos2))"
-    next_lam = f"""line.gap + (1d - {c}) * {f}d * arc.sin * (arc.sigma + {c} * sin(arc.sigma)
-        * ({mid} + {c} * cos(arc.sigma) * (2d * pow({mid}, 2d) - 1d)))"""
-    sigma = "2d * asin(sqrt(least(1d, line.rise + line.cosines * pow(sin(lam * 0.5d), 2d))))"
-    sine = f"line.cosines * sin(lam) / greatest(sin({sigma}), 1e-300d)"
-    next_arc = f"""named_struct('lam', lam, 'change', abs(lam - arc.lam), 'sigma', {sigma},
-        'sin', {sine}, 'cos2', greatest(1d - pow({sine}, 2d), 1e-16d))"""
-
-    k = f"(arc.cos2 * {WGS84.second_e2}d)"
-    terms = f"""named_struct('mid', {mid},
-        'a', 1d + {k} * (4096d + {k} * ({k} * (320d - 175d * {k}) - 768d)) / 16384d,
-        'b', {k} * (256d + {k} * ({k} * (74d - 47d * {k}) - 128d)) / 1024d)"""
-    metres = f"""{WGS84.b}d * t.a * (arc.sigma - t.b * sin(arc.sigma) * (t.mid + t.b / 4d * (
-        cos(arc.sigma) * (2d * t.mid * t.mid - 1d)
-        - t.b / 6d * t.mid * (4d * pow(sin(arc.sigma), 2d) - 3d) * (4d * t.mid * t.mid - 3d))))"""
-
-    converged = f"arc.change < {_CONVERGED_RADIANS}d"
+    converged = f"abs(trial.next - trial.tried) <= {_CONVERGED}d * sin(trial.sigma)"
     iteration = f"""aggregate(
         if(line.gap < {_NEAR_ANTIPODE_RADIANS}d,
            sequence(1, {_ITERATIONS}), sequence(1, {_ITERATIONS_NEAR_ANTIPODE})),
-        named_struct('lam', -1d, 'change', 1d, 'sigma', 0d, 'sin', 0d, 'cos2', 1d),
-        (arc, step) -> if({converged}, arc, {_let("lam", next_lam, next_arc)}),
-        arc -> if({converged} AND arc.sigma < {_LONGEST_ARC_RADIANS}d,
-                  {_let("t", terms, metres)}, double(NULL)))"""
+        named_struct('tried', -1d, 'next', line.gap, 'sigma', 0d, 'sin', 0d, 'mid', 0d),
+        (trial, step) -> if({converged}, trial, {_next_trial()}),
+        trial -> if({converged} AND trial.sigma < {_LONGEST_ARC_RADIANS}d, {_trial_length()}, double(NULL)))"""
     return _let("line", line, iteration)
+
+
+def _next_trial() -> str:
+    """The arc `sigma`, the `sin` of its azimuth at the equator, and the cosine of twice its `mid`point."""
+    f = WGS84.flattening
+    sigma = "2d * asin(sqrt(least(1d, line.rise + line.cosines * pow(sin(trial.next * 0.5d), 2d))))"
+    arc = f"named_struct('sigma', {sigma}, 'sin', line.cosines * sin(trial.next) / (sin({sigma}) + 1e-300d))"
+    cos2 = "(1d - arc.sin * arc.sin)"
+    terms = f"""named_struct(
+        'mid', cos(arc.sigma) - 2d * line.sines / greatest({cos2}, 1e-16d),
+        'c', {cos2} * ({f * (1 + f) / 4}d - {3 * f * f / 16}d * {cos2}))"""
+    proposed = f"""line.gap + (1d - t.c) * {f}d * arc.sin
+        * (arc.sigma + t.c * sin(arc.sigma) * (t.mid + t.c * cos(arc.sigma) * (2d * t.mid * t.mid - 1d)))"""
+    trial = f"named_struct('tried', trial.next, 'next', {proposed}, 'sigma', arc.sigma, 'sin', arc.sin, 'mid', t.mid)"
+    return _let("arc", arc, _let("t", terms, trial))
+
+
+def _trial_length() -> str:
+    """The metres of a trial's geodesic, extended by the longitude that it still falls short of.
+
+    The extension leaves an error of second order, which halves the number of trials needed.
+    """
+    k = f"((1d - trial.sin * trial.sin) * {WGS84.second_e2}d)"
+    terms = f"""named_struct(
+        'a', 1d + {k} * (4096d + {k} * ({k} * (320d - 175d * {k}) - 768d)) / 16384d,
+        'b', {k} * (256d + {k} * ({k} * (74d - 47d * {k}) - 128d)) / 1024d)"""
+    metres = f"""{WGS84.b}d * t.a * (trial.sigma - t.b * sin(trial.sigma) * (trial.mid + t.b / 4d * (
+        cos(trial.sigma) * (2d * trial.mid * trial.mid - 1d)
+        - t.b / 6d * trial.mid * (4d * pow(sin(trial.sigma), 2d) - 3d) * (4d * trial.mid * trial.mid - 3d))))"""
+    return f"{_let('t', terms, metres)} + {WGS84.a}d * trial.sin * (trial.next - trial.tried)"
