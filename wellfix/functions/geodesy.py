@@ -4,6 +4,7 @@ The formulas have hundreds of terms, so they are written as SQL text and parsed
 being assembled call by call. Their arguments are therefore column names or SQL fragments.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -50,16 +51,12 @@ _LONGEST_ARC_RADIANS = 3.135
 
 def geocentric(lon: str, lat: str, ellipsoid: Ellipsoid = WGS84) -> tuple[Column, Column, Column]:
     """Earth-centred X, Y and Z in metres of a place at height zero."""
-    return tuple(map(F.expr, _geocentric(lon, lat, ellipsoid)))
-
-
-def _geocentric(lon: str, lat: str, ellipsoid: Ellipsoid) -> tuple[str, str, str]:
     phi, lam = f"radians({lat})", f"radians({lon})"
     normal = f"{ellipsoid.a}d / sqrt(1d - {ellipsoid.e2}d * pow(sin({phi}), 2d))"
     return (
-        f"{normal} * cos({phi}) * cos({lam})",
-        f"{normal} * cos({phi}) * sin({lam})",
-        f"{normal} * {1 - ellipsoid.e2}d * sin({phi})",
+        F.expr(f"{normal} * cos({phi}) * cos({lam})"),
+        F.expr(f"{normal} * cos({phi}) * sin({lam})"),
+        F.expr(f"{normal} * {1 - ellipsoid.e2}d * sin({phi})"),
     )
 
 
@@ -98,10 +95,12 @@ def is_within(a: str, b: str, metres: float) -> Column:
     """
     if metres > _LONGEST_CHORD_TEST_M:
         return geodesic_m(a, b) <= metres
-    ends = zip(_geocentric(f"{a}.lon", f"{a}.lat", WGS84), _geocentric(f"{b}.lon", f"{b}.lat", WGS84))
-    chord2 = " + ".join(f"pow({start} - {end}, 2d)" for start, end in ends)
-    limit = metres - metres**3 / (24 * WGS84.a**2)
-    return F.expr(f"CASE WHEN {_on_globe(a)} AND {_on_globe(b)} THEN {chord2} <= {limit**2}d END")
+    e2, half = WGS84.e2, f"{math.pi / 360}d"
+    w2 = f"(1d - {e2}d * pow(sin(({a}.lat + {b}.lat) * {half}), 2d))"
+    north2 = f"pow({1 - e2}d / {w2} * sin(({a}.lat - {b}.lat) * {half}), 2d)"
+    east2 = f"cos(radians({a}.lat)) * cos(radians({b}.lat)) * pow(sin(({a}.lon - {b}.lon) * {half}), 2d)"
+    is_close = f"{north2} + {east2} <= {math.sin(metres / (2 * WGS84.a)) ** 2}d * {w2}"
+    return F.expr(f"CASE WHEN {_on_globe(a)} AND {_on_globe(b)} THEN {is_close} END")
 
 
 def _on_globe(point: str) -> str:

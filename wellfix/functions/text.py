@@ -51,14 +51,13 @@ def iso_date(text: str) -> Column:
 
 def iso_timestamp(text: str) -> Column:
     """An ISO 8601 date, with or without a time, as a timestamp without zone; otherwise null."""
-    trimmed = f"trim({text})"
-    well_formed = _matches(trimmed, f"{_DATE_PATTERN}(?:[T ]{_TIME_PATTERN})?")
-    return F.expr(f"CASE WHEN {well_formed} THEN try_cast({trimmed} AS timestamp_ntz) END")
+    well_formed = _matches(text, f" *{_DATE_PATTERN}(?:[T ]{_TIME_PATTERN})? *")
+    return F.expr(f"if({well_formed}, try_cast({text} AS timestamp_ntz), NULL)")
 
 
 def without_sentinel(number: str, magnitude: float = SENTINEL_MAGNITUDE) -> Column:
     """The number, or null if it is NaN or a placeholder of at least `magnitude`."""
-    return F.expr(f"CASE WHEN abs({number}) < {magnitude}d THEN {number} END")
+    return F.expr(f"if(abs({number}) < {magnitude}d, {number}, NULL)")
 
 
 def folder_name(text: str) -> Column:

@@ -8,6 +8,7 @@ from wellfix.functions.points import is_usable
 from wellfix.functions.text import first_word, squeezed
 from wellfix.operators.compare import AGREEMENT_M, side_by_side, with_vendor_distances
 from wellfix.operators.counties import with_located_county, with_numbered_county
+from wellfix.operators.geometry import computed_once
 from wellfix.operators.neighbors import SiteGrid, with_place
 from wellfix.operators.skew import HotKeys, spread_join
 from wellfix.plans.inputs import read_silver
@@ -37,7 +38,7 @@ def _single_and_confirmed_wells(silver: DataFrame) -> DataFrame:
         cases.append(f"WHEN {nearest} <= {AGREEMENT_M} OR {alone} THEN {picked}")
     records = with_vendor_distances(wells).selectExpr("uwi_10", f"CASE {' '.join(cases)} END AS picked")
     name, operator = first_word("record.well_name"), first_word("record.operator")
-    described = records.select("uwi_10", "picked.*").withColumns(
+    described = records.selectExpr("uwi_10", "inline(array(picked))").withColumns(
         {
             "lon": F.col("record.lon"),
             "lat": F.col("record.lat"),
@@ -47,7 +48,7 @@ def _single_and_confirmed_wells(silver: DataFrame) -> DataFrame:
             "lease": F.when(name.isNotNull(), F.concat_ws("/", county_code("uwi_10"), operator, name)),
         }
     )
-    return described.drop("record").where("NOT is_confirmed OR geom IS NOT NULL")
+    return computed_once(described.drop("record"), "geom").where("NOT is_confirmed OR geom IS NOT NULL")
 
 
 def _with_signals(wells: DataFrame, radius_m: float) -> DataFrame:

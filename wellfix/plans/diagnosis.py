@@ -17,7 +17,7 @@ from wellfix.operators.compare import (
     triplets,
 )
 from wellfix.operators.counties import with_located_county, with_numbered_county
-from wellfix.operators.geometry import with_distances, with_wgs84_point
+from wellfix.operators.geometry import computed_once, with_distances, with_wgs84_point
 from wellfix.operators.quantiles import exact_percentiles
 from wellfix.operators.skew import spread_join
 from wellfix.plans.inputs import read_gps_points, read_silver
@@ -55,7 +55,8 @@ def discrepancy_causes(spark: SparkSession, data_dir: str, *, threshold_m: float
     """Explain each disagreement between two vendors by the common mistake that, undone, would remove it."""
     pairs = pair_distances(read_silver(spark, data_dir)).where(~(F.col("distance_m") <= threshold_m).eqNullSafe(True))
     for side in "ab":
-        pairs = with_wgs84_point(pairs, f"{side}_shifted", f"{side}.lon", f"{side}.lat", NAD27_SRID)
+        name = f"{side}_shifted"
+        pairs = computed_once(with_wgs84_point(pairs, name, f"{side}.lon", f"{side}.lat", NAD27_SRID), name)
     undone = pairs.selectExpr(
         "*",
         "struct(a.lat AS lon, a.lon AS lat) AS a_swapped",
@@ -102,7 +103,7 @@ def county_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the vendor records whose point lies outside the county that they name."""
     counties = read_table(spark, data_dir, "counties")
     records = (
-        read_silver(spark, data_dir)
+        computed_once(read_silver(spark, data_dir), "geom")
         .select("vendor", "record_id", "uwi_10", "geom", tidy("county").alias("stated_county"))
         .where(in_range("geom") & F.col("stated_county").isNotNull())
     )
