@@ -1,12 +1,37 @@
+import inspect
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward import awkward_tables
 from wellfix.operators.skew import HOT_KEY_ROWS
 from wellfix.session import build_session
+from wellfix.sources.tables import BatchTable
 from wellfix.sources.warehouse import Warehouse
 
+_OUTCOMES = {}
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Run a module's `side_by_side` tests in threads when the first is reached, and report each in its turn.
+
+    One small Spark job leaves most cores idle. Such tests share their fixtures and must patch nothing.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if pyfuncitem not in _OUTCOMES:
+        with ThreadPoolExecutor(6) as pool:
+            for item in pyfuncitem.session.items:
+                if item.module is pyfuncitem.module and item.get_closest_marker("side_by_side"):
+                    given = item.callspec.params if hasattr(item, "callspec") else {}
+                    wanted = set(inspect.signature(item.function).parameters) - set(given)
+                    shared = {name: pyfuncitem._request.getfixturevalue(name) for name in wanted}
+                    _OUTCOMES[item] = pool.submit(item.function, **given, **shared)
+    _OUTCOMES.pop(pyfuncitem).result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -25,15 +50,34 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tables():
-    """The folder of input tables at a scale, such as `tables("sf0.01")`."""
-    return lambda scale: os.path.join(os.environ["TEST_DATA_DIR"], scale)
+def tables(spark, tmp_path_factory):
+    """The folder of the given tables at a scale, such as `tables("sf0.01")`, or of `tables("awkward")`."""
+    awkward = awkward_tables(tmp_path_factory.mktemp("awkward"))
+    return lambda name: awkward if name == "awkward" else os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+@pytest.fixture(scope="session")
+def splitting_spark(spark):
+    """A session in which a key is hot at 20 rows, so that small inputs take the paths that split keys."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_ROWS, "20")
+    return session
+
+
+@pytest.fixture(scope="session")
+def new_warehouse_folder(spark, tmp_path_factory):
+    """Makes a function that opens one folder under new schema names at each call, as a restart finds it."""
+
+    def new_folder():
+        root = str(tmp_path_factory.getbasetemp() / uuid.uuid4().hex)
+        return lambda: Warehouse(spark, root, f"test_{uuid.uuid4().hex}_")
+
+    return new_folder
 
 
 @pytest.fixture
-def open_warehouse(spark, tmp_path):
-    """Opens the same folder under new schema names at each call, as a restarted application finds it."""
-    return lambda: Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}_")
+def open_warehouse(new_warehouse_folder):
+    return new_warehouse_folder()
 
 
 @pytest.fixture
@@ -41,6 +85,27 @@ def warehouse(open_warehouse):
     return open_warehouse()
 
 
+@pytest.fixture(scope="session")
+def die_after():
+    """Makes the job that uses a warehouse die right after it has stored a number of batches."""
+    put, writes_left = BatchTable.put, {}
+
+    def put_and_count(table, batch, rows):
+        put(table, batch, rows)
+        for prefix in filter(table.name.startswith, list(writes_left)):
+            writes_left[prefix] -= 1
+            if not writes_left[prefix]:
+                raise InterruptedError
+
+    def arrange(writes, warehouse):
+        writes_left[warehouse.prefix] = writes
+        return warehouse
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BatchTable, "put", put_and_count)
+        yield arrange
+
+
 @pytest.fixture
 def configure(spark):
     """Changes SQL settings until the end of the test."""
@@ -57,9 +122,3 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
-
-
-@pytest.fixture
-def small_hot_keys(configure):
-    """Makes a key hot at 20 rows, so that small inputs take the paths that split keys."""
-    configure({HOT_KEY_ROWS: "20"})

@@ -53,9 +53,11 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     """The same rows in any order, with floats equal up to rounding."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    sizes = f"{len(actual)} rows for {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True)), f"{got} is not {wanted}"
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+        is_same = all(_same(a, b, tolerance) for a, b in zip(got, wanted, strict=True))
+        assert is_same, f"{got} is not {wanted} ({sizes})"
+    assert len(actual) == len(expected), sizes
 
 
 def assert_as_stated(result: DataFrame, data_dir: str, name: str) -> None:

@@ -7,20 +7,13 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.awkward import TWO_COUNTIES, awkward_tables
+from tests.awkward import TWO_COUNTIES
 from tests.support import assert_rows, run_sql, stated, write_tables
 from wellfix.plans import anomalies, consensus, identity, models, sketches
 
-
-@pytest.fixture(scope="module", params=["given", "awkward"])
-def data_dir(request, spark, tables, tmp_path_factory):
-    return tables("sf0.01") if request.param == "given" else awkward_tables(tmp_path_factory.mktemp("estimates"))
-
-
-@pytest.fixture(scope="module", params=["given", "awkward"])
-def sketched_dir(request, spark, tables, tmp_path_factory):
-    """The given tables at a scale at which the sketches no longer hold every value."""
-    return tables("sf0.1") if request.param == "given" else awkward_tables(tmp_path_factory.mktemp("sketches"))
+on_small_tables = pytest.mark.parametrize("scale", ["sf0.01", "awkward"])
+# At this scale the sketches no longer hold every value.
+on_sketched_tables = pytest.mark.parametrize("scale", ["sf0.1", "awkward"])
 
 
 @pytest.fixture
@@ -30,12 +23,15 @@ def many_merges(configure, monkeypatch):
     configure({"spark.sql.adaptive.enabled": "false"})
 
 
-def test_distance_quantiles_are_close_in_rank(spark, sketched_dir):
+@on_sketched_tables
+@pytest.mark.side_by_side
+def test_distance_quantiles_are_close_in_rank(spark, tables, scale):
+    data_dir = tables(scale)
     exact = defaultdict(list)
-    for row in stated(sketched_dir, "pairwise_distances"):
+    for row in stated(data_dir, "pairwise_distances"):
         if row["distance_m"] is not None:
             exact[row["vendor_a"], row["vendor_b"]].append(row["distance_m"])
-    estimates = sketches.approx_distance_quantiles(spark, sketched_dir).collect()
+    estimates = sketches.approx_distance_quantiles(spark, data_dir).collect()
     assert len(estimates) == 6 * len(exact)
     for a, b, percent, pairs, metres in estimates:
         values = np.array(exact[a, b])
@@ -44,39 +40,49 @@ def test_distance_quantiles_are_close_in_rank(spark, sketched_dir):
         assert (values <= metres + 1e-4).sum() >= (percent / 100 - 0.002) * pairs - 1
 
 
-def test_distinct_wells_are_within_five_percent(spark, sketched_dir):
+@on_sketched_tables
+@pytest.mark.side_by_side
+def test_distinct_wells_are_within_five_percent(spark, tables, scale):
+    data_dir = tables(scale)
     months = """SELECT vendor, date_trunc('month', revised_at)::DATE AS month, list(DISTINCT uwi_10) AS wells
                 FROM header_revisions WHERE uwi_10 IS NOT NULL GROUP BY ALL ORDER BY month"""
-    estimates = {row[:2]: row[2:] for row in sketches.approx_distinct_wells(spark, sketched_dir).collect()}
+    estimates = {row[:2]: row[2:] for row in sketches.approx_distinct_wells(spark, data_dir).collect()}
     so_far = defaultdict(set)
-    for vendor, month, wells in zip(*run_sql(sketched_dir, months).to_pydict().values()):
+    for vendor, month, wells in zip(*run_sql(data_dir, months).to_pydict().values()):
         so_far[vendor].update(wells)
         assert estimates.pop((vendor, month)) == pytest.approx((len(wells), len(so_far[vendor])), rel=0.05, abs=2)
     assert not estimates
 
 
-def test_vendor_overlap_is_within_three_percent(spark, sketched_dir, many_merges):
+@on_sketched_tables
+def test_vendor_overlap_is_within_three_percent(spark, tables, scale, many_merges):
+    data_dir = tables(scale)
     listed = defaultdict(set)
-    for row in stated(sketched_dir, "union_sources"):
+    for row in stated(data_dir, "union_sources"):
         listed[row["vendor"]] |= {row["uwi_10"]} - {None}
-    estimates = sketches.approx_vendor_overlap(spark, sketched_dir).collect()
+    estimates = sketches.approx_vendor_overlap(spark, data_dir).collect()
     assert len(estimates) == 3
     for row in estimates:
         a, b = listed[row.vendor_a], listed[row.vendor_b]
         assert row[2:] == pytest.approx((len(a | b), len(a & b), len(a - b), len(b - a)), abs=0.03 * len(a | b))
 
 
-def test_heavy_hitters_hold_every_value_of_one_percent_and_none_under_half(spark, sketched_dir, many_merges):
-    feed = run_sql(sketched_dir, "SELECT uwi_10, operator, county FROM header_revisions")
+@on_sketched_tables
+def test_heavy_hitters_hold_every_value_of_one_percent_and_none_under_half(spark, tables, scale, many_merges):
+    data_dir = tables(scale)
+    feed = run_sql(data_dir, "SELECT uwi_10, operator, county FROM header_revisions")
     exact = Counter((name, value) for name, values in feed.to_pydict().items() for value in values if value is not None)
-    reported = {row[:2]: row for row in sketches.approx_revision_heavy_hitters(spark, sketched_dir).collect()}
+    reported = {row[:2]: row for row in sketches.approx_revision_heavy_hitters(spark, data_dir).collect()}
     assert {key for key, count in exact.items() if count >= 0.01 * len(feed)} <= set(reported)
     for key, row in reported.items():
         assert row.total_rows == len(feed) and exact[key] >= 0.005 * len(feed)
         assert row.estimated_rows == pytest.approx(exact[key], abs=0.005 * len(feed))
 
 
-def test_consensus_locations_use_all_evidence_and_are_near_the_optimum(spark, data_dir):
+@on_small_tables
+@pytest.mark.side_by_side
+def test_consensus_locations_use_all_evidence_and_are_near_the_optimum(spark, tables, scale):
+    data_dir = tables(scale)
     evidence = defaultdict(list)
     for row in stated(data_dir, "location_evidence"):
         evidence[row["uwi_10"]].append((row["lon"], row["lat"]))
@@ -88,7 +94,10 @@ def test_consensus_locations_use_all_evidence_and_are_near_the_optimum(spark, da
         assert well.total_m <= brute_force.least_total_distance(points) * 1.001 + 0.05
 
 
-def test_trust_weights_equal_ten_plain_iterations(spark, data_dir):
+@on_small_tables
+@pytest.mark.side_by_side
+def test_trust_weights_equal_ten_plain_iterations(spark, tables, scale):
+    data_dir = tables(scale)
     pairs = ("distance_env_occ", "distance_env_sp", "distance_occ_sp")
     wells = [w for w in stated(data_dir, "triplet_details") if all(w[d] is not None and w[d] <= 500 for d in pairs)]
     points = np.array([[(well[v]["lon"], well[v]["lat"]) for v in ("env", "occ", "sp")] for well in wells])
@@ -101,7 +110,10 @@ def test_trust_weights_equal_ten_plain_iterations(spark, data_dir):
     assert np.array([row[2:] for row in result]) == pytest.approx(np.column_stack([losses, weights]), rel=1e-7)
 
 
-def test_wrong_locations_are_predicted_on_held_out_wells(spark, tables, warehouse):
+@pytest.mark.side_by_side
+def test_wrong_locations_are_predicted_on_held_out_wells(spark, tables, new_warehouse_folder):
+    open_warehouse = new_warehouse_folder()
+    warehouse = open_warehouse()
     scored = models.predict_wrong_location(spark, tables("sf0.1"), warehouse=warehouse).collect()
     wrong, right = (np.array([row.risk for row in scored if row.is_wrong is label]) for label in (True, False))
     area = (np.sign(wrong[:, None] - right).mean() + 1) / 2
@@ -109,7 +121,10 @@ def test_wrong_locations_are_predicted_on_held_out_wells(spark, tables, warehous
     assert warehouse.reported("wrong_location")["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
-def test_exactly_the_wells_not_trained_on_are_scored(spark, data_dir):
+@on_small_tables
+@pytest.mark.side_by_side
+def test_exactly_the_wells_not_trained_on_are_scored(spark, tables, scale):
+    data_dir = tables(scale)
     held_out = [
         row for row in stated(data_dir, "vendor_errors") if not row["checked_at"] or row["checked_at"].year >= 2025
     ]
@@ -121,7 +136,10 @@ def test_exactly_the_wells_not_trained_on_are_scored(spark, data_dir):
     assert all(0 <= row.risk <= 1 for row in scored)
 
 
-def test_the_matcher_scores_every_eastern_candidate(spark, tables, data_dir):
+@on_small_tables
+@pytest.mark.side_by_side
+def test_the_matcher_scores_every_eastern_candidate(spark, tables, scale):
+    data_dir = tables(scale)
     proper = [
         w for w in stated(data_dir, "usable_wells") if len(w["uwi_10"]) == 10 and set(w["uwi_10"]) <= set("0123456789")
     ]
@@ -139,7 +157,10 @@ def test_the_matcher_scores_every_eastern_candidate(spark, tables, data_dir):
         assert 2 * hits / (2 * hits + misses) >= 0.95
 
 
-def test_offset_clusters_explain_most_of_the_scatter(spark, data_dir):
+@on_small_tables
+@pytest.mark.side_by_side
+def test_offset_clusters_explain_most_of_the_scatter(spark, tables, scale):
+    data_dir = tables(scale)
     pairs = [
         p
         for p in stated(data_dir, "pairwise_distances")
@@ -179,7 +200,8 @@ def field(count):
     return map(list, zip(*wells))
 
 
-def test_records_with_damaged_identifiers_find_their_well(spark, tmp_path):
+@pytest.mark.side_by_side
+def test_records_with_damaged_identifiers_find_their_well(spark, tmp_path_factory):
     occ, env, sp = field(40)
     env[0]["api_uwi_unformatted"] = None
     env[1]["api_uwi_unformatted"] = "420000002"
@@ -193,7 +215,11 @@ def test_records_with_damaged_identifiers_find_their_well(spark, tmp_path):
     document = {"doc_id": 8, "uwi": {"uwi": "TMP-1"}, "locat": {"lon": occ[8]["sh_lon"], "lat": occ[8]["sh_lat"]}}
     document["well"] = {"leasename": occ[8]["well_name"].lower(), "label": occ[8]["well_num"]}
     data_dir = write_tables(
-        tmp_path, occ_headers=[*occ, occ[0], stranger], env_headers=env, sp_headers=sp, well_docs=[document]
+        tmp_path_factory.mktemp("field"),
+        occ_headers=[*occ, occ[0], stranger],
+        env_headers=env,
+        sp_headers=sp,
+        well_docs=[document],
     )
 
     resolved = identity.resolve_well_entities(spark, data_dir).collect()
@@ -204,7 +230,8 @@ def test_records_with_damaged_identifiers_find_their_well(spark, tmp_path):
     assert how == by_place | {("OCC", 4): "description", ("OCC", 99): "none"}
 
 
-def test_planted_errors_score_above_every_sound_single_vendor_well(spark, tmp_path):
+@pytest.mark.side_by_side
+def test_planted_errors_score_above_every_sound_single_vendor_well(spark, tmp_path_factory):
     occ, env, sp = field(160)
     alone = range(0, 160, 8)
     errors = {
@@ -217,7 +244,9 @@ def test_planted_errors_score_above_every_sound_single_vendor_well(spark, tmp_pa
     for i, error in errors.items():
         occ[i] |= error
     env, sp = ([row for i, row in enumerate(rows) if i not in alone] for rows in (env, sp))
-    data_dir = write_tables(tmp_path, occ_headers=occ, env_headers=env, sp_headers=sp, counties=TWO_COUNTIES)
+    data_dir = write_tables(
+        tmp_path_factory.mktemp("field"), occ_headers=occ, env_headers=env, sp_headers=sp, counties=TWO_COUNTIES
+    )
 
     scores = {
         int(row.uwi_10[3:]) - 1: row.anomaly_score

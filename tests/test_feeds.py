@@ -45,14 +45,15 @@ def test_any_text_is_split_like_pythons_csv_reader_does(spark):
     assert [(record.file_id, record["values"]) for record in records] == expected
 
 
-def test_any_text_survives_a_landing(spark, tmp_path, warehouse):
+def test_any_text_survives_a_landing(spark, warehouse):
     texts = random_texts([*"a0 ,'\"\\\n\r\t#é\0\ufeff\u2028🛢", "\r\n", '""', "null"], 3000, 7)
     counties = ["a", "../../out", "é/..", "x" * 400]
     rows = [(text, i, text[::-1], counties[i % 4]) for i, text in enumerate(texts)]
     frame = spark.createDataFrame(rows, "`a, \"b\".` string, id long, `two\nlines` string, _landing string")
     landed = write_landings(frame, warehouse, "landing")
     assert_rows(landed, [(first or None, i, last or None) for first, i, last, _ in rows])
-    assert {path.parent.parent for path in tmp_path.rglob("*.csv")} == {tmp_path / "warehouse" / "landing"}
+    root = Path(warehouse.root.removeprefix("file:"))
+    assert {path.parent.parent for path in root.rglob("*.csv")} == {root / "landing"}
 
 
 def test_types_are_inferred_but_identifiers_stay_text(spark, tmp_path):

@@ -7,20 +7,21 @@ from wellfix.operators.compare import surface_locations, well_names, with_names
 from wellfix.operators.report import complete_wells
 from wellfix.operators.standardize import standardize, union_all
 from wellfix.plans import documents, history, ingest, quality, refresh, reporting
-from wellfix.sources import bronze
-from wellfix.sources.tables import BatchTable
+from wellfix.sources.dataset import read_table
 from wellfix.vendors import Vendor
 
 
-def stop(*_):
-    raise InterruptedError
-
-
-def test_a_failed_layer_stops_the_later_ones_and_the_next_run_repairs_it(spark, tables, open_warehouse, monkeypatch):
-    data_dir, first = tables("sf0.001"), open_warehouse()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(bronze, "load_env", stop)
-        refresh.refresh_all_layers(spark, data_dir, warehouse=first)
+@pytest.mark.side_by_side
+def test_a_failed_layer_stops_the_later_ones_and_the_next_run_repairs_it(
+    spark, tables, new_warehouse_folder, tmp_path_factory
+):
+    data_dir, without_env = tables("sf0.001"), tmp_path_factory.mktemp("without_env")
+    for feed in ("occ_pages", "sp_files"):
+        read_table(spark, data_dir, feed).write.parquet(f"{without_env}/{feed}.parquet")
+    open_warehouse = new_warehouse_folder()
+    first = open_warehouse()
+    with pytest.raises(Exception, match="env_records"):
+        refresh.refresh_all_layers(spark, str(without_env), warehouse=first)
     assert first.row_counts("bronze").count() == 2
     assert first.row_counts("silver").isEmpty() and first.row_counts("gold").isEmpty()
 
@@ -30,15 +31,11 @@ def test_a_failed_layer_stops_the_later_ones_and_the_next_run_repairs_it(spark,
     assert second.reported("well_header") == {"three_vendor_count": loaded}
 
 
-def test_a_report_load_stopped_before_its_ledger_doubles_nothing(spark, tables, open_warehouse, monkeypatch):
-    data_dir, put = tables("sf0.001"), BatchTable.put
-
-    def stop_at_second_ledger_entry(table, batch, rows):
-        stop() if table.name.endswith("sp_deliveries") and table.exists() else put(table, batch, rows)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(BatchTable, "put", stop_at_second_ledger_entry)
-        ingest.schema_merge_append(spark, data_dir, warehouse=open_warehouse())
+@pytest.mark.side_by_side
+def test_a_report_load_stopped_before_its_ledger_doubles_nothing(spark, tables, new_warehouse_folder, die_after):
+    data_dir, open_warehouse = tables("sf0.001"), new_warehouse_folder()
+    with pytest.raises(InterruptedError):
+        ingest.schema_merge_append(spark, data_dir, warehouse=die_after(3, open_warehouse()))
     for _ in range(2):
         assert_as_stated(ingest.bronze_sp_load(spark, data_dir, warehouse=open_warehouse()), data_dir, "bronze_sp_load")
 
@@ -62,6 +59,7 @@ def test_a_county_refresh_replaces_only_its_own_county(spark, tmp_path, warehous
     assert_rows(stored.select("county", "uwi_10"), [("WEST", "2")])
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "job",
     [
@@ -72,7 +70,8 @@ def test_a_county_refresh_replaces_only_its_own_county(spark, tmp_path, warehous
         history.incremental_gold_refresh,
     ],
 )
-def test_a_second_run_leaves_the_same_rows(spark, tables, open_warehouse, job):
+def test_a_second_run_leaves_the_same_rows(spark, tables, new_warehouse_folder, job):
+    open_warehouse = new_warehouse_folder()
     job(spark, tables("sf0.001"), warehouse=open_warehouse())
     assert_as_stated(job(spark, tables("sf0.001"), warehouse=open_warehouse()), tables("sf0.001"), job.__name__)
 

@@ -41,21 +41,28 @@ def cluster_shuffles(configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": "64"})
 
 
+@pytest.mark.side_by_side
 def test_only_large_keys_are_hot(spark):
     assert not HotKeys.find(skewed(spark, 60_000), ["key"])
     assert len(HotKeys.find(skewed(spark, 600_000), ["key"]).slices) == 2
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("how", ["inner", "left", "right", "semi", "anti"])
-def test_a_spread_join_equals_a_plain_one(spark, small_hot_keys, how):
-    copies = spark.range(90, numPartitions=1).selectExpr("'copied'", "0L", "0", "0")
-    many = skewed(spark, 600).union(copies)
-    few = spark.createDataFrame(zip(["hot", "hot", "copied", "3", "absent", None], range(6)), "key string, n int")
+def test_a_spread_join_equals_a_plain_one(splitting_spark, how):
+    copies = splitting_spark.range(90, numPartitions=1).selectExpr("'copied'", "0L", "0", "0")
+    many = skewed(splitting_spark, 600).union(copies)
+    few = splitting_spark.createDataFrame(
+        zip(["hot", "hot", "copied", "3", "absent", None], range(6)), "key string, n int"
+    )
     assert_rows(spread_join(many, few, ["key"], how), many.join(few, "key", how).collect())
 
 
-def test_pairs_of_two_hot_sides_are_complete(spark, small_hot_keys):
-    left, right = skewed(spark, 450).select("key", "id"), skewed(spark, 300).selectExpr("key", "id AS other")
+@pytest.mark.side_by_side
+def test_pairs_of_two_hot_sides_are_complete(splitting_spark):
+    left, right = skewed(
+        splitting_spark, 450
+    ).select("key", "id"), skewed(splitting_spark, 300).selectExpr("key", "id AS other")
     assert_rows(spread_pairs(left, right, ["key"]), left.join(right, "key").collect())
 
 
@@ -67,8 +74,9 @@ def test_no_task_gets_a_hot_key_whole(spark, cluster_shuffles):
         assert largest_share(spread) < 0.17
 
 
-def test_running_aggregates_carry_across_slices(spark, small_hot_keys):
-    rows = skewed(spark, 900)
+@pytest.mark.side_by_side
+def test_running_aggregates_carry_across_slices(splitting_spark):
+    rows = skewed(splitting_spark, 900)
     frames = {
         "before": "UNBOUNDED PRECEDING AND 1 PRECEDING",
         "through": "UNBOUNDED PRECEDING AND CURRENT ROW",
@@ -87,11 +95,11 @@ def test_running_aggregates_carry_across_slices(spark, small_hot_keys):
     assert_rows(scanned.select("id", *columns), rows.selectExpr("id", *plain).collect())
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("hot", [False, True])
-def test_percentiles_are_exact(spark, request, hot):
-    if hot:
-        request.getfixturevalue("small_hot_keys")
-    rows, fractions = skewed(spark, 1500), {"least": 0, "median": 0.5, "high": 0.95, "greatest": 1}
+def test_percentiles_are_exact(spark, splitting_spark, hot):
+    rows = skewed(splitting_spark if hot else spark, 1500)
+    fractions = {"least": 0, "median": 0.5, "high": 0.95, "greatest": 1}
     expected = [
         (key, size, *(np.quantile(values, list(fractions.values())).tolist() if values else [None] * 4))
         for key, size, values in rows.groupBy("key").agg(F.count("*"), F.collect_list("value")).collect()
@@ -99,6 +107,7 @@ def test_percentiles_are_exact(spark, request, hot):
     assert_rows(exact_percentiles(rows, ["key"], "value", fractions, {"size": "true"}), expected)
 
 
+@pytest.mark.side_by_side
 def test_choosing_rows_per_key_happens_before_the_shuffle(spark):
     rows = skewed(spark, 90)
     latest, top = latest_per_key(rows, ["key"], ["id"]), top_per_key(rows, ["key"], ["id"], 2, "rank")
@@ -108,7 +117,8 @@ def test_choosing_rows_per_key_happens_before_the_shuffle(spark):
     assert "WindowGroupLimit" in final_plan(top).split("Exchange")[1]
 
 
-def test_rows_are_repeated_exactly(spark, small_hot_keys):
+@pytest.mark.side_by_side
+def test_rows_are_repeated_exactly(splitting_spark):
     times = [1, 19, 20, 21, 100]
-    repeated = repeat_rows(spark.createDataFrame(zip(times), "times long"), "times")
+    repeated = repeat_rows(splitting_spark.createDataFrame(zip(times), "times long"), "times")
     assert_rows(repeated.groupBy("times").count(), zip(times, times))

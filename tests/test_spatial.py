@@ -59,11 +59,13 @@ def from_queries():
     return brute_force.distances(QUERIES, PLACES)
 
 
+@pytest.mark.side_by_side
 def test_no_close_pair_is_missed(wells, among):
     pairs = pairs_among(wells, "uwi_10", 10).selectExpr("int(a.uwi_10)", "int(b.uwi_10)", "distance_m")
     assert_rows(pairs, [(a, b, among[a, b]) for a, b in np.argwhere(among <= 10).tolist() if a < b], 1e-6)
 
 
+@pytest.mark.side_by_side
 def test_pairs_and_counts_between_two_tables(spark, wells, from_queries):
     queries, close = as_wells(spark, QUERIES), from_queries <= 38
     pairs = pairs_between(queries, wells, 38).selectExpr("int(a.uwi_10)", "int(b.uwi_10)")
@@ -72,6 +74,7 @@ def test_pairs_and_counts_between_two_tables(spark, wells, from_queries):
     assert counted == {place: count for place, count in zip(QUERIES, close.sum(axis=1)) if count}
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("radius_m", [None, 60])
 def test_the_nearest_wells_are_exact_however_far(spark, wells, from_queries, radius_m):
     expected = {
@@ -84,6 +87,7 @@ def test_the_nearest_wells_are_exact_however_far(spark, wells, from_queries, rad
     assert sorted(map(tuple, found.select("place.*", "found.*").collect())) == sorted(expected)
 
 
+@pytest.mark.side_by_side
 def test_diameters_of_small_and_large_groups(spark, wells, among):
     group = np.where(np.arange(len(PLACES)) < 600, np.arange(len(PLACES)) // 400, np.arange(len(PLACES)) // 7)
     grouped = wells.selectExpr("if(int(uwi_10) < 600, int(uwi_10) DIV 400, int(uwi_10) DIV 7) AS g", "geom")
@@ -91,12 +95,14 @@ def test_diameters_of_small_and_large_groups(spark, wells, among):
     assert_rows(SiteGrid(grouped, by=["g"]).diameters(), expected, 1e-5)
 
 
+@pytest.mark.side_by_side
 def test_chained_clusters(wells, among):
     labels = brute_force.components(among <= 30)
     expected = [(f"{i:05d}", f"{label:05d}", int((labels == label).sum())) for i, label in enumerate(labels)]
     assert_rows(chained_clusters(wells, 30).select("uwi_10", "cluster_id", "cluster_size"), expected)
 
 
+@pytest.mark.side_by_side
 def test_dense_clusters(wells, among):
     close = among <= 45
     core = close.sum(axis=1) > 3
@@ -111,6 +117,7 @@ def test_dense_clusters(wells, among):
     assert_rows(dense_clusters(wells, 45, 3), expected)
 
 
+@pytest.mark.side_by_side
 def test_a_crowd_is_searched_without_pairing_it_up(spark):
     crowd = spark.range(30_000).selectExpr(
         "struct(-97.5d + id % 200 / 2e6d AS lon, 36d + (id DIV 200) / 2e6d AS lat) AS geom"
@@ -129,7 +136,8 @@ def test_components_of_a_long_chain_and_a_hub_spread_over_many_tasks(spark, conf
     assert_rows(sizes, [(0, 3001), (5000, 1500), *((first, 2) for first in range(8000, 8100, 2))])
 
 
-def test_geometric_medians_are_near_the_optimum(spark, small_hot_keys):
+@pytest.mark.side_by_side
+def test_geometric_medians_are_near_the_optimum(splitting_spark):
     random = np.random.default_rng(0)
     shapes = [
         [(0, 0)],
@@ -143,7 +151,9 @@ def test_geometric_medians_are_near_the_optimum(spark, small_hot_keys):
     ]
     evidence = [(np.array(shape, float) + [-97.5, 36]).tolist() for shape in shapes]
     rows = [(str(i), tuple(point), tuple(points[0])) for i, points in enumerate(evidence) for point in points]
-    medians = geometric_medians(spark.createDataFrame(rows, f"uwi_10 string, geom {POINT}, center {POINT}")).collect()
+    medians = geometric_medians(
+        splitting_spark.createDataFrame(rows, f"uwi_10 string, geom {POINT}, center {POINT}")
+    ).collect()
     assert len(medians) == len(evidence)
     for median in medians:
         points = evidence[int(median.uwi_10)]

@@ -1,50 +1,22 @@
 """Every job whose result plain SQL can state returns exactly that."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.awkward import awkward_tables
 from tests.support import assert_as_stated
 from wellfix import plain_sql
 from wellfix.jobs import all_jobs
-from wellfix.operators.skew import HOT_KEY_ROWS
+
+pytestmark = pytest.mark.side_by_side
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql.has_statement(name)}
 SINGLE_STEPS = ("wellfix.plans.steps", "wellfix.plans.storage")
 
 
-def _run_selected(request, spark, data_dir):
-    """Check the selected jobs side by side, since one small job leaves most cores idle."""
-    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
-
-    def check(name):
-        result = JOBS[name](spark, data_dir)
-        assert_as_stated(result, data_dir, name)
-
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(check, name) for name in names}
-
-
-@pytest.fixture(scope="module")
-def on_given_tables(request, spark, tables):
-    return _run_selected(request, spark, tables("sf0.01"))
-
-
-@pytest.fixture(scope="module")
-def on_awkward_tables(request, spark, tmp_path_factory):
-    spark.conf.set(HOT_KEY_ROWS, "20")
-    try:
-        return _run_selected(request, spark, awkward_tables(tmp_path_factory.mktemp("awkward")))
-    finally:
-        spark.conf.unset(HOT_KEY_ROWS)
-
-
 @pytest.mark.parametrize("name", JOBS)
-def test_on_the_given_tables(on_given_tables, name):
-    on_given_tables[name].result()
+def test_on_the_given_tables(spark, tables, name):
+    assert_as_stated(JOBS[name](spark, tables("sf0.01")), tables("sf0.01"), name)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__ not in SINGLE_STEPS])
-def test_on_awkward_rows_with_hot_keys_split(on_awkward_tables, name):
-    on_awkward_tables[name].result()
+def test_on_awkward_rows_with_hot_keys_split(splitting_spark, tables, name):
+    assert_as_stated(JOBS[name](splitting_spark, tables("awkward")), tables("awkward"), name)

@@ -5,7 +5,6 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.support import assert_as_stated
 from wellfix.sources.dataset import read_table
-from wellfix.sources.tables import BatchTable
 from wellfix.streaming import disputes, loads, revisions
 from wellfix.streaming.runner import Inbox
 
@@ -15,6 +14,7 @@ def data_dir(spark, tmp_path_factory):
     return awkward_tables(tmp_path_factory.mktemp("feeds"), seed=1)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "job, writes",
     [
@@ -28,22 +28,15 @@ def data_dir(spark, tmp_path_factory):
         (loads.incremental_csv_load, 3),
     ],
 )
-def test_a_job_that_dies_within_a_batch_resumes_exactly(spark, data_dir, open_warehouse, monkeypatch, job, writes):
+def test_a_job_that_dies_within_a_batch_resumes_exactly(spark, data_dir, new_warehouse_folder, die_after, job, writes):
     """The job dies after some table writes of its second batch, which Spark has not yet committed."""
-    put, written = BatchTable.put, []
-
-    def put_and_die(table, batch, rows):
-        put(table, batch, rows)
-        written.append(batch)
-        if len(written) == writes:
-            raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="InterruptedError"):
-        patch.setattr(BatchTable, "put", put_and_die)
-        job(spark, data_dir, warehouse=open_warehouse(), waves=2)
+    open_warehouse = new_warehouse_folder()
+    with pytest.raises(Exception, match="InterruptedError"):
+        job(spark, data_dir, warehouse=die_after(writes, open_warehouse()), waves=2)
     assert_as_stated(job(spark, data_dir, warehouse=open_warehouse(), waves=2), data_dir, job.__name__)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "kind, name",
     [
@@ -53,7 +46,9 @@ def test_a_job_that_dies_within_a_batch_resumes_exactly(spark, data_dir, open_wa
         (disputes.CheckFollowups, "stream_check_followups"),
     ],
 )
-def test_rows_may_arrive_in_any_order_and_again_later(spark, data_dir, warehouse, kind, name):
+def test_rows_may_arrive_in_any_order_and_again_later(spark, data_dir, new_warehouse_folder, kind, name):
+    open_warehouse = new_warehouse_folder()
+    warehouse = open_warehouse()
     job = kind(warehouse)
     inboxes = [Inbox(warehouse, table) for table in job.feeds]
     for drop, lots in enumerate(["0, 1, 2", "2, 3, 4"]):

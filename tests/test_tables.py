@@ -104,6 +104,7 @@ def test_two_warehouses_cannot_share_schema_names(spark, warehouse, tmp_path):
 
 
 def test_a_warehouse_keeps_to_a_folder_of_its_own(spark, warehouse, tmp_path):
+    (tmp_path / "notes.txt").touch()
     with pytest.raises(ValueError, match="holds other files"):
         Warehouse(spark, str(tmp_path))
     for name in ("..", "a/../..", ""):

@@ -9,6 +9,7 @@ join ever pairs up all sites of a crowded cell, and no candidate is left out.
 A site is a struct of `lon`, `lat`, `x`, `y` and `z`. All points must be in range.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -147,16 +148,16 @@ class SiteGrid:
         return F.expr(f"xxhash64({', '.join([str(level), *self._by, *indices])})")
 
     def _find_depth(self) -> int:
-        """The first level without a crowded cell. Mostly that is the top, so the top is tried alone."""
+        """The first level without a crowded cell. Each pass tries as many levels as even crowding would need."""
         levels = range(1)
         while True:
             at_levels = self._sites.withColumn("level", F.explode(F.lit(list(levels))))
             sizes = at_levels.groupBy("level", self._cell("site", "level")).count()
-            crowded = sizes.where(f"count > {_LEAF_SITES}").agg(F.max("level")).first()[0]
-            depth = levels.start if crowded is None else crowded + 1
+            crowded = sizes.where(f"count > {_LEAF_SITES}").selectExpr("max(struct(level, count AS sites))").first()[0]
+            depth = levels.start if crowded is None else crowded.level + 1
             if depth in levels or self._top / _DIVISIONS**depth < _SMALLEST_CELL_M:
                 return depth
-            levels = range(depth, depth + 8)
+            levels = range(depth, depth + 1 + math.ceil(math.log(crowded.sites / _LEAF_SITES, _DIVISIONS**2)))
 
     def _summarize(self) -> DataFrame:
         """Each cell below the top with its `parent`, its bounding `box`, and its most central `site`."""

@@ -23,6 +23,8 @@ _GRADES = {
     "operator": "int(operator_wells = 0)",
     "neighbors": "int(neighbors = 0)",
 }
+# A well's neighbours are those in its own and the adjoining tiles of about two kilometres.
+_TILE_DEGREES = 0.02
 # A place as odd as that of one confirmed well in a thousand scores one half.
 _SURPRISE_AT_HALF = 3
 
@@ -51,11 +53,18 @@ def _single_and_confirmed_wells(silver: DataFrame) -> DataFrame:
     return computed_once(described.drop("record"), "geom").where("NOT is_confirmed OR geom IS NOT NULL")
 
 
-def _with_signals(wells: DataFrame, radius_m: float) -> DataFrame:
+def _neighborhoods(wells: DataFrame) -> DataFrame:
+    """For each `tile`, the `weight` of wells in it and in the eight tiles around it."""
+    beside = ", ".join(f"struct(tile.x + {dx} AS x, tile.y + {dy} AS y)" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
+    counted = wells.groupBy("tile").count().selectExpr(f"explode(array({beside})) AS tile", "count")
+    return counted.groupBy("tile").agg(F.expr("sum(count) AS weight"))
+
+
+def _with_signals(wells: DataFrame) -> DataFrame:
     """Add what the confirmed wells around it say about each well. A confirmed well never vouches for itself."""
     located = wells.where("geom IS NOT NULL")
     confirmed, leased = located.where("is_confirmed"), located.where("lease IS NOT NULL")
-    around = SiteGrid(confirmed, radius_m).count_within(located)
+    around = _neighborhoods(confirmed)
     operated = confirmed.groupBy("operator", "located_county").agg(F.expr("count(*) AS operated"))
     on_lease = (
         SiteGrid(leased.where("is_confirmed"), by=["lease"])
@@ -92,7 +101,7 @@ def _surprises(confirmed: DataFrame) -> dict[str, Column]:
     return surprises
 
 
-def location_anomaly_scores(spark: SparkSession, data_dir: str, *, radius_m: float = 2000.0) -> DataFrame:
+def location_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score from 0 to 1 how implausible the place is of each well that only one vendor locates.
 
     Four signals are graded: lying outside the well's county, far from the rest of its lease, in a
@@ -102,7 +111,9 @@ def location_anomaly_scores(spark: SparkSession, data_dir: str, *, radius_m: flo
     """
     counties = read_table(spark, data_dir, "counties")
     wells = with_numbered_county(_single_and_confirmed_wells(read_silver(spark, data_dir)), counties)
-    signals = durable(_with_signals(durable(with_place(with_located_county(wells, counties))), radius_m))
+    tile = F.expr(f"struct(floor(geom.lon / {_TILE_DEGREES}d) AS x, floor(geom.lat / {_TILE_DEGREES}d) AS y)")
+    placed = durable(with_place(with_located_county(wells, counties)).withColumn("tile", tile))
+    signals = durable(_with_signals(placed))
 
     surprises = _surprises(signals.where("is_confirmed"))
     total = sum(surprises.values())

@@ -143,11 +143,11 @@ class ReportLoader:
         if not self.table.exists():
             self.ledger.drop()
         seen = self.ledger.read() if self.ledger.exists() else None
-        arrived = staged(with_header(deliveries.join(seen, "file_id", "anti") if seen else deliveries))
-        if seen and arrived.isEmpty():
+        arrived = staged(with_header(deliveries if seen is None else deliveries.join(seen, "file_id", "anti")))
+        if seen is not None and arrived.isEmpty():
             return
         firsts = first_deliveries(arrived)
-        if seen:
+        if seen is not None:
             firsts = firsts.join(seen.where("loaded"), "file_name", "anti")
         new_files = arrived.join(firsts, "file_id", "semi")
 
