@@ -132,7 +132,7 @@ def geometric_medians(evidence: DataFrame) -> DataFrame:
             recentered.groupBy("uwi_10", "center", "bound").agg(total, F.expr("count(*) AS evidence_points"))
         )
         settled.append(wells.where(is_proven))
-        unproven = wells.where(f"NOT ({is_proven})").select("uwi_10", "center")
+        unproven = wells.where(f"({is_proven}) IS NOT TRUE").select("uwi_10", "center")
         if unproven.isEmpty():
             return union_all(settled).select("uwi_10", "evidence_points", "center.lon", "center.lat", "total_m")
         evidence = durable(spread_join(evidence.drop("center"), unproven, ["uwi_10"], hot=hot))
