@@ -3,10 +3,10 @@
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import assert_as_stated
+from tests.support import assert_as_stated, final_plan
 from wellfix.sources.dataset import read_table
 from wellfix.streaming import disputes, loads, revisions
-from wellfix.streaming.runner import Inbox
+from wellfix.streaming.runner import Inbox, once_each
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,13 @@ def test_rows_may_arrive_in_any_order_and_again_later(spark, data_dir, new_wareh
     assert_as_stated(job.result(), data_dir, name)
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    flood = spark.range(30_000, numPartitions=3).selectExpr("if(id % 3 = 0, -1, id) AS id")
+    distinct = once_each(flood, ["id"])
+    assert distinct.count() == 20_001
+    assert "MapInArrow" in final_plan(distinct).split("Exchange")[1]
+
+
 def test_a_run_without_new_files_changes_nothing(spark, tables, open_warehouse):
     settings = dict(spark.conf.getAll)
     first = loads.ReportArrivals(open_warehouse())

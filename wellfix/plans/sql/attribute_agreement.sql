@@ -6,7 +6,8 @@ WITH texts AS (
     WHERE tidy IS NOT NULL
 ), pairs AS (
     -- levenshtein counts bytes, so each pair's characters are first mapped to one byte each.
-    SELECT a.vendor AS vendor_a, b.vendor AS vendor_b, field_name, a.raw = b.raw AS same_raw, a.tidy = b.tidy AS same_tidy,
+    SELECT a.vendor AS vendor_a, b.vendor AS vendor_b, field_name, a.raw = b.raw AS same_raw,
+           a.tidy = b.tidy AS same_tidy,
            array_to_string(list_distinct(regexp_extract_all(a.tidy || b.tidy, '(?s).')), '') AS letters,
            array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes,
            levenshtein(translate(a.tidy, letters, bytes), translate(b.tidy, letters, bytes)) AS edits

@@ -7,7 +7,8 @@ WITH placed AS (
     SELECT vendor, record_id, county_code, county_name
     FROM placed JOIN edges ON y BETWEEN least(p.lat, q.lat) AND greatest(p.lat, q.lat)
     GROUP BY ALL
-    HAVING count(*) FILTER ((p.lat > y) <> (q.lat > y) AND x > p.lon + (y - p.lat) * (q.lon - p.lon) / (q.lat - p.lat)) % 2 = 1
+    HAVING count(*) FILTER ((p.lat > y) <> (q.lat > y)
+        AND x > p.lon + (y - p.lat) * (q.lon - p.lon) / (q.lat - p.lat)) % 2 = 1
         OR bool_or((q.lon - p.lon) * (y - p.lat) = (q.lat - p.lat) * (x - p.lon)
                    AND x BETWEEN least(p.lon, q.lon) AND greatest(p.lon, q.lon))
 ), located AS (

@@ -15,6 +15,7 @@ WITH RECURSIVE disputed AS MATERIALIZED (
 ), beside AS (
     SELECT here, min(id) AS id FROM neighbors JOIN named ON core = there GROUP BY here
 )
-SELECT uwi_10, CASE WHEN named.id IS NOT NULL THEN 'core' WHEN beside.id IS NOT NULL THEN 'border' ELSE 'noise' END AS member_kind,
+SELECT uwi_10, CASE WHEN named.id IS NOT NULL THEN 'core' WHEN beside.id IS NOT NULL THEN 'border'
+           ELSE 'noise' END AS member_kind,
        coalesce(named.id, beside.id) AS hotspot_id
 FROM disputed LEFT JOIN named ON core = uwi_10 LEFT JOIN beside ON here = uwi_10

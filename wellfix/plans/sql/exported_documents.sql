@@ -4,7 +4,8 @@ SELECT line_id AS doc_id, landed_at AS exported_at, unnest(from_json(@json_objec
     "uwi": {"uwi": "VARCHAR", "wsn": "BIGINT", "label": "VARCHAR", "sortname": "VARCHAR"},
     "bhloc": {"lat": "DOUBLE", "lon": "DOUBLE"},
     "locat": {"congress": "VARCHAR", "lat": "DOUBLE", "lon": "DOUBLE", "x": "DOUBLE", "y": "DOUBLE"},
-    "well": {"adddate": "VARCHAR", "chgdate": "VARCHAR", "county": "VARCHAR", "elev_fid": "BIGINT", "elev_zid": "BIGINT",
+    "well": {"adddate": "VARCHAR", "chgdate": "VARCHAR", "county": "VARCHAR", "elev_fid": "BIGINT",
+    "elev_zid": "BIGINT",
              "fieldname": "VARCHAR", "fmattd": "VARCHAR", "histoper": "VARCHAR", "label": "VARCHAR",
              "leasename": "VARCHAR", "leasenumber": "VARCHAR", "operator": "VARCHAR", "prodfm": "VARCHAR",
              "remarks": "VARCHAR", "shortname": "VARCHAR", "state": "VARCHAR", "symbol": "VARCHAR",

@@ -1,5 +1,6 @@
 WITH unidentified AS (
-    SELECT DISTINCT vendor, record_id, geom, well_number FROM silver_records WHERE vendor <> 'OCC' AND NOT @proper(uwi_10)
+    SELECT DISTINCT vendor, record_id, geom, well_number FROM silver_records WHERE vendor <> 'OCC'
+               AND NOT @proper(uwi_10)
 ), near AS MATERIALIZED (
     SELECT r.vendor, r.record_id, w.uwi_10, (r.well_number = w.well_number) IS TRUE AS same_number,
            @geodesic_m(r.geom, w.geom) AS metres

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(revised_at))::TIMESTAMP, max(revised_at), INTERVAL 1 MONTH)) AS start
+    SELECT unnest(generate_series(date_trunc('month', min(revised_at))::TIMESTAMP, max(revised_at),
+               INTERVAL 1 MONTH)) AS start
     FROM compared_revisions
 ), at_end AS (
     FROM months JOIN revision_states ON revised_at < start + INTERVAL 1 MONTH

@@ -7,5 +7,6 @@ WITH candidates AS MATERIALIZED (
 )
 SELECT check_id, row_number() OVER (PARTITION BY check_id ORDER BY distance_m, uwi_10)::INT AS neighbor_rank,
        uwi_10, distance_m, (uwi_10 = named) IS TRUE AS is_named
-FROM (SELECT *, @geodesic_m(p, q) AS distance_m FROM candidates JOIN third USING (check_id) WHERE roughly <= 1.02 * third_m)
+FROM (SELECT *, @geodesic_m(p, q) AS distance_m FROM candidates JOIN third USING (check_id)
+      WHERE roughly <= 1.02 * third_m)
 QUALIFY neighbor_rank <= 3

@@ -1,5 +1,6 @@
 SELECT uwi_10, suspect,
-       CASE suspect WHEN 'ENV' THEN least(eo, es) WHEN 'OCC' THEN least(eo, os) WHEN 'SP' THEN least(es, os) END AS offset_m,
+       CASE suspect WHEN 'ENV' THEN least(eo, es) WHEN 'OCC' THEN least(eo, os)
+           WHEN 'SP' THEN least(es, os) END AS offset_m,
        CASE suspect WHEN 'ENV' THEN occ.lon + sp.lon WHEN 'OCC' THEN env.lon + sp.lon WHEN 'SP' THEN env.lon + occ.lon
        END / 2 AS proposed_lon,
        CASE suspect WHEN 'ENV' THEN occ.lat + sp.lat WHEN 'OCC' THEN env.lat + sp.lat WHEN 'SP' THEN env.lat + occ.lat

@@ -7,7 +7,8 @@ WITH RECURSIVE latest AS (
 ), walk AS (
     FROM latest WHERE result_offset = 0
     UNION ALL
-    SELECT p.* FROM walk w JOIN latest p ON p.pull_id = w.pull_id AND p.result_offset = w.result_offset::BIGINT + w.page_size
+    SELECT p.* FROM walk w JOIN latest p ON p.pull_id = w.pull_id
+               AND p.result_offset = w.result_offset::BIGINT + w.page_size
     WHERE w.ending IS NULL
 )
 FROM walk

@@ -1,5 +1,6 @@
 WITH claims AS (
-    SELECT vendor, uwi_10, latitude, longitude, srid, min(revised_at) AS made_at, count(*) OVER (PARTITION BY vendor) AS made
+    SELECT vendor, uwi_10, latitude, longitude, srid, min(revised_at) AS made_at,
+           count(*) OVER (PARTITION BY vendor) AS made
     FROM converted_revisions
     WHERE uwi_10 IS NOT NULL AND geom IS NOT NULL
     GROUP BY vendor, uwi_10, latitude, longitude, srid

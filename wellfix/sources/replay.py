@@ -15,7 +15,7 @@ def arrival_waves(feed: DataFrame, arrived_at: str, waves: int = DEFAULT_WAVES)
         raise ValueError("A replay needs at least one wave.")
     first, last, rows = feed.selectExpr(f"min({arrived_at})", f"max({arrived_at})", "count(*)").first()
     if first is None:
-        return {"empty": feed}
+        return {f"empty-wave-{number}": feed for number in range(waves)}
     cuts = [f"TIMESTAMP_NTZ '{(first + (last - first) * i / waves).isoformat()}'" for i in range(1, waves)]
     starts = ["true", *(f"{arrived_at} >= {cut}" for cut in cuts)]
     ends = [*(f"{arrived_at} < {cut}" for cut in cuts), "true"]

@@ -21,7 +21,7 @@ from wellfix.operators.standardize import moment
 from wellfix.operators.timeline import Running, Timeline
 from wellfix.sources.replay import DEFAULT_WAVES
 from wellfix.sources.warehouse import Warehouse
-from wellfix.streaming.runner import StreamJob
+from wellfix.streaming.runner import StreamJob, once_each
 from wellfix.vendors import VENDORS, vendor_pairs
 
 
@@ -109,7 +109,7 @@ class CheckFollowups(StreamJob):
 
     def __init__(self, warehouse: Warehouse, days: int = 30):
         super().__init__(warehouse)
-        self.days = days
+        self.wait = timedelta(days=days)
         self.events = warehouse.batch_table("state", "checks_and_revisions")
         self.pairs = warehouse.batch_table("gold", self.name)
 
@@ -125,36 +125,34 @@ class CheckFollowups(StreamJob):
         revised = with_point(revisions.where("uwi_10 IS NOT NULL")).selectExpr(
             "false", "revision_id", "uwi_10", "revised_at", "geom", "vendor"
         )
-        return checked.union(revised).dropDuplicates(["is_check", "id"])
+        return once_each(checked.union(revised), ["is_check", "id"])
 
     def store(self, batch: DataFrame, label: str) -> None:
         logged_as = self.events.append(batch, label)
         first, last = batch.agg(F.min("happened_at"), F.max("happened_at")).first()
         events = self.events.read_since("").withColumn("is_new", F.col("_batch") == logged_as)
-        wait = F.lit(timedelta(days=self.days))
-        near = events.where(
-            F.col("happened_at").between(moment(first) - wait, moment(last) + wait) if first else "false"
-        )
-
-        # A follow-up falls in the check's own period or the next. Old events meet only new ones.
-        period = f"floor(unix_date(date(happened_at)) / {self.days:d})"
+        if first is None:
+            near = events.limit(0)
+        else:
+            near = events.where(F.col("happened_at").between(moment(first) - self.wait, moment(last) + self.wait))
+        self.pairs.append(self._new_pairs(near), label)
+
+    def _new_pairs(self, events: DataFrame) -> DataFrame:
+        """The follow-ups in which the check, the revision or both are new."""
+        # With periods as long as the wait, a follow-up falls in the check's own period or the next.
+        period = f"floor(unix_date(date(happened_at)) / {self.wait.days})"
         event = "struct(id, happened_at, geom, vendor)"
-        checks = near.where("is_check").selectExpr(
+        checks = events.where("is_check").selectExpr(
             "uwi_10", f"explode(array({period}, {period} + 1)) AS period", "is_new AS new_check", f"{event} AS c"
         )
-        revisions = near.where("NOT is_check").selectExpr(
-            "uwi_10",
-            f"{period} AS period",
-            "explode(if(is_new, array(true, false), array(true))) AS new_check",
-            f"{event} AS r",
-        )
+        meets = "explode(if(is_new, array(true, false), array(true))) AS new_check"
+        revisions = events.where("NOT is_check").selectExpr("uwi_10", f"{period} AS period", meets, f"{event} AS r")
         delay = F.expr("r.happened_at - c.happened_at")
-        pairs = spread_pairs(checks, revisions, ["uwi_10", "period", "new_check"]).where(
-            (delay > timedelta()) & (delay <= wait)
-        )
-        gap = geodesic_m("c.geom", "r.geom").alias("gap_m")
-        self.pairs.append(
-            pairs.select(F.expr("c.id AS check_id"), F.expr("r.id AS revision_id"), "r.vendor", gap), label
+        return (
+            spread_pairs(checks, revisions, ["uwi_10", "period", "new_check"])
+            .where((delay > timedelta()) & (delay <= self.wait))
+            .withColumn("gap_m", geodesic_m("c.geom", "r.geom"))
+            .selectExpr("c.id AS check_id", "r.id AS revision_id", "r.vendor", "gap_m")
         )
 
     def result(self) -> DataFrame:

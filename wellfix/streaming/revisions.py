@@ -8,7 +8,7 @@ from wellfix.operators.timeline import Running, Timeline
 from wellfix.scratch import durable
 from wellfix.sources.replay import DEFAULT_WAVES
 from wellfix.sources.warehouse import Warehouse
-from wellfix.streaming.runner import StreamJob
+from wellfix.streaming.runner import StreamJob, once_each
 
 
 class SilverRevisions(StreamJob):
@@ -25,7 +25,7 @@ class SilverRevisions(StreamJob):
         route = """CASE WHEN uwi_10 IS NULL THEN 'no_key'
                         WHEN status = 'unknown_srid' AND NOT is_deleted THEN 'unknown_srid'
                         ELSE 'silver' END"""
-        return with_point(revisions.dropDuplicates(["revision_id"])).withColumn("route", F.expr(route))
+        return with_point(once_each(revisions, ["revision_id"])).withColumn("route", F.expr(route))
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.silver.append(batch.where("route = 'silver'"), label)
@@ -54,7 +54,8 @@ class DailyRevisionCounts(StreamJob):
             "status != 'ok' AND NOT is_deleted AS lacks_point",
             "received_at - revised_at > INTERVAL 24 HOURS AS is_late",
         )
-        return facts.dropDuplicates(["revision_id"]).groupBy(*self.days.key).agg(
+        by_day = once_each(facts, ["revision_id"]).groupBy(*self.days.key)
+        return by_day.agg(
             F.expr("count(*) AS revisions"),
             F.expr("count_if(is_deleted) AS deletions"),
             F.expr("count_if(lacks_point) AS without_point"),
@@ -91,7 +92,7 @@ class EditSessions(StreamJob):
             "1L AS revisions",
             "revision_id AS last_revision_id",
         )
-        return singles.dropDuplicates(["last_revision_id"])
+        return once_each(singles, ["last_revision_id"])
 
     def store(self, batch: DataFrame, label: str) -> None:
         spans = batch.withColumn("is_new", F.lit(True))

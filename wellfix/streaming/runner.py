@@ -1,9 +1,9 @@
 """What the streaming jobs share: exactly-once storing, restarts, and replay of a stored feed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from itertools import zip_longest
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,6 +22,21 @@ _STATE_SETTINGS = {
 }
 
 
+def once_each(stream: DataFrame, identity: list[str]) -> DataFrame:
+    """The first row with each `identity`, however late its copies come.
+
+    Spark's streaming deduplication sends all copies of a row to one task, and cannot combine them
+    before the shuffle. So each Arrow batch is thinned first, which takes the flood out of a sender
+    that repeats one row without end.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~batch.select(identity).to_pandas().duplicated()))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(identity)
+
+
 class Inbox:
     """A folder in which an input table's rows arrive as Parquet files."""
 
@@ -95,10 +110,9 @@ class StreamJob(ABC):
             arrival_waves(read_table(self.spark, data_dir, table), arrived_at, waves).items()
             for table, arrived_at in self.feeds.items()
         ]
-        for wave in zip_longest(*schedules):
-            for inbox, delivery in zip(inboxes, wave):
-                if delivery:
-                    inbox.deliver(delivery[1], delivery[0])
+        for wave in zip(*schedules, strict=True):
+            for inbox, (drop, rows) in zip(inboxes, wave):
+                inbox.deliver(rows, drop)
             self.catch_up(*(inbox.stream(**self.source_options) for inbox in inboxes))
         return self.result()
 
