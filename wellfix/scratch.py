@@ -1,9 +1,11 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
 import atexit
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,14 +21,16 @@ def _local_folder() -> str:
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
-        if context.getCheckpointDir() is None:
-            shared = spark.conf.get("spark.checkpoint.dir", None)
-            if not shared and not is_local(spark):
+        in_use = context.getCheckpointDir()
+        if shared and posixpath.normpath(urlparse(shared).path) not in (in_use or ""):
+            context.setCheckpointDir(shared)
+        elif in_use is None:
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(shared or _local_folder())
-    return context.getCheckpointDir()
+            context.setCheckpointDir(_local_folder())
+        return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,6 @@
 WITH marked AS (
-    SELECT *, revised_at > lag(revised_at) OVER (PARTITION BY vendor,
-               uwi_10 ORDER BY revised_at) + INTERVAL 30 MINUTES AS starts
+    SELECT *, lag(revised_at) OVER (PARTITION BY vendor, uwi_10 ORDER BY revised_at) AS previous,
+           revised_at > previous + INTERVAL 30 MINUTES AS starts
     FROM (SELECT DISTINCT revision_id, vendor, uwi_10, revised_at FROM header_revisions WHERE uwi_10 IS NOT NULL)
 )
 SELECT vendor, uwi_10, min(revised_at) AS started_at, max(revised_at) AS ended_at, count(*) AS revisions,
