@@ -1,5 +1,5 @@
 -- Clarke 1866 to geocentric, the datum shift, and back to a WGS84 latitude by iteration.
-CASE WHEN $2 BETWEEN -90 AND 90 AND $1 BETWEEN -180 AND 180 THEN
+CASE WHEN isfinite($1 + $2) AND $2 BETWEEN -90 AND 90 AND $1 BETWEEN -180 AND 180 THEN
     [pow(6378206.4::DOUBLE, 2)
         / sqrt(pow(6378206.4 * cos(radians($2)), 2) + pow(6356583.8 * sin(radians($2)), 2))]
     .list_transform(lambda n: {
