@@ -3,12 +3,12 @@
 import pytest
 
 from tests.support import assert_as_stated, assert_rows, run_sql, stated, write_tables
-from wellfix.operators.compare import surface_locations, well_names, with_names
-from wellfix.operators.report import complete_wells
+from wellfix.operators.compare import all_pairs_over, any_pair_over, surface_locations, well_names, with_names
+from wellfix.operators.report import complete_wells, share_columns
 from wellfix.operators.standardize import standardize, union_all
 from wellfix.plans import documents, history, ingest, quality, refresh, reporting
 from wellfix.sources.dataset import read_table
-from wellfix.vendors import Vendor
+from wellfix.vendors import Vendor, vendor_pairs
 
 
 @pytest.mark.side_by_side
@@ -86,6 +86,28 @@ def test_the_upsert_reports_its_counts_and_the_point_is_added_to_its_table(spark
     assert documents.document_table(warehouse).read().columns == [*columns, "surface_point"]
 
 
+def test_reports_come_from_the_stored_gold_table_or_the_snapshot_alone(spark, tables, warehouse):
+    data_dir, export = tables("sf0.001"), warehouse.folder("export", "well_surface_locations")
+    refresh.reconcile_locations(spark, data_dir, warehouse=warehouse)
+    reporting.parquet_wkt_export(spark, "unused", warehouse=warehouse)
+    online = reporting.discrepancy_report(spark, "unused", warehouse=warehouse)
+    offline = reporting.snapshot_prefix_report(spark, "unused", snapshot=export, threshold_m=500, prefix="")
+    for listed in (online, offline):
+        assert_as_stated(listed, data_dir, "discrepancy_report")
+
+
+def test_thresholds_are_strict_and_a_missing_distance_is_never_over(spark):
+    rows = [(500.0, 500.0, 500.0), (600.0, None, None), (600.0, 600.0, 500.1), (None, None, None)]
+    gold = spark.createDataFrame(rows, ", ".join(f"{name} double" for name in vendor_pairs()))
+    assert_rows(any_pair_over(gold, 500), rows[1:3])
+    assert_rows(all_pairs_over(gold, 500), rows[2:3])
+
+
+def test_the_percentage_rounds_halves_up_and_an_empty_report_has_defaults(spark, tmp_path):
+    assert_rows(spark.range(800).agg(*share_columns("true", "id = 0")), [(800, 1, 0.13)])
+    assert_rows(reporting.discrepancy_summary(spark, write_tables(tmp_path)), [(0, 0, None, 36.0, -97.7)])
+
+
 def test_every_validated_row_is_either_clean_or_quarantined(spark, tables, warehouse):
     quality.header_validation(spark, tables("sf0.01"), warehouse=warehouse)
     clean = warehouse.table("silver", "well_header_clean").read().select("vendor", "record_id")

@@ -35,7 +35,7 @@ def operator_alias_groups(spark: SparkSession, data_dir: str, *, min_shared_well
     shared = durable(together.selectExpr("a", "explode(names) AS b").groupBy("a", "b").count())
     names = shared.where("a = b").selectExpr("a AS operator", "count AS wells")
 
-    # Every pair is there both ways round, so testing `a` alone covers whichever name has fewer wells.
+    # Every pair is there in both orders, so testing `a` alone covers whichever name has fewer wells.
     frequent = shared.where(f"a != b AND count >= {min_shared_wells:d}")
     links = spread_join(frequent, names.toDF("a", "wells"), ["a"]).where("2 * count >= wells")
     groups = with_component_totals(
