@@ -5,7 +5,8 @@ import pytest
 from tests.support import assert_as_stated, assert_rows, run_sql, stated, write_tables
 from wellfix.operators.compare import all_pairs_over, any_pair_over, surface_locations, well_names, with_names
 from wellfix.operators.report import complete_wells, share_columns
-from wellfix.operators.standardize import standardize, union_all
+from wellfix.operators.shaping import union_all
+from wellfix.operators.standardize import standardize
 from wellfix.plans import documents, history, ingest, quality, refresh, reporting
 from wellfix.sources.dataset import read_table
 from wellfix.vendors import Vendor, vendor_pairs

@@ -19,7 +19,7 @@ def _local_roots(links: DataFrame) -> DataFrame:
     The functions are nested so that Spark sends them to the workers by value.
     """
 
-    def contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    def find_roots(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         chunk = pa.Table.from_batches(batches)
         ends = pa.concat_arrays([*chunk["a"].chunks, *chunk["b"].chunks]).dictionary_encode()
         ranks = np.empty(len(ends.dictionary), np.int64)
@@ -36,18 +36,18 @@ def _local_roots(links: DataFrame) -> DataFrame:
         nodes = ends.dictionary.take(by_rank)
         return pa.record_batch({"node": nodes, "root": nodes.take(root)})
 
-    def contract_in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
         for batch in batches:
             waiting.append(batch)
             if sum(map(len, waiting)) >= _LINKS_PER_CHUNK:
-                yield contract(waiting)
+                yield find_roots(waiting)
                 waiting = []
         if waiting:
-            yield contract(waiting)
+            yield find_roots(waiting)
 
     node_type = links.schema["a"].dataType.simpleString()
-    return links.mapInArrow(contract_in_chunks, f"node {node_type}, root {node_type}")
+    return links.mapInArrow(in_chunks, f"node {node_type}, root {node_type}")
 
 
 def connected_components(links: DataFrame, _step: int = 0) -> DataFrame:

@@ -11,8 +11,8 @@ from wellfix.functions.geodesy import LONGEST_GEODESIC_M, geocentric, geodesic_m
 from wellfix.functions.points import in_range
 from wellfix.functions.text import tidy
 from wellfix.operators.compare import located_by_at_least, side_by_side, with_vendor_distances
+from wellfix.operators.shaping import union_all
 from wellfix.operators.skew import HotKeys, spread_join
-from wellfix.operators.standardize import union_all
 from wellfix.scratch import durable
 from wellfix.vendors import PRECEDENCE, VENDORS, vendor_pairs
 

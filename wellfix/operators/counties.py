@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellfix.functions.identifiers import county_code
-from wellfix.operators.geometry import computed_once
+from wellfix.operators.shaping import computed_once
 from wellfix.operators.skew import spread_join
 from wellfix.scratch import durable
 

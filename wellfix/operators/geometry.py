@@ -15,7 +15,7 @@ from wellfix.functions.points import (
     to_wkt,
     wkt_coordinates,
 )
-from wellfix.functions.text import quoted
+from wellfix.operators.shaping import computed_once
 
 
 class Datum(NamedTuple):
@@ -29,18 +29,6 @@ class Datum(NamedTuple):
 DATUMS = {NAD27_SRID: Datum(CLARKE_1866, (-8.0, 160.0, 176.0))}
 
 
-def computed_once(rows: DataFrame, *columns: str) -> DataFrame:
-    """Keep later filters from repeating the costly expressions behind `columns`.
-
-    Spark pushes a filter below a projection by copying the projection's expressions into it. It
-    cannot do so through a generator, here of exactly one row. Filters on other columns still pass.
-    """
-    others = [quoted(name) for name in rows.columns if name not in columns]
-    # Spark remembers a generator's inputs by position, and pruning a struct shifts the columns after it.
-    inputs_first = rows.selectExpr(*columns, *others)
-    return inputs_first.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
-
-
 def with_wgs84_point(rows: DataFrame, name: str, lon: str, lat: str, srid: int = WGS84_SRID) -> DataFrame:
     """Add the WGS84 point of coordinates given in the datum `srid`.
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wellfix.functions.geodesy import LONGEST_GEODESIC_M, WGS84, geocentric, geodesic_m
-from wellfix.operators.geometry import computed_once, with_distances
+from wellfix.operators.geometry import with_distances
+from wellfix.operators.shaping import computed_once, union_all
 from wellfix.operators.skew import spread_join, spread_pairs
-from wellfix.operators.standardize import union_all
 from wellfix.scratch import durable, staged
 
 _AXES = "xyz"

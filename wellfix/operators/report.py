@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wellfix.operators.compare import DISPUTE_M, any_pair_over, checked_threshold, point_columns, spread
 from wellfix.operators.geometry import with_parsed_point
+from wellfix.operators.shaping import stack
 from wellfix.operators.skew import spread_join
 from wellfix.vendors import VENDORS, Vendor
 
@@ -52,9 +53,8 @@ def is_listed(threshold_m: float, prefix: str, vendors: Sequence[Vendor] = VENDO
 
 def vendor_positions(report: DataFrame, vendors: Sequence[Vendor] = VENDORS) -> DataFrame:
     """One row per report row and vendor, with `lat` and `lon` where the vendor's point text is readable."""
-    texts = ", ".join(f"'{vendor.code}', geom_{vendor.name}" for vendor in vendors)
-    stacked = report.selectExpr("*", f"stack({len(vendors)}, {texts}) AS (vendor, text)")
-    points = with_parsed_point(stacked, "geom", "text")
+    texts = stack((f"'{vendor.code}', geom_{vendor.name}" for vendor in vendors), "vendor", "text")
+    points = with_parsed_point(report.selectExpr("*", texts), "geom", "text")
     return points.selectExpr("uwi_10", "well_name_env AS well_name", "vendor", "geom.lat", "geom.lon")
 
 

@@ -1,25 +1,16 @@
 """Mapping each vendor's records to the common silver schema."""
 
-from collections.abc import Iterable
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellfix.functions.identifiers import long_identifier, short_identifier
+from wellfix.functions.times import moment
 from wellfix.operators.geometry import with_wgs84_point
 from wellfix.vendors import Vendor
 
 
-def moment(value: datetime | str) -> Column:
-    """A literal timestamp without zone, which in all tables means UTC."""
-    when = datetime.fromisoformat(value) if isinstance(value, str) else value
-    if when.tzinfo:
-        when = when.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{when.isoformat()}'")
-
-
 def identifier_columns(vendor: Vendor) -> list[Column]:
     """`uwi_10` and `uwi_14`; whichever the vendor leaves out is derived from the other."""
     if vendor.long_id:
@@ -56,8 +47,3 @@ def in_region(headers: DataFrame, vendor: Vendor, county: str, state: str | None
     """What the vendor returns when asked for one county, and for one state if it records states."""
     rows = headers.where(F.col(vendor.texts["county"]) == county.upper())
     return rows.where(F.col(vendor.state) == state) if vendor.state and state is not None else rows
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """All rows of the tables, repeats included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, tables)

@@ -8,13 +8,13 @@ from wellfix.functions.points import is_usable
 from wellfix.functions.text import first_word, squeezed
 from wellfix.operators.compare import AGREEMENT_M, side_by_side, with_vendor_distances
 from wellfix.operators.counties import with_located_county, with_numbered_county
-from wellfix.operators.geometry import computed_once
 from wellfix.operators.neighbors import SiteGrid, with_place
+from wellfix.operators.shaping import computed_once, stack
 from wellfix.operators.skew import HotKeys, spread_join
 from wellfix.plans.inputs import read_silver
 from wellfix.scratch import durable
 from wellfix.sources.dataset import read_table
-from wellfix.vendors import PRECEDENCE, vendor_pairs
+from wellfix.vendors import PRECEDENCE, distances_from
 
 # Each signal as a grade from 0 for ordinary up to at most 16; null where there is nothing to go by.
 _GRADES = {
@@ -34,7 +34,7 @@ def _single_and_confirmed_wells(silver: DataFrame) -> DataFrame:
     wells = side_by_side(silver.where(is_proper("uwi_10")), "county", "operator", "well_name")
     cases = []
     for vendor in PRECEDENCE:
-        nearest = f"least({', '.join(name for name, pair in vendor_pairs().items() if vendor in pair)})"
+        nearest = f"least({', '.join(distances_from(vendor))})"
         alone = " AND ".join(f"{other.name} IS NULL" for other in PRECEDENCE if other is not vendor)
         picked = f"struct('{vendor.code}' AS vendor, {vendor.name} AS record, NOT ({alone}) AS is_confirmed)"
         cases.append(f"WHEN {nearest} <= {AGREEMENT_M} OR {alone} THEN {picked}")
@@ -89,8 +89,8 @@ def _with_signals(wells: DataFrame) -> DataFrame:
 
 def _surprises(confirmed: DataFrame) -> dict[str, Column]:
     """For each signal, -log10 of the share of confirmed wells whose grade is at least a row's."""
-    grades = ", ".join(f"'{signal}', {grade}" for signal, grade in _GRADES.items())
-    graded = confirmed.selectExpr(f"stack({len(_GRADES)}, {grades}) AS (signal, grade)").dropna()
+    grades = (f"'{signal}', {grade}" for signal, grade in _GRADES.items())
+    graded = confirmed.selectExpr(stack(grades, "signal", "grade")).dropna()
     # At most 24 grades exist in all, however many wells there are.
     counted = graded.groupBy("signal", "grade").count().collect()
     surprises = {}

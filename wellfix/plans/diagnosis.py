@@ -8,22 +8,16 @@ from pyspark.sql import functions as F
 from wellfix.functions.geodesy import geodesic_m, is_within
 from wellfix.functions.points import NAD27_SRID, in_range, is_zero_point
 from wellfix.functions.text import squeezed, tidy
-from wellfix.operators.compare import (
-    AGREEMENT_M,
-    DISPUTE_M,
-    chosen_records,
-    pair_distances,
-    side_by_side,
-    triplets,
-)
+from wellfix.operators.compare import AGREEMENT_M, DISPUTE_M, chosen_records, pair_distances, side_by_side, triplets
 from wellfix.operators.counties import with_located_county, with_numbered_county
-from wellfix.operators.geometry import computed_once, with_distances, with_wgs84_point
+from wellfix.operators.geometry import with_distances, with_wgs84_point
 from wellfix.operators.quantiles import exact_percentiles
+from wellfix.operators.shaping import computed_once, stack
 from wellfix.operators.skew import spread_join
 from wellfix.plans.inputs import read_gps_points, read_silver
 from wellfix.scratch import durable
 from wellfix.sources.dataset import read_table
-from wellfix.vendors import ENV, OCC, VENDORS, vendor_pairs
+from wellfix.vendors import ENV, OCC, VENDORS, distances_from, vendor_pairs
 
 # A datum mix-up is recognised if undoing it leaves at most this many metres.
 _DATUM_MATCH_M = 10
@@ -33,13 +27,12 @@ def odd_vendor_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the vendor that is far from two that agree on a disputed well, and propose where it should be."""
     cases = []
     for vendor in VENDORS:
-        own = [name for name, pair in vendor_pairs().items() if vendor in pair]
-        ((between_others, (a, b)),) = ((name, pair) for name, pair in vendor_pairs().items() if vendor not in pair)
+        a, b = (other for other in VENDORS if other is not vendor)
+        own, (between_others,) = distances_from(vendor), vendor_pairs([a, b])
         stands_out = " AND ".join([*(f"{name} > {DISPUTE_M}" for name in own), f"{between_others} <= {AGREEMENT_M}"])
         proposed = ", ".join(f"({a.name}.{axis} + {b.name}.{axis}) / 2 AS {axis}" for axis in ("lon", "lat"))
-        cases.append(
-            f"WHEN {stands_out} THEN struct('{vendor.code}' AS code, least({', '.join(own)}) AS metres, {proposed})"
-        )
+        verdict = f"struct('{vendor.code}' AS code, least({', '.join(own)}) AS metres, {proposed})"
+        cases.append(f"WHEN {stands_out} THEN {verdict}")
     all_apart = " AND ".join(f"{name} > {DISPUTE_M}" for name in vendor_pairs())
     disputed = triplets(read_silver(spark, data_dir)).where("flagged")
     return disputed.withColumn("odd", F.expr(f"CASE {' '.join(cases)} END")).selectExpr(
@@ -79,16 +72,14 @@ def datum_offset_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
     wells = side_by_side(read_silver(spark, data_dir), "surface_longitude", "surface_latitude")
     in_counties = with_numbered_county(wells, read_table(spark, data_dir, "counties")).where("county_name IS NOT NULL")
     offsets = (
-        in_counties.selectExpr(
-            "county_name", "sp", f"stack(2, '{ENV.code}', env, '{OCC.code}', occ) AS (vendor, other)"
-        )
+        in_counties.selectExpr("*", stack((f"'{v.code}', {v.name}" for v in (ENV, OCC)), "vendor", "other"))
         .where("sp IS NOT NULL AND other IS NOT NULL")
         .selectExpr(
             "*",
             "other.surface_longitude - sp.surface_longitude AS dlon",
             "other.surface_latitude - sp.surface_latitude AS dlat",
         )
-        .selectExpr("*", "stack(2, 'lon', dlon, 'lat', dlat) AS (axis, degrees)")
+        .selectExpr("*", stack(["'lon', dlon", "'lat', dlat"], "axis", "degrees"))
     )
     counts = {"pairs": "true", "north_east_pairs": "dlon > 0 AND dlat > 0"}
     medians = exact_percentiles(offsets, ["county_name", "vendor", "axis"], "degrees", {"median": 0.5}, counts)
@@ -135,14 +126,9 @@ def attribute_agreement(spark: SparkSession, data_dir: str, *, max_edits: int =
     """Count for each pair of vendors how often their descriptive texts agree: exactly, once tidied, or nearly."""
     fields = ["county", "operator", "well_name", "well_number"]
     wells = side_by_side(read_silver(spark, data_dir).where("uwi_10 IS NOT NULL"), *fields)
+    paths = {f"{vendor.name}_{field}": f"{vendor.name}.{field}" for vendor in VENDORS for field in fields}
     texts = wells.select(
-        *(
-            F.struct(
-                F.expr(f"{v.name}.{field} AS raw"), squeezed(f"{v.name}.{field}").alias("tidy")
-            ).alias(f"{v.name}_{field}")
-            for v in VENDORS
-            for field in fields
-        )
+        *(F.struct(F.col(path).alias("raw"), squeezed(path).alias("tidy")).alias(name) for name, path in paths.items())
     )
     # A well without texts keeps every line of the result there when nothing can be compared.
     texts = texts.unionByName(spark.range(1).select(), allowMissingColumns=True)
@@ -151,7 +137,7 @@ def attribute_agreement(spark: SparkSession, data_dir: str, *, max_edits: int =
         for a, b in vendor_pairs().values()
         for field in fields
     ]
-    compared = texts.selectExpr(f"stack({len(lines)}, {', '.join(lines)}) AS (vendor_a, vendor_b, field_name, a, b)")
+    compared = texts.selectExpr(stack(lines, "vendor_a", "vendor_b", "field_name", "a", "b"))
     return compared.groupBy("vendor_a", "vendor_b", "field_name").agg(
         F.expr("count(a.tidy, b.tidy) AS compared"),
         F.expr("count_if(a.tidy = b.tidy AND a.raw = b.raw) AS equal_raw"),
@@ -166,9 +152,7 @@ def status_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = wells.select(*(tidy(f"{v.name}.well_status").alias(v.name) for v in VENDORS))
     directions = [f"'{a.code}', {a.name}, '{b.code}', {b.name}" for a, b in permutations(VENDORS, 2)]
     keys = ["from_vendor", "from_status", "to_vendor"]
-    stacked = statuses.selectExpr(
-        f"stack({len(directions)}, {', '.join(directions)}) AS ({', '.join(keys)}, to_status)"
-    )
+    stacked = statuses.selectExpr(stack(directions, *keys, "to_status"))
     votes = stacked.dropna().groupBy(*keys, "to_status").agg(F.expr("count(*) AS votes"))
     winners = votes.groupBy(*keys).agg(
         F.expr("min(struct(-votes, to_status, votes)) AS best"), F.expr("sum(votes) AS wells")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.points import make_point
+from wellfix.functions.times import moment
 from wellfix.operators.documents import (
     DATE_COLUMNS,
     DOCUMENT_KEY,
@@ -17,7 +18,6 @@ from wellfix.operators.documents import (
     with_id,
 )
 from wellfix.operators.skew import latest_per_key
-from wellfix.operators.standardize import moment
 from wellfix.scratch import staged
 from wellfix.sources import exports
 from wellfix.sources.dataset import read_table

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfix.operators.standardize import union_all
+from wellfix.operators.shaping import union_all
 from wellfix.scratch import durable
 from wellfix.session import concurrently
 from wellfix.sources import bronze
@@ -13,14 +13,7 @@ from wellfix.sources.csv_reports import ARRIVAL_ORDER, data_records, first_deliv
 from wellfix.sources.dataset import read_table
 from wellfix.sources.landing import landing_name, write_landings
 from wellfix.sources.pages import audit_pulls, page_summaries, pages_read
-from wellfix.sources.records import (
-    as_columns,
-    column_names,
-    column_profile,
-    field_name,
-    field_names,
-    underscored,
-)
+from wellfix.sources.records import as_columns, column_names, column_profile, field_name, field_names, underscored
 from wellfix.sources.replay import DEFAULT_WAVES, arrival_waves
 from wellfix.sources.warehouse import Warehouse
 from wellfix.vendors import ENV, OCC, SP, VENDORS, Vendor

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wellfix.functions.points import in_range
 from wellfix.operators.geometry import with_parsed_point
+from wellfix.operators.shaping import union_all
 from wellfix.operators.skew import latest_per_key
-from wellfix.operators.standardize import standardize, union_all
+from wellfix.operators.standardize import standardize
 from wellfix.sources.dataset import read_table
 from wellfix.vendors import VENDORS, Vendor
 

@@ -10,23 +10,18 @@ from pyspark.sql import functions as F
 from wellfix.functions.identifiers import is_proper, number_on_lease
 from wellfix.functions.points import in_range, is_usable, is_zero_point
 from wellfix.functions.text import first_word, likeness, sameness, squeezed
+from wellfix.functions.times import moment
 from wellfix.operators import classifier
-from wellfix.operators.compare import (
-    AGREEMENT_M,
-    DISPUTE_M,
-    chosen_records,
-    side_by_side,
-    with_vendor_distances,
-)
+from wellfix.operators.compare import AGREEMENT_M, DISPUTE_M, chosen_records, side_by_side, with_vendor_distances
 from wellfix.operators.geometry import with_distances
 from wellfix.operators.neighbors import pairs_between
+from wellfix.operators.shaping import stack
 from wellfix.operators.skew import spread_join
-from wellfix.operators.standardize import moment
 from wellfix.plans.inputs import read_gps_points, read_silver
 from wellfix.scratch import durable
 from wellfix.sources.dataset import read_table
 from wellfix.sources.warehouse import Warehouse
-from wellfix.vendors import ENV, OCC, SP, VENDORS, vendor_pairs
+from wellfix.vendors import ENV, OCC, SP, VENDORS, distances_from, vendor_pairs
 
 
 def learn_datum_offset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,11 +70,11 @@ def _described_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     views = []
     for vendor in VENDORS:
-        own = ", ".join(name for name, pair in vendor_pairs().items() if vendor in pair)
-        others = ", ".join(name for name, pair in vendor_pairs().items() if vendor not in pair)
+        own = ", ".join(distances_from(vendor))
+        others = ", ".join(vendor_pairs([other for other in VENDORS if other is not vendor]))
         views.append(f"'{vendor.code}', {vendor.name}, least({own}), greatest({own}), least(NULL, {others})")
     points = wells.join(origins, "uwi_10", "left").selectExpr(
-        *origins.columns, f"stack({len(views)}, {', '.join(views)}) AS (vendor, geom, nearest_m, furthest_m, others_m)"
+        *origins.columns, stack(views, "vendor", "geom", "nearest_m", "furthest_m", "others_m")
     )
     plain = ["nearest_m", "furthest_m", "others_m", "spud_year", "from_township", "from_gps"]
     features = {
@@ -180,7 +175,7 @@ def offset_pattern_clusters(
 ) -> DataFrame:
     """Cluster the offsets of disputed points from the regulator's, to reveal shifts that recur."""
     wells = side_by_side(read_silver(spark, data_dir).where("uwi_10 IS NOT NULL"))
-    points = wells.selectExpr("uwi_10", "occ", f"stack(2, '{ENV.code}', env, '{SP.code}', sp) AS (vendor, geom)")
+    points = wells.selectExpr("uwi_10", "occ", stack((f"'{v.code}', {v.name}" for v in (ENV, SP)), "vendor", "geom"))
     disputed = with_distances(points, metres=("geom", "occ")).where(
         f"metres > {DISPUTE_M} AND metres <= {float(max_offset_m)}"
     )

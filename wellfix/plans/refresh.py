@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.operators.compare import surface_locations, with_flat_points
-from wellfix.operators.standardize import in_region, standardize, union_all
+from wellfix.operators.shaping import union_all
+from wellfix.operators.standardize import in_region, standardize
 from wellfix.plans.ingest import rebuild_bronze
 from wellfix.plans.inputs import LOAD_TIME, read_silver
 from wellfix.session import concurrently

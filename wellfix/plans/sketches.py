@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.operators.compare import pair_distances
+from wellfix.operators.shaping import stack
 from wellfix.plans.inputs import read_silver
 from wellfix.sources.dataset import read_table
 from wellfix.sources.warehouse import Warehouse
@@ -75,7 +76,7 @@ def approx_vendor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         f"theta_union_agg(#, {_THETA_BITS})",
     )
     pairs = [f"'{a.code}', '{b.code}', {a.name}, {b.name}" for a, b in vendor_pairs().values()]
-    return sketches.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (vendor_a, vendor_b, a, b)").selectExpr(
+    return sketches.selectExpr(stack(pairs, "vendor_a", "vendor_b", "a", "b")).selectExpr(
         "vendor_a",
         "vendor_b",
         f"theta_sketch_estimate(theta_union(a, b, {_THETA_BITS})) AS in_either",

@@ -15,7 +15,8 @@ from wellfix.operators.compare import (
     with_names,
 )
 from wellfix.operators.geometry import with_points_as_text, with_wgs84_point
-from wellfix.operators.standardize import identifier_columns, in_region, lineage_columns, union_all
+from wellfix.operators.shaping import union_all
+from wellfix.operators.standardize import identifier_columns, in_region, lineage_columns
 from wellfix.plans.inputs import LOAD_TIME, read_silver
 from wellfix.plans.refresh import LoadTime
 from wellfix.plans.reporting import discrepancy_map_points

@@ -10,7 +10,7 @@ A delivery is a row of `file_id`, `file_name`, `landed_at` and `csv_text`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfix.operators.geometry import computed_once
+from wellfix.operators.shaping import computed_once
 from wellfix.session import concurrently, shuffle_partitions
 from wellfix.sources import files
 from wellfix.sources.warehouse import Warehouse

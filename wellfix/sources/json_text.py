@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfix.operators.geometry import computed_once
+from wellfix.operators.shaping import computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MEMBERS = "map<string, string>"

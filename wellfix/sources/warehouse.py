@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfix.operators.standardize import union_all
+from wellfix.operators.shaping import union_all
 from wellfix.scratch import scratch_folder
 from wellfix.sources import files
 from wellfix.sources.tables import BatchTable, KeyedTable, Table, sql_text

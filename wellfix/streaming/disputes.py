@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.geodesy import geodesic_m
+from wellfix.functions.times import moment
 from wellfix.operators.compare import DISPUTE_M, spread, with_vendor_distances
 from wellfix.operators.geometry import with_distances, with_parsed_point
 from wellfix.operators.revisions import (
@@ -17,7 +18,6 @@ from wellfix.operators.revisions import (
     with_point,
 )
 from wellfix.operators.skew import spread_pairs
-from wellfix.operators.standardize import moment
 from wellfix.operators.timeline import Running, Timeline
 from wellfix.sources.replay import DEFAULT_WAVES
 from wellfix.sources.warehouse import Warehouse

@@ -91,3 +91,8 @@ PRECEDENCE = (OCC, ENV, SP)
 def vendor_pairs(vendors: Sequence[Vendor] = VENDORS) -> dict[str, tuple[Vendor, Vendor]]:
     """Each pair of vendors, under the name of the column that holds the distance between them."""
     return {f"distance_{a.name}_{b.name}": (a, b) for a, b in combinations(vendors, 2)}
+
+
+def distances_from(vendor: Vendor) -> list[str]:
+    """The names of the distances between one vendor and each of the others."""
+    return [name for name, pair in vendor_pairs().items() if vendor in pair]
