@@ -66,6 +66,13 @@ def test_pairs_of_two_hot_sides_are_complete(splitting_spark):
     assert_rows(spread_pairs(left, right, ["key"]), left.join(right, "key").collect())
 
 
+def test_a_retried_task_salts_its_rows_alike_in_whatever_order_they_come(splitting_spark):
+    rows = skewed(splitting_spark, 600)
+    salt = HotKeys.find(rows, ["key"]).salt(rows)
+    first, retried = (rows.sortWithinPartitions(order).select("id", salt) for order in (F.asc("id"), F.desc("id")))
+    assert_rows(retried, first.collect())
+
+
 def test_no_task_gets_a_hot_key_whole(spark, cluster_shuffles):
     rows = skewed(spark, 1_500_000)
     joined = spread_join(rows, rows.select("key").distinct(), ["key"], "left")
