@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from wellfix.functions.text import quoted
 from wellfix.scratch import scratch_folder
-from wellfix.session import temporary_settings
 from wellfix.shipping import ship_library
 from wellfix.sources.files import working_folder
 
@@ -24,7 +23,7 @@ BATCH_BYTES = 4 << 20
 ROW_KEY = ["id_hash", "text_hash"]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -86,9 +85,16 @@ def piece_count(spark: SparkSession, size: int | None, piece_size: int) -> int:
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    with temporary_settings(rows.sparkSession, _FREE_SHUFFLES):
+    spark = rows.sparkSession
+    is_unset = spark.conf.get(_FREE_SHUFFLES_SETTING, None) is None
+    try:
+        if is_unset:
+            spark.conf.set(_FREE_SHUFFLES_SETTING, True)
         rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    finally:
+        if is_unset:
+            spark.conf.unset(_FREE_SHUFFLES_SETTING)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def stored(rows: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def top_k(
     if min(k, max_pivots, tile_values) < 1:
         raise ValueError("k, max_pivots and tile_values must be at least 1.")
     spark, queries, data = data.sparkSession, _usable(queries).distinct(), _usable(data)
-    (asked, query_width), (held, width) = (it.agg(F.count("*"), F.max(F.size("vector"))).first() for it in (queries, data))
+    shape = F.count("*"), F.max(F.size("vector"))
+    (asked, query_width), (held, width) = queries.agg(*shape).first(), data.agg(*shape).first()
     if not asked or not held:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(width, query_width, 1)
@@ -57,7 +58,8 @@ def top_k(
             for rows in (queries, data)
         )
         cells = QueryCells.summarize(queries, data, pivots, k, tile_rows)
-        queries = queries.withColumn("group", _look_up(dict(zip(cells.numbers.tolist(), cells.groups.tolist())), "cell"))
+        group_of_cell = dict(zip(cells.numbers.tolist(), cells.groups.tolist()))
+        queries = queries.withColumn("group", _look_up(group_of_cell, "cell"))
         data = with_findings(data, cells.needing, "groups array<long>", "vector")
         data = data.select("vec_id", "vector", F.explode("groups").alias("group"))
 
@@ -97,8 +99,9 @@ class QueryCells:
         widest = radii[:, None] + _angles(pivots[numbers], pivots)[:, cells] + angles + _SLACK
         least_scores = np.sort(norms * (np.cos(np.minimum(widest, math.pi)) - _SLACK), axis=1)
         sure_scores = least_scores[:, -k - 1] if len(witnesses) > k else np.full(len(numbers), -np.inf)
-        group_size = min(tile_rows, 8 * math.sqrt(sizes.sum()))
-        return cls(numbers, pivots[numbers], radii, sure_scores, _neighbouring_groups(pivots[numbers], sizes, group_size))
+        # Small groups have tight bounds, but where bounds do not help, every group costs a copy of the data.
+        groups = _neighbouring_groups(pivots[numbers], sizes, min(tile_rows, 8 * math.sqrt(sizes.sum())))
+        return cls(numbers, pivots[numbers], radii, sure_scores, groups)
 
     def needing(self, vectors: pa.Array) -> dict:
         """For each data vector, the `groups` in which some query might rank it."""
@@ -166,7 +169,8 @@ def _look_up(values: dict[int, int], key: str) -> Column:
 
 
 def _slice_counts(rows: DataFrame, tile_rows: int) -> Column:
-    return _look_up({group: -(-count // tile_rows) for group, count in rows.groupBy("group").count().collect()}, "group")
+    sizes = rows.groupBy("group").count().collect()
+    return _look_up({group: -(-size // tile_rows) for group, size in sizes}, "group")
 
 
 def _tiled(rows: DataFrame, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
@@ -186,7 +190,7 @@ def _solve(queries: pa.Table, data: pa.Table, k: int, width: int) -> pa.Table:
     found = [np.empty((4, 0), np.int64)]
     if len(queries) and len(data):
         data = data.sort_by("vec_id")
-        query_ids, variants, data_ids = (it.to_numpy() for it in (queries["vec_id"], queries["variant"], data["vec_id"]))
+        query_ids, variants, data_ids = map(np.asarray, (queries["vec_id"], queries["variant"], data["vec_id"]))
         asked, held = (_matrix(rows["vector"], width) for rows in (queries, data))
         # Doubles are exact while no sum can pass 2 ** 53; beyond that Python's integers are.
         largest = np.linalg.norm(asked, axis=1).max() * np.linalg.norm(held, axis=1).max()

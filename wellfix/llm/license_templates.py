@@ -42,7 +42,12 @@ NOTICES = {
         "This is free and unencumbered software released into the public domain.",
         "This work is dedicated to the public domain.",
     ],
-    RESERVED: ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."],
+    RESERVED: [
+        "All rights reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+    ],
 }
 
 _FRAMES = [
@@ -59,7 +64,8 @@ _FRAMES = [
     "License: {}",
     "SPDX-License-Identifier: {}",
 ]
-_VERSIONS = ["", "", "", " 4.0", " 3.0", " 1.0", ", version 3", ", Version 2.0", " v2 or later", " 4.0 International License"]
+_VERSIONS = ["", "", "", " 4.0", " 3.0", " 1.0", ", version 3", ", Version 2.0", " v2 or later", " 4.0 International"]
+_CLAIMS = ["", "", "", "Copyright (c) {}.", "Copyright {}. All rights reserved."]
 
 # Licences outside the families, terms of an author's own, and prose that only sounds like a notice.
 _OTHER_NAMES = ["{} License", "{} Licence", "{} Public License", "{} Software License", "{} {} License", "{}-1.0"]
@@ -83,7 +89,7 @@ _PROSE = [
     "The domain of this function is the set of terms that are free.",
     "The server runs Apache on BSD, and the file is available for use.",
 ]
-_SMALL_WORDS = "a an and are as at be by for from in is it not of on or that the this to under was with you 0 1 2 3 4 los"
+_SMALL_WORDS = "a an and are as at be by for from in is it not of on or that the this to under was with you 0 1 2 3 4"
 
 # Stands for any word outside the vocabulary.
 RARE_WORD = "zzz"
@@ -112,7 +118,7 @@ def labelled_paragraphs(per_class: int, seed: int) -> Iterator[tuple[str, str]]:
     for _ in range(per_class):
         for family, names in [*NAMES.items(), *[(UNKNOWN, other_names)] * 4]:
             sentences = _OTHER_TERMS if family == UNKNOWN else NOTICES.get(family, [])
-            claim = draw.choice(["", "", "", f"Copyright (c) {RARE_WORD}.", f"Copyright {RARE_WORD}. All rights reserved."])
+            claim = draw.choice(_CLAIMS).format(RARE_WORD)
             yield f"{filler()} {claim} {notice(names, sentences)} {filler()}", family
         for _ in range(4):
             yield f"{filler()} {' '.join(draw.sample(_PROSE, draw.choice([0, 0, 1, 2])))} {filler()}", NONE

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wellfix.llm.abuse_grammar import CLASS_WORDS, INSULT, PLAIN, QUOTE, VIOLENCE, AbuseGrammar
 from wellfix.llm.frames import interim_storage, map_partitions, with_findings
 
+_FINDINGS = "evidence double, n_clauses long, worst_clause string"
 _QUOTES = "".join(CLASS_WORDS[QUOTE].split())
 _TOKEN = re.compile(rf"\w+(?:'(?:ll|re|t)\b)?|[,{_QUOTES}]")
 _CLAUSE_END = rf"[.!?;]+[{_QUOTES}]?|\n"
@@ -68,7 +69,7 @@ class ToxicityScorer:
         of them in lower case, the first on a tie. A null or empty text has no evidence and the lowest
         score. Rows are scored on their text alone, so repeated rows agree.
         """
-        found = with_findings(docs, _ClauseMatcher(self).find, "evidence double, n_clauses long, worst_clause string", "text")
+        found = with_findings(docs, _ClauseMatcher(self).find, _FINDINGS, "text")
         return found.withColumn("toxicity", 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p("evidence"))))
 
     def _calibrated(self, examples: DataFrame) -> "ToxicityScorer":

@@ -46,7 +46,10 @@ class Transducer:
                 for written, other_weight, other_target in other.arcs[states[1]].get(between, ()):
                     yield written, weight * other_weight, (target, other_target)
 
-        return Transducer.from_rule(self.arcs[0], (0, 0), both, lambda it: self.is_final[it[0]] and other.is_final[it[1]])
+        def both_final(states: tuple[int, int]) -> bool:
+            return self.is_final[states[0]] and other.is_final[states[1]]
+
+        return Transducer.from_rule(self.arcs[0], (0, 0), both, both_final)
 
     def weigh(self, symbols: Iterable[tuple[str, float]]) -> float:
         """The total weight of the paths that accept the symbols. A symbol's own weight counts where it is rewritten."""
