@@ -5,19 +5,21 @@ weight of a document's clauses translates into a probability.
 """
 
 import heapq
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wellfix.llm.abuse_grammar import CLASS_WORDS, INSULT, PLAIN, QUOTE, VIOLENCE, AbuseGrammar
-from wellfix.llm.frames import interim_storage, map_partitions, with_findings
+from wellfix.llm.frames import Store, interim_storage, map_partitions, with_findings
 
 _FINDINGS = "evidence double, n_clauses long, worst_clause string"
 _QUOTES = "".join(CLASS_WORDS[QUOTE].split())
@@ -26,26 +28,26 @@ _CLAUSE_END = rf"[.!?;]+[{_QUOTES}]?|\n"
 
 # A term is a word, or the first letters of a word followed by this mark.
 _STEM = "*"
-_STEM_LENGTHS = (6, 5, 4)
+_STEM_LENGTHS = range(9, 2, -1)
 
-_MIN_PRECISION = 0.9
-_MAX_TERMS = 5000
-_HITS_THAT_EXPLAIN = 3
-_MIN_NEW_HITS = 4
+# An insult is at least this many times as frequent in toxic text as in clean text.
+_MIN_LIFT = 10
+_MAX_CANDIDATES = 5000
+_MIN_GAIN = 1.5
 _PRIOR_STRENGTH = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityScorer:
-    """A grammar, the weights of learned insults, and a logistic curve over `log(1 + evidence)`.
+    """A grammar, the weights of learned insults, and a logistic curve.
 
-    The defaults work without training, for the grammar's own words.
+    The curve has an intercept and slopes for the logarithms of a text's evidence and of its evidence
+    per 1,000 bytes, each plus one. The defaults work without training, for the grammar's own words.
     """
 
     grammar: AbuseGrammar = AbuseGrammar()
     insults: Mapping[str, float] = field(default_factory=dict)
-    intercept: float = -3.0
-    slope: float = 4.3
+    curve: tuple[float, float, float] = (-3.0, 4.3, 0.0)
 
     def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityScorer":
         """Learn from the documents of at most `max_examples` labelled ids, which are chosen by hash.
@@ -60,7 +62,7 @@ class ToxicityScorer:
         labelled = docs.select("doc_id", "text").join(sample, "doc_id")
         with interim_storage(docs.sparkSession) as store:
             examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-            return replace(self, insults=_learn_insults(examples))._calibrated(examples)
+            return replace(self, insults=_explaining_terms(_candidate_terms(examples, store)))._calibrated(examples)
 
     def with_scores(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's `toxicity` from 0 to 1, and what it rests on.
@@ -70,21 +72,28 @@ class ToxicityScorer:
         score. Rows are scored on their text alone, so repeated rows agree.
         """
         found = with_findings(docs, _ClauseMatcher(self).find, _FINDINGS, "text")
-        return found.withColumn("toxicity", 1 / (1 + F.exp(-self.intercept - self.slope * F.log1p("evidence"))))
+        logit = sum(factor * feature for factor, feature in zip(self.curve, _curve_features()))
+        return found.withColumn("toxicity", 1 / (1 + F.exp(-logit)))
 
     def _calibrated(self, examples: DataFrame) -> "ToxicityScorer":
         """Fit the curve by damped Newton steps, with the present one as a weak prior."""
-        counted = self.with_scores(examples).groupBy(F.round("evidence", 2), "toxic").count().collect()
-        evidence, is_toxic, counts = np.array(sorted(counted), float).reshape(-1, 3).T
-        features = np.stack([np.ones(len(counts)), np.log1p(evidence)])
-        curve = prior = np.array([self.intercept, self.slope])
+        rounded = (F.round(feature, 2) for feature in _curve_features())
+        counted = np.array(sorted(self.with_scores(examples).groupBy(*rounded, "toxic").count().collect()), float)
+        features, (is_toxic, counts) = np.split(counted.reshape(-1, 5).T, [3])
+        curve = prior = np.array(self.curve)
         for _ in range(100):
             chances = 1 / (1 + np.exp(-curve @ features))
             gradient = features @ (counts * (chances - is_toxic)) + _PRIOR_STRENGTH * (curve - prior)
-            curvature = (features * counts * chances * (1 - chances)) @ features.T + _PRIOR_STRENGTH * np.eye(2)
+            curvature = (features * counts * chances * (1 - chances)) @ features.T + _PRIOR_STRENGTH * np.eye(3)
             step = np.linalg.solve(curvature, gradient)
             curve = curve - step / max(1, np.abs(step).max())
-        return replace(self, intercept=float(curve[0]), slope=float(curve[1]))
+        return replace(self, curve=tuple(curve.tolist()))
+
+
+def _curve_features() -> list[Column]:
+    # A text counts as at least a few sentences long, so that one word in a short text is not a flood.
+    density = 1000 * F.col("evidence") / F.greatest(F.octet_length("text"), F.lit(300))
+    return [F.lit(1.0), F.log1p("evidence"), F.log1p(density)]
 
 
 def _terms(word: str) -> list[str]:
@@ -107,7 +116,7 @@ class _ClauseMatcher:
         abusive = [term.removesuffix(_STEM) for term, (kind, _) in self._lexicon.items() if kind in (INSULT, VIOLENCE)]
         self._trigger = "|".join(sorted(abusive))
 
-    def _classified(self, word: str) -> tuple[str, float]:
+    def _class_of(self, word: str) -> tuple[str, float]:
         return next((self._lexicon[term] for term in _terms(word) if term in self._lexicon), (PLAIN, 1.0))
 
     def find(self, texts: pa.Array) -> dict:
@@ -117,9 +126,9 @@ class _ClauseMatcher:
         rows = suspects[pc.list_parent_indices(split).to_numpy()[triggered]]
 
         evidence, heaviest, counts = np.zeros(len(texts)), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
-        worst = [None] * len(texts)
+        worst, class_of = [None] * len(texts), cache(self._class_of)
         for row, clause in zip(rows.tolist(), split.flatten().take(triggered).to_pylist()):
-            weight = self._grammar.weigh(map(self._classified, _TOKEN.findall(clause)))
+            weight = self._grammar.weigh(map(class_of, _TOKEN.findall(clause)))
             evidence[row] += weight
             counts[row] += weight > 0
             if weight > heaviest[row]:
@@ -127,60 +136,77 @@ class _ClauseMatcher:
         return {"evidence": evidence, "n_clauses": counts, "worst_clause": worst}
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term, how many clean examples hold it, and the toxic examples, once for each of their first hits."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each toxic `example`, and in how many clean ones, whose `example` is null, each word occurs.
+
+    A word counts once per text, so that spam which repeats one does not decide whether it is an insult.
+    """
     for batch in batches:
-        clean, hits = Counter(), defaultdict(list)
-        for text, example, is_toxic in zip(*(it.to_pylist() for it in (_normalised(batch[0]), batch[1], batch[2]))):
-            words = _TOKEN.findall(text)
-            words = words if is_toxic else list(set(words))
-            terms = words + [word[:length] + _STEM for length in _STEM_LENGTHS for word in words if len(word) >= length]
-            if is_toxic:
-                for term, count in Counter(terms).items():
-                    hits[term] += [example] * min(count, _HITS_THAT_EXPLAIN)
-            else:
-                clean.update(set(terms))
-        terms = list(clean.keys() | hits.keys())
+        counts = defaultdict(Counter)
+        for text, example in zip(_normalised(batch["text"]).to_pylist(), batch["example"].to_pylist()):
+            counts[example].update(set(_TOKEN.findall(text)))
         yield pa.record_batch(
             {
-                "term": pa.array(terms, pa.string()),
-                "clean": pa.array([clean.get(term, 0) for term in terms], pa.int64()),
-                "hits": pa.array([hits.get(term) for term in terms], pa.list_(pa.int64())),
+                "example": pa.array([example for example, own in counts.items() for _ in own], pa.int64()),
+                "word": pa.array([word for own in counts.values() for word in own], pa.string()),
+                "count": pa.array([count for own in counts.values() for count in own.values()], pa.int64()),
             }
         )
 
 
-def _learn_insults(examples: DataFrame) -> dict[str, float]:
+def _candidate_terms(examples: DataFrame, store: Store) -> list[Row]:
+    """The commonest terms with enough lift, each with its `precision` and its `hits` by toxic example."""
+    rows = examples.selectExpr("text", "if(toxic, xxhash64(text), NULL) AS example")
+    words = store(map_partitions(rows, _count_words, "example long, word string, count long"))
+    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(_STEM))) for n in _STEM_LENGTHS]
+    term = F.explode(F.array_compact(F.array("word", *stems)))
+
+    by_label = words.selectExpr("word", "if(example IS NULL, 0, count) AS toxic", "count - toxic AS clean")
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    toxic, clean = (total or 1 for total in by_label.agg(*sums).first())
+    counted = by_label.groupBy("word").agg(*sums).withColumn("term", term).groupBy("term").agg(*sums)
+    lifted = counted.where(F.col("toxic") / toxic >= _MIN_LIFT * (F.col("clean") + 1) / clean)
+    commonest = lifted.orderBy(F.desc("toxic"), "term").limit(_MAX_CANDIDATES)
+    candidates = F.broadcast(commonest.selectExpr("term", "toxic / (toxic + clean + 1) AS precision"))
+
+    found = words.where("example IS NOT NULL").withColumn("term", term).join(candidates, "term")
+    hits = F.expr("map_from_entries(collect_list(struct(example, count))) AS hits")
+    by_example = found.groupBy("term", "precision", "example").agg(F.sum("count").alias("count"))
+    return by_example.groupBy("term", "precision").agg(hits).where("size(hits) > 1").collect()
+
+
+def _explaining_terms(candidates: list[Row]) -> dict[str, float]:
     """The terms that explain the toxic examples, each weighed by its precision.
 
-    Among the terms that hardly any clean example has, the one that adds most hits to examples with
-    too few is taken, again and again. A word that merely happens to stand in toxic examples adds
-    nothing once their insults are known.
+    Again and again the term is taken that most raises the logarithms of the examples' hits. A word
+    that merely happens to stand in toxic examples adds little once their insults are known.
     """
-    rows = examples.select("text", F.xxhash64("text").alias("example"), "toxic")
-    counted = map_partitions(rows, _count_terms, "term string, clean long, hits array<long>")
-    candidates = (
-        counted.groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.flatten(F.collect_list("hits")).alias("hits"))
-        .withColumn("toxic", F.size(F.array_distinct("hits")))
-        .where(f"toxic >= 2 AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
-        .orderBy(F.size("hits").desc(), "term")
-        .take(_MAX_TERMS)
-    )
-    hits, explained = {row.term: Counter(row.hits) for row in candidates}, Counter()
-    for word in CLASS_WORDS[INSULT].split():
-        explained.update(hits.pop(word, ()))
+    precision = {row.term: row.precision for row in candidates}
+    hits, explained = defaultdict(Counter, {row.term: Counter(row.hits) for row in candidates}), Counter()
+    chosen = set()
+
+    def as_general(term: str) -> list[str]:
+        return _terms(term.removesuffix(_STEM))[term.endswith(_STEM) :]
+
+    def count_in(term: str) -> None:
+        own = hits.pop(term, Counter())
+        explained.update(own)
+        for stem in as_general(term):
+            hits[stem] -= own
 
     def ranked(term: str) -> tuple:
-        gain = sum(min(count, max(_HITS_THAT_EXPLAIN - explained[it], 0)) for it, count in hits[term].items())
+        growth = math.fsum(min(math.log1p(count / (1 + explained[it])), 1) for it, count in hits[term].items())
+        gain = growth * precision[term] if chosen.isdisjoint(as_general(term)) else 0
         return -gain, term.endswith(_STEM), -len(term), term
 
-    chosen, queue = set(), sorted(map(ranked, hits))
-    while queue and -queue[0][0] >= _MIN_NEW_HITS:
+    for word in CLASS_WORDS[INSULT].split():
+        count_in(word)
+    queue = sorted(map(ranked, precision))
+    while queue and -queue[0][0] >= _MIN_GAIN:
         term = queue[0][-1]
         if (current := ranked(term)) == heapq.heappop(queue):
             chosen.add(term)
-            explained.update(hits[term])
+            count_in(term)
         else:
             heapq.heappush(queue, current)
-    return {row.term: row.toxic / (row.toxic + row.clean + 1) for row in candidates if row.term in chosen}
+    return {term: precision[term] for term in sorted(chosen)}
