@@ -1,7 +1,9 @@
 """What licence notices look like, and labelled paragraphs made from that."""
 
 import random
+import re
 from collections.abc import Iterator
+from itertools import chain
 
 NONE, UNKNOWN, RESERVED = "none", "unknown", "all-rights-reserved"
 
@@ -100,13 +102,25 @@ def templates(family: str) -> list[str]:
     return NAMES.get(family, []) + NOTICES.get(family, [])
 
 
+def _scraps() -> list[str]:
+    """Single words of notices, and pairs of words from their names, that name no licence by themselves."""
+    names = [re.findall(r"\w+", name) for name in [*chain.from_iterable(NAMES.values()), *NOTICES[RESERVED]]]
+    words = re.findall(r"\w+", " ".join([*_FRAMES, *_OTHER_TERMS, *chain.from_iterable(NOTICES.values())]))
+    parts = (" ".join(name[at : at + size]) for name in names for size in (1, 2) for at in range(len(name)))
+    return sorted({*words, *parts} - set(map(" ".join, names)))
+
+
 def labelled_paragraphs(per_class: int, seed: int) -> Iterator[tuple[str, str]]:
-    """Varied paragraphs of every family and of `unknown` and `none`, which get four times as many."""
+    """Varied paragraphs of every family, with four times as many of `unknown` and twelve times as many of `none`."""
     draw, small_words = random.Random(seed), _SMALL_WORDS.split()
+    scraps = _scraps()
 
     def filler() -> str:
-        words = [draw.choice([RARE_WORD, draw.choice(small_words)]) for _ in range(draw.choice([0, 0, 5, 30, 200]))]
-        return " ".join(words + draw.sample(_PROSE, draw.choice([0, 0, 0, 1])))
+        """Text that says nothing, though it may hold scraps of notices."""
+        length = draw.choice([0, 0, 5, 30, 200])
+        words = draw.choices(small_words + [RARE_WORD] * len(small_words), k=length)
+        strays = draw.choices(scraps, k=draw.choice([0, 0, 1, 2, 4]))
+        return f" {RARE_WORD} ".join([" ".join(words), *strays, *draw.sample(_PROSE, draw.choice([0, 0, 0, 1]))])
 
     def notice(names: list[str], sentences: list[str]) -> str:
         if sentences and (not names or draw.random() < 0.3):
@@ -120,5 +134,5 @@ def labelled_paragraphs(per_class: int, seed: int) -> Iterator[tuple[str, str]]:
             sentences = _OTHER_TERMS if family == UNKNOWN else NOTICES.get(family, [])
             claim = draw.choice(_CLAIMS).format(RARE_WORD)
             yield f"{filler()} {claim} {notice(names, sentences)} {filler()}", family
-        for _ in range(4):
+        for _ in range(12):
             yield f"{filler()} {' '.join(draw.sample(_PROSE, draw.choice([0, 0, 1, 2])))} {filler()}", NONE

@@ -4,8 +4,8 @@ A multinomial logistic regression over the words and word pairs that a paragraph
 licence family, or says that it states `unknown` terms or `none`. A family is reported only if its
 calibrated probability is high and the paragraph also holds most of one of its templates.
 
-A paragraph ends at a blank line, or at a line break that follows the end of a sentence, so a notice
-that is wrapped over several lines stays whole.
+A paragraph ends at a blank line, and after a line that ends a sentence or is too long to have been
+wrapped. So a notice that is wrapped over several lines stays whole.
 """
 
 from collections.abc import Iterator, Sequence
@@ -23,9 +23,12 @@ from wellfix.llm.license_templates import NONE, RARE_WORD, UNKNOWN, labelled_par
 from wellfix.llm.words import ALPHANUMERIC, Words
 
 _NOTICE = "struct<family string, predicted string, probability double, similarity double, start long, end long>"
-_BUILT_IN_PER_CLASS = 150
+_WRAPPED_LINE_BYTES = 160
+_BUILT_IN_PER_CLASS = 300
 _MAX_WORDS = _MAX_PAIRS = 20_000
-_EPOCHS, _BATCH, _STEP, _DECAY = 12, 128, 0.3, 1e-4
+_EPOCHS, _BATCH, _STEP, _DECAY = 12, 128, 0.3, 5e-4
+# No template vouches for unknown terms, so the classifier alone must be this sure that there are any.
+_SURE_OF_TERMS = 0.9
 
 
 @dataclass(frozen=True)
@@ -74,7 +77,8 @@ def _paragraph_offsets(words: Words) -> np.ndarray:
     next_word = np.searchsorted(words.starts, breaks)
     ends_sentence = np.isin(data[breaks - 1 - (data[breaks - 1] == ord("\r"))], list(b".!?"))
     ends_blank_line = np.diff(next_word, prepend=-1) == 0
-    return distinct_counts(np.concatenate([words.offsets, next_word[ends_sentence | ends_blank_line]]))[0]
+    ends_long_line = np.diff(breaks, prepend=-1) > _WRAPPED_LINE_BYTES
+    return distinct_counts(np.append(words.offsets, next_word[ends_sentence | ends_blank_line | ends_long_line]))[0]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -176,11 +180,15 @@ class LicenseClassifier:
         while True:
             chances = _softmax(self.weights[features].sum(axis=0) + self.weights[-1])
             predicted, probability = self.classes[chances.argmax()], float(chances.max())
-            shares = [(np.isin(it, features).mean(), it) for it in self.templates.get(predicted, ()) if len(it)]
-            similarity = float(max((share for share, _ in shares), default=0))
+            shares = [np.isin(it, features).mean() for it in self.templates.get(predicted, ()) if len(it)]
+            similarity = float(max(shares, default=0))
             if probability < min_probability or similarity < min_similarity or not similarity:
-                return verdicts or [(UNKNOWN, predicted, probability, similarity)]
+                is_unknown = not verdicts and 1 - chances[self.classes.index(NONE)] >= _SURE_OF_TERMS
+                return [(UNKNOWN, predicted, probability, similarity)] if is_unknown else verdicts
             if any(predicted == family for family, *_ in verdicts):
                 return verdicts
             verdicts.append((predicted, predicted, probability, similarity))
-            features = np.setdiff1d(features, np.concatenate([it for share, it in shares if share >= min_similarity]))
+            # Its pairs go, and its words unless other families need them too, as they do "license".
+            own = np.concatenate(self.templates[predicted])
+            others = np.concatenate([it for name, each in self.templates.items() if name != predicted for it in each])
+            features = np.setdiff1d(features, np.setdiff1d(own, others[others < len(self.grams.words)]))
