@@ -201,4 +201,7 @@ def awkward_tables(folder: Path, seed: int = 0) -> str:
             {"line_id": i, "file_name": "wells.json", "landed_at": make.time(), "json_text": make.line(make.document())}
             for i in range(300)
         ],
+        occ_headers_later=make.headers(make.occ),
+        env_headers_later=make.headers(make.env),
+        sp_headers_later=make.headers(make.sp),
     )

@@ -4,19 +4,20 @@ import csv
 import io
 import json
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, write_tables
+from tests.support import assert_rows, final_plan, write_tables
 from wellfix.operators.documents import flatten
-from wellfix.plans import documents, ingest, quality
+from wellfix.plans import documents, folders, ingest, quality, steps
 from wellfix.sources.bronze import ReportLoader
 from wellfix.sources.csv_reports import DeliveryFolder, all_records, read_csv_folder
 from wellfix.sources.dataset import SCHEMAS
 from wellfix.sources.exports import read_documents
-from wellfix.sources.json_text import with_json_object
+from wellfix.sources.json_text import feed_records, with_json_object
 from wellfix.sources.landing import read_with_inferred_types, write_landings
 from wellfix.sources.records import column_names, field_name
 
@@ -117,6 +118,70 @@ def test_the_key_profile_descends_objects_and_takes_the_last_of_a_repeated_name(
     ]
     from_env = [("env_records", *found, NOON.replace(day=day)) for *found, day in expected]
     assert_rows(profile, [*from_env, ("well_json_lines", "n", "number", 1, NOON)])
+    assert not re.search("Python|Arrow", final_plan(profile))
+
+
+def feed(*texts):
+    return [{"line_id": i, "fetched_at": NOON, "json_text": text} for i, text in enumerate(texts)]
+
+
+def test_a_feed_with_thousands_of_member_names_loads_them_all(spark, tmp_path, warehouse):
+    wide = {f"m{number}": str(number) for number in range(2500)} | {"County": "EAST", "M7": "other"}
+    data_dir = write_tables(tmp_path / "in", env_records=feed('{"County": "x", "County": "EAST"}', json.dumps(wide)))
+    ingest.bronze_env_load(spark, data_dir, warehouse=warehouse)
+    rows = sorted(warehouse.table("bronze", "well_header_env").read().collect())
+    filled = [{field_name(name): it for name, it in row.asDict().items() if it is not None} for row in rows]
+    assert filled == [{"line_id": 0, "County": "EAST"}, {"line_id": 1} | wide]
+
+
+def test_a_very_deep_line_is_read_or_set_aside_for_its_true_reason(spark, tmp_path, warehouse):
+    lists, objects = "[" * 12_000 + '{"x": "]"}' + "]" * 12_000, '{"a":' * 1100 + "1" + "}" * 1100
+    deep = f' {{"County": 1, "l" : {lists}, "County": "É, \\"A\\"", "n": null, "Latitude": 36.5}}'
+    document = f'{{"repo_id": "r", "uwi": {{"uwi": "1"}}, "%s": {{"remarks": {objects}}}}}'
+    exports = [{"line_id": i, "landed_at": NOON, "json_text": document % it} for i, it in enumerate(["new", "well"])]
+    data_dir = write_tables(tmp_path / "in", env_records=feed(deep, objects, deep[:-1]), well_json_lines=exports)
+
+    ingested = steps.record_feed_ingest(spark, data_dir).select("line_id", "county", "latitude")
+    assert_rows(ingested, [(0, 'É, "A"', 36.5), (1, None, None)])
+    record = feed_records(spark.createDataFrame([(deep,)], "json_text string")).first()
+    assert record["values"] == ["36.5", None, 'É, "A"', lists, "1"]
+
+    profile = quality.json_key_profile(spark, data_dir).where("feed = 'env_records'").select("member_path", "json_type")
+    nested = [("a" + ".a" * depth, "object" if depth < 1099 else "number") for depth in range(1100)]
+    assert_rows(profile, [("County", "string"), ("l", "array"), ("n", "null"), ("Latitude", "number"), *nested])
+
+    assert documents.load_nested_records(spark, data_dir, warehouse=warehouse).count() == 1
+    set_aside = warehouse.table("quarantine", "well_export_lines").read()
+    assert_rows(set_aside.select("line_id", "reason"), [(1, "field_nested_too_deeply")])
+
+
+def test_plain_folders_are_loaded_with_quarantine_and_every_file_is_accounted_for(spark, tmp_path, open_warehouse):
+    located = '{"repo_id": "r", "uwi": {"uwi": ""}, "locat": {"lat": 1, "lon": 2}}'
+    texts = {
+        "json/a 100%+.json": f'{located}\n\n{located}\n{{"repo_id": "r"}}\n{{"cut": \n',
+        "json/empty": "",
+        "csv/é.txt": 'Latitude,Longitude\r\n1,2\r\n\r\n"1\n",2\r\n1,2,3\r\n',
+        "csv/header.csv": "Only Here\n",
+        "csv/empty.csv": "",
+    }
+    for name, text in texts.items():
+        Path(tmp_path, name).parent.mkdir(exist_ok=True)
+        Path(tmp_path, name).write_bytes(text.encode())
+    for warehouse in (open_warehouse(), open_warehouse()):
+        accounts = folders.plain_folder_load(spark, str(tmp_path), warehouse=warehouse)
+    counts = [(2, 1, 1, 2), (0, 0, 0, 0), (2, 1, 0, 1), (0, 0, 0, 0), (0, 0, 0, 0)]
+    assert_rows(accounts, [(*name.split("/"), *own) for name, own in zip(texts, counts)])
+    assert_rows(warehouse.table("quarantine", "folder_reports").read(), [("é.txt", "1,2,3", "wrong_field_count")])
+    assert "Only Here" in warehouse.table("bronze", "folder_reports").read().columns
+
+
+def test_many_deliveries_land_as_files_in_few_folders(spark, warehouse):
+    sent = deliveries(*(f"API\n{number % 60}" for number in range(70)))
+    folder = DeliveryFolder(warehouse, "landing")
+    folder.land(spark.createDataFrame(sent, SCHEMAS["sp_files"]), "first")
+    landed = list(Path(warehouse.root.removeprefix("file:")).rglob("*.txt"))
+    assert len(landed) == 60 and len({path.parent for path in landed}) <= 8
+    assert_rows(folder.read("first"), [tuple(row.values()) for row in sent])
 
 
 def test_names_that_spark_would_confuse_get_stable_columns_of_their_own():

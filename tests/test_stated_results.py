@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_as_stated
 from wellfix import plain_sql
-from wellfix.jobs import all_jobs
+from wellfix.jobs import all_jobs, options
 
 pytestmark = pytest.mark.side_by_side
 
@@ -12,11 +12,17 @@ JOBS = {name: job for name, job in all_jobs().items() if plain_sql.has_statement
 SINGLE_STEPS = ("wellfix.plans.steps", "wellfix.plans.storage")
 
 
+def run(name, spark, data_dir):
+    """The statements assume one fixed load time."""
+    stamp = {"loaded_at": "2025-07-01"} if "loaded_at" in options(JOBS[name]) else {}
+    return JOBS[name](spark, data_dir, **stamp)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_the_given_tables(spark, tables, name):
-    assert_as_stated(JOBS[name](spark, tables("sf0.01")), tables("sf0.01"), name)
+    assert_as_stated(run(name, spark, tables("sf0.01")), tables("sf0.01"), name)
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if job.__module__ not in SINGLE_STEPS])
 def test_on_awkward_rows_with_hot_keys_split(splitting_spark, tables, name):
-    assert_as_stated(JOBS[name](splitting_spark, tables("awkward")), tables("awkward"), name)
+    assert_as_stated(run(name, splitting_spark, tables("awkward")), tables("awkward"), name)

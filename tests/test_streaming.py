@@ -1,10 +1,16 @@
 """The streaming jobs under failures and disorder."""
 
+import os
+import re
+import time
+from pathlib import Path
+
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import assert_as_stated, final_plan
 from wellfix.sources.dataset import read_table
+from wellfix.sources.warehouse import Warehouse
 from wellfix.streaming import disputes, loads, revisions
 from wellfix.streaming.runner import Inbox, once_each
 
@@ -74,3 +80,50 @@ def test_a_run_without_new_files_changes_nothing(spark, tables, open_warehouse):
     again.replay(tables("sf0.001"), waves=1)
     assert again.loader.table.batches() == first.loader.table.batches()
     assert spark.conf.getAll == settings and not spark.streams.active
+
+
+def backdate(folder, days):
+    for path in Path(folder.removeprefix("file:")).rglob("*"):
+        os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
+@pytest.mark.side_by_side
+def test_a_backfill_with_old_modification_times_is_ingested_once(spark, data_dir, new_warehouse_folder):
+    warehouse = new_warehouse_folder()()
+    silver, inbox = revisions.SilverRevisions(warehouse), Inbox(warehouse, "header_revisions")
+    reports = loads.ReportArrivals(warehouse)
+    for half, drop in enumerate(["fresh", "old"]):
+        inbox.deliver(read_table(spark, data_dir, inbox.table).where(f"revision_id % 2 = {half}"), drop)
+        reports.folder.land(read_table(spark, data_dir, "sp_files").where(f"crc32(file_name) % 2 = {half}"), drop)
+        for folder in (inbox.path, warehouse.folder("inbox", "sp_files", "files")):
+            backdate(f"{folder}/{drop}", 30 * half)
+        for _ in range(1 + half):
+            silver.catch_up(inbox.stream())
+            reports.catch_up(reports.folder.stream())
+    assert_as_stated(silver.result(), data_dir, "stream_silver_revisions")
+    assert_as_stated(reports.result(), data_dir, "incremental_csv_load")
+
+
+@pytest.mark.side_by_side
+def test_alerts_are_the_same_when_a_backlog_is_cut_into_small_batches(spark, data_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    job = disputes.MoveAlerts(Warehouse.scratch(session))
+    job.source_options = {"maxBytesPerTrigger": "1"}
+    assert_as_stated(job.replay(data_dir, waves=1), data_dir, "stream_move_alerts")
+    assert len(job.alerts.batches()) == 3
+
+
+@pytest.mark.side_by_side
+def test_a_batch_opens_only_nearby_periods_of_the_log_and_a_replay_delivers_nothing_twice(
+    spark, data_dir, new_warehouse_folder
+):
+    job = disputes.CheckFollowups(new_warehouse_folder()())
+    for _ in range(2):
+        job.replay(data_dir, waves=1)
+    inbox = spark.read.parquet(Inbox(job.warehouse, "field_checks").path, recursiveFileLookup=True)
+    assert inbox.count() == read_table(spark, data_dir, "field_checks").count()
+    near = job.logged_near(job.events.read().selectExpr("max(period) AS period"))
+    assert re.search(r"PartitionFilters: \[[^]]*period", final_plan(near))
+    assert 0 < near.count() < job.events.read().count() / 2

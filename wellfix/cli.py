@@ -20,6 +20,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         if name == "warehouse":
             command.add_argument(flag, help="the root folder of the stored tables; default: a new scratch folder")
             command.add_argument("--schema-prefix", default="", help="goes before the names of the layers' schemas")
+        elif name == "loaded_at":
+            command.add_argument(flag, help="the time to stamp rows with, in ISO 8601; default: the present")
         elif isinstance(default, bool):
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, tuple):

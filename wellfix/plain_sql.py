@@ -43,8 +43,12 @@ def has_statement(name: str) -> bool:
     return name in _statements()
 
 
+def completed(text: str) -> str:
+    """SQL with the statements and expressions that it names after `@` written out."""
+    return re.sub(r"(?<=FROM )@(\w+)", lambda other: f"({statement(other[1])})", _expanded(text))
+
+
 def statement(name: str) -> str:
     """The named result as one self-contained SELECT."""
     steps = ",\n".join(f"{step} AS (\n{_statements()[step]}\n)" for step in [*_sources(name), name])
-    steps = re.sub(r"(?<=FROM )@(\w+)", lambda other: f"({statement(other[1])})", _expanded(steps))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    return f"WITH {completed(steps)}\nSELECT * FROM {name}"

@@ -19,6 +19,7 @@ from wellfix.operators.documents import (
 )
 from wellfix.operators.skew import latest_per_key
 from wellfix.scratch import staged
+from wellfix.session import concurrently
 from wellfix.sources import exports
 from wellfix.sources.dataset import read_table
 from wellfix.sources.tables import KeyedTable
@@ -53,7 +54,7 @@ def load_nested_records(spark: SparkSession, data_dir: str, *, warehouse: Wareho
     table = document_table(warehouse, "well_bronze")
     if table.exists():
         table.truncate()
-    counts = table.upsert(latest.drop("landed_at", "line_id"))
+    counts = table.upsert(latest.drop("landed_at", "line_id"), check_keys=False)
     warehouse.report("well_bronze", rows_written=sum(counts.values()))
     return table.read()
 
@@ -65,20 +66,37 @@ def keyed_upsert(
     warehouse: Warehouse | None = None,
     batch_from: datetime | str = "2024-10-01",
 ) -> DataFrame:
-    """Store the documents exported before a date, upsert the later ones, and say what became of each key."""
+    """Upsert the documents exported from a date on into the stored table, and say what became of each key.
+
+    Earlier documents fill a new table, and later only add keys that it lacks. No stored key is ever
+    removed. A key counts as updated if the batch displaced another document, in this run or an earlier one.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     documents = read_table(spark, data_dir, "well_docs")
-    warehouse.table("quarantine", "keyless_documents").replace(flatten(documents).where(f"NOT ({HAS_KEY})"))
-
     in_batch = F.col("exported_at") >= moment(batch_from)
+    earlier, batch = (with_id(latest_documents(documents.where(which))) for which in (~in_batch, in_batch))
     table = document_table(warehouse)
-    before = table.replace(with_id(latest_documents(documents.where(~in_batch))))
-    warehouse.report("well_documents", **table.upsert(with_id(latest_documents(documents.where(in_batch)))))
 
-    action = F.when(~in_batch, "untouched").when(F.col("was_stored"), "updated").otherwise("inserted")
-    after = table.read().join(before.selectExpr("id", "true AS was_stored"), "id", "left")
+    def fill() -> DataFrame:
+        if not table.exists():
+            return table.replace(earlier)
+        missing = staged(earlier.join(table.read(), "id", "anti"))
+        if not missing.isEmpty():
+            table.apply(missing)
+        return table.read()
+
+    keyless = flatten(documents).where(f"NOT ({HAS_KEY})")
+    before, _ = concurrently(spark, fill, lambda: warehouse.table("quarantine", "keyless_documents").replace(keyless))
+    warehouse.report("well_documents", **table.upsert(batch, check_keys=False))
+
+    sent = flatten(documents).groupBy(*DOCUMENT_KEY).agg(
+        F.bool_or(in_batch).alias("in_batch"), F.bool_or(~in_batch).alias("came_earlier")
+    )
+    after = table.read().join(before.selectExpr("id", "doc_id AS doc_before"), "id", "left")
+    action = """CASE WHEN in_batch IS NOT TRUE THEN 'untouched'
+                     WHEN came_earlier OR doc_before != doc_id THEN 'updated' ELSE 'inserted' END AS action"""
     values = ["operator", "surface_lat", "surface_lon", "cumoil", "app_row_changed"]
-    return after.select(*DOCUMENT_KEY, "doc_id", action.alias("action"), *values)
+    return after.join(sent, list(DOCUMENT_KEY), "left").selectExpr(*DOCUMENT_KEY, "doc_id", action, *values)
 
 
 def nested_point_table(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs over the vendors' revisions: keeping tables current, and replaying what was said when."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from wellfix.operators.compare import (
     DISPUTE_M,
     chosen_records,
     compared_points,
+    point_columns,
     spread,
     with_flat_points,
     with_vendor_distances,
@@ -28,8 +31,9 @@ from wellfix.operators.revisions import (
 from wellfix.operators.timeline import Running, Timeline
 from wellfix.plans.inputs import read_check_points, read_silver
 from wellfix.scratch import durable
+from wellfix.session import concurrently
 from wellfix.sources.dataset import read_table
-from wellfix.sources.replay import DEFAULT_WAVES, arrival_waves
+from wellfix.sources.replay import DEFAULT_WAVES, arrival_waves, unconsumed
 from wellfix.sources.tables import KeyedTable
 from wellfix.sources.warehouse import Warehouse
 from wellfix.vendors import VENDORS, vendor_pairs
@@ -50,20 +54,32 @@ def current_records(warehouse: Warehouse, data_dir: str) -> KeyedTable:
     return table
 
 
-def merge_batch(warehouse: Warehouse, records: KeyedTable, revisions: DataFrame, label: str) -> None:
-    """Merge revisions into the current records, and set those without a well number aside."""
-    warehouse.batch_table("quarantine", "keyless_revisions").append(revisions.where("uwi_10 IS NULL"), label)
-    records.merge(with_point(revisions.where("uwi_10 IS NOT NULL")).select(*_RECORD_COLUMNS), VERSION)
+def merge_batch(warehouse: Warehouse, records: KeyedTable, revisions: DataFrame) -> None:
+    """Merge revisions into the current records, and set those without a well number aside, each once."""
+    keyless = warehouse.keyed_table("quarantine", "keyless_revisions", ["revision_id"])
+    concurrently(
+        warehouse.spark,
+        lambda: keyless.merge(revisions.where("uwi_10 IS NULL"), ["revised_at"]),
+        lambda: records.merge(with_point(revisions.where("uwi_10 IS NOT NULL")).select(*_RECORD_COLUMNS), VERSION),
+    )
+
+
+def _new_batches(warehouse: Warehouse, job: str, data_dir: str, waves: int) -> Iterator[DataFrame]:
+    """The revisions that a job has yet to see, as they arrived. They count as seen once the loop has ended."""
+    feed = read_table(warehouse.spark, data_dir, "header_revisions")
+    with unconsumed(warehouse, job, feed, "received_at", "revision_id") as revisions:
+        if revisions is not None:
+            yield from arrival_waves(revisions, "received_at", waves)
 
 
 def merge_revisions(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, waves: int = DEFAULT_WAVES
 ) -> DataFrame:
-    """Merge all revisions, in batches as they arrived, into the table of current records."""
+    """Merge the revisions that are new since the last run, in batches as they arrived, into the current records."""
     warehouse = warehouse or Warehouse.scratch(spark)
     records = current_records(warehouse, data_dir)
-    for label, batch in arrival_waves(read_table(spark, data_dir, "header_revisions"), "received_at", waves).items():
-        merge_batch(warehouse, records, batch, label)
+    for batch in _new_batches(warehouse, "current_records", data_dir, waves):
+        merge_batch(warehouse, records, batch)
     live = records.read().where("NOT is_deleted")
     return live.select(*RECORD_KEY, "revision_id", "geom.lon", "geom.lat", "well_name", "well_status")
 
@@ -76,18 +92,21 @@ def _compare(records: DataFrame) -> DataFrame:
 def incremental_gold_refresh(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, waves: int = 1
 ) -> DataFrame:
-    """Bring the stored comparison up to date, recomputing and rewriting only the wells that revisions touch."""
+    """Bring the stored comparison up to date, recomputing the wells that new revisions touch and writing changes."""
     warehouse = warehouse or Warehouse.scratch(spark)
     records = current_records(warehouse, data_dir)
     gold = warehouse.keyed_table("gold", "current_locations", ["uwi_10"])
     if not gold.exists():
         gold.replace(_compare(records.read()).withColumn("revised", F.lit(False)))
 
-    for label, batch in arrival_waves(read_table(spark, data_dir, "header_revisions"), "received_at", waves).items():
-        merge_batch(warehouse, records, batch, label)
+    for batch in _new_batches(warehouse, "current_locations", data_dir, waves):
+        merge_batch(warehouse, records, batch)
         touched = durable(of_compared_vendors(batch).select("uwi_10").distinct())
         compared = _compare(records.lookup(touched, "geom")).withColumn("revised", F.lit(True))
-        gold.apply(touched.join(compared, "uwi_10", "left"), deleted=F.col("revised").isNull())
+        state = f"IF(revised IS NULL, NULL, struct({', '.join(point_columns())}, revised))"
+        held = gold.lookup(touched, *point_columns(), "revised").selectExpr("uwi_10", f"{state} AS held")
+        changed = compared.join(held, "uwi_10", "full").where(f"NOT (held <=> {state})")
+        gold.apply(changed.drop("held"), deleted=F.col("revised").isNull())
     return with_flat_points(gold.read())
 
 

@@ -5,16 +5,20 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellfix.functions.text import quoted
 from wellfix.operators.shaping import union_all
+from wellfix.plans.inputs import read_feeds
 from wellfix.scratch import durable
 from wellfix.session import concurrently
 from wellfix.sources import bronze
+from wellfix.sources.column_types import inferred_types, typed_profile
 from wellfix.sources.csv_reports import ARRIVAL_ORDER, data_records, first_deliveries, with_header
 from wellfix.sources.dataset import read_table
 from wellfix.sources.landing import landing_name, write_landings
 from wellfix.sources.pages import audit_pulls, page_summaries, pages_read
 from wellfix.sources.records import as_columns, column_names, column_profile, field_name, field_names, underscored
 from wellfix.sources.replay import DEFAULT_WAVES, arrival_waves
+from wellfix.sources.tables import Table
 from wellfix.sources.warehouse import Warehouse
 from wellfix.vendors import ENV, OCC, SP, VENDORS, Vendor
 
@@ -45,12 +49,7 @@ def bronze_sp_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
 
 def rebuild_bronze(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     """Drop the bronze tables and load all feeds side by side. Returns each vendor's headers by its code."""
-    bronze.ReportLoader(warehouse).reset()
-    for vendor in (OCC, ENV):
-        warehouse.table("bronze", vendor.layer_table).drop()
-    jobs = {OCC.code: bronze_occ_load, ENV.code: bronze_env_load, SP.code: bronze_sp_load}
-    loads = (partial(job, warehouse.spark, data_dir, warehouse=warehouse) for job in jobs.values())
-    return dict(zip(jobs, concurrently(warehouse.spark, *loads)))
+    return bronze.rebuild(warehouse, read_feeds(warehouse.spark, data_dir))
 
 
 def bronze_layer_rebuild(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -62,6 +61,30 @@ def bronze_layer_rebuild(spark: SparkSession, data_dir: str, *, warehouse: Wareh
     return counts.selectExpr("table_name", f"map({owners})[table_name] AS vendor", "row_count").dropna()
 
 
+def typed_bronze_views(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+    """Lay a view with inferred types over each bronze table, and give each column's type and range.
+
+    The views are named like `bronze.well_header_sp_typed`. Identifiers stay text. A table that is
+    missing is loaded first. Run this again after a load, since one word makes a column text.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    loads = {OCC.code: bronze_occ_load, ENV.code: bronze_env_load, SP.code: bronze_sp_load}
+
+    def describe(vendor: Vendor, table: Table) -> DataFrame:
+        if not table.exists():
+            loads[vendor.code](spark, data_dir, warehouse=warehouse)
+        stored = table.read()
+        names = {column: field_name(column) for column in bronze.stored_fields(stored, vendor)}
+        open_to_typing = [column for column, name in names.items() if name not in bronze.IDENTIFIER_FIELDS]
+        types = dict(stored.dtypes) | inferred_types(stored, open_to_typing)
+        casts = ", ".join(f"CAST({quoted(column)} AS {kind}) AS {quoted(column)}" for column, kind in types.items())
+        spark.sql(f"CREATE OR REPLACE VIEW {table.name}_typed AS SELECT {casts} FROM {table.name}")
+        return typed_profile(spark.table(f"{table.name}_typed"), names).select(F.lit(vendor.code).alias("vendor"), "*")
+
+    steps = [partial(describe, vendor, bronze.bronze_table(warehouse, vendor)) for vendor in VENDORS]
+    return union_all(concurrently(spark, *steps))
+
+
 def _by_ordinal(values: list[str]) -> Column:
     return F.element_at(F.lit(values).cast("array<string>"), F.col("ordinal"))
 
@@ -71,7 +94,7 @@ def schema_merge_append(
 ) -> DataFrame:
     """Append the SP files over several loads, widening the table as headers change, and describe its columns."""
     loader = bronze.ReportLoader(warehouse or Warehouse.scratch(spark))
-    for wave in arrival_waves(read_table(spark, data_dir, "sp_files"), "landed_at", waves).values():
+    for wave in arrival_waves(read_table(spark, data_dir, "sp_files"), "landed_at", waves):
         loader.load(wave)
 
     brought_by = (
@@ -82,7 +105,7 @@ def schema_merge_append(
         .agg(F.min_by("file_name", F.struct(*ARRIVAL_ORDER)).alias("first_file_name"))
     )
     stored = loader.table.read()
-    columns = bronze.stored_fields(stored)
+    columns = bronze.stored_fields(stored, SP)
     return (
         column_profile(stored, columns)
         .withColumn("column_name", _by_ordinal([field_name(column) for column in columns]))
@@ -97,11 +120,11 @@ def normalize_column_names(spark: SparkSession, data_dir: str, *, warehouse: War
     deliveries = read_table(spark, data_dir, "sp_files")
     reports = with_header(deliveries.join(first_deliveries(deliveries), "file_id", "semi"))
     renamed = underscored(field_names(reports, ARRIVAL_ORDER))
-    origin = [bronze.ORIGIN[SP.code]]
+    origin = bronze.ORIGIN[SP.code]
     columns = dict(zip(renamed, column_names(renamed.values(), origin).values()))
     table = warehouse.table("bronze", f"{SP.layer_table}_underscored")
     stored = table.replace(as_columns(data_records(reports), columns, origin))
-    return column_profile(stored, bronze.stored_fields(stored)).select(
+    return column_profile(stored, bronze.stored_fields(stored, SP)).select(
         _by_ordinal(list(renamed)).alias("source_name"),
         _by_ordinal(list(renamed.values())).alias("column_name"),
         "filled_rows",

@@ -3,8 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellfix.functions.points import in_range
+from wellfix.functions.times import moment
 from wellfix.operators.geometry import with_parsed_point
 from wellfix.operators.shaping import union_all
 from wellfix.operators.skew import latest_per_key
@@ -12,16 +14,27 @@ from wellfix.operators.standardize import standardize
 from wellfix.sources.dataset import read_table
 from wellfix.vendors import VENDORS, Vendor
 
-# A fixed default keeps reruns identical. Pass `loaded_at=None` to stamp rows with the present.
-LOAD_TIME = "2025-07-01 00:00:00"
+# Each vendor's raw feed, and the column that says when a row of it arrived.
+FEEDS = {"OCC": ("occ_pages", "fetched_at"), "ENV": ("env_records", "fetched_at"), "SP": ("sp_files", "landed_at")}
+
+
+def read_feeds(spark: SparkSession, data_dir: str, before: datetime | str | None = None) -> dict[str, DataFrame]:
+    """The raw feeds by vendor code, whole or as far as they had arrived before a time."""
+    return {
+        code: read_table(spark, data_dir, table).where(F.col(arrived_at) < moment(before) if before else "true")
+        for code, (table, arrived_at) in FEEDS.items()
+    }
 
 
 def read_silver(
-    spark: SparkSession, data_dir: str, *vendors: Vendor, loaded_at: datetime | str | None = LOAD_TIME
+    spark: SparkSession, data_dir: str, *vendors: Vendor, loaded_at: datetime | str | None = None, suffix: str = ""
 ) -> DataFrame:
-    """The standardized records of the given vendors, or of all, straight from their header tables."""
+    """The standardized records of the given vendors, or of all, straight from their header tables.
+
+    `suffix` follows the tables' names, to choose another download.
+    """
     return union_all(
-        standardize(read_table(spark, data_dir, vendor.header_table), vendor, loaded_at)
+        standardize(read_table(spark, data_dir, vendor.header_table + suffix), vendor, loaded_at)
         for vendor in vendors or VENDORS
     )
 

@@ -1,23 +1,22 @@
 """Jobs that profile the raw feeds and validate the loaded records."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.identifiers import PLACEHOLDER_NUMBER
 from wellfix.functions.points import coordinates_in_range, has_coordinates
-from wellfix.functions.text import DECIMAL_PATTERN, iso_date, iso_timestamp, matches, without_sentinel
+from wellfix.functions.text import iso_timestamp, matches, without_sentinel
 from wellfix.operators.documents import DATE_COLUMNS, MEASUREMENT_COLUMNS, flatten
 from wellfix.operators.skew import repeat_rows
 from wellfix.plans.inputs import read_silver
 from wellfix.scratch import staged
 from wellfix.session import concurrently
+from wellfix.sources.column_types import fitting_type
 from wellfix.sources.csv_reports import all_records
 from wellfix.sources.dataset import read_table
+from wellfix.sources.json_paths import member_profile
 from wellfix.sources.warehouse import Warehouse
 
 
@@ -82,78 +81,25 @@ def csv_type_inference(
     records = all_records(read_table(spark, data_dir, "sp_files").select("file_id", "csv_text"))
     cells = records.selectExpr("file_id", "is_header", "posexplode(values) AS (position, text)")
     filled = F.expr("NOT is_header AND text != ''")
-    fits = {
-        "bigint": matches("text", "[+-]?[0-9]{1,18}"),
-        "double": matches("text", DECIMAL_PATTERN),
-        "date": iso_date("text").isNotNull(),
-    }
     columns = cells.groupBy("file_id", "position").agg(
         F.expr("max(CASE WHEN is_header THEN text END) AS column_name"),
         F.count_if(filled).alias("filled_values"),
-        *(F.bool_and(F.when(filled, test)).alias(f"all_{name}") for name, test in fits.items()),
+        fitting_type("text", filled).alias("fitting"),
     )
-    inferred = F.when(F.col("column_name").isin(list(identifiers)), "string")
-    for name in fits:
-        inferred = inferred.when(F.col(f"all_{name}"), name)
+    inferred = F.when(F.col("column_name").isin(list(identifiers)), "string").otherwise(F.col("fitting"))
     return columns.where("column_name IS NOT NULL").select(
         "file_id",
         F.expr("position + 1 AS ordinal"),
         "column_name",
-        inferred.otherwise("string").alias("inferred_type"),
+        inferred.alias("inferred_type"),
         "filled_values",
     )
 
 
-def _member_counts(lines: DataFrame) -> DataFrame:
-    """For each batch of lines, how many have each member path and type, and when the first was seen.
-
-    Spark's JSON functions cannot descend to any depth, and they refuse or keep repeated names.
-    """
-    json_types = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON.")
-
-    def members(text: str) -> set[tuple[str, str]]:
-        try:
-            document = json.loads(text, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return set()
-        found, objects = set(), [("", document)] if isinstance(document, dict) else []
-        for prefix, fields in objects:
-            for name, value in fields.items():
-                found.add((prefix + name, json_types[type(value)]))
-                if isinstance(value, dict):
-                    objects.append((f"{prefix}{name}.", value))
-        return found
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts, first_row = Counter(), {}
-            batch = batch.sort_by("seen_at")
-            for row, (feed, text) in enumerate(zip(batch["feed"].to_pylist(), batch["json_text"].to_pylist())):
-                for path, json_type in members(text):
-                    counts[feed, path, json_type] += 1
-                    first_row.setdefault((feed, path, json_type), row)
-            if counts:
-                feeds, paths, kinds = zip(*counts)
-                valid_paths = pa.array([path.encode(errors="replace") for path in paths], pa.string())
-                first_seen = batch["seen_at"].take(list(first_row.values()))
-                columns = [pa.array(feeds), valid_paths, pa.array(kinds), pa.array(counts.values()), first_seen]
-                yield pa.record_batch(columns, ["feed", "member_path", "json_type", "line_count", "first_seen"])
-
-    return lines.mapInArrow(
-        count, "feed string, member_path string, json_type string, line_count bigint, first_seen timestamp_ntz"
-    )
-
-
 def json_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover which members and value types the raw JSON feeds hold, and when each first appeared."""
     env, exports = (
-        read_table(spark, data_dir, feed).selectExpr(f"'{feed}' AS feed", f"{seen_at} AS seen_at", "json_text")
-        for feed, seen_at in (("env_records", "fetched_at"), ("well_json_lines", "landed_at"))
-    )
-    counts = _member_counts(env.union(exports).where("json_text IS NOT NULL"))
-    return counts.groupBy("feed", "member_path", "json_type").agg(
-        F.sum("line_count").alias("line_count"), F.min("first_seen").alias("first_seen")
+        read_table(spark, data_dir, feed).selectExpr(f"'{feed}' AS feed", "line_id", f"{time} AS seen_at", "json_text")
+        for feed, time in (("env_records", "fetched_at"), ("well_json_lines", "landed_at"))
     )
+    return member_profile(env.union(exports))

@@ -1,6 +1,6 @@
 """Jobs that build the silver and gold layers."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from wellfix.operators.compare import surface_locations, with_flat_points
 from wellfix.operators.shaping import union_all
+from wellfix.operators.skew import spread_join
 from wellfix.operators.standardize import in_region, standardize
-from wellfix.plans.ingest import rebuild_bronze
-from wellfix.plans.inputs import LOAD_TIME, read_silver
+from wellfix.plans.inputs import read_feeds, read_silver
 from wellfix.session import concurrently
+from wellfix.sources import bronze, county_feeds
 from wellfix.sources.dataset import read_table
 from wellfix.sources.tables import Table
 from wellfix.sources.warehouse import Warehouse
@@ -27,16 +28,25 @@ def gold_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "well_surface_locations")
 
 
+def silver_table(warehouse: Warehouse, vendor: Vendor) -> Table:
+    """A vendor's records in the common schema."""
+    return warehouse.table("silver", vendor.layer_table)
+
+
 def store_silver(warehouse: Warehouse, headers: DataFrame, vendor: Vendor, loaded_at: LoadTime) -> DataFrame:
     """Replace a vendor's silver table by its standardized headers."""
-    return warehouse.table("silver", vendor.layer_table).replace(standardize(headers, vendor, loaded_at))
+    return silver_table(warehouse, vendor).replace(standardize(headers, vendor, loaded_at))
 
 
 def store_well_header(warehouse: Warehouse, headers: Mapping[str, DataFrame], loaded_at: LoadTime) -> DataFrame:
     """Store silver from each vendor's headers, given by its code, and their union as `gold.well_header`."""
     steps = (partial(store_silver, warehouse, headers[v.code], v, loaded_at) for v in VENDORS)
+    return _store_union(warehouse, concurrently(warehouse.spark, *steps))
+
+
+def _store_union(warehouse: Warehouse, silver: Iterable[DataFrame]) -> DataFrame:
     counted = Observation()
-    rows = union_all(concurrently(warehouse.spark, *steps)).observe(counted, F.expr("count(*) AS rows"))
+    rows = union_all(silver).observe(counted, F.expr("count(*) AS rows"))
     stored = warehouse.table("gold", "well_header").rebuild(rows)
     warehouse.report("well_header", three_vendor_count=counted.get["rows"])
     return stored
@@ -55,28 +65,28 @@ def _standardize(
 
 
 def standardize_occ(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = LOAD_TIME
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = None
 ) -> DataFrame:
     """Store the OCC records in the common silver schema."""
     return _standardize(spark, data_dir, OCC, warehouse, loaded_at)
 
 
 def standardize_env(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = LOAD_TIME
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = None
 ) -> DataFrame:
     """Store the ENV records in the common silver schema."""
     return _standardize(spark, data_dir, ENV, warehouse, loaded_at)
 
 
 def standardize_sp(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = LOAD_TIME
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = None
 ) -> DataFrame:
     """Store the SP records in the common silver schema, with their points moved from NAD27 to WGS84."""
     return _standardize(spark, data_dir, SP, warehouse, loaded_at)
 
 
 def union_sources(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = LOAD_TIME
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = None
 ) -> DataFrame:
     """Store the three silver tables, and all their rows together as one gold table."""
     headers = {vendor.code: read_table(spark, data_dir, vendor.header_table) for vendor in VENDORS}
@@ -111,7 +121,7 @@ def county_refresh(
 
 
 def refresh_all_layers(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = LOAD_TIME
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = None
 ) -> DataFrame:
     """Rebuild bronze, silver and gold from the three raw feeds, and return the compared locations.
 
@@ -119,5 +129,56 @@ def refresh_all_layers(
     that was stopped is repaired by running again.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    records = store_well_header(warehouse, rebuild_bronze(warehouse, data_dir), loaded_at)
+    records = store_well_header(warehouse, bronze.rebuild(warehouse, read_feeds(spark, data_dir)), loaded_at)
+    return with_flat_points(gold_table(warehouse).replace(surface_locations(records)))
+
+
+def _restamp_silver(warehouse: Warehouse, vendor: Vendor, taken: DataFrame, loaded_at: LoadTime) -> DataFrame:
+    """Bring silver in line with bronze. Records that were there before and are not among `taken` keep their time."""
+    silver = silver_table(warehouse, vendor)
+    current, fresh = (
+        standardize(bronze.as_headers(rows, vendor), vendor, loaded_at)
+        for rows in (bronze.bronze_table(warehouse, vendor).read(), taken)
+    )
+    record = F.sha2(F.to_json(F.struct(*current.drop("row_created").columns)), 256).alias("record")
+    earlier = silver.read().groupBy(record).agg(F.min("row_created").alias("earlier"))
+    earlier = earlier.join(fresh.select(record).distinct(), "record", "anti")
+    stamped = spread_join(current.select("*", record), earlier, ["record"], "left")
+    stamped = stamped.withColumn("row_created", F.coalesce("earlier", "row_created"))
+    return silver.rewrite(stamped.select(*current.columns))
+
+
+def county_feed_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse: Warehouse | None = None,
+    county: str = "tarnovale",
+    state: str = "CQ",
+    loaded_at: LoadTime = None,
+    first_load_before: datetime | str = "2024-10-01",
+) -> DataFrame:
+    """Refresh one county from the raw feeds through all layers, and return the whole gold table.
+
+    Other counties keep their landings, records and load times. A warehouse that lacks the layers is
+    first filled from what the feeds had sent before `first_load_before`. A well may be filed under
+    several counties, so gold is compared anew as a whole.
+    """
+    warehouse, county = warehouse or Warehouse.scratch(spark), county.upper()
+    if not all(table(warehouse, v).recover() for table in (bronze.bronze_table, silver_table) for v in VENDORS):
+        headers = bronze.rebuild(warehouse, read_feeds(spark, data_dir, first_load_before))
+        concurrently(spark, *(partial(store_silver, warehouse, headers[v.code], v, loaded_at) for v in VENDORS))
+
+    feeds = read_feeds(spark, data_dir)
+    refreshers = {
+        OCC.code: county_feeds.refresh_occ,
+        ENV.code: partial(county_feeds.refresh_env, state=state),
+        SP.code: county_feeds.refresh_sp,
+    }
+
+    def refresh(vendor: Vendor) -> DataFrame:
+        taken = refreshers[vendor.code](warehouse, feeds[vendor.code], county)
+        return _restamp_silver(warehouse, vendor, taken, loaded_at)
+
+    records = _store_union(warehouse, concurrently(spark, *(partial(refresh, vendor) for vendor in VENDORS)))
     return with_flat_points(gold_table(warehouse).replace(surface_locations(records)))

@@ -1,5 +1,7 @@
 """Jobs that report disputed wells: from a warehouse's gold table, from the vendors' records, or from a snapshot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,13 @@ from wellfix.operators.compare import (
     with_flat_points,
 )
 from wellfix.operators.geometry import with_points_as_text
+from wellfix.operators.snapshots import changed_wells
 from wellfix.plans.inputs import read_silver
 from wellfix.plans.refresh import gold_table
+from wellfix.session import concurrently
+from wellfix.sources.dataset import LATER
 from wellfix.sources.warehouse import Warehouse
-from wellfix.vendors import ENV
+from wellfix.vendors import ENV, VENDORS
 
 
 def read_gold(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
@@ -44,13 +49,34 @@ def all_pairs_over_threshold(
     return with_flat_points(all_pairs_over(read_gold(spark, data_dir, warehouse), threshold_m))
 
 
+def _export(warehouse: Warehouse, gold: DataFrame, name: str) -> DataFrame:
+    snapshot, folder = with_points_as_text(gold, *point_columns()), warehouse.folder("export", name)
+    snapshot.write.parquet(folder, mode="overwrite")
+    return warehouse.spark.read.schema(snapshot.schema).parquet(folder)
+
+
 def parquet_wkt_export(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
     """Export the stored gold table as Parquet with its points as text, for tools without spatial types."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    snapshot = with_points_as_text(read_gold(spark, data_dir, warehouse), *point_columns())
-    folder = warehouse.folder("export", "well_surface_locations")
-    snapshot.write.parquet(folder, mode="overwrite")
-    return spark.read.schema(snapshot.schema).parquet(folder)
+    return _export(warehouse, read_gold(spark, data_dir, warehouse), "well_surface_locations")
+
+
+def snapshot_changes(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, earlier: str = "", later: str = ""
+) -> DataFrame:
+    """List the wells that entered, left or moved between two gold snapshots, from their files alone.
+
+    `earlier` and `later` are folders of exports. One that is not given is first exported, from the
+    header tables or from their later download.
+    """
+
+    def snapshot(folder: str, suffix: str) -> DataFrame:
+        if folder:
+            return spark.read.parquet(folder)
+        gold = surface_locations(read_silver(spark, data_dir, suffix=suffix))
+        return _export(warehouse or Warehouse.scratch(spark), gold, f"snapshot{suffix}")
+
+    return changed_wells(*concurrently(spark, lambda: snapshot(earlier, ""), lambda: snapshot(later, LATER)))
 
 
 def discrepancy_report(
@@ -93,10 +119,15 @@ def discrepancy_map_points(
     warehouse: Warehouse | None = None,
     threshold_m: float = DISPUTE_M,
     prefix: str = "",
+    labels: Sequence[str] = tuple(vendor.code for vendor in VENDORS),
 ) -> DataFrame:
-    """Turn the report into map markers, one for each vendor's position of each reported well."""
+    """Turn the report into map markers, one for each vendor's position of each reported well.
+
+    `labels` are the names under which to show ENV, OCC and SP.
+    """
     listed = discrepancy_report(spark, data_dir, warehouse=warehouse, threshold_m=threshold_m, prefix=prefix)
-    return report.markers(listed)
+    shown = {vendor.code: label for vendor, label in zip(VENDORS, labels, strict=True)}
+    return report.markers(listed).replace(shown, subset=["vendor"])
 
 
 def discrepancy_summary(

@@ -17,7 +17,7 @@ from wellfix.operators.compare import (
 from wellfix.operators.geometry import with_points_as_text, with_wgs84_point
 from wellfix.operators.shaping import union_all
 from wellfix.operators.standardize import identifier_columns, in_region, lineage_columns
-from wellfix.plans.inputs import LOAD_TIME, read_silver
+from wellfix.plans.inputs import read_silver
 from wellfix.plans.refresh import LoadTime
 from wellfix.plans.reporting import discrepancy_map_points
 from wellfix.sources import bronze
@@ -58,7 +58,7 @@ def derive_short_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, SP.header_table).select("record_id", SP.short_id, *identifier_columns(SP))
 
 
-def stamp_lineage(spark: SparkSession, data_dir: str, *, loaded_at: LoadTime = LOAD_TIME) -> DataFrame:
+def stamp_lineage(spark: SparkSession, data_dir: str, *, loaded_at: LoadTime = None) -> DataFrame:
     """Show the vendor and load time that every record is stamped with."""
     return union_all(
         read_table(spark, data_dir, vendor.header_table).select("record_id", *lineage_columns(vendor, loaded_at))

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wellfix.operators import report
-from wellfix.operators.compare import surface_locations
 from wellfix.operators.geometry import with_points_as_text
 from wellfix.plans.ingest import export_headers
-from wellfix.plans.inputs import LOAD_TIME, read_silver
-from wellfix.plans.refresh import gold_table, store_silver
-from wellfix.plans.reporting import parquet_wkt_export
+from wellfix.plans.inputs import read_silver
+from wellfix.plans.refresh import LoadTime, gold_table, silver_table, store_silver
+from wellfix.plans.reporting import parquet_wkt_export, read_gold
 from wellfix.sources.dataset import read_table
 from wellfix.sources.warehouse import Warehouse
 from wellfix.vendors import OCC, VENDORS, vendor_pairs
@@ -25,27 +24,32 @@ def parquet_snapshot_scan(spark: SparkSession, data_dir: str, *, warehouse: Ware
 
 
 def table_scan(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the gold table, and query its names and distances through the catalog, as a SQL client would."""
-    gold = gold_table(warehouse or Warehouse.scratch(spark))
-    gold.replace(surface_locations(read_silver(spark, data_dir)))
-    return spark.sql(f"SELECT uwi_10, well_name_env, {', '.join(vendor_pairs())} FROM {gold.name}")
+    """Query the gold table's names and distances through the catalog. It is built only if it is missing."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    read_gold(spark, data_dir, warehouse)
+    return spark.sql(f"SELECT uwi_10, well_name_env, {', '.join(vendor_pairs())} FROM {gold_table(warehouse).name}")
 
 
-def table_overwrite(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def table_overwrite(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = None
+) -> DataFrame:
     """Overwrite rows and schema of the OCC silver table, and show it with its points as text."""
     headers = read_table(spark, data_dir, OCC.header_table)
-    return with_points_as_text(store_silver(warehouse or Warehouse.scratch(spark), headers, OCC, LOAD_TIME), "geom")
+    return with_points_as_text(store_silver(warehouse or Warehouse.scratch(spark), headers, OCC, loaded_at), "geom")
 
 
-def table_rebuild(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def table_rebuild(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None, loaded_at: LoadTime = None
+) -> DataFrame:
     """Drop and recreate `gold.well_header` straight from the header tables, and show it with its points as text."""
     table = (warehouse or Warehouse.scratch(spark)).table("gold", "well_header")
-    return with_points_as_text(table.rebuild(read_silver(spark, data_dir)), "geom")
+    return with_points_as_text(table.rebuild(read_silver(spark, data_dir, loaded_at=loaded_at)), "geom")
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store the silver tables, and list the layer's tables with their row counts."""
+    """List the silver layer's tables with their row counts. A vendor's table is built only if it is missing."""
     warehouse = warehouse or Warehouse.scratch(spark)
     for vendor in VENDORS:
-        store_silver(warehouse, read_table(spark, data_dir, vendor.header_table), vendor, LOAD_TIME)
+        if not silver_table(warehouse, vendor).exists():
+            store_silver(warehouse, read_table(spark, data_dir, vendor.header_table), vendor, loaded_at=None)
     return warehouse.row_counts("silver")

@@ -4,6 +4,9 @@ A bronze table has a text column for every field that its feed has ever sent, un
 name for it. Nothing is lost or guessed there; `as_headers` gives the typed view that silver reads.
 """
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from wellfix.sources.csv_reports import (
 from wellfix.sources.json_text import feed_records
 from wellfix.sources.landing import landing_name, write_landings
 from wellfix.sources.records import as_columns, column_names, field_name, field_names, value_of
-from wellfix.sources.tables import BatchTable
+from wellfix.sources.tables import Table
 from wellfix.sources.warehouse import Warehouse
 from wellfix.vendors import ENV, OCC, SP, Vendor
 
@@ -53,77 +56,92 @@ HEADER_FIELDS = {
         "Final Status",
     ],
 }
-# The first column of each bronze table, which says where a row came from.
-ORIGIN = {"OCC": "pull_id", "ENV": "line_id", "SP": "file_name"}
+# The first columns of each bronze table, which say where a row came from.
+ORIGIN = {"OCC": ["pull_id", "pull_county"], "ENV": ["line_id"], "SP": ["file_name"]}
+# Fields that may look like numbers, but whose leading zeros matter.
+IDENTIFIER_FIELDS = ("api", "well_num", "API_UWI_Unformatted", "WellNumber", "API", "Regulatory API", "Well Num")
+
+
+def bronze_table(warehouse: Warehouse, vendor: Vendor) -> Table:
+    """A vendor's bronze table. SP's grows with every load, and the others are replaced."""
+    return (warehouse.batch_table if vendor is SP else warehouse.table)("bronze", vendor.layer_table)
 
 
-def stored_fields(bronze: DataFrame) -> list[str]:
+def stored_fields(bronze: DataFrame, vendor: Vendor) -> list[str]:
     """The columns of a bronze table that came from its feed."""
-    return bronze.columns[1:]
+    return bronze.columns[len(ORIGIN[vendor.code]) :]
+
+
+def field_text(bronze: DataFrame, vendor: Vendor, field: str) -> str:
+    """The SQL for a field of a bronze table, which is null if the feed never sent it."""
+    return next((quoted(it) for it in stored_fields(bronze, vendor) if field_name(it) == field), "string(NULL)")
 
 
 def as_headers(bronze: DataFrame, vendor: Vendor) -> DataFrame:
     """The origin and the `HEADER_FIELDS`, under lower-case names and with numeric coordinates."""
-    stored = {field_name(column): quoted(column) for column in stored_fields(bronze)}
     columns = []
     for field in HEADER_FIELDS[vendor.code]:
-        name, text = field.lower().replace(" ", "_"), stored.get(field, "string(NULL)")
+        name, text = field.lower().replace(" ", "_"), field_text(bronze, vendor, field)
         value = decimal_number(text) if name in (vendor.latitude, vendor.longitude) else F.expr(text)
         columns.append(value.alias(name))
-    return bronze.select(ORIGIN[vendor.code], *columns)
+    return bronze.select(ORIGIN[vendor.code][0], *columns)
 
 
-def json_columns(records: DataFrame, vendor: Vendor, *keep: str) -> DataFrame:
-    """JSON records as their origin, the `HEADER_FIELDS` and every other member that any of them has."""
-    keep = (ORIGIN[vendor.code], *keep)
-    columns = column_names([*HEADER_FIELDS[vendor.code], *sorted(field_names(records))], keep)
-    return as_columns(records, columns, keep)
+def json_columns(records: DataFrame, vendor: Vendor, *keep: str, stored: Sequence[str] = ()) -> DataFrame:
+    """JSON records as their origin, the `stored` fields, and every member that any of them has."""
+    keep, seen = (*ORIGIN[vendor.code], *keep), sorted(field_names(records))
+    headers_first = [*(field for field in HEADER_FIELDS[vendor.code] if field in seen), *seen]
+    return as_columns(records, column_names(headers_first, keep, stored), keep)
 
 
 def complete_pull_records(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The feature records of the complete pulls, and the audit of all pulls."""
-    summaries = durable(paging.page_summaries(pages))
+    """The feature records of the complete pulls, and the audit of all pulls. Each body is parsed once."""
+    parsed = staged(paging.parsed_pages(pages))
+    summaries = parsed.drop("features")
     read = durable(paging.pages_read(summaries))
-    complete = read.where("status = 'complete'").select("pull_id")
-    wanted = spread_join(read.select("pull_id", "page_id"), complete, ["pull_id"], "semi").select("page_id")
-    return paging.feature_records(pages.join(wanted, "page_id", "semi")), paging.audit_pulls(summaries, read)
+    pulls = paging.audit_pulls(summaries, read)
+    complete = pulls.where("status = 'complete'").selectExpr("pull_id", "county AS pull_county")
+    wanted = spread_join(read.select("pull_id", "page_id"), complete, ["pull_id"]).drop("pull_id")
+    return paging.feature_records(parsed.join(wanted, "page_id"), *ORIGIN[OCC.code]), pulls
 
 
-def _set_aside(warehouse: Warehouse, vendor: Vendor, what: str, rows: DataFrame) -> None:
+def split_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records of the ENV feed's well-formed lines, and the other lines. Each is parsed once."""
+    parsed = staged(feed_records(lines).withColumn("json_text", F.expr("if(names IS NULL, json_text, NULL)")))
+    return parsed.where("names IS NOT NULL"), parsed.where("names IS NULL").select(*lines.columns)
+
+
+def set_aside(warehouse: Warehouse, vendor: Vendor, what: str, rows: DataFrame) -> None:
+    """Replace the quarantine table of a vendor's feed by `rows`, and report how many they are."""
     counted = Observation()
     table = warehouse.table("quarantine", f"{vendor.name}_{what}")
     table.replace(rows.observe(counted, F.expr(f"count(*) AS {what}")))
     warehouse.report(f"bronze_{vendor.name}", **counted.get)
 
 
-def _land_and_load(warehouse: Warehouse, vendor: Vendor, rows: DataFrame) -> DataFrame:
-    landed = write_landings(rows, warehouse, "landing", vendor.name)
-    return warehouse.table("bronze", vendor.layer_table).replace(landed)
+def _land_and_load(warehouse: Warehouse, vendor: Vendor, records: DataFrame, county: str) -> DataFrame:
+    rows = json_columns(records.withColumn("_landing", landing_name(county, vendor)), vendor, "_landing")
+    return bronze_table(warehouse, vendor).replace(write_landings(rows, warehouse, "landing", vendor.name))
 
 
 def load_occ(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     """Land the complete pulls by county and replace the bronze table. Other pulls go to quarantine."""
     records, pulls = complete_pull_records(pages)
-
-    def load() -> DataFrame:
-        by_county = staged(records.withColumn("_landing", landing_name("county", OCC)))
-        return _land_and_load(warehouse, OCC, json_columns(by_county, OCC, "_landing"))
-
-    failed = pulls.where("status != 'complete'")
-    return concurrently(warehouse.spark, load, lambda: _set_aside(warehouse, OCC, "failed_pulls", failed))[0]
+    return concurrently(
+        warehouse.spark,
+        lambda: _land_and_load(warehouse, OCC, staged(records), "pull_county"),
+        lambda: set_aside(warehouse, OCC, "failed_pulls", pulls.where("status != 'complete'")),
+    )[0]
 
 
 def load_env(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Land the well-formed lines by county and replace the bronze table. Other lines go to quarantine."""
-    parsed = staged(feed_records(lines).withColumn("json_text", F.expr("if(names IS NULL, json_text, NULL)")))
-
-    def load() -> DataFrame:
-        records = parsed.where("names IS NOT NULL").withColumn("county", value_of("County"))
-        by_county = records.withColumn("_landing", landing_name("county", ENV))
-        return _land_and_load(warehouse, ENV, json_columns(by_county, ENV, "_landing"))
-
-    rejected = parsed.where("names IS NULL").select(*lines.columns)
-    return concurrently(warehouse.spark, load, lambda: _set_aside(warehouse, ENV, "rejected_lines", rejected))[0]
+    records, rejected = split_lines(lines)
+    return concurrently(
+        warehouse.spark,
+        lambda: _land_and_load(warehouse, ENV, records.withColumn("county", value_of("County")), "county"),
+        lambda: set_aside(warehouse, ENV, "rejected_lines", rejected),
+    )[0]
 
 
 class ReportLoader:
@@ -132,37 +150,47 @@ class ReportLoader:
     The ledger has a row for every delivery seen, with its header and whether it was `loaded`. A load
     writes its rows first and its ledger entries second, under the same batch name. If it is stopped
     in between, the next load takes that name again and so replaces the rows instead of doubling them.
+    `taken_early` lists, by `file_name` and `county`, the records that a county's refresh has stored already.
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table: BatchTable = warehouse.batch_table("bronze", SP.layer_table)
-        self.ledger: BatchTable = warehouse.batch_table("state", "sp_deliveries")
+        self.table = warehouse.batch_table("bronze", SP.layer_table)
+        self.ledger = warehouse.batch_table("state", "sp_deliveries")
+        self.taken_early = warehouse.batch_table("state", "sp_taken_early")
 
     def load(self, deliveries: DataFrame) -> None:
         """Append the files whose names are new. Deliveries that were seen before change nothing."""
+        self.load_listed(with_header(deliveries).drop("csv_text"), deliveries.select("file_id", "csv_text"), "file_id")
+
+    def load_listed(self, listing: DataFrame, contents: DataFrame, key: str = "content_id") -> None:
+        """Like `load`, but decide from a listing with headers. The `contents` are read once, and joined by `key`."""
         if not self.table.exists():
-            self.ledger.drop()
+            self.reset()
         seen = self.ledger.read() if self.ledger.exists() else None
-        arrived = staged(with_header(deliveries if seen is None else deliveries.join(seen, "file_id", "anti")))
+        arrived = durable(listing if seen is None else listing.join(seen, "file_id", "anti"))
         if seen is not None and arrived.isEmpty():
             return
         firsts = first_deliveries(arrived)
         if seen is not None:
             firsts = firsts.join(seen.where("loaded"), "file_name", "anti")
-        new_files = arrived.join(firsts, "file_id", "semi")
-
-        origin = [ORIGIN[SP.code]]
-        stored = stored_fields(self.table.read()) if self.table.exists() else []
-        columns = column_names(field_names(new_files, ARRIVAL_ORDER), origin, stored)
+        entries = arrived.join(firsts.selectExpr("file_id", "true AS loaded"), "file_id", "left")
+        entries = staged(entries.fillna({"loaded": False}))
+
+        records = data_records(contents.join(entries.where("loaded"), key))
+        if self.taken_early.exists():
+            records = records.withColumn("county", value_of("County Name"))
+            records = records.join(self.taken_early.read(), ["file_name", "county"], "anti")
+        origin = ORIGIN[SP.code]
+        stored = stored_fields(self.table.read(), SP) if self.table.exists() else []
+        columns = column_names(field_names(entries.where("loaded"), ARRIVAL_ORDER), origin, stored)
         batch = self.ledger.next_batch()
-        self.table.put(batch, as_columns(data_records(new_files), columns, origin))
-        entries = arrived.join(firsts.selectExpr("file_id", "true AS is_first"), "file_id", "left")
-        self.ledger.put(batch, entries.selectExpr(*DELIVERY_COLUMNS, "names", "is_first IS TRUE AS loaded"))
+        self.table.put(batch, as_columns(records, columns, origin))
+        self.ledger.put(batch, entries.select(*DELIVERY_COLUMNS, "names", "loaded"))
 
     def reset(self) -> None:
         """Drop the table and forget which files it had loaded."""
-        self.table.drop()
-        self.ledger.drop()
+        for table in (self.table, self.ledger, self.taken_early):
+            table.drop()
 
 
 def load_sp(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -170,5 +198,15 @@ def load_sp(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     folder = DeliveryFolder(warehouse, "landing", SP.name)
     folder.land(deliveries, "latest")
     loader = ReportLoader(warehouse)
-    loader.load(folder.read("latest"))
+    loader.load_listed(folder.listing("latest"), folder.contents("latest"))
     return loader.table.read()
+
+
+def rebuild(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Drop the bronze tables and load the feeds side by side. Takes feeds, and gives headers, by vendor code."""
+    ReportLoader(warehouse).reset()
+    for vendor in (OCC, ENV):
+        bronze_table(warehouse, vendor).drop()
+    loads = [(OCC, load_occ), (ENV, load_env), (SP, load_sp)]
+    tables = concurrently(warehouse.spark, *(partial(load, warehouse, feeds[vendor.code]) for vendor, load in loads))
+    return {vendor.code: as_headers(table, vendor) for (vendor, _), table in zip(loads, tables)}

@@ -7,11 +7,12 @@ it is read whole and split with regular expressions, and each value stays with i
 A delivery is a row of `file_id`, `file_name`, `landed_at` and `csv_text`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from wellfix.operators.shaping import computed_once
-from wellfix.session import concurrently, shuffle_partitions
+from wellfix.session import shuffle_partitions
 from wellfix.sources import files
 from wellfix.sources.warehouse import Warehouse
 
@@ -39,11 +40,11 @@ def with_header(deliveries: DataFrame) -> DataFrame:
 
 
 def all_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record, with `is_header` and its fields in `values` in place of `csv_text`."""
+    """One row per record, with its `record_text`, `is_header` and its fields in `values` in place of `csv_text`."""
     keep = [name for name in deliveries.columns if name != "csv_text"]
-    records = f"posexplode(regexp_extract_all(csv_text, r'{_RECORD}', 1)) AS (_number, _record)"
+    records = f"posexplode(regexp_extract_all(csv_text, r'{_RECORD}', 1)) AS (_number, record_text)"
     return deliveries.selectExpr(*keep, records).selectExpr(
-        *keep, "_number = 0 AS is_header", f"{_fields('_record')} AS values"
+        *keep, "record_text", "_number = 0 AS is_header", f"{_fields('record_text')} AS values"
     )
 
 
@@ -60,62 +61,75 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """The deliveries in an ordinary folder of CSV files, dated by their modification times."""
     with files.listing_many_folders(spark):
-        texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return texts.selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id",
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "convert_timezone('UTC', _metadata.file_modification_time) AS landed_at",
-        "value AS csv_text",
+        texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.select(
+        F.expr("xxhash64(_metadata.file_path, _metadata.file_modification_time) AS file_id"),
+        files.plain_name("_metadata.file_name"),
+        F.expr("convert_timezone('UTC', _metadata.file_modification_time) AS landed_at"),
+        F.col("value").alias("csv_text"),
     )
 
 
 class DeliveryFolder:
-    """A landing folder that holds each delivery as a file of its own, in one subfolder per drop.
+    """A landing folder with one subfolder per drop, which holds each distinct text as a file of its own.
 
-    Files are named by `file_id`, and a manifest beside them has the senders' names and the arrival
-    times. So a name can arrive twice, and no sender chooses a path.
+    A manifest beside the files has each delivery's name, arrival time and header, and the digest by
+    which its file is known. So a name can arrive twice, no sender chooses a path, and what to load is
+    decided without opening a file. A drop's files lie on as many shelves as tasks wrote them.
     """
 
+    _MANIFEST = "file_id bigint, file_name string, landed_at timestamp_ntz, names array<string>, content_id string"
+
     def __init__(self, warehouse: Warehouse, *folder: str):
         self.spark = warehouse.spark
         self._files, self._manifest = warehouse.folder(*folder, "files"), warehouse.folder(*folder, "manifest")
 
     def land(self, deliveries: DataFrame, drop: str) -> None:
         """Write the deliveries as the named drop, replacing what it held."""
-        texts = deliveries.select("file_id", "csv_text").repartition(shuffle_partitions(self.spark), "file_id")
-        concurrently(
-            self.spark,
-            lambda: deliveries.select(*DELIVERY_COLUMNS).write.parquet(f"{self._manifest}/{drop}", "overwrite"),
-            lambda: texts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("file_id")
-            .text(f"{self._files}/{drop}"),
-        )
-
-    def holds(self, drop: str) -> bool:
-        """Whether the drop has been landed completely."""
-        return all(files.exists(self.spark, f"{part}/{drop}/_SUCCESS") for part in (self._files, self._manifest))
+        identified = deliveries.withColumn("content_id", _content_id(F.lit(drop)))
+        listing = with_header(identified).select(*DELIVERY_COLUMNS, "names", "content_id")
+        listing.write.parquet(f"{self._manifest}/{drop}", "overwrite")
+        distinct = identified.repartition(shuffle_partitions(self.spark), "content_id").dropDuplicates(["content_id"])
+        writer = distinct.select(F.spark_partition_id().alias("shelf"), "csv_text").write.mode("overwrite")
+        writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=1)
+        writer.partitionBy("shelf").text(f"{self._files}/{drop}")
+
+    def drops(self) -> list[str]:
+        """The drops that have been landed completely."""
+        names = files.children(self.spark, self._files)
+        return [drop for drop in names if files.exists(self.spark, f"{self._files}/{drop}/_SUCCESS")]
+
+    def listing(self, *drops: str) -> DataFrame:
+        """The manifests of the drops: deliveries with `names` and `content_id` in place of their text."""
+        return self.spark.read.schema(self._MANIFEST).parquet(*(f"{self._manifest}/{drop}" for drop in drops))
+
+    def contents(self, drop: str) -> DataFrame:
+        """`content_id` and `csv_text` of a drop's files."""
+        with files.listing_many_folders(self.spark):
+            return _contents(self.spark.read, f"{self._files}/{drop}")
 
     def read(self, drop: str) -> DataFrame:
         """The deliveries of a drop."""
-        with files.listing_many_folders(self.spark):
-            return self.described(self._contents(self.spark.read, f"{self._files}/{drop}"), drop)
+        return self.listing(drop).join(self.contents(drop), "content_id").select(*DELIVERY_COLUMNS, "csv_text")
 
-    def stream(self) -> DataFrame:
-        """`file_id` and `csv_text` of the files as they arrive. Pass each batch to `described`."""
+    def stream(self, **options: str) -> DataFrame:
+        """The `contents` of all drops as they arrive."""
         files.make_folder(self.spark, self._files)
         with files.listing_many_folders(self.spark):
-            return self._contents(self.spark.readStream, self._files)
-
-    def described(self, contents: DataFrame, drop: str = "") -> DataFrame:
-        """Complete file contents to deliveries."""
-        reader = self.spark.read.schema("file_id bigint, file_name string, landed_at timestamp_ntz")
-        return reader.parquet(f"{self._manifest}/{drop}", recursiveFileLookup=True).join(contents, "file_id")
-
-    @staticmethod
-    def _contents(reader, path: str) -> DataFrame:
-        # The text writer ends every file with a line feed of its own.
-        return reader.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-            "bigint(regexp_extract(_metadata.file_path, 'file_id=(-?[0-9]+)/[^/]+$')) AS file_id",
-            "left(value, length(value) - 1) AS csv_text",
-        )
+            return _contents(self.spark.readStream.options(**files.FILES_OF_ANY_AGE, **options), self._files)
+
+    def listing_of(self, contents: DataFrame) -> DataFrame:
+        """The part of the manifests that tells of these files."""
+        return self.listing(*files.children(self.spark, self._manifest)).join(contents, "content_id", "semi")
+
+
+def _content_id(drop: Column) -> Column:
+    return F.concat_ws("/", drop, F.sha2("csv_text", 256))
+
+
+def _contents(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    # The text writer ends every file with a line feed of its own.
+    texts = reader.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
+        "split_part(_metadata.file_path, '/', -3) AS drop", "left(value, length(value) - 1) AS csv_text"
+    )
+    return texts.select(_content_id(F.col("drop")).alias("content_id"), "csv_text")

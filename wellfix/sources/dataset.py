@@ -50,6 +50,9 @@ SCHEMAS = {
         county_code string, county_name string, state_code string,
         boundary array<struct<lon double, lat double>>""",
 }
+# The header tables as they were downloaded a second time.
+LATER = "_later"
+SCHEMAS |= {name + LATER: SCHEMAS[name] for name in ("occ_headers", "env_headers", "sp_headers")}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """JSON exports of well documents, one document per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.operators.documents import HAS_KEY, cleaned, with_id
+from wellfix.sources import files
 from wellfix.sources.dataset import DOCUMENT_SCHEMA, SCHEMAS
-from wellfix.sources.json_text import with_json_object
+from wellfix.sources.json_text import is_json_object, with_json_object
 from wellfix.sources.warehouse import Warehouse
 
 LINE_SCHEMA = SCHEMAS["well_json_lines"]
@@ -28,6 +31,13 @@ def read_documents(spark: SparkSession, path: str, schema: str | None = DOCUMENT
     return spark.read.json(path, schema)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`file_name` and `json_text` of every line that is not empty, in a folder of exports as the tools write them."""
+    with files.listing_many_folders(spark):
+        lines = spark.read.text(path, recursiveFileLookup=True)
+    return lines.where("value != ''").select(files.plain_name("_metadata.file_name"), F.col("value").alias("json_text"))
+
+
 def with_document(lines: DataFrame) -> DataFrame:
     """Add the nested `document`, which is null if the line is not a JSON object."""
     return with_json_object(lines, "document", "json_text", f"struct<{DOCUMENT_SCHEMA}>")
@@ -36,7 +46,7 @@ def with_document(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The lines' cleaned documents. A line that cannot be loaded has a `reason`, and only it keeps its text."""
     nested = with_document(lines).selectExpr(*lines.columns, "document IS NULL AS broken", "document.*")
-    reason = F.expr(f"CASE WHEN broken THEN 'not_a_json_object' WHEN NOT ({HAS_KEY}) THEN 'missing_key' END")
+    reason = F.expr(f"CASE WHEN broken THEN 'unreadable' WHEN NOT ({HAS_KEY}) THEN 'missing_key' END")
     text = F.when(reason.isNotNull(), F.col("json_text"))
     return cleaned(nested).withColumns({"reason": reason, "json_text": text}).drop("broken")
 
@@ -46,6 +56,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return with_id(parsed.where("reason IS NULL").drop("reason", "json_text"))
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The other lines of `parse_lines`."""
-    return parsed.where("reason IS NOT NULL").select("line_id", "file_name", "landed_at", "json_text", "reason")
+def rejected(parsed: DataFrame, origin: Sequence[str] = ("line_id", "file_name", "landed_at")) -> DataFrame:
+    """The other lines of `parse_lines`, as `missing_key`, `not_a_json_object` or `field_nested_too_deeply`."""
+    reason = (
+        F.when(F.col("reason") != "unreadable", F.col("reason"))
+        .when(is_json_object("json_text"), "field_nested_too_deeply")
+        .otherwise("not_a_json_object")
+    )
+    return parsed.where("reason IS NOT NULL").select(*origin, "json_text", reason.alias("reason"))

@@ -1,13 +1,19 @@
 """Small files and folder listings, on whichever file system Spark is set up to reach."""
 
+import time
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellfix.scratch import scratch_folder
 from wellfix.session import shuffle_partitions, temporary_settings
 
+# By default a file stream skips, without a word, any file that is a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -63,6 +69,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give a folder's files ascending modification times, which is the order in which a stream takes them."""
+    system, _ = _locate(spark, folder)
+    now = time.time_ns() // 1_000_000
+    for number, name in enumerate(children(spark, folder)):
+        system.setTimes(_locate(spark, f"{folder}/{name}")[1], now + number, -1)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 @contextmanager
 def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
     """A new scratch folder that is removed when the block ends."""
@@ -70,8 +90,31 @@ def working_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        system, location = _locate(spark, path)
-        system.delete(location, True)
+        _remove(spark, path)
+
+
+@contextmanager
+def safety_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent`, named by the time, that is removed only if the block succeeds."""
+    path = f"{parent}/{time.time_ns()}"
+    yield path
+    _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def plain_name(uri: str) -> Column:
+    """`file_name`: the last part of a URI, as a user would write it."""
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B')) AS file_name")
+
+
+def names_read(rows: DataFrame) -> DataFrame:
+    """The distinct `file_name`s that Spark has listed for a read. Empty files, which yield no rows, are among them."""
+    uris = rows.sparkSession.createDataFrame(pa.table({"uri": pa.array(rows.inputFiles(), pa.string())}))
+    return uris.select(plain_name("uri")).distinct()
 
 
 def listing_settings(spark: SparkSession) -> dict[str, str]:

@@ -1,26 +1,48 @@
-"""Reading JSON objects out of a text column, strictly."""
+"""Reading JSON objects out of a text column, strictly, and at any depth or length."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellfix.operators.shaping import computed_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_UNLIMITED}
 MEMBERS = "map<string, string>"
 
+# A string, a bracket or separator, or what stands between those.
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:]++'
+
+
+def wrapped(text: str) -> Column:
+    """The text inside a JSON wrapper that ends in the text's own hash.
+
+    Spark's parsers stop after the first value, and return what they have read of a broken one. Only
+    a parser that got through all of the text arrives at the wrapper's `end`.
+    """
+    return F.expr(f"""concat('{{"values":[', {text}, '],"end":', xxhash64({text}), '}}')""")
+
+
+def _parsed(text: str, shape: str) -> Column:
+    return F.from_json(wrapped(text), f"values array<{shape}>, end bigint", _STRICT)
+
+
+def _is_whole(parsed: Column, text: str) -> Column:
+    starts_right = F.expr(text).rlike(r"\A[ \t\r\n]*+\{")
+    return (parsed["end"] == F.xxhash64(F.expr(text))) & (F.size(parsed["values"]) == 1) & starts_right
+
+
+def is_json_object(text: str) -> Column:
+    """Whether the text is one well-formed object; never null."""
+    return F.exists(F.array(_parsed(text, "struct<>")), lambda parsed: _is_whole(parsed, text)).eqNullSafe(True)
+
 
 def with_json_object(rows: DataFrame, name: str, text: str, shape: str = MEMBERS) -> DataFrame:
     """Add `text` parsed as the map or struct type `shape`; null unless it is one well-formed object.
 
-    Spark's parser stops after the first value, and returns what it has read of a broken one. So the
-    text is parsed inside a wrapper that ends in the text's own hash: only a parser that got through
-    all of the text arrives there.
+    It is also null if a value that is wanted as a string is nested over 1,000 deep.
     """
-    wrapped = F.expr(f"""concat('{{"values":[', {text}, '],"end":', xxhash64({text}), '}}')""")
-    parsed = F.from_json(wrapped, f"values array<{shape}>, end bigint", _STRICT)
-    whole = rf"_json.end = xxhash64({text}) AND size(_json.values) = 1 AND {text} RLIKE r'\A[ \t\r\n]*+\{{'"
-    checked = computed_once(rows.withColumn("_json", parsed), "_json")
-    return checked.withColumn(name, F.expr(f"CASE WHEN {whole} THEN _json.values[0] END")).drop("_json")
+    checked = computed_once(rows.withColumn("_json", _parsed(text, shape)), "_json")
+    return checked.withColumn(name, F.when(_is_whole(F.col("_json"), text), F.expr("_json.values[0]"))).drop("_json")
 
 
 def members_as_record(members: str) -> list[str]:
@@ -28,6 +50,26 @@ def members_as_record(members: str) -> list[str]:
     return [f"reverse(map_keys({members})) AS names", f"reverse(map_values({members})) AS values"]
 
 
+def _split_by_brackets(text: str) -> Column:
+    """Like `members_as_record`, for a well-formed object too deep for Spark to copy: it is cut at its own commas."""
+    cuts = f"""aggregate(
+        regexp_extract_all({text}, r'{JSON_TOKEN}', 0),
+        named_struct('depth', 0, 'read', 0, 'cuts', CAST(array() AS array<int>)),
+        (so_far, token) -> named_struct(
+            'depth', so_far.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+            'read', so_far.read + length(token),
+            'cuts', if(if(so_far.depth = 0, token = '{{', so_far.depth = 1 AND token IN (':', ',', '}}')),
+                       array_append(so_far.cuts, so_far.read + 1), so_far.cuts))).cuts"""
+    piece = f"btrim(substring({text}, cuts[i] + 1, cut - cuts[i] - 1), ' \\t\\r\\n')"
+    pieces = f"transform(array({cuts}), cuts -> transform(slice(cuts, 2, size(cuts)), (cut, i) -> {piece}))[0]"
+    decoded = """if(startswith(it, '"'), from_json(concat('[', it, ']'), 'array<string>')[0], nullif(it, 'null'))"""
+    halves = "struct(filter(own, (it, i) -> i % 2 = 1) AS names, filter(own, (it, i) -> i % 2 = 0) AS values)"
+    return F.expr(f"transform(array(reverse(transform({pieces}, it -> {decoded}))), own -> {halves})[0]")
+
+
 def feed_records(lines: DataFrame) -> DataFrame:
     """The lines of a record feed with their members as `names` and `values`, null for a broken line."""
-    return with_json_object(lines, "members", "json_text").selectExpr(*lines.columns, *members_as_record("members"))
+    usual = F.struct(*map(F.expr, members_as_record("members")))
+    record = F.when(F.expr("members IS NOT NULL"), usual)
+    record = record.when(is_json_object("json_text"), _split_by_brackets("json_text"))
+    return with_json_object(lines, "members", "json_text").select(*lines.columns, F.inline(F.array(record)))

@@ -42,10 +42,20 @@ def write_landings(rows: DataFrame, warehouse: Warehouse, *folder: str) -> DataF
     return read_landings(rows.sparkSession, path, rows.drop("_landing").schema)
 
 
+def replace_landing(rows: DataFrame, warehouse: Warehouse, county: str, vendor: Vendor) -> DataFrame:
+    """Replace one county's landing of a vendor's feed by `rows`, and read it back. Other landings are not touched."""
+    named = warehouse.spark.range(1).select(F.lit(county).alias("county"))
+    (name,) = named.select(landing_name("county", vendor).alias("name")).select(folder_name("name")).first()
+    path = f"{warehouse.folder('landing', vendor.name)}/_landing={name}"
+    rows.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(path, mode="overwrite", quoteAll=True)
+    return read_landings(rows.sparkSession, path, rows.schema)
+
+
 def read_landings(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of the landings under `path`."""
     with files.listing_many_folders(spark):
-        return spark.read.options(**_DIALECT).csv(path, schema, multiLine=True, recursiveFileLookup=True)
+        reader = spark.read.options(**_DIALECT, maxColumns=len(schema) + 1)
+        return reader.csv(path, schema, multiLine=True, recursiveFileLookup=True)
 
 
 def read_with_inferred_types(spark: SparkSession, path: str, identifiers: Sequence[str]) -> DataFrame:

@@ -15,10 +15,14 @@ _BODY = "struct<error string, features array<string>>"
 _PLACE = ["pull_id", "result_offset"]
 
 
-def page_summaries(pages: DataFrame) -> DataFrame:
-    """The pages without their bodies, with their number of `records` and the `status` of a pull ending there."""
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """The pages with their `features` in place of their bodies, the number of those as `records`, and a `status`.
+
+    That is the status of a pull that ends at the page.
+    """
     return with_json_object(pages, "response", "body", _BODY).selectExpr(
         *(name for name in pages.columns if name != "body"),
+        "response.features",
         "coalesce(array_size(response.features), 0) AS records",
         """CASE WHEN page_size < 1 OR response IS NULL OR response.error IS NOT NULL THEN 'error'
                 WHEN records < page_size THEN 'complete'
@@ -26,6 +30,11 @@ def page_summaries(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_summaries(pages: DataFrame) -> DataFrame:
+    """The `parsed_pages` without their features."""
+    return parsed_pages(pages).drop("features")
+
+
 def pages_read(summaries: DataFrame) -> DataFrame:
     """The latest response at each offset that is reached from offset 0."""
     latest = latest_per_key(summaries.drop("county"), _PLACE, ["fetched_at", "page_id"]).selectExpr(
@@ -94,12 +103,8 @@ def audit_pulls(summaries: DataFrame, read: DataFrame) -> DataFrame:
     )
 
 
-def feature_records(pages: DataFrame) -> DataFrame:
-    """One record per feature of the pages, with the `pull_id` and the `county` that was asked for."""
-    features = with_json_object(pages, "response", "body", _BODY).selectExpr(
-        "pull_id", "county", "explode(response.features) AS feature"
-    )
+def feature_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One record per feature of the `parsed_pages`, with the `keep` columns of its page."""
     attributes = f"from_json(feature, 'attributes {MEMBERS}').attributes AS attributes"
-    return features.selectExpr("pull_id", "county", attributes).selectExpr(
-        "pull_id", "county", *members_as_record("attributes")
-    )
+    features = parsed.selectExpr(*keep, "explode(features) AS feature")
+    return features.selectExpr(*keep, attributes).selectExpr(*keep, *members_as_record("attributes"))

@@ -4,6 +4,7 @@ Such a record is a row with two parallel arrays, `names` and `values`. JSON obje
 CSV files with differing headers both take this form.
 """
 
+import json
 import re
 import zlib
 from collections import Counter
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from wellfix.functions.text import quoted
 
-MAX_COLUMNS = 2000
+# Up to this many columns, searching a record for each is quicker than sorting its fields.
+_FEW_COLUMNS = 64
 
 
 def field_names(records: DataFrame, order: Sequence[str] = ()) -> list[str]:
@@ -24,10 +26,7 @@ def field_names(records: DataFrame, order: Sequence[str] = ()) -> list[str]:
         .groupBy("name")
         .agg(F.min(F.struct(*order, "position")).alias("first_seen"))
     )
-    found = first_seen.orderBy("first_seen", "name").select("name").take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The feed has more than {MAX_COLUMNS} different field names, so it is not a table.")
-    return [row.name for row in found]
+    return [row.name for row in first_seen.orderBy("first_seen", "name").select("name").collect()]
 
 
 def _marked(name: str) -> str:
@@ -62,8 +61,23 @@ def value_of(name: str) -> Column:
 
 
 def as_columns(records: DataFrame, columns: dict[str, str], keep: Sequence[str]) -> DataFrame:
-    """The `keep` columns, and one text column for each field of `column_names`."""
-    return records.select(*keep, *(value_of(name).alias(column) for name, column in columns.items()))
+    """The `keep` columns, and one text column for each field of `column_names`, which must cover all the records."""
+    if len(columns) <= _FEW_COLUMNS:
+        return records.select(*keep, *(value_of(name).alias(column) for name, column in columns.items()))
+
+    # A blank for every column is sorted in behind the record's own fields, and the first of each name is kept.
+    wanted = sorted(columns)
+    own = "transform(names, (name, place) -> struct(name, place, nullif(get(values, place), '') AS value))"
+    blanks = "transform(wanted, name -> struct(name, size(names) AS place, string(NULL) AS value))"
+    first = "filter(fields, (field, i) -> i = 0 OR fields[i - 1].name != field.name).value AS values"
+    lined_up = (
+        records.select(*keep, F.expr("coalesce(names, array()) AS names"), "values")
+        .withColumn("wanted", F.from_json(F.lit(json.dumps(wanted)), "array<string>"))
+        .selectExpr(*keep, f"sort_array(concat({own}, {blanks})) AS fields")
+        .selectExpr(*keep, first)
+    )
+    place = {name: at for at, name in enumerate(wanted)}
+    return lined_up.selectExpr(*keep, *(f"values[{place[name]}] AS {quoted(it)}" for name, it in columns.items()))
 
 
 def underscored(names: Sequence[str]) -> dict[str, str]:
@@ -78,11 +92,11 @@ def underscored(names: Sequence[str]) -> dict[str, str]:
 
 def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per text column, from one pass: its `ordinal`, `filled_rows`, `null_rows` and `total_chars`."""
-    profiles = [
-        f"""named_struct('ordinal', {ordinal}, 'filled_rows', count({column}),
-            'null_rows', count(*) - count({column}), 'total_chars', coalesce(sum(length({column})), 0L))"""
-        for ordinal, column in enumerate(map(quoted, columns), start=1)
-    ]
-    shape = "array<struct<ordinal int, filled_rows bigint, null_rows bigint, total_chars bigint>>"
-    totals = table.agg(F.expr(f"CAST(array({', '.join(profiles)}) AS {shape}) AS profiles"))
-    return totals.selectExpr("inline(profiles)")
+    lengths = f"CAST(array({', '.join(f'length({quoted(column)})' for column in columns)}) AS array<int>)"
+    cells = table.selectExpr(f"posexplode({lengths}) AS (position, chars)", "true AS is_stored")
+    every_column = table.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id)", "NULL", "false")
+    return cells.union(every_column).groupBy(F.expr("position + 1 AS ordinal")).agg(
+        F.expr("count(chars) AS filled_rows"),
+        F.expr("count_if(is_stored AND chars IS NULL) AS null_rows"),
+        F.expr("coalesce(sum(chars), 0) AS total_chars"),
+    )

@@ -1,25 +1,53 @@
-"""Replaying a stored feed in the order in which it arrived, to backfill an incremental job."""
+"""Handing a stored feed to an incremental job: only what is new to it, in the order in which that arrived."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wellfix.scratch import scratch_folder, staged
+from wellfix.sources.warehouse import Warehouse
 
 DEFAULT_WAVES = 3
 
 
-def arrival_waves(feed: DataFrame, arrived_at: str, waves: int = DEFAULT_WAVES) -> dict[str, DataFrame]:
+def arrival_waves(feed: DataFrame, arrived_at: str, waves: int = DEFAULT_WAVES) -> list[DataFrame]:
     """All rows of the feed, cut into consecutive, equally long spans of the timestamp `arrived_at`.
 
-    Each wave is a range filter, so a feed that is stored in order of arrival is read only once. Its
-    name is the same whenever the same feed is replayed, so that a second replay can be recognised.
+    Parquet scans cannot skip by a timestamp without zone, so each wave reads the whole feed. For more
+    than a few waves it is cheaper to copy the feed once, into a folder per wave.
     """
     if waves < 1:
         raise ValueError("A replay needs at least one wave.")
-    first, last, rows = feed.selectExpr(f"min({arrived_at})", f"max({arrived_at})", "count(*)").first()
+    if waves == 1:
+        return [feed]
+    first, last = feed.selectExpr(f"min({arrived_at})", f"max({arrived_at})").first()
     if first is None:
-        return {f"empty-wave-{number}": feed for number in range(waves)}
-    cuts = [f"TIMESTAMP_NTZ '{(first + (last - first) * i / waves).isoformat()}'" for i in range(1, waves)]
-    starts = ["true", *(f"{arrived_at} >= {cut}" for cut in cuts)]
-    ends = [*(f"{arrived_at} < {cut}" for cut in cuts), "true"]
-    return {
-        f"{rows}-until-{last:%Y%m%d%H%M%S}-wave-{number}-of-{waves}": feed.where(f"{start} AND {end}")
-        for number, (start, end) in enumerate(zip(starts, ends), start=1)
-    }
+        return [feed] * waves
+    cuts = (f"TIMESTAMP_NTZ '{(first + (last - first) * i / waves).isoformat()}'" for i in range(1, waves))
+    numbered = feed.withColumn("_wave", F.expr(" + ".join(f"int({arrived_at} >= {cut})" for cut in cuts)))
+    if waves > DEFAULT_WAVES:
+        folder = scratch_folder(feed.sparkSession, "waves")
+        numbered.write.parquet(folder, partitionBy="_wave")
+        numbered = feed.sparkSession.read.schema(numbered.schema).parquet(folder)
+    return [numbered.where(f"_wave = {wave}").drop("_wave") for wave in range(waves)]
+
+
+@contextmanager
+def unconsumed(
+    warehouse: Warehouse, job: str, feed: DataFrame, arrived_at: str, row_id: str
+) -> Iterator[DataFrame | None]:
+    """The rows of the days of arrival that have changed since the job last finished, or None if none has.
+
+    The job remembers a count and a checksum of the ids for each day, once the block has succeeded.
+    So a backfill into an old day is noticed too, at the cost of reading two columns. Rows of a changed
+    day are handed over again, which must do no harm.
+    """
+    consumed, day = warehouse.table("state", f"{job}_consumed"), F.to_date(arrived_at)
+    checksum = F.sum(F.xxhash64(row_id).cast("decimal(28)")).alias("checksum")
+    days = staged(feed.groupBy(day.alias("day")).agg(F.count("*").alias("arrivals"), checksum))
+    changed = [row.day for row in (days.subtract(consumed.read()) if consumed.exists() else days).collect()]
+    yield feed.where(day.isin(changed)) if changed else None
+    if changed:
+        consumed.replace(days)

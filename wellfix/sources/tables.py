@@ -21,6 +21,10 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def _numbered(batches: Sequence[str], label: str) -> str:
+    return f"{len(batches):08d}_{label}"
+
+
 class Table:
     """An external table `name` whose files are in `path`."""
 
@@ -47,6 +51,20 @@ class Table:
         self.drop()
         return self.replace(rows)
 
+    def rewrite(self, rows: DataFrame) -> DataFrame:
+        """Like `replace`, for rows that read from this table. They are copied first, for `recover` to find."""
+        with files.safety_folder(self.spark, f"{self.path}.copies") as copy:
+            rows.write.parquet(copy)
+            return self.replace(self.spark.read.schema(rows.schema).parquet(copy))
+
+    def recover(self) -> bool:
+        """Finish a `rewrite` that was stopped while the table was gone. Tells whether the table exists."""
+        for name in reversed(files.children(self.spark, f"{self.path}.copies")):
+            copy = f"{self.path}.copies/{name}"
+            if not self.exists() and files.exists(self.spark, f"{copy}/_SUCCESS"):
+                self.replace(self.spark.read.parquet(copy))
+        return self.exists()
+
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
         self.replace(_no_rows(self.spark, self.read().schema))
@@ -68,19 +86,24 @@ class BatchTable(Table):
     """A table with one partition per load, named in the column `_batch`.
 
     A new partition is added to the catalog only after its files are complete, so a load that is
-    stopped adds nothing. Loads may bring new columns, which earlier rows read as null.
+    stopped adds nothing. Loads may bring new columns, which earlier rows read as null. With `by`, each
+    load is partitioned further by that integer column.
     """
 
+    def __init__(self, spark: SparkSession, name: str, path: str, by: str | None = None):
+        super().__init__(spark, name, path)
+        self._by = [by] if by else []
+
     def batches(self) -> list[str]:
         """The names of the stored batches, in order."""
         if not self.exists():
             return []
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(row[0].removeprefix("_batch=") for row in partitions)
+        return sorted({row[0].partition("/")[0].removeprefix("_batch=") for row in partitions})
 
     def next_batch(self, label: str = "load") -> str:
         """The name that `append` would give a batch with this label."""
-        return f"{len(self.batches()):08d}_{label}"
+        return _numbered(self.batches(), label)
 
     def read(self) -> DataFrame:
         return super().read().drop("_batch")
@@ -94,10 +117,11 @@ class BatchTable(Table):
 
     def append(self, rows: DataFrame, label: str | None = None) -> str:
         """Add rows as a new batch, unless one with the same `label` is there already. Returns its name."""
-        for batch in self.batches():
+        batches = self.batches()
+        for batch in batches:
             if batch.partition("_")[2] == label:
                 return batch
-        batch = self.next_batch(label or "load")
+        batch = _numbered(batches, label or "load")
         self.put(batch, rows)
         return batch
 
@@ -106,11 +130,11 @@ class BatchTable(Table):
         folder = f"{self.path}/_batch={batch}"
         if self.exists():
             schema = self._widen(rows.schema)
-            rows.write.parquet(folder, mode="overwrite")
+            rows.write.parquet(folder, mode="overwrite", partitionBy=self._by)
         else:
             schema = rows.schema
             first = rows.withColumn("_batch", F.lit(batch)).write.option("partitionOverwriteMode", "static")
-            first.parquet(self.path, mode="overwrite", partitionBy="_batch")
+            first.parquet(self.path, mode="overwrite", partitionBy=["_batch", *self._by])
             self._create(schema)
         files.write_text(self.spark, f"{folder}/_SCHEMA", schema.json())
         self._add_partitions([batch])
@@ -133,13 +157,21 @@ class BatchTable(Table):
     def _create(self, schema: StructType) -> None:
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}, _batch string) USING parquet "
-            f"PARTITIONED BY (_batch) LOCATION {sql_text(self.path)}"
+            f"PARTITIONED BY ({', '.join(['_batch', *self._by])}) LOCATION {sql_text(self.path)}"
         )
 
     def _add_partitions(self, batches: Sequence[str]) -> None:
-        partitions = " ".join(f"PARTITION (_batch = {sql_text(batch)})" for batch in batches)
+        partitions = " ".join(f"PARTITION ({values})" for batch in batches for values in self._partitions_of(batch))
         self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
+    def _partitions_of(self, batch: str) -> list[str]:
+        named = f"_batch = {sql_text(batch)}"
+        if not self._by:
+            return [named]
+        # An empty load has no subfolder, but needs a partition to be remembered by.
+        folders = [name for name in files.children(self.spark, f"{self.path}/_batch={batch}") if "=" in name]
+        return [f"{named}, {folder}" for folder in folders or [f"{self._by[0]}=0"]]
+
     def _register_stored(self) -> bool:
         folders = [name for name in files.children(self.spark, self.path) if name.startswith("_batch=")]
         marks = {name: files.read_text(self.spark, f"{self.path}/{name}/_SCHEMA") for name in folders}
@@ -150,6 +182,10 @@ class BatchTable(Table):
         return bool(complete)
 
 
+def _kind(batch: str) -> str:
+    return batch.split("_")[1]
+
+
 class KeyedTable:
     """A table with one row per non-null key, at the cost of the changed rows per upsert.
 
@@ -164,17 +200,18 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, name: str, path: str, key: Sequence[str]):
         self.spark, self.name, self.key = spark, name, list(key)
         self._log = BatchTable(spark, f"{name}_log", f"{path}_log")
-        self._view_text = None
+        self._key_file, self._view_text = f"{path}.key", None
+
+    @classmethod
+    def stored_at(cls, spark: SparkSession, name: str, path: str) -> "KeyedTable":
+        """The table with the key that it was written with."""
+        return cls(spark, name, path, files.read_text(spark, f"{path}.key").split())
 
     def exists(self) -> bool:
         return bool(self._log.batches())
 
-    def has_applied(self, label: str) -> bool:
-        """Whether an upsert with this label has been stored."""
-        return any(batch.split("_", 2)[2] == label for batch in self._log.batches())
-
     def read(self) -> DataFrame:
-        self._publish()
+        self._publish(self._log.batches())
         return self.spark.table(self.name)
 
     def lookup(self, wanted: DataFrame, *columns: str) -> DataFrame:
@@ -182,7 +219,7 @@ class KeyedTable:
 
         Only matching rows are merged, and only the key and the given `columns`, if any, are read.
         """
-        log = self._log.read_since(self._live_batches()[0])
+        log = self._log.read_since(self._live(self._log.batches())[0])
         if columns:
             log = log.select(*self.key, *columns, "_deleted", "_batch")
         # A whole key occurs once per batch, whereas part of a key may be shared by any number of rows.
@@ -192,40 +229,43 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store `rows`, which may be derived from this table and may add columns, as its whole content."""
-        self._append("snapshot", rows.withColumn("_deleted", F.lit(False)))
+        self._append(self._log.batches(), "snapshot", rows.withColumn("_deleted", F.lit(False)))
         return self.read()
 
     def truncate(self) -> None:
         """Remove all rows and keep the schema."""
-        self.replace(_no_rows(self.spark, self.read().schema))
+        self._append(self._log.batches(), "empty", _no_rows(self.spark, self._log.read().schema))
 
     def apply(self, rows: DataFrame, deleted: Column | None = None, label: str = "") -> None:
         """Replace or insert each key's row, or delete the key where `deleted` holds.
 
         The caller provides one row per key. A `label` that was applied before changes nothing.
         """
-        if label and self.has_applied(label):
+        batches = self._log.batches()
+        if label and any(batch.split("_", 2)[2] == label for batch in batches):
             return
         changes = rows.withColumn("_deleted", F.lit(False) if deleted is None else deleted.eqNullSafe(True))
-        if not self.exists():
-            self._append("snapshot", changes.where("NOT _deleted"), label)
-        elif len(self._live_batches()) <= self.MAX_CHANGE_SETS:
-            self._append("changes", changes, label)
+        if not batches or _kind(batches[-1]) == "empty":
+            self._append(batches, "snapshot", changes.where("NOT _deleted"), label)
+        elif len(self._live(batches)) <= self.MAX_CHANGE_SETS:
+            self._append(batches, "changes", changes, label)
         else:
             self.compact()
-            self._append("changes", changes, label)
-
-    def upsert(self, rows: DataFrame) -> dict[str, int]:
-        """Like `apply`, but refuse null and repeated keys, and count the inserted and updated rows."""
-        others = ", ".join(quoted(name) for name in rows.columns if name not in self.key)
-        valid = " AND ".join(["count(*) = 1", *(f"{name} IS NOT NULL" for name in self.key)])
-        refusal = f"raise_error('An upsert into {self.name} needs one row per non-null key.')"
-        checked = rows.groupBy(*self.key).agg(F.expr(f"if({valid}, first(struct({others})), {refusal}) AS _row"))
+            self._append(self._log.batches(), "changes", changes, label)
+
+    def upsert(self, rows: DataFrame, check_keys: bool = True) -> dict[str, int]:
+        """Like `apply`, but count the inserted and updated rows. With `check_keys`, refuse null and repeated keys."""
+        others = [quoted(name) for name in rows.columns if name not in self.key]
+        if check_keys:
+            valid = " AND ".join(["count(*) = 1", *(f"{name} IS NOT NULL" for name in self.key)])
+            refusal = f"raise_error('An upsert into {self.name} needs one row per non-null key.')"
+            only_row = F.expr(f"if({valid}, first(struct({', '.join(others)})), {refusal}) AS _row")
+            rows = rows.groupBy(*self.key).agg(only_row).select(*self.key, "_row.*")
         stored = self.read() if self.exists() else rows.limit(0)
-        marked = checked.join(stored.selectExpr(*self.key, "true AS _stored"), self.key, "left")
+        marked = rows.join(stored.selectExpr(*self.key, "true AS _stored"), self.key, "left")
         counts = Observation()
         tallies = F.expr("count_if(_stored IS NULL) AS inserted"), F.expr("count(_stored) AS updated")
-        self.apply(marked.observe(counts, *tallies).select(*self.key, "_row.*"))
+        self.apply(marked.observe(counts, *tallies).select(*self.key, *others))
         return counts.get
 
     def merge(self, rows: DataFrame, version: Sequence[str], label: str = "") -> None:
@@ -243,27 +283,28 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """The folders that precede the last snapshot, for a retention policy to expire."""
-        live = self._live_batches()[0]
-        return [f"{self._log.path}/_batch={batch}" for batch in self._log.batches() if batch < live]
+        batches = self._log.batches()
+        return [f"{self._log.path}/_batch={batch}" for batch in batches[: -len(self._live(batches))]]
 
-    def _append(self, kind: str, rows: DataFrame, label: str = "") -> None:
-        self._log.put(self._log.next_batch(f"{kind}_{label}"), rows)
-        self._publish()
+    def _append(self, batches: list[str], kind: str, rows: DataFrame, label: str = "") -> None:
+        if not batches:
+            files.write_text(self.spark, self._key_file, " ".join(self.key))
+        batch = _numbered(batches, f"{kind}_{label}")
+        self._log.put(batch, rows)
+        self._publish([*batches, batch])
 
-    def _live_batches(self) -> list[str]:
-        """The last snapshot and the changes after it."""
-        batches = self._log.batches()
+    def _live(self, batches: list[str]) -> list[str]:
+        """The last snapshot, which may be empty, and the changes after it."""
         if not batches:
             raise LookupError(f"Table {self.name} has not been written yet.")
-        start = max(i for i, batch in enumerate(batches) if batch.split("_")[1] == "snapshot")
-        return batches[start:]
+        return batches[max(i for i, batch in enumerate(batches) if _kind(batch) != "changes") :]
 
     def _current(self, log: DataFrame) -> DataFrame:
         return latest_per_key(log, self.key, ["_batch"]).where("NOT _deleted").drop("_deleted", "_batch")
 
-    def _publish(self) -> None:
+    def _publish(self, batches: list[str]) -> None:
         """Point the view at the live batches. The snapshot is not shuffled while the changes are small."""
-        snapshot, *changes = self._live_batches()
+        snapshot, *changes = self._live(batches)
         columns = ", ".join(quoted(name) for name in self._log.read().columns if name != "_deleted")
         base = f"SELECT {columns} FROM {self._log.name} WHERE _batch = '{snapshot}'"
         later, key = f"{self._log.name} WHERE _batch > '{snapshot}'", ", ".join(self.key)

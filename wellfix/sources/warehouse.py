@@ -65,23 +65,32 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.schema(layer)}.{name}", self.folder(layer, name))
 
-    def batch_table(self, layer: str, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.schema(layer)}.{name}", self.folder(layer, name))
+    def batch_table(self, layer: str, name: str, by: str | None = None) -> BatchTable:
+        return BatchTable(self.spark, f"{self.schema(layer)}.{name}", self.folder(layer, name), by)
 
     def keyed_table(self, layer: str, name: str, key: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.schema(layer)}.{name}", self.folder(layer, name), key)
 
+    def stored_tables(self, layer: str) -> dict[str, DataFrame]:
+        """The complete tables of a layer by name, whichever session wrote them. Nothing is written."""
+        folder = self.folder(layer)
+        entries, tables = files.children(self.spark, folder), {}
+        for entry in entries:
+            name = entry.removesuffix("_log")
+            if f"{name}.key" in entries:
+                tables[name] = KeyedTable.stored_at(self.spark, f"{self.schema(layer)}.{name}", f"{folder}/{name}")
+            elif re.fullmatch(r"\w+", entry):
+                has_batches = any(it.startswith("_batch=") for it in files.children(self.spark, f"{folder}/{entry}"))
+                tables[entry] = (self.batch_table if has_batches else self.table)(layer, entry)
+        return {name: table.read() for name, table in tables.items() if table.exists()}
+
     def row_counts(self, layer: str) -> DataFrame:
-        """`table_name` and `row_count` of every table that the catalog lists in a layer."""
-        schema = self.schema(layer)
-        listed = self.spark.sql(f"SHOW TABLES IN {schema}").where("NOT isTemporary")
-        counts = [
-            self.spark.table(f"{schema}.{row.tableName}").select(
-                F.lit(row.tableName).alias("table_name"), F.expr("count(*) AS row_count")
-            )
-            for row in listed.collect()
-        ]
-        return union_all(counts) if counts else listed.selectExpr("tableName AS table_name", "0L AS row_count")
+        """`table_name` and `row_count` of every stored table of a layer."""
+        counts = (
+            rows.select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count"))
+            for name, rows in self.stored_tables(layer).items()
+        )
+        return union_all([self.spark.sql("SELECT '' AS table_name, 0L AS row_count LIMIT 0"), *counts])
 
     def report(self, job: str, **figures: float | None) -> None:
         """Log a job's figures and keep the latest in `reports/<job>.json`."""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.geodesy import geodesic_m
-from wellfix.functions.times import moment
 from wellfix.operators.compare import DISPUTE_M, spread, with_vendor_distances
 from wellfix.operators.geometry import with_distances, with_parsed_point
 from wellfix.operators.revisions import (
@@ -56,12 +55,12 @@ class LiveDisputes(StreamJob):
 class MoveAlerts(StreamJob):
     """Appends an alert when a vendor's newest point for a well is far from the one before it.
 
-    Which revision comes before depends on arrival, so a batch must not overtake an earlier one.
-    Within a batch, revisions are put in order of `received_at`.
+    Which revision comes before depends on arrival, so a batch must not overtake an earlier one. Files
+    are taken by age, and `Inbox.deliver` can order them. Within a batch, revisions are sorted.
     """
 
     name = "move_alerts"
-    source_options = {}
+    arrival_order = ("received_at", "revision_id")
 
     def __init__(self, warehouse: Warehouse, threshold_m: float = DISPUTE_M):
         super().__init__(warehouse)
@@ -80,7 +79,7 @@ class MoveAlerts(StreamJob):
             held = self.held.lookup(batch.select(*RECORD_KEY).distinct())
             arrivals = arrivals.unionByName(held, allowMissingColumns=True)
         version = f"struct({', '.join(VERSION)}, geom)"
-        timeline = Timeline(batch, RECORD_KEY, ["received_at", "revision_id"])
+        timeline = Timeline(batch, RECORD_KEY, self.arrival_order)
         newer = timeline.scan(arrivals, previous=Running("max", version, "before")).where(f"{version} > previous")
         moved = with_distances(newer, moved_m=("previous.geom", "geom")).where(F.col("moved_m") > self.threshold_m)
         # Alerts go first: once the held points have moved on, they could not be computed again.
@@ -100,17 +99,19 @@ class CheckFollowups(StreamJob):
     """Appends each pair of a field check and a revision of its well that follows within some days.
 
     Spark's outer join of two streams needs watermarks, which would drop late revisions and hold back
-    the newest checks. Here both kinds of event are logged, and a batch is joined to the part of the
-    log that is near it in time. A check is unanswered for as long as it has no pair.
+    the newest checks. Here both kinds of event are logged, by periods as long as the wait, and a batch
+    is joined to the partitions of the log that are next to its own.
+    A check is unanswered for as long as it has no pair.
     """
 
     name = "check_followups"
     feeds = {"field_checks": "checked_at", "header_revisions": "received_at"}
+    drops_repeats = True
 
     def __init__(self, warehouse: Warehouse, days: int = 30):
         super().__init__(warehouse)
         self.wait = timedelta(days=days)
-        self.events = warehouse.batch_table("state", "checks_and_revisions")
+        self.events = warehouse.batch_table("state", f"events_by_{days:d}_days", by="period")
         self.pairs = warehouse.batch_table("gold", self.name)
 
     def transform(self, checks: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -125,28 +126,28 @@ class CheckFollowups(StreamJob):
         revised = with_point(revisions.where("uwi_10 IS NOT NULL")).selectExpr(
             "false", "revision_id", "uwi_10", "revised_at", "geom", "vendor"
         )
-        return once_each(checked.union(revised), ["is_check", "id"])
+        return once_each(checked.union(revised), ["is_check", "id"], self.flooded)
 
     def store(self, batch: DataFrame, label: str) -> None:
-        logged_as = self.events.append(batch, label)
-        first, last = batch.agg(F.min("happened_at"), F.max("happened_at")).first()
-        events = self.events.read_since("").withColumn("is_new", F.col("_batch") == logged_as)
-        if first is None:
-            near = events.limit(0)
-        else:
-            near = events.where(F.col("happened_at").between(moment(first) - self.wait, moment(last) + self.wait))
+        batch = batch.withColumn("period", F.expr(f"floor(unix_date(date(happened_at)) / {self.wait.days})"))
+        logged_as = self.events.append(batch.hint("rebalance", "period"), label)
+        near = self.logged_near(batch).withColumn("is_new", F.col("_batch") == logged_as)
         self.pairs.append(self._new_pairs(near), label)
 
+    def logged_near(self, events: DataFrame) -> DataFrame:
+        """The logged events in the periods of these, and in the periods next to them."""
+        periods = events.selectExpr("explode(sequence(period - 1, period + 1))").distinct().collect()
+        return self.events.read_since("").where(F.col("period").isin([period for (period,) in periods]))
+
     def _new_pairs(self, events: DataFrame) -> DataFrame:
         """The follow-ups in which the check, the revision or both are new."""
         # With periods as long as the wait, a follow-up falls in the check's own period or the next.
-        period = f"floor(unix_date(date(happened_at)) / {self.wait.days})"
         event = "struct(id, happened_at, geom, vendor)"
         checks = events.where("is_check").selectExpr(
-            "uwi_10", f"explode(array({period}, {period} + 1)) AS period", "is_new AS new_check", f"{event} AS c"
+            "uwi_10", "explode(array(period, period + 1)) AS period", "is_new AS new_check", f"{event} AS c"
         )
         meets = "explode(if(is_new, array(true, false), array(true))) AS new_check"
-        revisions = events.where("NOT is_check").selectExpr("uwi_10", f"{period} AS period", meets, f"{event} AS r")
+        revisions = events.where("NOT is_check").selectExpr("uwi_10", "period", meets, f"{event} AS r")
         delay = F.expr("r.happened_at - c.happened_at")
         return (
             spread_pairs(checks, revisions, ["uwi_10", "period", "new_check"])

@@ -28,13 +28,14 @@ class ReportArrivals(StreamJob):
         return contents
 
     def store(self, batch: DataFrame, label: str) -> None:
-        self.loader.load(self.folder.described(batch))
+        self.loader.load_listed(self.folder.listing_of(batch), batch)
 
     def replay(self, data_dir: str, waves: int) -> DataFrame:
         deliveries = read_table(self.spark, data_dir, "sp_files")
-        for drop, wave in arrival_waves(deliveries, "landed_at", waves).items():
-            if not self.folder.holds(drop):
-                self.folder.land(wave, drop)
+        landed = self.folder.drops()
+        new = deliveries.join(self.folder.listing(*landed), "file_id", "anti") if landed else deliveries
+        for number, wave in enumerate(arrival_waves(new, "landed_at", waves), start=len(landed)):
+            self.folder.land(wave, f"{number:08d}")
             self.catch_up(self.folder.stream())
         if not self.loader.ledger.exists():
             self.loader.load(deliveries.limit(0))

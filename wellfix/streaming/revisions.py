@@ -15,6 +15,7 @@ class SilverRevisions(StreamJob):
     """Appends each revision once: to silver with its WGS84 point, or to quarantine with its `route`."""
 
     name = "silver_revisions"
+    drops_repeats = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -25,7 +26,7 @@ class SilverRevisions(StreamJob):
         route = """CASE WHEN uwi_10 IS NULL THEN 'no_key'
                         WHEN status = 'unknown_srid' AND NOT is_deleted THEN 'unknown_srid'
                         ELSE 'silver' END"""
-        return with_point(once_each(revisions, ["revision_id"])).withColumn("route", F.expr(route))
+        return with_point(once_each(revisions, ["revision_id"], self.flooded)).withColumn("route", F.expr(route))
 
     def store(self, batch: DataFrame, label: str) -> None:
         self.silver.append(batch.where("route = 'silver'"), label)
@@ -40,6 +41,7 @@ class DailyRevisionCounts(StreamJob):
     """Keeps counts per vendor and day of revision, and rewrites a day when a late revision changes it."""
 
     name = "daily_revision_counts"
+    drops_repeats = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -54,7 +56,7 @@ class DailyRevisionCounts(StreamJob):
             "status != 'ok' AND NOT is_deleted AS lacks_point",
             "received_at - revised_at > INTERVAL 24 HOURS AS is_late",
         )
-        by_day = once_each(facts, ["revision_id"]).groupBy(*self.days.key)
+        by_day = once_each(facts, ["revision_id"], self.flooded).groupBy(*self.days.key)
         return by_day.agg(
             F.expr("count(*) AS revisions"),
             F.expr("count_if(is_deleted) AS deletions"),
@@ -78,6 +80,7 @@ class EditSessions(StreamJob):
     """
 
     name = "edit_sessions"
+    drops_repeats = True
 
     def __init__(self, warehouse: Warehouse, gap_minutes: int = 30):
         super().__init__(warehouse)
@@ -92,7 +95,7 @@ class EditSessions(StreamJob):
             "1L AS revisions",
             "revision_id AS last_revision_id",
         )
-        return once_each(singles, ["last_revision_id"])
+        return once_each(singles, ["last_revision_id"], self.flooded)
 
     def store(self, batch: DataFrame, label: str) -> None:
         spans = batch.withColumn("is_new", F.lit(True))

@@ -1,12 +1,15 @@
 """What the streaming jobs share: exactly-once storing, restarts, and replay of a stored feed."""
 
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wellfix.operators.skew import HotKeys, spread_join
+from wellfix.scratch import staged
 from wellfix.session import shuffle_partitions, temporary_settings
 from wellfix.sources import files
 from wellfix.sources.dataset import SCHEMAS, read_table
@@ -22,19 +25,19 @@ _STATE_SETTINGS = {
 }
 
 
-def once_each(stream: DataFrame, identity: list[str]) -> DataFrame:
+def once_each(stream: DataFrame, identity: list[str], flooded: bool = True) -> DataFrame:
     """The first row with each `identity`, however late its copies come.
 
     Spark's streaming deduplication sends all copies of a row to one task, and cannot combine them
-    before the shuffle. So each Arrow batch is thinned first, which takes the flood out of a sender
-    that repeats one row without end.
+    before the shuffle. So if the stream is `flooded`, by a sender that repeats one row without end,
+    each Arrow batch is thinned first.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(~batch.select(identity).to_pandas().duplicated()))
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(identity)
+    return (stream.mapInArrow(thin, stream.schema) if flooded else stream).dropDuplicates(identity)
 
 
 class Inbox:
@@ -43,16 +46,35 @@ class Inbox:
     def __init__(self, warehouse: Warehouse, table: str):
         self.spark, self.table, self.path = warehouse.spark, table, warehouse.folder("inbox", table)
 
-    def deliver(self, rows: DataFrame, drop: str) -> None:
-        """Add rows as the subfolder `drop`, unless that has been delivered before."""
-        if not files.exists(self.spark, f"{self.path}/{drop}/_SUCCESS"):
-            rows.write.parquet(f"{self.path}/{drop}", mode="overwrite")
+    def deliver(self, rows: DataFrame, drop: str | None = None, order: Sequence[str] = ()) -> None:
+        """Add rows as a subfolder, which appears all at once. A named `drop` that is there already is left alone.
+
+        With an `order`, a stream takes the rows' files in that order, wherever its batches end.
+        """
+        drop = drop or f"{len(self._drops()):08d}"
+        if drop in self._drops():
+            return
+        hidden = f"{self.path}/_{uuid.uuid4().hex}"
+        (rows.repartitionByRange(*order) if order else rows).write.parquet(hidden)
+        if order:
+            files.date_in_name_order(self.spark, hidden)
+        files.rename(self.spark, hidden, f"{self.path}/{drop}")
+
+    def undelivered(self, rows: DataFrame) -> DataFrame:
+        """The rows whose id, the table's first column, has not arrived here yet."""
+        if not self._drops():
+            return rows
+        held = self.spark.read.schema(SCHEMAS[self.table]).parquet(self.path, recursiveFileLookup=True)
+        return staged(spread_join(rows, held.select(rows.columns[0]).distinct(), rows.columns[:1], "anti"))
 
     def stream(self, **options: str) -> DataFrame:
         files.make_folder(self.spark, self.path)
-        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**options)
+        reader = self.spark.readStream.schema(SCHEMAS[self.table]).options(**files.FILES_OF_ANY_AGE, **options)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
+    def _drops(self) -> list[str]:
+        return [name for name in files.children(self.spark, self.path) if not name.startswith("_")]
+
 
 class StreamJob(ABC):
     """A streaming query whose batches are stored in the warehouse.
@@ -66,6 +88,11 @@ class StreamJob(ABC):
     feeds: Mapping[str, str] = {"header_revisions": "received_at"}
     # Bounds a batch, and so what any one task gets, while a backlog is worked off.
     source_options: Mapping[str, str] = {"maxBytesPerTrigger": str(16 << 30)}
+    # For a job whose result depends on it, the order in which rows must reach it.
+    arrival_order: Sequence[str] = ()
+    # Whether the job drops repeated rows, and whether one row may be repeated too often for a task.
+    drops_repeats = False
+    flooded = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse, self.spark = warehouse, warehouse.spark
@@ -104,15 +131,14 @@ class StreamJob(ABC):
             query.stop()
 
     def replay(self, data_dir: str, waves: int) -> DataFrame:
-        """Deliver the stored feeds in waves, restarting the job from its checkpoint after each."""
+        """Deliver what is new in the stored feeds in waves, restarting the job from its checkpoint after each."""
         inboxes = [Inbox(self.warehouse, table) for table in self.feeds]
-        schedules = [
-            arrival_waves(read_table(self.spark, data_dir, table), arrived_at, waves).items()
-            for table, arrived_at in self.feeds.items()
-        ]
+        new_rows = [inbox.undelivered(read_table(self.spark, data_dir, inbox.table)) for inbox in inboxes]
+        self.flooded = self.drops_repeats and any(HotKeys.find(rows, rows.columns[:1]) for rows in new_rows)
+        schedules = [arrival_waves(rows, arrived_at, waves) for rows, arrived_at in zip(new_rows, self.feeds.values())]
         for wave in zip(*schedules, strict=True):
-            for inbox, (drop, rows) in zip(inboxes, wave):
-                inbox.deliver(rows, drop)
+            for inbox, rows in zip(inboxes, wave):
+                inbox.deliver(rows, order=self.arrival_order)
             self.catch_up(*(inbox.stream(**self.source_options) for inbox in inboxes))
         return self.result()
 
