@@ -129,3 +129,20 @@ def test_rows_are_repeated_exactly(splitting_spark):
     times = [1, 19, 20, 21, 100]
     repeated = repeat_rows(splitting_spark.createDataFrame(zip(times), "times long"), "times")
     assert_rows(repeated.groupBy("times").count(), zip(times, times))
+
+
+@pytest.mark.side_by_side
+def test_every_one_of_very_many_hot_keys_is_split(splitting_spark):
+    rows = splitting_spark.range(1200 * 30, numPartitions=4).selectExpr("id % 1200 AS key", "id")
+    hot = HotKeys.find(rows, ["key"])
+    assert len(hot.slices) == 1200 and rows.where(hot.slice_count() < 2).isEmpty()
+    assert spread_join(rows, rows.select("key").distinct(), ["key"], hot=hot).count() == 1200 * 30
+    scanned = Timeline(rows, ["key"], ["id"]).scan(rows, place=Running("sum", "1", "through"))
+    assert scanned.where("place = id DIV 1200 + 1").count() == 1200 * 30
+
+
+def test_slices_grow_with_the_input_rather_than_leave_a_key_whole(splitting_spark, monkeypatch):
+    monkeypatch.setattr("wellfix.operators.skew._ENOUGH_SLICES", 100)
+    rows = splitting_spark.range(30_000).selectExpr("if(id < 10000, -1, id DIV 40) AS key")
+    (slices,) = HotKeys.find(rows, ["key"]).slices.values()
+    assert 10_000 / slices <= 30_000 / 100

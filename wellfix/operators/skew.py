@@ -7,7 +7,8 @@ Which keys are found changes how work is spread, never a result.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,9 +20,8 @@ from wellfix.session import shuffle_partitions
 HOT_KEY_ROWS = "spark.wellfix.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key that is not among the thousand largest holds less than a thousandth of the rows.
-_MAX_HOT_KEYS = 1000
-_MAX_SLICES = 4096
+# Slices are made larger when there would be more of them than this, or than there are partitions.
+_ENOUGH_SLICES = 10_000
 _PROBES_PER_SLICE = 100
 
 
@@ -40,10 +40,16 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> "HotKeys":
-        """Estimate which keys have more than `limit` rows, in one job that reads only the key columns."""
+        """Estimate which keys are too large, in one job that reads only the key columns.
+
+        Every key with more rows than a slice is cut, into as many slices as it needs. A slice has
+        `limit` rows. On very large inputs it grows, but never beyond the rows of an average partition,
+        and that bounds the list of keys.
+        """
         key_hash = f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
         limit = limit or hot_key_rows(rows.sparkSession)
         fraction = min(1.0, _PROBES_PER_SLICE / limit)
+        enough = max(_ENOUGH_SLICES, shuffle_partitions(rows.sparkSession))
         largest = (
             rows.selectExpr(f"{key_hash} AS key_hash")
             .sample(fraction, seed=0)
@@ -51,24 +57,31 @@ class HotKeys:
             .count()
             .where(f"count > {limit * fraction}")
             .orderBy(F.desc("count"))
-            .take(_MAX_HOT_KEYS)
+            .take(enough)
         )
         sizes = {key: probes / fraction for key, probes in largest}
-        slices = {key: min(math.ceil(size / limit), _MAX_SLICES) for key, size in sizes.items()}
-        return cls(key_hash, slices, sum(sizes.values()))
+        # No key beyond the largest can exceed their mean.
+        slice_rows = max(limit, sum(sizes.values()) / enough)
+        slices = {key: math.ceil(size / slice_rows) for key, size in sizes.items() if size > slice_rows}
+        return cls(key_hash, slices, sum(sizes[key] for key in slices))
 
     def __bool__(self) -> bool:
         return bool(self.slices)
 
     def is_hot(self) -> Column:
         """Whether a row has one of these keys."""
-        hashes = ", ".join(f"{key}L" for key in self.slices)
-        return F.expr(f"{self.key_hash} IN ({hashes})" if self else "false")
+        return F.expr(self._is_among(self.slices) if self else "false")
 
     def slice_count(self) -> Column:
-        """Into how many slices a row's key is cut."""
-        entries = ", ".join(f"{key}L, {count}" for key, count in self.slices.items())
-        return F.when(self.is_hot(), F.expr(f"map({entries})[{self.key_hash}]")).otherwise(1)
+        """Into how many slices a row's key is cut. Rounding up to powers of two leaves few sets to look it up in."""
+        by_count = defaultdict(list)
+        for key, count in self.slices.items():
+            by_count[1 << (count - 1).bit_length()].append(key)
+        cases = " ".join(f"WHEN {self._is_among(keys)} THEN {count}" for count, keys in by_count.items())
+        return F.expr(f"CASE {cases} ELSE 1 END" if self else "1")
+
+    def _is_among(self, hashes: Iterable[int]) -> str:
+        return f"{self.key_hash} IN ({', '.join(f'{key}L' for key in hashes)})"
 
     def salt(self, rows: DataFrame) -> Column:
         """A slice for each row that a retried task computes again; exact copies spread out too."""

@@ -14,9 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wellfix.operators.skew import HotKeys
-
-# Bounds the list of cuts in the plan, and with it the broadcast table of slices.
-_MAX_CUTS = 8191
+from wellfix.scratch import durable
 
 Span = Literal["before", "through", "after", "all"]
 
@@ -49,7 +47,8 @@ class Timeline:
     def scan(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add running aggregates to `rows`.
 
-        With hot keys a `_slice` column stays behind, so that a further scan needs no new shuffle.
+        With hot keys the sliced rows are computed and stored once, and their `_slice` stays behind for
+        further scans. `HotKeys` bounds the number of slices, and so the table that is broadcast.
         """
         if not self._hot:
             return rows.withColumns({name: self._within(self._keys, it) for name, it in columns.items()})
@@ -57,11 +56,12 @@ class Timeline:
         parts = [*self._keys, "_slice"]
         if "_slice" not in rows.columns:
             rows = rows.withColumn("_slice", self._slice)
-        local = rows.withColumns({name: self._within(parts, it) for name, it in columns.items()})
-        carried = self._carried(rows, columns)
+        within = F.struct(*(self._within(parts, it).alias(name) for name, it in columns.items()))
+        local = durable(rows.withColumn("_local", within))
+        carried = self._carried(local, columns)
         joined = local.join(F.broadcast(carried), F.struct(*parts) == F.col("_part"), "left")
-        combined = {name: _combine(it, name, f"_carried.{name}") for name, it in columns.items()}
-        return joined.withColumns(combined).drop("_part", "_carried")
+        combined = {name: _combine(it, f"_local.{name}", f"_carried.{name}") for name, it in columns.items()}
+        return joined.withColumns(combined).drop("_local", "_part", "_carried")
 
     def _within(self, parts: Sequence[str], running: Running) -> Column:
         return _aggregate(running, running.value).over(_frame(parts, self._order, running.span))
@@ -87,7 +87,7 @@ class Timeline:
         """The number of cuts at or before a row, found by binary search in a sorted literal."""
         fields = [f"{column} AS c{i}" for i, column in enumerate([self._hot.key_hash, *self._order])]
         position = F.expr(f"struct({', '.join(fields)})")
-        wanted = min(2 * sum(self._hot.slices.values()), _MAX_CUTS)
+        wanted = 2 * sum(self._hot.slices.values())
         drawn = (
             probe.where(self._hot.is_hot())
             .select(position.alias("cut"))
