@@ -2,11 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward import TWO_COUNTIES
 from tests.support import assert_rows
-from wellfix.operators import counties
+from wellfix.operators import consensus, counties
 from wellfix.operators.clusters import chained_clusters, dense_clusters
 from wellfix.operators.components import connected_components
 from wellfix.operators.consensus import geometric_medians
@@ -181,3 +182,35 @@ def test_points_on_a_border_belong_to_the_county_with_the_smaller_code(spark, mo
     outlines = spark.createDataFrame(TWO_COUNTIES, SCHEMAS["counties"])
     located = counties.with_located_county(as_wells(spark, expected), outlines)
     assert {tuple(row.geom): row.located_county for row in located.collect()} == expected
+
+
+class CountingGrid(SiteGrid):
+    deepest_opened = 0
+
+    def _open(self, frontier, level):
+        self.deepest_opened = max(self.deepest_opened, level)
+        return super()._open(frontier, level)
+
+
+@pytest.mark.side_by_side
+def test_a_crowd_adds_no_levels_for_distant_queries(spark):
+    random = np.random.default_rng(0)
+    field = random.uniform([-99, 35], [-98, 36], (400, 2)).tolist()
+    crowd = random.normal([-90, 40], 3e-8, (100, 2)).tolist()
+    queries = as_wells(spark, field[:20])
+    plain, crowded = (CountingGrid(as_wells(spark, places)) for places in (field, field + crowd))
+    assert_rows(crowded.nearest(queries, 3), plain.nearest(queries, 3).collect())
+    assert crowded.deepest_opened == plain.deepest_opened < crowded._depth - 5
+
+
+def test_a_well_whose_median_cannot_be_proven_fails_nothing(spark, monkeypatch, caplog):
+    improved = consensus._improved
+
+    def without_a_bound_for_one(evidence):
+        return improved(evidence).withColumn("bound", F.expr("if(uwi_10 = 'slow', 0d, bound)"))
+
+    monkeypatch.setattr(consensus, "_improved", without_a_bound_for_one)
+    rows = [(well, (lon, 0.0), (0.0, 0.0)) for well in ("slow", "quick") for lon in (0.0, 0.001, 0.003)]
+    medians = geometric_medians(spark.createDataFrame(rows, f"uwi_10 string, geom {POINT}, center {POINT}"))
+    assert_rows(medians.select("uwi_10", "lon"), [("slow", 0.001), ("quick", 0.001)], 1e-5)
+    assert "1 wells could not be proven" in caplog.text

@@ -1,5 +1,6 @@
 """Settling on one place for a well when its reports differ."""
 
+import logging
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,7 +20,7 @@ from wellfix.vendors import PRECEDENCE, VENDORS, vendor_pairs
 _TIE_M = 0.001
 # A median is accepted once its summed distance is proven this close to the least possible.
 _ACCEPTED_SHARE, _ACCEPTED_M = 8e-4, 0.04
-_MAX_PASSES = 20
+_log = logging.getLogger(__name__)
 
 
 def golden_records(silver: DataFrame, texts: Sequence[str] = ()) -> DataFrame:
@@ -121,19 +122,29 @@ def geometric_medians(evidence: DataFrame) -> DataFrame:
 
     `evidence` has `uwi_10`, a point `geom`, and the well's first guess `center` at most some tens of
     kilometres away. Returns `uwi_10`, `evidence_points`, `lon`, `lat` and `total_m`.
+
+    A well is worked on for as long as each pass narrows its gap to the bound by a tenth. One that
+    stalls keeps the place it has reached and is logged, so it neither fails nor holds up the others.
     """
-    evidence = durable(evidence.select("uwi_10", "geom", "center"))
+    evidence = durable(evidence.selectExpr("uwi_10", "geom", "center", "double('Infinity') AS gap"))
     hot, settled = HotKeys.find(evidence, ["uwi_10"]), []
-    is_proven = f"total_m <= bound * {1 + _ACCEPTED_SHARE}d + {_ACCEPTED_M}d"
-    for _ in range(_MAX_PASSES):
+    wells_in = evidence.select("uwi_10").distinct().count()
+    is_proven = F.expr(f"(total_m <= bound * {1 + _ACCEPTED_SHARE}d + {_ACCEPTED_M}d) IS TRUE")
+    goes_on = ~is_proven & F.expr("(total_m - bound < 0.9d * gap) IS TRUE")
+    while True:
         recentered = spread_join(evidence.drop("center"), durable(_improved(evidence)), ["uwi_10"], hot=hot)
         total = F.sum(geodesic_m("center", "geom")).alias("total_m")
         wells = durable(
-            recentered.groupBy("uwi_10", "center", "bound").agg(total, F.expr("count(*) AS evidence_points"))
+            recentered.groupBy("uwi_10", "center", "bound", "gap").agg(total, F.expr("count(*) AS evidence_points"))
         )
-        settled.append(wells.where(is_proven))
-        unproven = wells.where(f"({is_proven}) IS NOT TRUE").select("uwi_10", "center")
-        if unproven.isEmpty():
+        wells_out, proven, unfinished = wells.agg(F.count("*"), F.count_if(is_proven), F.count_if(goes_on)).first()
+        if wells_out != wells_in:
+            raise RuntimeError(f"{wells_in} wells went into a pass, but {wells_out} came out.")
+        if stalled := wells_out - proven - unfinished:
+            _log.warning("The medians of %d wells could not be proven close to the best.", stalled)
+        settled.append(wells.where(~goes_on))
+        if not unfinished:
             return union_all(settled).select("uwi_10", "evidence_points", "center.lon", "center.lat", "total_m")
-        evidence = durable(spread_join(evidence.drop("center"), unproven, ["uwi_10"], hot=hot))
-    raise RuntimeError(f"Some geometric medians were not found in {_MAX_PASSES} passes.")
+        remaining = wells.where(goes_on).selectExpr("uwi_10", "center", "total_m - bound AS gap")
+        evidence = durable(spread_join(evidence.drop("center", "gap"), remaining, ["uwi_10"], hot=hot))
+        wells_in = unfinished

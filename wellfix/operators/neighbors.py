@@ -1,16 +1,17 @@
 """Exact searches for nearby points, as equi-joins on grid cells.
 
 Rows with the same coordinates are first collapsed into one site. Sites are put into cubes of
-Earth-centred space, where neither the poles nor the antimeridian are special. If some cube holds
-more than a few sites, all are divided again, and a search joins its way down these levels. At each
-level it drops the cells that cannot matter and takes whole those that it need not look into. So no
-join ever pairs up all sites of a crowded cell, and no candidate is left out.
+Earth-centred space, where neither the poles nor the antimeridian are special. A cube that holds more
+than a few sites is divided again, and the parts of any other cube are its sites. A search joins its
+way down these levels. At each it drops the cells that cannot matter, takes whole those that it need
+not look into, and retires the queries that have reached sites. So no join ever pairs up all sites of
+a crowded cell, a crowd costs only the queries near it, and no candidate is left out.
 
 A site is a struct of `lon`, `lat`, `x`, `y` and `z`. All points must be in range.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,6 +58,21 @@ def _furthest_corner(site: str) -> str:
     return _length(f"greatest({site}.# - box.low_#, box.high_# - {site}.#)")
 
 
+def _as_parts(sites: DataFrame) -> DataFrame:
+    """Sites that have the `level` and `cell` of their leaves, in the form of cells one level below."""
+    box = ", ".join(f"site.{axis} AS low_{axis}, site.{axis} AS high_{axis}" for axis in _AXES)
+    return sites.withColumnRenamed("cell", "parent").selectExpr(
+        "level + 1 AS level",
+        "parent",
+        "xxhash64(parent, site.lon, site.lat) AS cell",
+        "site",
+        f"struct({box}) AS box",
+        "1L AS sites",
+        "weight",
+        f"{_SLACK_M}d AS extent",
+    )
+
+
 _TO_SITE = _length("query.# - site.#")
 _TO_BOX = _length("greatest(box.low_# - query.#, query.# - box.high_#, 0d)")
 
@@ -73,8 +89,8 @@ class SiteGrid:
         self._by, self._radius = list(by), radius_m
         self._top = _WORLD_M if radius_m is None else 8 * (float(radius_m) + _SLACK_M)
         self._sites = durable(_sites(rows, by, "site"))
-        self._depth = self._find_depth()
-        self._cells = staged(self._summarize()) if self._depth else None
+        self._depth, self._passes = 0, []
+        self._parts = self._divide()
 
     def within(self, queries: DataFrame | None = None, whole_if: str = "false") -> DataFrame:
         """Every site within the radius of each query's `geom`, or of each of the grid's own sites.
@@ -83,15 +99,8 @@ class SiteGrid:
         weight of all. The condition may use the cell's `weight` and upper bounds on three distances:
         `to_site` and `to_all` from the query, and `extent` from that site to the cell's others.
         """
-        frontier, found = self._surrounding_cells(queries), []
-        for level in range(1, self._depth + 1):
-            bounds = {"to_site": F.expr(_arc(_TO_SITE)), "to_all": F.expr(_arc(_furthest_corner("query")))}
-            opened = self._open(frontier, level).withColumns(bounds)
-            settled = f"sites = 1 OR ({whole_if}) AS settled"
-            cells = durable(opened.selectExpr(*frontier.columns, "site", "weight", settled))
-            found.append(cells.where("settled"))
-            frontier = cells.where("NOT settled").select(*frontier.columns)
-        return self._measure([*found, self._open_leaves(frontier)])
+        bounds = {"to_site": F.expr(_arc(_TO_SITE)), "to_all": F.expr(_arc(_furthest_corner("query")))}
+        return self._descend(self._surrounding_cells(queries), lambda parts: parts.withColumns(bounds), whole_if)
 
     def count_within(self, queries: DataFrame | None = None) -> DataFrame:
         """For each `place` that has any, the number of rows within the radius, as `weight`."""
@@ -108,14 +117,17 @@ class SiteGrid:
         # Over thousands of kilometres a chord says too little about the geodesic to tell cells apart.
         exact = F.when(F.expr(f"{_arc(_TO_SITE)} - {_TO_SITE} > extent + 1d"), geodesic_m("query", "site"))
         to_all = f"least({_arc(_furthest_corner('query'))}, exact + extent + {_SLACK_M}d)"
-        tightened = F.least("reach", F.expr(f"min(if(weight >= {count}, {to_all}, NULL))").over(of_query))
-        for level in range(1, self._depth + 1):
-            cells = self._open(frontier, level).withColumn("exact", exact).withColumn("reach", tightened)
-            in_reach = f"greatest({_TO_BOX}, exact - extent) <= reach"
-            frontier = durable(cells.where(in_reach).select(*frontier.columns))
+        rows_so_far = F.sum("weight").over(of_query.orderBy("to_all"))
+        tightened = F.least("reach", F.expr(f"min(if(rows_so_far >= {count}, to_all, NULL))").over(of_query))
+
+        def narrow(parts: DataFrame) -> DataFrame:
+            bounded = parts.withColumn("exact", exact).withColumn("to_all", F.expr(to_all))
+            counted = bounded.withColumn("rows_so_far", rows_so_far).withColumn("reach", tightened)
+            return counted.where(f"greatest({_TO_BOX}, exact - extent) <= reach")
+
         of_place = Window.partitionBy(*self._by, "place")
         nearer = F.sum("weight").over(of_place) - F.sum("weight").over(of_place.orderBy(F.desc("distance_m")))
-        ranked = self._measure([self._open_leaves(frontier)]).withColumn("_nearer", nearer)
+        ranked = self._descend(frontier, narrow).withColumn("_nearer", nearer)
         return ranked.where(f"_nearer < {count}").drop("_nearer")
 
     def diameters(self) -> DataFrame:
@@ -123,22 +135,30 @@ class SiteGrid:
 
         Pairs of cells are divided only while they could hold a pair that beats the best one found.
         """
-        pairs = self._sites.select(*self._by, self._cell("site", 0).alias("cell_a")).distinct()
-        pairs = pairs.withColumn("cell_b", F.col("cell_a"))
-        for level in range(1, self._depth + 1):
-            parts = self._level(level).selectExpr("parent", "struct(site.lon, site.lat, cell, extent) AS part")
-            measured = durable(self._pair_parts(pairs, parts))
-            best = measured.groupBy(*self._by).agg(F.max("distance_m").alias("best"))
+        top = F.expr("struct(0d AS lon, 0d AS lat, cell, 0d AS extent, 0L AS sites)")
+        pairs = self._sites.select(*self._by, self._cell("site", 0).alias("cell")).distinct()
+        pairs, bests = pairs.select(*self._by, top.alias("a"), top.alias("b")), []
+        for level in range(1, self._depth + 2):
+            measured = self._pair_parts(pairs, level)
+            measured = durable(measured) if level <= self._depth else measured
+            bests.append(measured.groupBy(*self._by).agg(F.max("distance_m").alias("best")))
+            if level > self._depth:
+                break
             promising = f"coalesce(distance_m, {LONGEST_GEODESIC_M}d) + a.extent + b.extent >= best"
-            pairs = spread_join(measured, best, self._by).where(promising)
-            pairs = durable(pairs.selectExpr(*self._by, "a.cell AS cell_a", "b.cell AS cell_b"))
-        sites = self._sites.select(self._cell("site", self._depth).alias("parent"), F.col("site").alias("part"))
-        return self._pair_parts(pairs, sites).groupBy(*self._by).agg(F.max("distance_m").alias("diameter_m"))
-
-    def _pair_parts(self, pairs: DataFrame, parts: DataFrame) -> DataFrame:
-        """Replace each pair of cells by the pairs `a`, `b` of their few parts, with their distances."""
-        joined = pairs.join(parts.toDF("cell_a", "a"), "cell_a").join(parts.toDF("cell_b", "b"), "cell_b")
-        return with_distances(joined.where("cell_a != cell_b OR a <= b"), distance_m=("a", "b"))
+            pairs = spread_join(measured.where("a.sites + b.sites > 2"), bests[-1], self._by).where(promising)
+            pairs = durable(pairs.select(*self._by, "a", "b"))
+            if pairs.isEmpty():
+                break
+        return union_all(bests).groupBy(*self._by).agg(F.max("best").alias("diameter_m"))
+
+    def _pair_parts(self, pairs: DataFrame, level: int) -> DataFrame:
+        """Replace each pair `a`, `b` by the pairs of their few parts, with their distances. A site stays as it is."""
+        parts = self._level(level).selectExpr("parent", "struct(site.lon, site.lat, cell, extent, sites) AS part")
+        pairs = pairs.withColumn("is_one_cell", F.expr("a.cell = b.cell"))
+        for end in "ab":
+            opened = pairs.withColumn("parent", F.col(f"{end}.cell")).join(parts, "parent", "left")
+            pairs = opened.withColumn(end, F.coalesce("part", end)).drop("parent", "part")
+        return with_distances(pairs.where("NOT is_one_cell OR a <= b"), distance_m=("a", "b"))
 
     def _cell(self, site: str, level: int | str) -> Column:
         size = f"({self._top}d / pow({_DIVISIONS}, {level}))"
@@ -147,39 +167,58 @@ class SiteGrid:
     def _cell_at(self, indices: Sequence[str], level: int | str) -> Column:
         return F.expr(f"xxhash64({', '.join([str(level), *self._by, *indices])})")
 
-    def _find_depth(self) -> int:
-        """The first level without a crowded cell. Each pass tries as many levels as even crowding would need."""
-        levels = range(1)
-        while True:
-            at_levels = self._sites.withColumn("level", F.explode(F.lit(list(levels))))
-            sizes = at_levels.groupBy("level", self._cell("site", "level")).count()
-            crowded = sizes.where(f"count > {_LEAF_SITES}").selectExpr("max(struct(level, count AS sites))").first()[0]
-            depth = levels.start if crowded is None else crowded.level + 1
-            if depth in levels or self._top / _DIVISIONS**depth < _SMALLEST_CELL_M:
-                return depth
-            levels = range(depth, depth + 1 + math.ceil(math.log(crowded.sites / _LEAF_SITES, _DIVISIONS**2)))
-
-    def _summarize(self) -> DataFrame:
-        """Each cell below the top with its `parent`, its bounding `box`, and its most central `site`."""
+    def _divide(self) -> DataFrame:
+        """The parts of every cell, by `parent` and `level`: smaller cells if it is crowded, and else its sites.
+
+        A pass takes only the sites that are still crowded. It tries as many levels as even crowding
+        would need, or more if the sites are so few that this costs no more than one level of all.
+        """
+        in_top_cells = self._sites.selectExpr("*", "0 AS level").withColumn("cell", self._cell("site", 0))
+        sizes = in_top_cells.groupBy("cell").agg(F.expr("count(*) AS sites"))
+        census = F.expr("max(sites)"), F.expr(f"sum(if(sites > {_LEAF_SITES}, sites, 0))"), F.expr("sum(sites)")
+        largest, crowded, total = sizes.agg(*census).first()
+        if not crowded:
+            return _as_parts(in_top_cells)
+
+        deepest = math.ceil(math.log(self._top / _SMALLEST_CELL_M, _DIVISIONS))
+        sites, parts = self._sites, []
+        if crowded < total:
+            placed = durable(spread_join(in_top_cells, sizes, ["cell"]))
+            parts.append(_as_parts(placed.where(f"sites <= {_LEAF_SITES}")))
+            sites = placed.where(f"sites > {_LEAF_SITES}").select(*sites.columns)
+        while crowded:
+            needed = 1 + math.ceil(math.log(largest / _LEAF_SITES, _DIVISIONS**2))
+            first, self._depth = self._depth + 1, min(self._depth + max(needed, total // crowded), deepest)
+            self._passes.append((first, self._depth))
+            at_levels = sites.withColumn("level", F.expr(f"explode(sequence({first}, {self._depth}))"))
+            at_levels = at_levels.withColumn("cell", self._cell("site", "level"))
+            cells = staged(self._summarize(at_levels))
+            is_leaf = f"sites <= {_LEAF_SITES} OR level = {deepest}"
+            ends = cells.selectExpr("*", f"{is_leaf} AS is_leaf").where(f"is_leaf OR level = {self._depth}")
+            largest, crowded, _ = ends.where("NOT is_leaf").agg(*census).first()
+            placed = spread_join(at_levels, ends.where("sites > 1").select("cell", "is_leaf"), ["cell"])
+            placed = durable(placed) if crowded else placed
+            parts += [cells, _as_parts(placed.where("is_leaf"))]
+            sites = placed.where("NOT is_leaf").select(*sites.columns)
+        return staged(union_all(parts))
+
+    def _summarize(self, at_levels: DataFrame) -> DataFrame:
+        """Each cell that has a crowded `parent`, with its bounding `box` and its most central `site`."""
         size = f"({self._top}d / pow({_DIVISIONS}, level))"
         off_centre = _length(f"site.# % {size} - {size} / 2")
         box = ", ".join(f"min(site.{axis}) AS low_{axis}, max(site.{axis}) AS high_{axis}" for axis in _AXES)
-        cells = (
-            self._sites.withColumn("level", F.expr(f"explode(sequence(1, {self._depth}))"))
-            .groupBy(
-                "level", self._cell("site", "level - 1").alias("parent"), self._cell("site", "level").alias("cell")
-            )
-            .agg(
-                F.expr(f"min(struct({off_centre}, site)).site AS site"),
-                F.expr(f"struct({box}) AS box"),
-                F.expr("count(*) AS sites"),
-                F.expr("sum(weight) AS weight"),
-            )
+        cells = at_levels.groupBy("level", self._cell("site", "level - 1").alias("parent"), "cell").agg(
+            F.expr(f"min(struct({off_centre}, site)).site AS site"),
+            F.expr(f"struct({box}) AS box"),
+            F.expr("count(*) AS sites"),
+            F.expr("sum(weight) AS weight"),
         )
-        return cells.withColumn("extent", F.expr(_arc(_furthest_corner("site"))))
+        needed = cells.withColumn("siblings", F.expr("sum(sites) OVER (PARTITION BY parent)"))
+        needed = needed.where(f"siblings > {_LEAF_SITES}").drop("siblings")
+        return needed.withColumn("extent", F.expr(_arc(_furthest_corner("site"))))
 
     def _level(self, level: int) -> DataFrame:
-        return self._cells.where(f"level = {level}").drop("level")
+        return self._parts.where(f"level = {level}").drop("level")
 
     def _query_sites(self, queries: DataFrame | None) -> DataFrame:
         if queries is None:
@@ -197,26 +236,40 @@ class SiteGrid:
 
     def _bounded_by_own_cells(self, queries: DataFrame, count: int) -> DataFrame:
         """Each query at the top cell, with a `reach` that spans the smallest cell around it with enough rows."""
-        sites = self._query_sites(queries)
-        if self._depth:
-            at_levels = sites.withColumn("level", F.expr(f"explode(sequence(1, {self._depth}))"))
-            own = at_levels.select(*sites.columns, self._cell("query", "level").alias("cell"))
-            filled = self._cells.where(f"weight >= {count}").select("cell", "box")
-            spanned = f"min(if(box IS NULL, double('Infinity'), {_arc(_furthest_corner('query'))})) AS reach"
-            bounded = durable(spread_join(own, filled, ["cell"], "left").groupBy(*sites.columns).agg(F.expr(spanned)))
-        else:
-            bounded = sites.withColumn("reach", F.lit(float("inf")))
-        return bounded.withColumn("cell", self._cell("query", 0))
+        waiting, bounded = self._query_sites(queries).withColumn("reach", F.lit(math.inf)), []
+        spanned = F.expr(f"min(least(reach, {_arc(_furthest_corner('query'))})) AS reach")
+        for first, last in self._passes:
+            own = waiting.withColumn("level", F.expr(f"explode(sequence({first}, {last}))"))
+            own = own.withColumn("cell", self._cell("query", "level"))
+            filled = self._parts.where(f"level BETWEEN {first} AND {last} AND sites > 1 AND weight >= {count}")
+            joined = spread_join(own, filled.select("cell", "box", "sites"), ["cell"], "left")
+            in_crowd = F.expr(f"any(level = {last} AND sites > {_LEAF_SITES}) IS TRUE AS in_crowd")
+            narrowed = durable(joined.groupBy(*self._by, "query").agg(spanned, in_crowd))
+            bounded.append(narrowed.where("NOT in_crowd").drop("in_crowd"))
+            waiting = narrowed.where("in_crowd").drop("in_crowd")
+            if last == self._depth or waiting.isEmpty():
+                break
+        return union_all([*bounded, waiting]).withColumn("cell", self._cell("query", 0))
+
+    def _descend(
+        self, frontier: DataFrame, narrow: Callable[[DataFrame], DataFrame], whole_if: str = "false"
+    ) -> DataFrame:
+        """Open each query's cells level by level, until only sites and cells that are taken whole are left."""
+        found, columns = [], frontier.columns
+        for level in range(1, self._depth + 1):
+            settled = f"sites = 1 OR ({whole_if}) AS settled"
+            parts = durable(narrow(self._open(frontier, level)).selectExpr(*columns, "site", "weight", settled))
+            found.append(parts.where("settled"))
+            frontier = parts.where("NOT settled").select(*columns)
+            if frontier.isEmpty():
+                return self._measure(found)
+        return self._measure([*found, self._open(frontier, self._depth + 1)])
 
     def _open(self, frontier: DataFrame, level: int) -> DataFrame:
         """Replace each query's cells by those of their parts that are in its reach."""
         parts = spread_join(frontier.withColumnRenamed("cell", "parent"), self._level(level), ["parent"])
         return parts.where(f"{_TO_BOX} <= reach")
 
-    def _open_leaves(self, frontier: DataFrame) -> DataFrame:
-        sites = self._sites.select(self._cell("site", self._depth).alias("cell"), "site", "weight")
-        return spread_join(frontier, sites, ["cell"]).where(f"{_TO_SITE} <= reach")
-
     def _measure(self, candidates: Sequence[DataFrame]) -> DataFrame:
         columns = [*self._by, "struct(query.lon, query.lat) AS place", "struct(site.lon, site.lat) AS found", "weight"]
         pairs = union_all(part.selectExpr(*columns) for part in candidates)
@@ -234,8 +287,11 @@ def pairs_between(left: DataFrame, right: DataFrame, radius_m: float, by: Sequen
 
 def pairs_among(rows: DataFrame, identifier: str, radius_m: float, by: Sequence[str] = ()) -> DataFrame:
     """Like `pairs_between` within one table: each pair once, with the smaller `identifier` as `a`."""
-    close = SiteGrid(rows, radius_m, by).within().where("place != found OR weight > 1")
-    return _rows_at(close, rows, rows, by).where(f"a.{identifier} < b.{identifier}")
+    close = SiteGrid(rows, radius_m, by).within().where("place < found OR place = found AND weight > 1")
+    is_ordered, is_reversed = (f"a.{identifier} {sign} b.{identifier}" for sign in "<>")
+    is_apart = "a.geom.lon != b.geom.lon OR a.geom.lat != b.geom.lat"
+    pairs = _rows_at(close, rows, rows, by).where(f"{is_ordered} OR {is_reversed} AND ({is_apart})")
+    return pairs.withColumns({"a": F.expr(f"if({is_ordered}, a, b)"), "b": F.expr(f"if({is_ordered}, b, a)")})
 
 
 def _rows_at(close: DataFrame, left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:

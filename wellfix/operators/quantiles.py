@@ -15,11 +15,13 @@ def exact_percentiles(
     value: str,
     percentiles: Mapping[str, float],
     counts: Mapping[str, str] | None = None,
+    interpolate: bool = True,
 ) -> DataFrame:
     """One row per group, with percentiles of its non-null values and counts of its rows.
 
     `percentiles` maps a column name to a fraction p; the result is interpolated at position
-    p * (n - 1). `counts` maps a column name to a SQL condition and includes rows without a value.
+    p * (n - 1), or is else the value just below it. `counts` maps a column name to a SQL condition and
+    includes rows without a value.
 
     Spark's own `percentile` keeps all values of a group in one task's memory. This ranks the
     distinct values with a running sum that splits large groups, and picks the two that it needs.
@@ -38,5 +40,6 @@ def exact_percentiles(
     for name, fraction in percentiles.items():
         position = f"{float(fraction)}d * (_size - 1)"
         below, above = value_at(f"floor({position})"), value_at(f"ceil({position})")
-        results.append(f"{below} + ({above} - {below}) * max({position} - floor({position})) AS {name}")
+        between = f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+        results.append(f"{between if interpolate else below} AS {name}")
     return ranked.groupBy(*keys).agg(*map(F.expr, results))

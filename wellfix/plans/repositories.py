@@ -11,6 +11,8 @@ from wellfix.operators.compare import AGREEMENT_M, side_by_side
 from wellfix.operators.documents import DOCUMENT_KEY, latest_documents
 from wellfix.operators.geometry import with_distances
 from wellfix.operators.neighbors import SiteGrid
+from wellfix.operators.quantiles import exact_percentiles
+from wellfix.operators.shaping import stack
 from wellfix.operators.skew import spread_join
 from wellfix.plans.inputs import read_silver
 from wellfix.scratch import durable
@@ -18,6 +20,8 @@ from wellfix.sources.dataset import read_table
 from wellfix.vendors import VENDORS
 
 _METRES_PER_FOOT = 0.3048
+# The township and range in a whole land description such as T12N R7W S31.
+_TOWNSHIP = r"\AT[0-9]+[NS] R[0-9]+[EW](?= S[0-9]+\z)"
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -46,8 +50,10 @@ def cross_repo_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(in_range("geom")).alias("points"),
         F.expr("max(struct(app_row_changed, doc_id)).doc_id AS freshest_doc_id"),
     )
-    diameters = SiteGrid(documents.where(in_range("geom")), by=["uwi_10"]).diameters()
-    return wells.where("repos >= 2").join(diameters, "uwi_10", "left").selectExpr(
+    shared = durable(wells.where("repos >= 2"))
+    copies = spread_join(documents.where(in_range("geom")), shared.where("points >= 2"), ["uwi_10"], "semi")
+    diameters = SiteGrid(copies, by=["uwi_10"]).diameters()
+    return shared.join(diameters, "uwi_10", "left").selectExpr(
         "uwi_10",
         "repos",
         "copies",
@@ -67,3 +73,34 @@ def bottom_hole_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         *DOCUMENT_KEY, geodesic_m("geom", "bottom").alias("reach_m"), F.expr(f"td * {_METRES_PER_FOOT}d AS td_m")
     )
     return reaches.withColumn("impossible", F.expr("reach_m > td_m"))
+
+
+def township_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place the documents without a usable point at their township's centre, and measure the others' distance from it.
+
+    Township numbers recur from region to region, so one is known by its state and county too. Its centre
+    is the median longitude and latitude of its wells, which single wrong points do not move.
+    """
+    described = _documents(spark, data_dir, "congress", "state", "county").select(
+        *DOCUMENT_KEY,
+        F.regexp_substr(tidy("congress"), F.lit(_TOWNSHIP)).alias("township"),
+        *(tidy(name).alias(name) for name in ("state", "county")),
+        F.when(in_range("geom"), F.expr("struct(geom.lon, geom.lat)")).alias("geom"),
+    )
+    documents, group = durable(described), ["state", "county", "township"]
+    axes = stack(["'lon', geom.lon", "'lat', geom.lat"], "axis", "degrees")
+    coordinates = documents.dropna(subset=[*group, "geom"]).selectExpr(*group, axes)
+    medians = exact_percentiles(
+        coordinates, [*group, "axis"], "degrees", {"median": 0.5}, {"support": "true"}, interpolate=False
+    )
+    center = ", ".join(f"max(if(axis = '{axis}', median, NULL)) AS {axis}" for axis in ("lon", "lat"))
+    centers = medians.groupBy(*group).agg(F.expr(f"struct({center}) AS center"), F.max("support").alias("support"))
+    return with_distances(spread_join(documents, centers, group, "left"), offset_m=("geom", "center")).selectExpr(
+        *DOCUMENT_KEY,
+        "township",
+        "CASE WHEN geom IS NOT NULL THEN 'reported' WHEN center IS NOT NULL THEN 'township' ELSE 'none' END AS origin",
+        "coalesce(geom.lon, center.lon) AS lon",
+        "coalesce(geom.lat, center.lat) AS lat",
+        "coalesce(support, 0) AS support",
+        "offset_m",
+    )
