@@ -254,3 +254,10 @@ def test_planted_errors_score_above_every_sound_single_vendor_well(spark, tmp_pa
     }
     assert set(scores) == set(alone)
     assert all((0.5 < score <= 1) if i in errors else (0 <= score < 0.1) for i, score in scores.items())
+
+
+@pytest.mark.side_by_side
+def test_every_single_vendor_well_is_scored_whatever_its_number(spark, tables):
+    vendors = Counter(row["uwi_10"] for row in stated(tables("sf0.01"), "chosen_records") if row["uwi_10"] is not None)
+    scored = anomalies.location_anomaly_scores(spark, tables("sf0.01")).where("anomaly_score BETWEEN 0 AND 1")
+    assert_rows(scored.select("uwi_10"), [(well,) for well, count in vendors.items() if count == 1])

@@ -6,7 +6,7 @@ from datetime import datetime
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from wellfix.functions import identifiers, text
+from wellfix.functions import identifiers, names, text
 from wellfix.functions.points import make_point, to_wkt
 from wellfix.operators.geometry import with_parsed_point
 
@@ -36,7 +36,13 @@ def test_sentinels_become_null(spark):
 def test_tidying_touches_only_spaces_and_case(spark):
     check(spark, text.tidy("v"), {" a  é ": "A  É", "\ta": "\tA", "  ": None})
     check(spark, text.squeezed("v"), {" a   b ": "A B", "": None})
-    check(spark, text.first_word("v"), {' "Óré, Inc': "ÓRÉ", "--": None})
+
+
+def test_names_lose_only_what_vendors_vary(spark):
+    companies = {' "Óré, Inc': "ÓRÉ", "--": None, "Alder Creek O&G LP": "ALDER CREEK", "Oil Co": "OIL"}
+    check(spark, names.company_name("v"), companies | {"Alder Creek Oil & Gas, Inc.": "ALDER CREEK", None: None})
+    leases = {"North Creek UT #2h ": "NORTH CREEK", "NORTH RIDGE UNIT": "NORTH RIDGE", "SECTION 12": "SECTION 12"}
+    check(spark, names.lease_name("v", "'02H'"), leases | {"2H": "2H", "": None, None: None})
 
 
 def test_folder_names_are_distinct_and_harmless(spark):

@@ -70,11 +70,6 @@ def folder_name(text: str) -> Column:
     return F.expr(f"if({plain}, {text}, concat({readable}, '-', md5({text})))")
 
 
-def first_word(text: str) -> Column:
-    """The first run of letters and digits, in upper case. Vendors differ mostly in what they add after it."""
-    return F.expr(rf"upper(regexp_substr({text}, r'[\p{{L}}\p{{M}}\p{{N}}]+'))")
-
-
 def likeness(a: str, b: str) -> Column:
     """1 for equal texts, 0.5 for texts a typing error apart, -1 for others and 0 if either is null."""
     return F.when(F.expr(f"{a} != {b} AND levenshtein({a}, {b}, 2) >= 0"), 0.5).otherwise(sameness(a, b))

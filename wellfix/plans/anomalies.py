@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellfix.functions.identifiers import county_code, is_proper
+from wellfix.functions.identifiers import is_proper
+from wellfix.functions.names import company_name, lease_name
 from wellfix.functions.points import is_usable
-from wellfix.functions.text import first_word, squeezed
-from wellfix.operators.compare import AGREEMENT_M, side_by_side, with_vendor_distances
+from wellfix.functions.text import squeezed
+from wellfix.operators.compare import AGREEMENT_M, located_by_at_least, side_by_side, with_vendor_distances
 from wellfix.operators.counties import with_located_county, with_numbered_county
 from wellfix.operators.neighbors import SiteGrid, with_place
 from wellfix.operators.shaping import computed_once, stack
@@ -29,28 +30,34 @@ _TILE_DEGREES = 0.02
 _SURPRISE_AT_HALF = 3
 
 
-def _single_and_confirmed_wells(silver: DataFrame) -> DataFrame:
-    """The wells that one vendor locates, and those on whose usable point two vendors agree (`is_confirmed`)."""
-    wells = side_by_side(silver.where(is_proper("uwi_10")), "county", "operator", "well_name")
+def _single_and_confirmed_wells(silver: DataFrame, counties: DataFrame) -> DataFrame:
+    """The wells that one vendor locates, and those on whose usable point two vendors agree (`is_confirmed`).
+
+    A malformed number names no county, so such a well's lease is looked for in the county of its record.
+    """
+    wells = side_by_side(silver.where("uwi_10 IS NOT NULL"), "county", "operator", "well_name", "well_number")
     cases = []
     for vendor in PRECEDENCE:
         nearest = f"least({', '.join(distances_from(vendor))})"
         alone = " AND ".join(f"{other.name} IS NULL" for other in PRECEDENCE if other is not vendor)
         picked = f"struct('{vendor.code}' AS vendor, {vendor.name} AS record, NOT ({alone}) AS is_confirmed)"
         cases.append(f"WHEN {nearest} <= {AGREEMENT_M} OR {alone} THEN {picked}")
-    records = with_vendor_distances(wells).selectExpr("uwi_10", f"CASE {' '.join(cases)} END AS picked")
-    name, operator = first_word("record.well_name"), first_word("record.operator")
-    described = records.selectExpr("uwi_10", "inline(array(picked))").withColumns(
+    measured = with_vendor_distances(located_by_at_least(wells, 1))
+    records = measured.selectExpr("uwi_10", f"CASE {' '.join(cases)} END AS picked")
+    described = with_numbered_county(records.selectExpr("uwi_10", "inline(array(picked))"), counties).withColumns(
         {
             "lon": F.col("record.lon"),
             "lat": F.col("record.lat"),
             "geom": F.when(is_usable("record"), F.expr("struct(record.lon, record.lat)")),
             "county": squeezed("record.county"),
-            "operator": operator,
-            "lease": F.when(name.isNotNull(), F.concat_ws("/", county_code("uwi_10"), operator, name)),
+            "county_name": F.when(is_proper("uwi_10"), F.col("county_name")),
+            "operator": company_name("record.operator"),
+            "lease": lease_name("record.well_name", "record.well_number"),
         }
     )
-    return computed_once(described.drop("record"), "geom").where("NOT is_confirmed OR geom IS NOT NULL")
+    lease = F.expr("concat(concat_ws('/', coalesce(county_name, county), operator), '/', lease)")
+    described = described.withColumn("lease", lease).drop("record")
+    return computed_once(described, "geom").where("NOT is_confirmed OR geom IS NOT NULL")
 
 
 def _neighborhoods(wells: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def location_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     for a point that cannot be a well at all.
     """
     counties = read_table(spark, data_dir, "counties")
-    wells = with_numbered_county(_single_and_confirmed_wells(read_silver(spark, data_dir)), counties)
+    wells = _single_and_confirmed_wells(read_silver(spark, data_dir), counties)
     tile = F.expr(f"struct(floor(geom.lon / {_TILE_DEGREES}d) AS x, floor(geom.lat / {_TILE_DEGREES}d) AS y)")
     placed = durable(with_place(with_located_county(wells, counties)).withColumn("tile", tile))
     signals = durable(_with_signals(placed))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.identifiers import is_proper, number_on_lease, repaired_number
+from wellfix.functions.names import company_name, lease_name
 from wellfix.functions.points import is_usable, make_point
-from wellfix.functions.text import first_word, matches, squeezed, tidy
+from wellfix.functions.text import matches, squeezed, tidy
 from wellfix.operators.compare import side_by_side
 from wellfix.operators.components import connected_components, with_component, with_component_totals
 from wellfix.operators.documents import cleaned
@@ -55,8 +56,8 @@ def _mentions(records: DataFrame, *identifiers: str) -> DataFrame:
         numbers.alias("numbers"),
         F.when(is_usable("geom"), F.col("geom")).alias("geom"),
         squeezed("county").alias("county"),
-        first_word("well_name").alias("lease"),
-        first_word("operator").alias("operator"),
+        lease_name("well_name", "well_number").alias("lease"),
+        company_name("operator").alias("operator"),
         number_on_lease("well_number").alias("well_number"),
     )
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellfix.functions.identifiers import is_proper, number_on_lease
+from wellfix.functions.names import company_name, lease_name
 from wellfix.functions.points import in_range, is_usable, is_zero_point
-from wellfix.functions.text import first_word, likeness, sameness, squeezed
+from wellfix.functions.text import likeness, sameness, squeezed
 from wellfix.functions.times import moment
 from wellfix.operators import classifier
 from wellfix.operators.compare import AGREEMENT_M, DISPUTE_M, chosen_records, side_by_side, with_vendor_distances
@@ -130,8 +131,8 @@ def learn_record_matcher(
     warehouse = warehouse or Warehouse.scratch(spark)
     chosen = chosen_records(read_silver(spark, data_dir, ENV, OCC), "operator", "well_name", "well_number")
     texts = {
-        "operator": first_word("operator"),
-        "lease": first_word("well_name"),
+        "operator": company_name("operator"),
+        "lease": lease_name("well_name", "well_number"),
         "well_name": squeezed("well_name"),
         "well_number": number_on_lease("well_number"),
     }
