@@ -7,13 +7,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wellfix.operators.skew import spread_join
+from wellfix.operators.skew import hot_key_rows, spread_join
 from wellfix.scratch import durable
 
 _LINKS_PER_CHUNK = 2_000_000
 
 
-def _local_roots(links: DataFrame) -> DataFrame:
+def _local_roots(links: DataFrame, seed: int) -> DataFrame:
     """`node` and `root` for each node of each bounded chunk of links: the lowest-ranked node it reaches there.
 
     The functions are nested so that Spark sends them to the workers by value.
@@ -47,7 +47,8 @@ def _local_roots(links: DataFrame) -> DataFrame:
             yield find_roots(waiting)
 
     node_type = links.schema["a"].dataType.simpleString()
-    return links.mapInArrow(in_chunks, f"node {node_type}, root {node_type}")
+    ranks = {f"{end}_rank": F.expr(f"xxhash64({seed}, {end})") for end in "ab"}
+    return links.withColumns(ranks).mapInArrow(in_chunks, f"node {node_type}, root {node_type}")
 
 
 def connected_components(links: DataFrame, _step: int = 0) -> DataFrame:
@@ -56,12 +57,11 @@ def connected_components(links: DataFrame, _step: int = 0) -> DataFrame:
     `component` is some node of the component. Each task first contracts the links that it holds.
     A node that ends up with several roots links these, and that smaller graph is solved in turn.
     Roots are picked by a fresh hash in each step, so even a long chain shrinks geometrically. The
-    links of a hub are split between tasks by the rebalance.
+    links of a hub are split between tasks by the rebalance. Once no more links are left than one key
+    may bring to a task, one task finishes them.
     """
     both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    placed = both_ways.hint("rebalance", "a").sortWithinPartitions("a")
-    ranks = {f"{end}_rank": F.expr(f"xxhash64({_step}, {end})") for end in "ab"}
-    roots = durable(_local_roots(placed.withColumns(ranks)))
+    roots = durable(_local_roots(both_ways.hint("rebalance", "a").sortWithinPartitions("a"), _step))
 
     chosen = F.expr(f"min_by(root, struct(xxhash64({_step}, root), root)) AS component")
     labels = durable(roots.groupBy("node").agg(chosen, F.expr("min(root) != max(root) AS is_split")))
@@ -69,8 +69,12 @@ def connected_components(links: DataFrame, _step: int = 0) -> DataFrame:
     if split.isEmpty():
         return labels
     between_roots = roots.join(split, "node").where("root != component").selectExpr("root AS a", "component AS b")
-    merged = connected_components(between_roots.distinct(), _step + 1).toDF("component", "merged")
-    relabelled = spread_join(labels, merged, ["component"], "left")
+    between_roots = durable(between_roots.distinct())
+    if between_roots.count() <= min(hot_key_rows(links.sparkSession), _LINKS_PER_CHUNK):
+        merged = durable(_local_roots(between_roots.coalesce(1), _step + 1))
+    else:
+        merged = connected_components(between_roots, _step + 1)
+    relabelled = spread_join(labels, merged.toDF("component", "merged"), ["component"], "left")
     return durable(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 
 
