@@ -31,7 +31,6 @@ from wellfix.llm.arrays import (
 )
 from wellfix.llm.frames import (
     BATCH_BYTES,
-    Store,
     interim_storage,
     map_partitions,
     piece_count,
@@ -41,13 +40,15 @@ from wellfix.llm.frames import (
     wrapped,
 )
 from wellfix.llm.words import NON_SPACE, Words
-from wellfix.operators.components import connected_components
-from wellfix.operators.skew import HotKeys, spread_join, spread_pairs
+from wellfix.operators.components import connected_components, with_component_totals
+from wellfix.operators.skew import HotKeys, spread_join, spread_pairs, top_per_key
+from wellfix.scratch import durable
 
 _ROUNDING = 1e-9
 _REMEMBERED_TEXTS = 200_000
 _SHINGLES_PER_STEP = 256
-_VECTOR = "node binary, weight double, shared_weight double, shingles binary, weights binary, buckets array<long>"
+_VECTOR = """node binary, weight double, rarity double, shingles binary, weights binary,
+    buckets array<long>, rarest array<struct<shingle long, max_partner double>>"""
 
 
 @dataclass(frozen=True)
@@ -126,20 +127,17 @@ def _node() -> Column:
 def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """Each row's text `node`, and each node's class."""
     members = stored(docs.select("doc_id", _node(), F.octet_length("text").alias("size")))
+    summary = map(F.expr, ["min(doc_id) AS doc_id", "count(*) AS copies", "max(size) AS size"])
+    texts = members.groupBy("node").agg(*summary)
+    count, size = texts.agg(F.count("*"), F.sum("size")).first()
     with interim_storage(docs.sparkSession) as store:
-        summary = map(F.expr, ["min(doc_id) AS doc_id", "count(*) AS copies", "max(size) AS size"])
-        texts = store(members.groupBy("node").agg(*summary))
-        count, size = texts.agg(F.count("*"), F.sum("size")).first()
-        components = _components(store(_vectors(docs, count, size, likeness)), likeness.threshold, store)
-
-        linked = store(texts.join(components, "node"))
-        keeper = "min(struct(doc_id IS NULL, doc_id, node)) AS keeper"
-        totals = linked.groupBy("component").agg(F.expr(keeper), F.sum("copies").alias("class_size"))
-        grouped = spread_join(linked, totals, ["component"]).selectExpr(
-            "node", "keeper.doc_id AS class_id", "class_size", "node = keeper.node AS is_kept"
-        )
-        alone = texts.join(components, "node", "anti").selectExpr("node", "doc_id", "copies", "true")
-        return members, stored(grouped.union(alone))
+        links = _links(store(_vectors(docs, count, size, likeness)), likeness.threshold)
+    placed = texts.join(connected_components(links), "node", "left")
+    placed = durable(placed.withColumn("component", F.coalesce("component", "node")))
+    keeper = "min(struct(doc_id IS NULL, doc_id, node)) AS keeper"
+    classes = with_component_totals(placed, keeper, "sum(copies) AS class_size")
+    is_kept = "node = keeper.node AS is_kept"
+    return members, classes.selectExpr("node", "keeper.doc_id AS class_id", "class_size", is_kept)
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,6 +175,18 @@ def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.n
     return hashes[runs[:-1]], np.diff(runs), np.searchsorted(runs, offsets)
 
 
+def _rarest(shingles: np.ndarray, weights: np.ndarray, holders: np.ndarray, threshold: float) -> list[tuple]:
+    """The shingles that can be the rarest which a text shares with a near duplicate, and the most that one can weigh.
+
+    The two overlap in at most that shingle and the commoner ones, as in the prefix filter of Xiao et al. (2008).
+    """
+    order = np.argsort(holders, kind="stable")
+    rest = np.cumsum(weights[order][::-1], dtype=float)[::-1]
+    possible = (rest >= threshold * rest[0]) & (holders[order] > 1)
+    max_partner = rest[possible] * (1 + threshold) / threshold - rest[0]
+    return list(zip(shingles[order][possible].view(np.int64).tolist(), max_partner.tolist()))
+
+
 def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness) -> DataFrame:
     """The weights and buckets of the distinct texts that can have a near duplicate at all.
 
@@ -194,15 +204,19 @@ def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness)
         shingles, counts, offsets = _shingles(block, likeness.shingle_words)
         totals = tally.totals_in(answers)
         places = index_in(distinct_counts(shingles)[0][totals > 1], shingles)
-        rarity = 2 - np.log(np.append(totals[totals > 1], 1)) / math.log(max(texts, 2))
+        holders = np.append(totals[totals > 1], 1)
+        rarity = 2 - np.log(holders) / math.log(max(texts, 2))
         weights, is_shared, text = (counts * rarity[places]).astype(np.float32), places >= 0, owners(offsets)
-        weight, shared_weight = (np.bincount(text, it, len(block)) * 1.0 for it in (weights, weights * is_shared))
+        weight, shared_weight, length = (
+            np.bincount(text, values, len(block)).astype(float) for values in (weights, weights * is_shared, counts)
+        )
         may_match = (weight > 0) & (shared_weight >= (likeness.threshold - _ROUNDING) * weight)
 
         chosen = np.flatnonzero(may_match)
-        signatures = np.empty((len(chosen), samples), np.uint64)
+        signatures, rarest = np.empty((len(chosen), samples), np.uint64), []
         for row, own in enumerate(map(slice, offsets[chosen], offsets[chosen + 1])):
             signatures[row] = weighted_samples(shingles[own], weights[own], samples, likeness.seed)
+            rarest.append(_rarest(shingles[own], weights[own], holders[places[own]], likeness.threshold - _ROUNDING))
         placed = scramble(signatures + scramble(np.arange(samples, dtype=np.uint64)))
         buckets = placed.reshape(-1, likeness.band_size).sum(axis=1).view(np.int64)
         kept = np.flatnonzero(is_shared & may_match[text])
@@ -211,10 +225,11 @@ def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness)
             {
                 "node": block["node"].take(chosen),
                 "weight": weight[chosen],
-                "shared_weight": shared_weight[chosen],
+                "rarity": weight[chosen] / length[chosen],
                 "shingles": to_binary(shingles[kept], kept_offsets),
                 "weights": to_binary(weights[kept], kept_offsets),
                 "buckets": pa.array(list(buckets.reshape(-1, likeness.bands)), pa.list_(pa.int64())),
+                "rarest": pa.array(rarest, pa.list_(pa.struct({"shingle": pa.int64(), "max_partner": pa.float64()}))),
             }
         )
 
@@ -225,40 +240,65 @@ def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness)
     return blocks.cogroup(tally.answered(packets).groupBy("block")).applyInArrow(sign, _VECTOR)
 
 
-def _components(vectors: DataFrame, threshold: float, store: Store) -> DataFrame:
-    """`node` and `component`, as if every two texts in a bucket had been compared.
+def _links(vectors: DataFrame, threshold: float) -> DataFrame:
+    """Verified pairs `a`, `b` that connect all that a comparison of every two texts in a bucket would.
 
-    Each text is first compared only with its buckets' most typical texts, which connects a crowd of
-    copies in linear time. Then only pairs that are still in different components can add anything.
+    Each text is first compared only with its buckets' most typical texts, and joins the circle of one
+    that it matches. That connects a crowd of copies in linear time. What is left are the buckets in
+    which several circles meet.
     """
-    entries = vectors.selectExpr("node", "weight", "shared_weight", "explode(buckets) AS bucket")
+    entries = vectors.selectExpr("node", "rarity", "explode(buckets) AS bucket")
     crowded = HotKeys.find(entries, ["bucket"])
-    leaders = entries.groupBy("bucket").agg(F.expr("max_by(node, struct(shared_weight / weight, node)) AS b"))
-    to_leaders = spread_join(entries, leaders, ["bucket"], hot=crowded).where("node != b")
-    tried = store(to_leaders.selectExpr("node AS a", "b").distinct())
-    links = store(_verified(tried, vectors, threshold))
-    components = connected_components(links)
-
-    labelled = vectors.join(components, "node", "left").selectExpr(
-        "struct(node, weight, shared_weight, coalesce(component, node) AS component) AS a", "explode(buckets) AS bucket"
+    leaders = entries.groupBy("bucket").agg(F.expr("min(struct(rarity, node)) AS leader"))
+    to_leaders = spread_join(entries, leaders, ["bucket"], hot=crowded).where("node != leader.node")
+    tried = durable(to_leaders.selectExpr("node AS a", "leader.node AS b", "leader.rarity").distinct())
+    matched = durable(_verified(tried, vectors, threshold))
+
+    circles = matched.groupBy(F.col("a").alias("node")).agg(F.expr("min(struct(rarity, b)).b AS circle"))
+    entries = vectors.join(circles, "node", "left").selectExpr(
+        "node", "coalesce(circle, node) AS circle", "explode(buckets) AS bucket"
+    )
+    mixed = entries.groupBy("bucket").agg(F.expr("min(circle) != max(circle) AS is_mixed")).where("is_mixed")
+    unsettled = spread_join(entries, mixed, ["bucket"], "semi", crowded).select("node", "circle").distinct()
+    pairs = _possible_bridges(vectors.join(unsettled, "node"))
+    return matched.select("a", "b").union(durable(_verified(pairs, vectors, threshold)))
+
+
+def _possible_bridges(texts: DataFrame) -> DataFrame:
+    """The pairs from different circles that share one of their rarest shingles, and whose weights allow a match.
+
+    Texts are ruled out against each shingle's extremes before any are paired. So the stragglers
+    around a crowd meet only the members that share one of their edits.
+    """
+    holders = durable(texts.selectExpr("node", "circle", "weight", "inline(rarest)"))
+    by_circle = holders.groupBy("shingle", "circle").agg(
+        F.expr("count(*) AS members"), F.expr("min(weight) AS lightest"), F.expr("max(max_partner) AS reach")
+    )
+    widest = top_per_key(by_circle, ["shingle"], [F.desc("reach"), "circle"], 2, "rank")
+    main_circle = "max_by(circle, struct(members, circle))"
+    others = f"filter(collect_list(if(rank > 0, struct(circle, reach), NULL)), it -> it.circle != {main_circle})"
+    extremes = by_circle.unionByName(widest, allowMissingColumns=True).groupBy("shingle")
+    extremes = extremes.agg(
+        F.expr(f"{main_circle} AS main_circle"),
+        F.expr(f"array_max({others}.reach) AS outside_reach"),
+        F.expr("min(lightest) AS lightest"),
+    )
+    hopefuls = spread_join(holders, extremes, ["shingle"]).where("max_partner >= lightest")
+    hopefuls = hopefuls.selectExpr(
+        "shingle",
+        "main_circle",
+        "circle != main_circle AS is_outsider",
+        "weight <= outside_reach AS is_in_reach",
+        "struct(node, circle, weight, max_partner) AS a",
     )
-    sizes = labelled.groupBy("bucket", F.col("a.component").alias("component")).count()
-    largest = F.expr("max_by(component, struct(count, component)) AS largest")
-    mixed = sizes.groupBy("bucket").agg(largest, F.count("*").alias("kinds")).where("kinds > 1").drop("kinds")
-    unsettled = store(spread_join(labelled, mixed, ["bucket"], hot=crowded))
-    if unsettled.isEmpty():
-        return components
-
-    outsiders = unsettled.where("a.component != largest").selectExpr("bucket", "a AS b")
-    most_shared = F.least("a.shared_weight", "b.shared_weight")
+    hopefuls = durable(hopefuls.where("is_outsider OR is_in_reach"))
+    outsiders = hopefuls.where("is_outsider").selectExpr("shingle", "a AS b")
     pairs = (
-        spread_pairs(unsettled, outsiders, ["bucket"])
-        .where("a.component = largest OR a.component < b.component")
-        .where(most_shared >= (threshold - _ROUNDING) * (F.col("a.weight") + F.col("b.weight") - most_shared))
-        .selectExpr("b.node AS a", "a.node AS b")
+        spread_pairs(hopefuls.where("is_in_reach"), outsiders, ["shingle"])
+        .where("a.circle = main_circle OR a.circle < b.circle")
+        .where("a.weight <= b.max_partner AND b.weight <= a.max_partner")
     )
-    bridges = store(_verified(store(pairs.subtract(tried)), vectors, threshold))
-    return components if bridges.isEmpty() else connected_components(links.union(bridges))
+    return durable(pairs.selectExpr("a.node AS a", "b.node AS b").distinct())
 
 
 def _overlaps(*columns: pa.Array) -> dict:
@@ -284,4 +324,4 @@ def _verified(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
         both = spread_join(both, side(end), [end], hot=HotKeys.find(pairs, [end]))
     measured = with_findings(both, _overlaps, "overlap double", "a_shingles", "a_weights", "b_shingles", "b_weights")
     is_alike = F.col("overlap") >= (threshold - _ROUNDING) * F.expr("a_weight + b_weight - overlap")
-    return measured.where(is_alike).select("a", "b")
+    return measured.where(is_alike).select(*pairs.columns)
