@@ -23,6 +23,7 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 # Slices are made larger when there would be more of them than this, or than there are partitions.
 _ENOUGH_SLICES = 10_000
 _PROBES_PER_SLICE = 100
+_TINY_BYTES = 1 << 19
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -30,6 +31,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def _is_tiny(rows: DataFrame) -> bool:
+    """Whether Spark knows the rows to be so few that one task could take them all, whatever their keys."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < _TINY_BYTES
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that are too large for a task: into how many slices to cut each, by hash, and their rows in all."""
@@ -44,15 +50,17 @@ class HotKeys:
 
         Every key with more rows than a slice is cut, into as many slices as it needs. A slice has
         `limit` rows. On very large inputs it grows, but never beyond the rows of an average partition,
-        and that bounds the list of keys.
+        and that bounds the list of keys. Unless a limit is given or set, a tiny input takes no job.
         """
         key_hash = f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
+        hashes = rows.selectExpr(f"{key_hash} AS key_hash")
+        if not limit and rows.sparkSession.conf.get(HOT_KEY_ROWS, None) is None and _is_tiny(hashes):
+            return cls(key_hash, {}, 0)
         limit = limit or hot_key_rows(rows.sparkSession)
         fraction = min(1.0, _PROBES_PER_SLICE / limit)
         enough = max(_ENOUGH_SLICES, shuffle_partitions(rows.sparkSession))
         largest = (
-            rows.selectExpr(f"{key_hash} AS key_hash")
-            .sample(fraction, seed=0)
+            hashes.sample(fraction, seed=0)
             .groupBy("key_hash")
             .count()
             .where(f"count > {limit * fraction}")
