@@ -119,8 +119,9 @@ class DeliveryFolder:
             return _contents(self.spark.readStream.options(**files.FILES_OF_ANY_AGE, **options), self._files)
 
     def listing_of(self, contents: DataFrame) -> DataFrame:
-        """The part of the manifests that tells of these files."""
-        return self.listing(*files.children(self.spark, self._manifest)).join(contents, "content_id", "semi")
+        """The deliveries in these files, each once, even if a landing broke off and was repeated."""
+        listed = self.listing(*files.children(self.spark, self._manifest))
+        return listed.join(contents, "content_id", "semi").dropDuplicates(["file_id"])
 
 
 def _content_id(drop: Column) -> Column:

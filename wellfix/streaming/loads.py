@@ -1,5 +1,7 @@
 """Streaming jobs that keep bronze tables current as files arrive."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +36,9 @@ class ReportArrivals(StreamJob):
         deliveries = read_table(self.spark, data_dir, "sp_files")
         landed = self.folder.drops()
         new = deliveries.join(self.folder.listing(*landed), "file_id", "anti") if landed else deliveries
-        for number, wave in enumerate(arrival_waves(new, "landed_at", waves), start=len(landed)):
-            self.folder.land(wave, f"{number:08d}")
+        for wave in arrival_waves(new, "landed_at", waves):
+            if not wave.isEmpty():
+                self.folder.land(wave, str(time.time_ns()))
             self.catch_up(self.folder.stream())
         if not self.loader.ledger.exists():
             self.loader.load(deliveries.limit(0))

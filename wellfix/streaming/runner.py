@@ -1,5 +1,6 @@
 """What the streaming jobs share: exactly-once storing, restarts, and replay of a stored feed."""
 
+import time
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
@@ -49,10 +50,11 @@ class Inbox:
     def deliver(self, rows: DataFrame, drop: str | None = None, order: Sequence[str] = ()) -> None:
         """Add rows as a subfolder, which appears all at once. A named `drop` that is there already is left alone.
 
-        With an `order`, a stream takes the rows' files in that order, wherever its batches end.
+        An empty drop is written only as the first, to start the job's tables. With an `order`, a stream
+        takes the rows' files in that order, wherever its batches end.
         """
-        drop = drop or f"{len(self._drops()):08d}"
-        if drop in self._drops():
+        drop = drop or str(time.time_ns())
+        if (drops := self._drops()) and (drop in drops or rows.isEmpty()):
             return
         hidden = f"{self.path}/_{uuid.uuid4().hex}"
         (rows.repartitionByRange(*order) if order else rows).write.parquet(hidden)
