@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from wellfix.jobs import Job, all_jobs, options, purpose
 from wellfix.session import build_session
@@ -30,9 +30,13 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=type(default), default=default, help=shown)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="wellfix", description="Reconcile the well locations that vendors report.")
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    description: str = "Reconcile the well locations that vendors report.",
+) -> None:
+    jobs = jobs or all_jobs()
+    parser = argparse.ArgumentParser(prog="wellfix", description=description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
         _add_options(commands.add_parser(name, help=purpose(job).replace("%", "%%"), description=purpose(job)), job)

@@ -4,23 +4,28 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from wellfix import plans, streaming
 
 Job = Callable[..., DataFrame]
+_INPUTS = ["spark", "data_dir"]
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions of `(spark, data_dir)`, apart from the input readers."""
+    own = inspect.getmembers(module, lambda member: inspect.isfunction(member) and member.__module__ == module.__name__)
+    return {name: job for name, job in own if not name.startswith(("_", "read_")) and _leading(job) == _INPUTS}
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of `(spark, data_dir)` in `plans` and `streaming`, apart from the input readers."""
+    """Every job in `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                is_own = inspect.isfunction(member) and member.__module__ == found.name
-                if is_own and not name.startswith(("_", "read_")) and _leading(member) == ["spark", "data_dir"]:
-                    jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
