@@ -41,7 +41,8 @@ def test_parts_become_placeholders_in_order(spark):
     assert (example.n_turns, example.n_tokens) == (3, 3 * 3 + 9 + 6 + 75 + 2 + 6 + 256)
 
 
-def test_hostile_texts_and_odd_rows_read_back_exactly(spark):
+@pytest.mark.parametrize("hot", [False, True])
+def test_hostile_texts_and_odd_rows_read_back_exactly(spark, splitting_spark, hot):
     draw = random.Random(0)
     scraps = ["<", "|", "\\", ">", "\n", "$1", "é🛢", chat.TURN_START, chat.TURN_END, chat.ROLE_BREAK, "assistant"]
 
@@ -57,7 +58,8 @@ def test_hostile_texts_and_odd_rows_read_back_exactly(spark):
         )
         for _ in range(400)
     ]
-    rows += [*rows[:20], (99, 0, "assistant", "<" + "\\" * 200_000 + "|"), *((98, at, "assistant", "é") for at in range(3000))]
+    rows += [*rows[:20], (99, 0, "assistant", "<" + "\\" * 200_000 + "|")]
+    rows += [(98, turn, "assistant", f"é{turn}") for turn in range(2500)]
 
     def digests(conversation):
         own = [row[1:] for row in rows if row[0] == conversation]
@@ -67,8 +69,15 @@ def test_hostile_texts_and_odd_rows_read_back_exactly(spark):
         first, second = (hashlib.sha256(text.encode()).hexdigest() for text in (plain, trained))
         return conversation, len(own), first, len(trained), second
 
-    found = jobs.chat_digests(turns(spark, rows, "text string")).drop("formatted_chars", "n_tokens")
-    assert_rows(found, map(digests, {row[0] for row in rows}))
+    found = jobs.chat_digests(turns(splitting_spark if hot else spark, rows, "text string"))
+    assert_rows(found.drop("formatted_chars", "n_tokens"), map(digests, {row[0] for row in rows}))
+
+
+def test_a_long_conversation_becomes_several_examples(spark):
+    rows = [(1, turn, "assistant", [{"text": str(turn)}]) for turn in range(5)]
+    examples = sorted(chat.format_conversations(turns(spark, rows), max_turns=2).collect())
+    trained = [[row.formatted[start:end] for start, end in row.loss_spans] for row in examples]
+    assert trained == [["0", "1"], ["2", "3"], ["4"]] and [row.n_turns for row in examples] == [2, 2, 1]
 
 
 def test_no_turns(spark):

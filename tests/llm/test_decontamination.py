@@ -33,7 +33,8 @@ def test_hits_equal_a_plain_search_with_one_automaton_or_several(spark, automato
 
     items = [*((number, text(draw.randrange(3, 12))) for number in range(14)), (3, text(6)), (None, text(7))]
     items += [(20, None), (21, "?!"), (22, "ONE"), items[0]]
-    rows = [*enumerate([*ODD_TEXTS, text(20_000), *(text(draw.randrange(40)) for _ in range(80))]), *[(None, "one")] * 2]
+    texts = [*ODD_TEXTS, text(20_000), *(text(draw.randrange(40)) for _ in range(80))]
+    rows = [*enumerate(texts), (None, "one"), (None, "one")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = with_benchmark_hits(documents(spark, rows), benchmark, window=5, automaton_bytes=automaton_bytes).collect()
     assert_clashes_survive(found)
@@ -49,8 +50,10 @@ def test_hits_equal_a_plain_search_with_one_automaton_or_several(spark, automato
 
 def test_spans_point_into_the_original_text(spark):
     # The benchmark item is made up for the test.
-    benchmark = spark.createDataFrame([("q1", "How deep is the well?", "Über 900 feet")], "item_id string, q string, a string")
-    docs = documents(spark, [(1, "ñ"), (2, "🛢 — HOW deep,  is\nthe WELL!? Said: Über 900 feet."), (3, "the well Über 900")])
+    item = ("q1", "How deep is the well?", "Über 900 feet")
+    benchmark = spark.createDataFrame([item], "item_id string, q string, a string")
+    texts = ["ñ", "🛢 — HOW deep,  is\nthe WELL!? Said: Über 900 feet.", "the well Über 900"]
+    docs = documents(spark, enumerate(texts, start=1))
     rows = with_benchmark_hits(docs.withColumnRenamed("key", "item_ids"), benchmark, ["q", "a"]).collect()
     passages = [(row.doc_id, row.text[span.start : span.end]) for row in rows for span in row.hit_spans]
     assert passages == [(2, "HOW deep,  is\nthe WELL"), (2, "Über 900 feet")]

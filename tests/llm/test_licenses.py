@@ -17,7 +17,7 @@ FAMILIES = {
     "It is distributed under the GNU Affero General Public License.": ["agpl"],
     "Photos are licensed under CC BY-SA 3.0.": ["cc-by-sa"],
     "Licensed under CC BY 4.0.": ["cc-by"],
-    "Copyright 2020 Example Ltd. All rights reserved.\r\nReleased under the BSD License.": ["all-rights-reserved", "bsd"],
+    "(c) Example Ltd. All rights reserved.\r\nReleased under the BSD License.": ["all-rights-reserved", "bsd"],
     "Licensed under the Quokka Community License, Version 2.0.": ["unknown"],
     "Apache helicopters flew over MIT on the day he lost his license.": [],
     "The general public has rights, and all tables were reserved.": [],

@@ -41,7 +41,8 @@ def test_excess_is_reshared_until_no_source_is_over_its_limit(splitting_spark):
 
 
 def test_better_documents_are_likelier_and_partitioning_does_not_matter(spark):
-    docs = table(spark, [(number, "web", 10, 4.0 if number % 2 else 1.0) for number in range(6000)] + [(0, "x", 0, 1.0)])
+    web = [(number, "web", 10, 4.0 if number % 2 else 1.0) for number in range(6000)]
+    docs = table(spark, [*web, (0, "x", 0, 1.0)])
     first, second = (mix(rows, named_weights({"web": 1}), 0.1).collect() for rows in (docs, docs.repartition(5)))
     assert_rows(first, second)
     assert checked_targets(first) == pytest.approx({"web": 6000, "x": 0})

@@ -56,7 +56,8 @@ def awkward_rows():
         prose("long", 30_000),
         prose("long", 29_000),
     ]
-    return [*enumerate(texts), *[(900, prose("copied", 50))] * 40, (900, prose(900, 50)), (None, "one"), (None, "alone")]
+    copies = [(900, prose("copied", 50))] * 40
+    return [*enumerate(texts), *copies, (900, prose(900, 50)), (None, "one"), (None, "alone")]
 
 
 def test_samples_agree_as_often_as_the_weighted_jaccard_says():

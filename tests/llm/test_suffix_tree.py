@@ -75,7 +75,8 @@ def test_scores_equal_those_of_a_plain_tree(splitting_spark):
     settings = TreeSettings(min_share=1e-3)
     learned = [*ODD_TEXTS, patterned("long", 20_000), *(patterned(seed, 100) for seed in range(60))]
     scored = [*enumerate([*learned, "unseen A B C d", patterned("new", 300)]), *[(None, "a b c d")] * 50, (3, "a")]
-    tree, plain = SuffixTree.train(documents(splitting_spark, enumerate(learned)), settings), PlainTree(learned, settings)
+    tree = SuffixTree.train(documents(splitting_spark, enumerate(learned)), settings)
+    plain = PlainTree(learned, settings)
     assert ("a", "b", "c") in plain.retained and len(plain.retained) < 40
     assert len(tree.contexts.hashes) == len(plain.retained)
     expected = [(number, *plain.score(text)) for number, text in scored]

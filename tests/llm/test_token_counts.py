@@ -30,7 +30,7 @@ def filed(spark, texts):
 
 
 def counts(spark, *rows):
-    return spark.createDataFrame(list(rows), "source string, lang string, tokenizer string, n_bytes long, n_tokens long")
+    return spark.createDataFrame(rows, "source string, lang string, tokenizer string, n_bytes long, n_tokens long")
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"])
@@ -55,7 +55,8 @@ def test_changes_add_up_and_a_batch_counts_once(spark, tmp_path_factory):
     batches = {
         "nothing": inserted(counts(spark)),
         "load/1": inserted(counts(spark, twice, twice, edited, gone)),
-        "edit": revised(counts(spark, edited), counts(spark, ("a", None, "v1", 20, 7))).union(deleted(counts(spark, gone))),
+        "edit": revised(counts(spark, edited), counts(spark, ("a", None, "v1", 20, 7))),
+        "removal": deleted(counts(spark, gone)),
         "recount": revised(counts(spark, twice), counts(spark, ("a", "en", "v2", 40, 8))),
     }
     assert TokenRollup(spark, root).totals().collect() == []

@@ -36,7 +36,7 @@ def labelled(spark, rows):
 
 def test_composition_sums_over_all_paths_through_both():
     either = Transducer.from_rule("a", 0, lambda state, symbol: [("a", 1, state), ("b", 3, state)])
-    one_b = Transducer.from_rule("ab", 0, lambda seen, it: [(it, 2, min(seen + (it == "b"), 2))], lambda seen: seen == 1)
+    one_b = Transducer.from_rule("ab", 0, lambda bs, it: [(it, 2, min(bs + (it == "b"), 2))], lambda bs: bs == 1)
     assert either.compose(one_b).weigh([("a", 1), ("a", 1), ("a", 0.5)]) == (1 + 1 + 0.5) * 3 * 2**3
 
 

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wellfix.operators.timeline import Running, Timeline
+
 TURN_START, TURN_END, ROLE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|newline|>"
 ATTACHMENT_TYPES = ("image", "audio", "document")
 PART_FIELDS = {
@@ -113,19 +115,25 @@ def _units(amount: Column) -> Column:
 def format_conversations(
     turns: DataFrame,
     trained_roles: Sequence[str] = ("assistant",),
+    max_turns: int = 1000,
     placeholders: PartVisitor = Placeholders(),
     tokens: PartVisitor = ExpandedTokens(),
 ) -> DataFrame:
-    """One training example for each `conv_id` of rows with `turn`, `role` and an array of `parts`.
+    """Training examples from rows with `conv_id`, `turn`, `role` and an array of `parts`.
+
+    A conversation is one example, or, after every `max_turns` turns, a further `segment` from 0 on. So
+    no task holds an endless conversation whole, and its segments joined give its text.
 
-    It has the `formatted` text, `n_turns`, `n_tokens` after expansion, the `loss_spans` of the text
-    parts of `trained_roles`, and the `attachments` in order, each with its placeholder's place, type,
-    reference and tokens. Places are half-open ranges of UTF-8 bytes from 0.
+    An example has the `formatted` text, `n_turns`, `n_tokens` after expansion, the `loss_spans` of the
+    text parts of `trained_roles`, and the `attachments` in order, each with its placeholder's place,
+    type, reference and tokens. Places are half-open ranges of UTF-8 bytes from 0.
 
     Turns are ordered by `turn` with null last, then by role and content, and repeated rows are all
     kept. A null role, text or array of parts is empty. Rows without `conv_id` are one conversation.
-    Other columns are ignored. An example is one row, so a conversation must fit into a task's memory.
+    Other columns are ignored.
     """
+    if max_turns < 1:
+        raise ValueError("An example has at least one turn.")
 
     def piece(text: Column, count: Column, content: Column | None = None) -> Column:
         content = part("markup") if content is None else content
@@ -142,19 +150,20 @@ def format_conversations(
     body = F.coalesce(F.flatten(F.transform("parts", on_own_line)), F.array())
     pieces = F.concat(F.array(opening), body, F.array(piece(F.lit(TURN_END), F.lit(1))))
 
-    conversation = Window.partitionBy("conv_id")
-    in_order = conversation.orderBy(F.asc_nulls_last("turn"), "role", "parts")
-    numbered = turns.select("conv_id", "role", "parts", F.row_number().over(in_order).cast("long").alias("number"))
-    flat = numbered.select("conv_id", "role", "number", F.posexplode(pieces)).select("*", "col.*")
-    end = F.sum(F.octet_length("text")).over(conversation.orderBy("number", "pos"))
+    rows = turns.selectExpr("conv_id", "turn IS NULL AS is_last", "turn", "role", "parts")
+    timeline = Timeline(rows, ["conv_id"], ["is_last", "turn", "role", "parts"])
+    numbered = timeline.scan(rows, number=Running("sum", "1", "through"))
+    segment = F.expr(f"(number - 1) div {max_turns:d} AS segment")
+    flat = numbered.select("conv_id", segment, "role", "number", F.posexplode(pieces)).select("*", "col.*")
+    end = F.sum(F.octet_length("text")).over(Window.partitionBy("conv_id", "segment").orderBy("number", "pos"))
     placed = flat.withColumn("end", end).withColumn("start", F.col("end") - F.octet_length("text"))
 
     # After the opening, line breaks and parts take turns.
     is_trained = F.expr("pos > 0 AND pos % 2 = 0 AND attachment IS NULL") & F.col("role").isin(*trained_roles)
     reference = F.struct("start", "end", "attachment.type", "attachment.uri", "tokens")
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy("conv_id", "segment").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("start", "text")))["text"], "").alias("formatted"),
-        F.max("number").alias("n_turns"),
+        F.expr("count_if(pos = 0) AS n_turns"),
         F.sum("tokens").alias("n_tokens"),
         F.sort_array(F.collect_list(F.when(is_trained, F.struct("start", "end")))).alias("loss_spans"),
         F.sort_array(F.collect_list(F.when(F.col("attachment").isNotNull(), reference))).alias("attachments"),

@@ -21,6 +21,7 @@ from wellfix.scratch import scratch_folder
 
 TOXIC_SCORE = 0.7
 SOURCE_WEIGHTS = (3, 1, 2)
+DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,22 +128,39 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
 
 
+def _formatted(turns: DataFrame) -> DataFrame:
+    return chat.format_conversations(turns.withColumn("parts", F.array(chat.part("text", text=F.col("text")))))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format the conversations as training examples, with the spans on which to take the loss."""
+    return _formatted(read_corpus_table(spark, data_dir, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format turns of plain `text`, and digest what can be read back from each conversation, to audit the template."""
-    examples = chat.format_conversations(turns.withColumn("parts", F.array(chat.part("text", text=F.col("text")))))
-    read_back = examples.select(
-        "conv_id",
-        chat.parsed_turns(F.col("formatted")).alias("turns"),
-        F.array_join(chat.masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("trained"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        "n_tokens",
+    """Format turns of plain `text`, and digest what can be read back from each conversation, to audit the template.
+
+    SHA-256 cannot be computed in parts, so a conversation's segments are joined for this last step.
+    """
+    read_back = _formatted(turns).withColumns(
+        {
+            "turns": chat.parsed_turns(F.col("formatted")),
+            "trained": F.array_join(chat.masked_texts(F.col("formatted"), F.col("loss_spans")), ""),
+        }
+    )
+    plain = r"array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), '') AS plain"
+    conversations = read_back.groupBy("conv_id").agg(
+        F.expr("sum(size(turns)) AS n_turns"),
+        F.expr(f"sort_array(collect_list(struct(segment, {plain}, trained))) AS segments"),
+        F.expr("sum(length(formatted)) AS formatted_chars"),
+        F.expr("sum(n_tokens) AS n_tokens"),
     )
-    return read_back.selectExpr(
+    return conversations.selectExpr(
         "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        r"sha2(array_join(transform(turns, it -> concat(it.role, '\n', it.text, '\n')), ''), 256) AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
+        "n_turns",
+        "sha2(array_join(segments.plain, ''), 256) AS turns_sha256",
+        "bigint(length(array_join(segments.trained, ''))) AS loss_chars",
+        "sha2(array_join(segments.trained, ''), 256) AS loss_sha256",
         "formatted_chars",
         "n_tokens",
     )
@@ -156,7 +174,7 @@ def token_totals(
     The vocabulary defaults to `byte_bpe_50k.tiktoken` in the folder `TOKENIZER_DIR`, the totals to new
     ones in a scratch folder, and the batch's name to the input folder with the vocabulary's file name.
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     counts = token_counts.count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
     rollup = token_counts.TokenRollup(spark, rollup_dir or scratch_folder(spark, "token-totals"))
     rollup.commit(batch or f"{data_dir} {os.path.basename(vocabulary)}", token_counts.inserted(counts))
