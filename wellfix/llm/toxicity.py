@@ -155,7 +155,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_terms(examples: DataFrame, store: Store) -> list[Row]:
-    """The commonest terms with enough lift, each with its `precision` and its `hits` by toxic example."""
+    """The commonest terms with enough lift, each with its count in `clean` examples and its `hits` by toxic one."""
     rows = examples.selectExpr("text", "if(toxic, xxhash64(text), NULL) AS example")
     words = store(map_partitions(rows, _count_words, "example long, word string, count long"))
     stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(_STEM))) for n in _STEM_LENGTHS]
@@ -166,13 +166,12 @@ def _candidate_terms(examples: DataFrame, store: Store) -> list[Row]:
     toxic, clean = (total or 1 for total in by_label.agg(*sums).first())
     counted = by_label.groupBy("word").agg(*sums).withColumn("term", term).groupBy("term").agg(*sums)
     lifted = counted.where(F.col("toxic") / toxic >= _MIN_LIFT * (F.col("clean") + 1) / clean)
-    commonest = lifted.orderBy(F.desc("toxic"), "term").limit(_MAX_CANDIDATES)
-    candidates = F.broadcast(commonest.selectExpr("term", "toxic / (toxic + clean + 1) AS precision"))
+    candidates = F.broadcast(lifted.orderBy(F.desc("toxic"), "term").limit(_MAX_CANDIDATES).drop("toxic"))
 
     found = words.where("example IS NOT NULL").withColumn("term", term).join(candidates, "term")
     hits = F.expr("map_from_entries(collect_list(struct(example, count))) AS hits")
-    by_example = found.groupBy("term", "precision", "example").agg(F.sum("count").alias("count"))
-    return by_example.groupBy("term", "precision").agg(hits).where("size(hits) > 1").collect()
+    by_example = found.groupBy("term", "clean", "example").agg(F.sum("count").alias("count"))
+    return by_example.groupBy("term", "clean").agg(hits).where("size(hits) > 1").collect()
 
 
 def _explaining_terms(candidates: list[Row]) -> dict[str, float]:
@@ -181,9 +180,12 @@ def _explaining_terms(candidates: list[Row]) -> dict[str, float]:
     Again and again the term is taken that most raises the logarithms of the examples' hits. A word
     that merely happens to stand in toxic examples adds little once their insults are known.
     """
-    precision = {row.term: row.precision for row in candidates}
+    clean = {row.term: row.clean for row in candidates}
     hits, explained = defaultdict(Counter, {row.term: Counter(row.hits) for row in candidates}), Counter()
-    chosen = set()
+    chosen = {}
+
+    def precision(term: str) -> float:
+        return hits[term].total() / (hits[term].total() + clean[term] + 1)
 
     def as_general(term: str) -> list[str]:
         return _terms(term.removesuffix(_STEM))[term.endswith(_STEM) :]
@@ -196,17 +198,17 @@ def _explaining_terms(candidates: list[Row]) -> dict[str, float]:
 
     def ranked(term: str) -> tuple:
         growth = math.fsum(min(math.log1p(count / (1 + explained[it])), 1) for it, count in hits[term].items())
-        gain = growth * precision[term] if chosen.isdisjoint(as_general(term)) else 0
+        gain = growth * precision(term) if chosen.keys().isdisjoint(as_general(term)) else 0
         return -gain, term.endswith(_STEM), -len(term), term
 
     for word in CLASS_WORDS[INSULT].split():
         count_in(word)
-    queue = sorted(map(ranked, precision))
+    queue = sorted(map(ranked, clean))
     while queue and -queue[0][0] >= _MIN_GAIN:
         term = queue[0][-1]
         if (current := ranked(term)) == heapq.heappop(queue):
-            chosen.add(term)
+            chosen[term] = precision(term)
             count_in(term)
         else:
             heapq.heappush(queue, current)
-    return {term: precision[term] for term in sorted(chosen)}
+    return chosen
