@@ -7,6 +7,7 @@ Which keys are found changes how work is spread, never a result.
 """
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ _DEFAULT_HOT_KEY_ROWS = 50_000
 _ENOUGH_SLICES = 10_000
 _PROBES_PER_SLICE = 100
 _TINY_BYTES = 1 << 19
+_UNHASHABLE = r"\bmap<|\bvariant\b(?!:)"
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -93,7 +95,7 @@ class HotKeys:
 
     def salt(self, rows: DataFrame) -> Column:
         """A slice for each row that a retried task computes again; exact copies spread out too."""
-        content = ", ".join(map(quoted, rows.columns))
+        content = ", ".join(quoted(name) for name, kind in rows.dtypes if not re.search(_UNHASHABLE, kind))
         drawn = F.pmod(F.expr(f"hash(spark_partition_id(), {content})"), self.slice_count())
         return F.when(self.is_hot(), drawn).otherwise(0)
 

@@ -85,8 +85,8 @@ def keyed_upsert(
             table.apply(missing)
         return table.read()
 
-    keyless = flatten(documents).where(f"NOT ({HAS_KEY})")
-    before, _ = concurrently(spark, fill, lambda: warehouse.table("quarantine", "keyless_documents").replace(keyless))
+    quarantine = warehouse.keyed_table("quarantine", "keyless_documents", ["doc_id"])
+    before, _ = concurrently(spark, fill, lambda: quarantine.apply(flatten(documents).where(f"NOT ({HAS_KEY})")))
     warehouse.report("well_documents", **table.upsert(batch, check_keys=False))
 
     sent = flatten(documents).groupBy(*DOCUMENT_KEY).agg(

@@ -100,8 +100,8 @@ class CheckFollowups(StreamJob):
 
     Spark's outer join of two streams needs watermarks, which would drop late revisions and hold back
     the newest checks. Here both kinds of event are logged, by periods as long as the wait, and a batch
-    is joined to the partitions of the log that are next to its own.
-    A check is unanswered for as long as it has no pair.
+    is joined to the partitions of the log that are next to its own. A check is unanswered for as long
+    as it has no pair.
     """
 
     name = "check_followups"
