@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wellfix.functions.text import quoted
 from wellfix.operators.shaping import union_all
-from wellfix.plans.inputs import read_feeds
+from wellfix.plans.inputs import read_feed
 from wellfix.scratch import durable
 from wellfix.session import concurrently
 from wellfix.sources import bronze
@@ -49,7 +49,7 @@ def bronze_sp_load(spark: SparkSession, data_dir: str, *, warehouse: Warehouse |
 
 def rebuild_bronze(warehouse: Warehouse, data_dir: str) -> dict[str, DataFrame]:
     """Drop the bronze tables and load all feeds side by side. Returns each vendor's headers by its code."""
-    return bronze.rebuild(warehouse, read_feeds(warehouse.spark, data_dir))
+    return bronze.rebuild(warehouse, partial(read_feed, warehouse.spark, data_dir))
 
 
 def bronze_layer_rebuild(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
@@ -68,11 +68,10 @@ def typed_bronze_views(spark: SparkSession, data_dir: str, *, warehouse: Warehou
     missing is loaded first. Run this again after a load, since one word makes a column text.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    loads = {OCC.code: bronze_occ_load, ENV.code: bronze_env_load, SP.code: bronze_sp_load}
 
     def describe(vendor: Vendor, table: Table) -> DataFrame:
         if not table.exists():
-            loads[vendor.code](spark, data_dir, warehouse=warehouse)
+            bronze.load(warehouse, vendor, partial(read_feed, spark, data_dir))
         stored = table.read()
         names = {column: field_name(column) for column in bronze.stored_fields(stored, vendor)}
         open_to_typing = [column for column, name in names.items() if name not in bronze.IDENTIFIER_FIELDS]

@@ -18,12 +18,11 @@ from wellfix.vendors import VENDORS, Vendor
 FEEDS = {"OCC": ("occ_pages", "fetched_at"), "ENV": ("env_records", "fetched_at"), "SP": ("sp_files", "landed_at")}
 
 
-def read_feeds(spark: SparkSession, data_dir: str, before: datetime | str | None = None) -> dict[str, DataFrame]:
-    """The raw feeds by vendor code, whole or as far as they had arrived before a time."""
-    return {
-        code: read_table(spark, data_dir, table).where(F.col(arrived_at) < moment(before) if before else "true")
-        for code, (table, arrived_at) in FEEDS.items()
-    }
+def read_feed(spark: SparkSession, data_dir: str, vendor: Vendor, before: datetime | str | None = None) -> DataFrame:
+    """A vendor's raw feed, whole or as far as it had arrived before a time."""
+    table, arrived_at = FEEDS[vendor.code]
+    feed = read_table(spark, data_dir, table)
+    return feed.where(F.col(arrived_at) < moment(before)) if before else feed
 
 
 def read_silver(

@@ -12,7 +12,7 @@ from wellfix.operators.compare import surface_locations, with_flat_points
 from wellfix.operators.shaping import union_all
 from wellfix.operators.skew import spread_join
 from wellfix.operators.standardize import in_region, standardize
-from wellfix.plans.inputs import read_feeds, read_silver
+from wellfix.plans.inputs import read_feed, read_silver
 from wellfix.session import concurrently
 from wellfix.sources import bronze, county_feeds
 from wellfix.sources.dataset import read_table
@@ -129,7 +129,7 @@ def refresh_all_layers(
     that was stopped is repaired by running again.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    records = store_well_header(warehouse, bronze.rebuild(warehouse, read_feeds(spark, data_dir)), loaded_at)
+    records = store_well_header(warehouse, bronze.rebuild(warehouse, partial(read_feed, spark, data_dir)), loaded_at)
     return with_flat_points(gold_table(warehouse).replace(surface_locations(records)))
 
 
@@ -166,10 +166,9 @@ def county_feed_refresh(
     """
     warehouse, county = warehouse or Warehouse.scratch(spark), county.upper()
     if not all(table(warehouse, v).recover() for table in (bronze.bronze_table, silver_table) for v in VENDORS):
-        headers = bronze.rebuild(warehouse, read_feeds(spark, data_dir, first_load_before))
+        headers = bronze.rebuild(warehouse, partial(read_feed, spark, data_dir, before=first_load_before))
         concurrently(spark, *(partial(store_silver, warehouse, headers[v.code], v, loaded_at) for v in VENDORS))
 
-    feeds = read_feeds(spark, data_dir)
     refreshers = {
         OCC.code: county_feeds.refresh_occ,
         ENV.code: partial(county_feeds.refresh_env, state=state),
@@ -177,7 +176,7 @@ def county_feed_refresh(
     }
 
     def refresh(vendor: Vendor) -> DataFrame:
-        taken = refreshers[vendor.code](warehouse, feeds[vendor.code], county)
+        taken = refreshers[vendor.code](warehouse, read_feed(spark, data_dir, vendor), county)
         return _restamp_silver(warehouse, vendor, taken, loaded_at)
 
     records = _store_union(warehouse, concurrently(spark, *(partial(refresh, vendor) for vendor in VENDORS)))

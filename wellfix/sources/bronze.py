@@ -4,7 +4,7 @@ A bronze table has a text column for every field that its feed has ever sent, un
 name for it. Nothing is lost or guessed there; `as_headers` gives the typed view that silver reads.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -28,7 +28,7 @@ from wellfix.sources.landing import landing_name, write_landings
 from wellfix.sources.records import as_columns, column_names, field_name, field_names, value_of
 from wellfix.sources.tables import Table
 from wellfix.sources.warehouse import Warehouse
-from wellfix.vendors import ENV, OCC, SP, Vendor
+from wellfix.vendors import ENV, OCC, SP, VENDORS, Vendor
 
 # The fields that silver needs, as each feed spells them.
 HEADER_FIELDS = {
@@ -202,11 +202,15 @@ def load_sp(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     return loader.table.read()
 
 
-def rebuild(warehouse: Warehouse, feeds: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Drop the bronze tables and load the feeds side by side. Takes feeds, and gives headers, by vendor code."""
+def load(warehouse: Warehouse, vendor: Vendor, read_feed: Callable[[Vendor], DataFrame]) -> DataFrame:
+    """Load one vendor's feed, and return its bronze table."""
+    return {OCC.code: load_occ, ENV.code: load_env, SP.code: load_sp}[vendor.code](warehouse, read_feed(vendor))
+
+
+def rebuild(warehouse: Warehouse, read_feed: Callable[[Vendor], DataFrame]) -> dict[str, DataFrame]:
+    """Drop the bronze tables and load all feeds side by side. Returns each vendor's headers by its code."""
     ReportLoader(warehouse).reset()
     for vendor in (OCC, ENV):
         bronze_table(warehouse, vendor).drop()
-    loads = [(OCC, load_occ), (ENV, load_env), (SP, load_sp)]
-    tables = concurrently(warehouse.spark, *(partial(load, warehouse, feeds[vendor.code]) for vendor, load in loads))
-    return {vendor.code: as_headers(table, vendor) for (vendor, _), table in zip(loads, tables)}
+    tables = concurrently(warehouse.spark, *(partial(load, warehouse, vendor, read_feed) for vendor in VENDORS))
+    return {vendor.code: as_headers(table, vendor) for vendor, table in zip(VENDORS, tables)}
