@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 from wellfix.llm import bwt, jobs
+from wellfix.llm.frames import hot_row_keys
 from wellfix.llm.repeats import with_remainder, with_repeated_spans
 
 
@@ -79,6 +80,15 @@ def test_random_texts_over_two_letters(spark, width, task_bytes):
     assert_as_brute_force(spark, rows, width, task_bytes=task_bytes)
 
 
+@pytest.mark.side_by_side
+def test_floods_of_one_row_are_joined_in_slices(splitting_spark):
+    flooding = prose("flood", 30)
+    rows = [(1, flooding)] * 100 + [(None, None)] * 100 + [(None, prose(seed, 30) + flooding) for seed in range(30)]
+    assert_as_brute_force(splitting_spark, rows, 100)
+    assert len(hot_row_keys(documents(splitting_spark, rows)).slices) == 2
+    assert "_salt" in final_plan(with_repeated_spans(documents(splitting_spark, rows), 100))
+
+
 @pytest.mark.side_by_side
 def test_no_documents(spark):
     assert with_remainder(with_repeated_spans(documents(spark, []))).collect() == []

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from wellfix.functions.text import quoted
+from wellfix.operators.skew import HotKeys
 from wellfix.scratch import scratch_folder
 from wellfix.shipping import ship_library
 from wellfix.sources.files import working_folder
@@ -74,11 +75,23 @@ def unwrapped(rows: DataFrame, *results: str) -> DataFrame:
     return rows.select(*(F.col("row")[name].alias(name) for name in own), *results)
 
 
+def content_hash() -> Column:
+    """A hash of everything in `row`, which settles a tie between documents the same way in every run."""
+    return F.xxhash64(F.col("row").cast("string"))
+
+
 def row_key() -> list[Column]:
     """The columns of `ROW_KEY`: never null, and equal for rows that agree in both `doc_id` and `text`."""
     return [F.xxhash64(column).alias(name) for column, name in zip(["doc_id", "text"], ROW_KEY)]
 
 
+def hot_row_keys(docs: DataFrame) -> HotKeys:
+    """The `ROW_KEY`s that too many rows share for one task. Texts are read only if some id is that frequent."""
+    keys = docs.select(*row_key())
+    hot_ids = HotKeys.find(keys, ["id_hash"])
+    return HotKeys.find(keys.where(hot_ids.is_hot()), ROW_KEY) if hot_ids else hot_ids
+
+
 def piece_count(spark: SparkSession, size: int | None, piece_size: int) -> int:
     """Into how many pieces to cut something, so that they are small enough and every core gets one."""
     return max(-(-(size or 0) // piece_size), spark.sparkContext.defaultParallelism)

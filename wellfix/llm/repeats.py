@@ -29,6 +29,7 @@ from wellfix.llm.arrays import covered, expand, from_binary, offsets_of, owners,
 from wellfix.llm.frames import (
     ROW_KEY,
     Store,
+    hot_row_keys,
     interim_storage,
     map_partitions,
     piece_count,
@@ -62,9 +63,10 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int =
     if not 2 <= min_bytes <= _STRETCH or not 0 < task_bytes <= bwt.MAX_SYMBOLS // 4:
         raise ValueError(f"min_bytes must be from 2 to {_STRETCH}, and task_bytes from 1 to {bwt.MAX_SYMBOLS // 4}.")
     texts = docs.where(F.octet_length("text") >= min_bytes).select(*row_key(), F.col("text").cast("binary"))
+    hot = hot_row_keys(docs)
     with interim_storage(docs.sparkSession) as store:
         suspects = store(_suspects(texts, min_bytes, store))
-        passages = _passages(texts.join(suspects, ROW_KEY), min_bytes, task_bytes, store)
+        passages = _passages(spread_join(texts, suspects, ROW_KEY, hot=hot), min_bytes, task_bytes, store)
         index = partial(_index_homes, width=min_bytes, task_bytes=task_bytes)
         verdicts = store(map_partitions(passages, index, f"{_RUN}, is_unique boolean, text binary"))
 
@@ -77,7 +79,7 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int =
         spans = with_findings(runs, partial(_spans, width=min_bytes), f"repeated_spans {_SPANS}", "runs")
         spans = stored(spans.drop("runs").where("size(repeated_spans) > 0"))
 
-    joined = wrapped(docs, *row_key()).join(spans, ROW_KEY, "left")
+    joined = spread_join(wrapped(docs, *row_key()), spans, ROW_KEY, "left", hot)
     return unwrapped(joined.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array())), "repeated_spans")
 
 
