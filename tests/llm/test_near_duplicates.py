@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, ascii_words, assert_clashes_survive, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, final_plan
 from wellfix.llm import jobs
 from wellfix.llm.arrays import scramble
 from wellfix.llm.near_duplicates import near_duplicate_classes, weighted_samples, without_near_duplicates
@@ -85,6 +85,20 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_rows([(row.doc_id, row.text) for row in kept], [(3, text), (3, "other"), (7, None), (None, "alone")])
 
 
+@pytest.mark.side_by_side
+def test_rows_of_one_id_and_text_are_combined_before_the_join_and_alike_in_any_order(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [(1, "the same text", {"page": str(number)}) for number in range(50)]
+    first, second = (
+        without_near_duplicates(session.createDataFrame(order, "doc_id long, text string, seen map<string, string>"))
+        for order in (rows, rows[::-1])
+    )
+    plan = final_plan(first)
+    assert plan.index("LeftSemi") < plan.index("Exchange") < plan.index("partial_min_by")
+    assert first.count() == 1 and first.collect() == second.collect()
+
+
 @pytest.mark.side_by_side
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

@@ -31,6 +31,7 @@ from wellfix.llm.arrays import (
 )
 from wellfix.llm.frames import (
     BATCH_BYTES,
+    content_hash,
     interim_storage,
     map_partitions,
     piece_count,
@@ -82,12 +83,17 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
 
 def without_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """Exactly one whole row of each class of `near_duplicate_classes`: one with the least `doc_id`."""
+    """Exactly one whole row of each class of `near_duplicate_classes`: one with the least `doc_id`.
+
+    Among rows that share that id, their content decides, so reruns agree. Copies of a row are
+    combined in each task before the shuffle.
+    """
     _, classes = _classify(docs, likeness)
     key = ["node", "id_hash"]
     keepers = classes.where("is_kept").select("node", F.xxhash64("class_id").alias("id_hash"))
     rows = wrapped(docs, _node(), F.xxhash64("doc_id").alias("id_hash"))
-    return unwrapped(rows.join(keepers, key, "semi").dropDuplicates(key))
+    distinct = rows.groupBy(*key).agg(F.min_by("row", content_hash()).alias("row"))
+    return unwrapped(distinct.join(keepers, key, "semi"))
 
 
 def weighted_samples(shingles: np.ndarray, weights: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
