@@ -50,6 +50,23 @@ def test_better_documents_are_likelier_and_partitioning_does_not_matter(spark):
     assert 3 < good / poor < 4.7
 
 
+def test_a_budget_that_ends_among_copies_of_one_row_is_summed_in_slices(splitting_spark):
+    mixed = mix(table(splitting_spark, [(7, None, 10, 1.0)] * 1000), cyclic_weights([1]), 1.37)
+    assert "_slice" in final_plan(mixed)
+    assert_rows(mixed.groupBy("copies").count(), [(1, 630), (2, 370)])
+
+
+def test_different_rows_with_equal_keys_are_drawn_alike_in_any_order(spark):
+    rows = [(None, "web", 10, 1.0, {"page": str(number)}) for number in range(40)]
+    columns = "doc_id long, source string, size long, quality double, content map<string, string>"
+    first, second = (
+        mix(spark.createDataFrame(order, columns), cyclic_weights([1]), 0.5).select("content.page", "copies").collect()
+        for order in (rows, rows[::-1])
+    )
+    assert_rows(first, second)
+    assert sum(row.copies for row in first) == 20
+
+
 def test_a_budget_beyond_all_limits_takes_every_epoch(spark):
     mixed = mix(table(spark, [(1, "a", 5, 1.0), (2, "b", 7, 1.0), (3, "c", 0, 1.0)]), cyclic_weights([1]), 9)
     assert_rows(one_row_per_copy(mixed).select("doc_id", "epoch"), [(1, 0), (1, 1), (2, 0), (2, 1)])

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellfix.llm.frames import stored, unwrapped, wrapped
+from wellfix.llm.frames import content_hash, stored, unwrapped, wrapped
 from wellfix.operators.skew import HotKeys, spread_join
 from wellfix.operators.timeline import Running, Timeline
 
@@ -46,6 +46,7 @@ def mix(docs: DataFrame, weigh: Weigh, budget_share: float = 1.5, max_epochs: fl
 
     Null is a source of its own. A null or negative size is 0. A null or NaN quality is 1, and a document
     of quality 0 or less comes last. Repeated rows are documents of their own, which draw the same key.
+    Where the budget runs out among equal keys, the rest of the rows' content decides.
     """
     if budget_share < 0 or max_epochs <= 0:
         raise ValueError("The budget cannot be negative, and max_epochs must be over 0.")
@@ -61,14 +62,14 @@ def mix(docs: DataFrame, weigh: Weigh, budget_share: float = 1.5, max_epochs: fl
     key_range = F.floor(F.col("key") * F.ceil(F.sqrt("documents") / 4))
     ranges = spread_join(items.drop("row"), sources, ["origin"], hot=hot).withColumn("cut", key_range)
     ranges = ranges.groupBy("origin", "missing", "cut").agg(F.sum("size").alias("size"))
-    ranges = ranges.withColumn("before", _size_before("cut"))
+    through = F.sum("size").over(Window.partitionBy("origin").orderBy("cut"))
+    ranges = ranges.withColumn("before", through - F.col("size"))
     cuts = ranges.where("before < missing AND missing <= before + size").select("origin", "cut", "before")
 
     placed = spread_join(items, stored(sources.join(cuts, "origin", "left")), ["origin"], hot=hot)
     is_at_cut = key_range.eqNullSafe(F.col("cut"))
     clear = placed.where(~is_at_cut).withColumn("is_drawn", F.coalesce(key_range < F.col("cut"), F.lit(False)))
-    middle = F.col("before") + _size_before("key", "size", "row.doc_id") + F.col("size") / 2
-    close = placed.where(is_at_cut).withColumn("is_drawn", middle <= F.col("missing"))
+    close = _drawn_in_order(placed.where(is_at_cut))
     decided = clear.union(close).withColumn("copies", F.expr("epochs + int(is_drawn)"))
     return unwrapped(decided, "source_size", "target", "copies")
 
@@ -85,9 +86,16 @@ def _log_key(seed: int) -> Column:
     return F.log(-F.log(uniform)) - F.log(F.least(F.greatest(quality, F.lit(1e-300)), F.lit(1e300)))
 
 
-def _size_before(*order: str) -> Column:
-    so_far = Window.partitionBy("origin").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return F.sum("size").over(so_far) - F.col("size")
+def _drawn_in_order(close: DataFrame) -> DataFrame:
+    """Add `is_drawn` to the documents of each source's last range: whether their middle lies within the budget.
+
+    Copies of a row share their key, and may be too many for a task. They are numbered and stored, so
+    that their running sum can be cut into slices, and a retried task finds the same numbers.
+    """
+    rows = stored(close.withColumns({"content": content_hash(), "copy": F.monotonically_increasing_id()}))
+    timeline = Timeline(rows, ["origin"], ["key", "content", "copy"])
+    summed = timeline.scan(rows, through=Running("sum", "size", "through"))
+    return summed.select(*close.columns, F.expr("before + through - size / 2 <= missing AS is_drawn"))
 
 
 def _with_targets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
