@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpus import stated_rows, with_clashes
 from tests.support import assert_rows
 from wellfix.llm import jobs
-from wellfix.llm.knn import QueryCells, top_k
+from wellfix.llm.knn import QueryCells, top_k, without_outranked_copies
 
 pytestmark = pytest.mark.side_by_side
 
@@ -37,6 +37,14 @@ def test_clusters_ties_and_odd_rows(spark, width, tile_values):
     assert_rows(found, brute_force(queries, data, 5))
 
 
+def test_a_flood_of_one_vector_shrinks_to_the_rows_that_can_rank(spark):
+    data = [(1, [5, 5])] * 300 + [(2, [5, 5])] * 2 + [(number, [5, 5]) for number in range(3, 200)] + [(0, [9, -1])]
+    left = without_outranked_copies(table(spark, data).select("vec_id", "vector"), k=3, many=20)
+    assert sorted(row.vec_id for row in left.collect()) == [0, 1, 1, 1, 2, 2, 3, 4]
+    queries = [(0, [9, -1]), (1, [5, 5]), (2, [5, 5]), (150, [5, 5]), (500, [-1, -1])]
+    assert_rows(top_k(table(spark, queries), table(spark, data), 3, tile_values=40), brute_force(queries, data, 3))
+
+
 def test_fewer_rows_than_k_and_scores_that_doubles_cannot_hold(spark):
     data = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [-(2**30), 0])]
     assert_rows(top_k(table(spark, data), table(spark, data)), brute_force(data, data, 10))

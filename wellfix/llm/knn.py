@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from wellfix.llm.arrays import to_lists
 from wellfix.llm.frames import interim_storage, stored, with_findings
-from wellfix.operators.skew import top_per_key
+from wellfix.operators.skew import HotKeys, top_per_key
 
 _SLACK = 1e-6
 _SAMPLE_PER_PIVOT = 16
 _REFINEMENTS = 5
 _SCORES_PER_STEP = 1 << 21
+_MANY_COPIES = 1000
 _TILE = ["group", "query_slice", "data_slice"]
 
 
@@ -50,6 +51,7 @@ def top_k(
     width = max(width, query_width, 1)
     pivots = _fit_pivots(data, min(max_pivots, math.isqrt(held)), width)
     tile_rows = max(tile_values // width, 1)
+    data = without_outranked_copies(data, k, min(tile_rows, _MANY_COPIES))
 
     with interim_storage(spark) as store:
         locate = partial(_locate, pivots)
@@ -76,6 +78,21 @@ def top_k(
         return stored(best.select("query_id", "rank", "vec_id", "score"))
 
 
+def without_outranked_copies(data: DataFrame, k: int, many: int) -> DataFrame:
+    """Leave out the rows that no query can rank, of the vectors that have more than about `many` copies.
+
+    Equal vectors tie for every query, and ties go to the smaller id. So only their `k + 1` least ids
+    can rank, of which one may be the query's own, and at most `k` rows of each id.
+    """
+    hot = HotKeys.find(data, ["vector"], many)
+    if not hot:
+        return data
+    ids = data.where(hot.is_hot()).groupBy("vec_id", "vector").count()
+    least = top_per_key(ids, ["vector"], ["vec_id"], k + 1, "rank")
+    rows = least.selectExpr("vec_id", f"explode(array_repeat(vector, int(least(count, {k:d})))) AS vector")
+    return data.where(~hot.is_hot()).unionByName(rows)
+
+
 @dataclass(frozen=True)
 class QueryCells:
     """The cells that hold queries: their numbers, pivots, widest angles, sure scores per unit of query, and groups."""
