@@ -76,6 +76,27 @@ def test_a_failed_batch_leaves_the_totals_and_can_be_sent_again(spark, tmp_path_
     assert_rows(rollup.totals(), [("a", "en", "v1", 1, 4, 1)])
 
 
+@pytest.mark.parametrize(("rival", "is_applied", "docs"), [("other", True, 2), ("own", False, 1)])
+def test_an_overtaken_batch_is_neither_lost_nor_doubled(spark, tmp_path_factory, rival, is_applied, docs):
+    root, change = str(tmp_path_factory.mktemp("rollup")), inserted(counts(spark, ("a", "en", "v1", 4, 1)))
+
+    class Overtaken(TokenRollup):
+        def _write_sum(self, totals, changes):
+            TokenRollup(spark, root).commit(rival, change)
+            return super()._write_sum(totals, changes)
+
+    assert Overtaken(spark, root).commit("own", change) == is_applied
+    assert_rows(TokenRollup(spark, root).totals(), [("a", "en", "v1", docs, 4 * docs, docs)])
+
+
+def test_two_batches_under_one_number_are_reported(spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("rollup")
+    TokenRollup(spark, str(root)).commit("first", inserted(counts(spark)))
+    (root / "commits" / f"{0:012d}-rival-folder").touch()
+    with pytest.raises(RuntimeError, match="Two batches"):
+        TokenRollup(spark, str(root)).totals()
+
+
 def test_job_on_the_given_documents(spark, tables):
     docs = pq.read_table(f"{tables('sf0.001')}/documents.parquet")
     docs = docs.append_column("tokens", [byte_pair_counts(docs["text"].to_pylist())])

@@ -110,11 +110,14 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 class TokenRollup:
-    """Totals by source, language and tokenizer version in a shared folder, with one writer at a time.
+    """Totals by source, language and tokenizer version in a shared folder.
 
     Each batch writes new totals to a folder of its own, and then commits them by creating an empty
     file that names the batch and that folder. An attempt that dies before then leaves no trace in the
     totals. Null is a source or language like any other.
+
+    A batch that another writer overtakes is applied again, to that writer's totals. Should two batches
+    commit in the same instant, every later call raises `RuntimeError`, so that neither is lost unseen.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -122,11 +125,18 @@ class TokenRollup:
 
     def _commits(self) -> list[list[str]]:
         """The number, batch digest and folder of every commit, oldest first."""
-        return [name.split("-") for name in files.children(self._spark, f"{self._root}/commits")]
+        commits = {}
+        for name in files.children(self._spark, f"{self._root}/commits"):
+            number, digest, _ = commit = name.split("-")
+            if commits.setdefault(number, commit)[1] != digest:
+                raise RuntimeError(f"Two batches are commit {number} of {self._root}. Withdraw {name} and resend it.")
+        return list(commits.values())
 
     def totals(self) -> DataFrame:
         """`n_docs`, `n_bytes` and `n_tokens` of every group that has documents."""
-        commits = self._commits()
+        return self._totals_after(self._commits())
+
+    def _totals_after(self, commits: list[list[str]]) -> DataFrame:
         if not commits:
             return self._spark.createDataFrame([], _TOTALS).limit(0)
         return self._read(commits[-1][2])
@@ -140,13 +150,22 @@ class TokenRollup:
         A batch that takes away what was never added raises `ValueError`, and changes nothing.
         """
         commits, digest = self._commits(), hashlib.sha256(batch.encode()).hexdigest()
-        if any(done == digest for _, done, _ in commits):
-            return False
-        summed = self.totals().unionByName(changes.select(*GROUPS, *MEASURES)).groupBy(*GROUPS)
+        while not any(done == digest for _, done, _ in commits):
+            folder = self._write_sum(self._totals_after(commits), changes)
+            overdrawn = self._read(folder).where("n_docs <= 0 OR n_bytes < 0 OR n_tokens < 0").first()
+            number, commits = len(commits), self._commits()
+            if len(commits) != number:
+                continue
+            if overdrawn:
+                raise ValueError(f"Batch {batch!r} does not match what was added before: {overdrawn.asDict()}")
+            files.write_text(self._spark, f"{self._root}/commits/{number:012d}-{digest}-{folder}", "")
+            return True
+        return False
+
+    def _write_sum(self, totals: DataFrame, changes: DataFrame) -> str:
+        """Write the totals with the changes added, and give the name of their new folder."""
+        summed = totals.unionByName(changes.select(*GROUPS, *MEASURES)).groupBy(*GROUPS)
         summed = summed.agg(*(F.sum(name).alias(name) for name in MEASURES))
         folder = uuid.uuid4().hex
         summed.where("n_docs != 0 OR n_bytes != 0 OR n_tokens != 0").write.parquet(f"{self._root}/totals/{folder}")
-        if overdrawn := self._read(folder).where("n_docs <= 0 OR n_bytes < 0 OR n_tokens < 0").first():
-            raise ValueError(f"Batch {batch!r} does not match what was added before: {overdrawn.asDict()}")
-        files.write_text(self._spark, f"{self._root}/commits/{len(commits):012d}-{digest}-{folder}", "")
-        return True
+        return folder
