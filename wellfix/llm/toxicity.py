@@ -32,7 +32,6 @@ _STEM_LENGTHS = range(9, 2, -1)
 
 # An insult is at least this many times as frequent in toxic text as in clean text.
 _MIN_LIFT = 10
-_MAX_CANDIDATES = 5000
 _MIN_GAIN = 1.5
 _PRIOR_STRENGTH = 0.1
 
@@ -49,12 +48,15 @@ class ToxicityScorer:
     insults: Mapping[str, float] = field(default_factory=dict)
     curve: tuple[float, float, float] = (-3.0, 4.3, 0.0)
 
-    def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityScorer":
+    def fit(
+        self, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 5000
+    ) -> "ToxicityScorer":
         """Learn from the documents of at most `max_examples` labelled ids, which are chosen by hash.
 
         `labels` have `doc_id` and `toxic` as 0 or 1. Null ids and labels are ignored, an id or text
         that is labelled both ways counts as toxic, and copies of a text count once. Without labels
-        the curve stays as it is.
+        the curve stays as it is. Insults are chosen among the `max_terms` commonest words and stems
+        that are typical of the toxic examples.
         """
         known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
         known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -62,7 +64,8 @@ class ToxicityScorer:
         labelled = docs.select("doc_id", "text").join(sample, "doc_id")
         with interim_storage(docs.sparkSession) as store:
             examples = store(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
-            return replace(self, insults=_explaining_terms(_candidate_terms(examples, store)))._calibrated(examples)
+            insults = _explaining_terms(_candidate_terms(examples, max_terms, store))
+            return replace(self, insults=insults)._calibrated(examples)
 
     def with_scores(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's `toxicity` from 0 to 1, and what it rests on.
@@ -154,7 +157,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _candidate_terms(examples: DataFrame, store: Store) -> list[Row]:
+def _candidate_terms(examples: DataFrame, max_terms: int, store: Store) -> list[Row]:
     """The commonest terms with enough lift, each with its count in `clean` examples and its `hits` by toxic one."""
     rows = examples.selectExpr("text", "if(toxic, xxhash64(text), NULL) AS example")
     words = store(map_partitions(rows, _count_words, "example long, word string, count long"))
@@ -166,7 +169,7 @@ def _candidate_terms(examples: DataFrame, store: Store) -> list[Row]:
     toxic, clean = (total or 1 for total in by_label.agg(*sums).first())
     counted = by_label.groupBy("word").agg(*sums).withColumn("term", term).groupBy("term").agg(*sums)
     lifted = counted.where(F.col("toxic") / toxic >= _MIN_LIFT * (F.col("clean") + 1) / clean)
-    candidates = F.broadcast(lifted.orderBy(F.desc("toxic"), "term").limit(_MAX_CANDIDATES).drop("toxic"))
+    candidates = F.broadcast(lifted.orderBy(F.desc("toxic"), "term").limit(max_terms).drop("toxic"))
 
     found = words.where("example IS NOT NULL").withColumn("term", term).join(candidates, "term")
     hits = F.expr("map_from_entries(collect_list(struct(example, count))) AS hits")
