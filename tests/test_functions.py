@@ -89,6 +89,12 @@ def test_point_text_has_seven_decimals_and_no_exponent_or_negative_zero(spark):
     ]
 
 
+def test_point_text_has_the_exact_digits_of_any_double(spark):
+    sizes = [math.ldexp(share, bits) for bits in range(20, 1025) for share in (0.5, 2 / 3, math.nextafter(1, 0))]
+    places = [(size, -size) for size in [*sizes, 1e23, 1e30]]
+    assert [row.text for row in as_wkt(spark, places).collect()] == [f"POINT({x:.7f} {y:.7f})" for x, y in places]
+
+
 NEARLY_TIED = st.integers(-18_000_000_000, 18_000_000_000).map(lambda n: (n // 10 * 10 + 5) / 1e8)
 
 

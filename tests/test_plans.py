@@ -23,7 +23,7 @@ def test_the_report_shuffles_each_input_once_and_stays_in_the_jvm(plan_of):
     plan = plan_of(reporting.discrepancy_report)
     assert shuffles(plan) == 2 and "partial_min" in plan
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan)
-    assert sum("aggregate(" in line for line in plan.splitlines()) == 1, "distances are computed in one place"
+    assert sum("ASIN(" in line for line in plan.splitlines()) == 1, "distances are computed in one place"
     assert not re.search("ReadSchema: .*(operator|county|status)", plan)
 
 

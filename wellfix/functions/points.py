@@ -15,6 +15,9 @@ NAD27_SRID = 4267
 # Vendors send (0, 0) for "unknown", and a datum shift moves it by less than this.
 _ZERO_DEGREES = 0.01
 
+# From here on, a double's shortest decimal form can differ from its exact value within seven decimals.
+_COARSE_DOUBLES = 2**28
+
 _BLANK = r"[ \t\r\n]"
 _WKT_POINT = (
     rf"(?i)\A{_BLANK}*+POINT{_BLANK}*+\({_BLANK}*+({DECIMAL_PATTERN}){_BLANK}++({DECIMAL_PATTERN})"
@@ -57,13 +60,44 @@ def is_usable(point: str) -> Column:
     return in_range(point) & ~is_zero_point(point)
 
 
-def to_wkt(point: str) -> Column:
-    """The point as text with seven decimals, about a centimetre: `POINT(-97.7000000 36.0000000)`."""
-    lon, lat = (
-        f"replace(format_number({point}.{axis}, '0.0000000'), '-0.0000000', '0.0000000')"
-        for axis in ("lon", "lat")
-    )
-    return F.expr(f"concat('POINT(', {lon}, ' ', {lat}, ')')")
+def to_wkt(point: str, exact: bool = True) -> Column:
+    """The point as text with seven decimals, about a centimetre: `POINT(-97.7000000 36.0000000)`.
+
+    Unless it is `exact`, a huge coordinate is its shortest form padded with zeros. That is cheaper,
+    and reads back as the same number.
+    """
+    lon, lat = f"{point}.lon", f"{point}.lat"
+    pair = f"concat({_rounded(lon)}, ' ', {_rounded(lat)})"
+    if exact:
+        spelt = f"if({_is_coarse('abs(it)')}, {_exact('it')}, {_rounded('it')})"
+        is_coarse = _is_coarse(f"greatest(abs({lon}), abs({lat}))")
+        pair = f"if({is_coarse}, array_join(transform(array({lon}, {lat}), it -> {spelt}), ' '), {pair})"
+    return F.expr(f"concat('POINT(', {pair}, ')')")
+
+
+def _rounded(value: str) -> str:
+    return f"replace(format_number({value}, '0.0000000'), '-0.0000000', '0.0000000')"
+
+
+def _is_coarse(size: str) -> str:
+    return f"{size} >= {_COARSE_DOUBLES}d AND {size} < double('Infinity')"
+
+
+def _exact(value: str) -> str:
+    size = f"abs({value})"
+    return f"concat(if({value} < 0, '-', ''), {_whole_digits(size)}, format_number({size} % 1, '.0000000'))"
+
+
+def _whole_digits(value: str) -> str:
+    """The whole part of a double from 1 up: its leading bits, shifted back into place in groups of nine digits."""
+    shift = f"greatest(int(log2({value})) - 58, 0)"
+    shifted = "(shiftleft(nine, least(bits, 29)) + done[0])"
+    carried = f"concat(array({shifted} div 1000000000, {shifted} % 1000000000), slice(done, 2, size(done)))"
+    return f"""aggregate(
+        concat(array(0), sequence({shift}, 0, -29)),
+        CAST(array(bigint({value} / pow(2, {shift}))) AS array<bigint>),
+        (nines, bits) -> aggregate(reverse(nines), CAST(array(0) AS array<bigint>), (done, nine) -> {carried}),
+        nines -> trim(LEADING '0' FROM array_join(transform(nines, nine -> lpad(string(nine), 9, '0')), '')))"""
 
 
 def wkt_coordinates(text: str) -> dict[str, Column]:

@@ -142,6 +142,6 @@ def discrepancy_summary(
     listed = report.is_listed(threshold_m, prefix)
     compared = report.complete_rows(read_gold(spark, data_dir, warehouse))
     # Rows that the report leaves out lose their points, so they are counted but do not move the centre.
-    shown = compared.withColumns({point: F.when(listed, to_wkt(point)) for point in point_columns()})
+    shown = compared.withColumns({point: F.when(listed, to_wkt(point, exact=False)) for point in point_columns()})
     shares = report.share_columns(counted=f"vendor = '{ENV.code}'", listed="lat IS NOT NULL")
     return report.vendor_positions(shown).agg(*shares, *report.center_columns())
