@@ -78,11 +78,24 @@ def test_scores_equal_those_of_a_plain_tree(splitting_spark):
     tree = SuffixTree.train(documents(splitting_spark, enumerate(learned)), settings)
     plain = PlainTree(learned, settings)
     assert ("a", "b", "c") in plain.retained and len(plain.retained) < 40
-    assert len(tree.contexts.hashes) == len(plain.retained)
+    assert tree.n_contexts == len(plain.retained)
     expected = [(number, *plain.score(text)) for number, text in scored]
     assert_rows(tree.score(documents(splitting_spark, scored)), expected)
 
 
+def test_a_context_is_retained_however_small_its_share(spark):
+    learned = ["filler " * 1000] * 150 + ["seldom seen pair"] * 10 + ["too few times"] * 9
+    tree = SuffixTree.train(documents(spark, enumerate(learned)))
+    scores = tree.score(documents(spark, enumerate(["seldom seen pair", "too few times"])))
+    assert_rows(scores.select("doc_id", "mean_depth"), [(0, 2.5), (1, 0.25)])
+
+
+def test_a_flood_of_a_context_that_was_rare_in_training(spark):
+    learned, flood = [patterned(seed, 100) for seed in range(60)] + ["x x x x x"] * 10, "x " * 10_000
+    tree, expected = SuffixTree.train(documents(spark, enumerate(learned))), PlainTree(learned, TreeSettings())
+    assert_rows(tree.score(documents(spark, [(1, flood)] * 450)), [(1, *expected.score(flood))] * 450)
+
+
 def test_no_documents(spark):
     tree = SuffixTree.train(documents(spark, []))
     assert tree.train_tokens == 0 and tree.score(documents(spark, [])).collect() == []

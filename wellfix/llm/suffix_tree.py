@@ -4,85 +4,82 @@ A token is a word between ASCII white space with A to Z in lower case, or the on
 every text. A null text is an empty one. Tokens and contexts are known by 64-bit hashes.
 
 A context is a run of preceding tokens, and its parent is that run without its oldest token. The tree
-retains the frequent contexts whose next tokens diverge from what their parents predict. Frequent
-contexts are few, so their tree is broadcast. What follows each of them, the whole vocabulary included,
-grows with the corpus and stays in a sharded table.
+retains the frequent contexts whose next tokens diverge from what their parents predict. It grows with
+the corpus, so it is held in two parts. Where they meet never changes a score.
+
+- The trunk is the few contexts that occur too often for one task. It is broadcast, and what follows
+  each of them, the whole vocabulary included, stays in a sharded table.
+- A branch is a context just outside the trunk with all its descendants. Each token is sent with the
+  tokens before it to the shard of its branch, which counts, prunes and scores that branch by itself.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wellfix.llm import tally
-from wellfix.llm.arrays import distinct_counts, from_binary, index_in, scramble
-from wellfix.llm.frames import BATCH_BYTES, map_partitions, piece_count, stored
-from wellfix.llm.words import NON_SPACE, Words
-from wellfix.operators.skew import HotKeys, repeat_rows
+from wellfix.llm.arrays import distinct_counts, from_binary, index_in, offsets_of, owners, run_offsets, to_binary
+from wellfix.llm.frames import BATCH_BYTES, interim_storage, map_partitions, piece_count, stored
+from wellfix.llm.token_windows import ABSENT, CODE_COLUMNS, END, RARE, Codebook, Tokens, Windows, packed, windows_at
 
 Batches = Iterator[pa.RecordBatch]
+Path = Iterable[tuple[np.ndarray, np.ndarray]]
 
-_END = np.uint64(1)
 _ROOT = 0
-_MAX_CONTEXTS = 2_000_000
 _PACKETS_PER_SHARD = 64
+_WINDOWS_PER_ROW = 1 << 12
+# The shards are worked on in so many turns at most, which each free their shuffle before the next begins.
+_TRAINING_TURNS, _SCORING_TURNS = 3, 6
 _FOLLOWERS = f"{tally.KEY_COLUMNS}, {tally.COUNT_COLUMNS}, nodes binary"
+_SUMS = ["n_known", "base_score", "score", "depth"]
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """Which contexts to retain, and how to smooth their distributions.
 
-    A context needs `min_count` occurrences and a `min_share` of all tokens, which allows at most
-    `1 / min_share` contexts of each length. Its divergence from its parent, in nats per token, is
+    A context needs `min_count` occurrences, however large the corpus, unless a `min_share` of all
+    tokens is asked for as well. Its divergence from its parent, in nats per token, is
     estimated leaving each token out in turn, so that mere noise does not pass `min_divergence`.
     Each count gives up `discount` to the parent's distribution, which also counts as `strength` tokens.
     """
 
     max_depth: int = 4
-    min_share: float = 1e-4
+    min_share: float = 0.0
     min_count: int = 10
     min_divergence: float = 0.02
     discount: float = 0.8
     strength: float = 50.0
 
     def __post_init__(self):
-        if not 0 <= 2 * self.max_depth <= self.min_share * _MAX_CONTEXTS or self.min_share <= 0:
-            raise ValueError(f"max_depth and min_share allow more than {_MAX_CONTEXTS} contexts.")
+        if self.max_depth < 0 or self.min_share < 0:
+            raise ValueError("max_depth and min_share must not be negative.")
         if not 0 <= self.discount <= 1 or self.strength <= 0:
             raise ValueError("The discount must be from 0 to 1, and the strength over 0.")
 
 
-class _Tokens:
-    """The tokens of a batch of texts. The end of one text also stands for the start of the next."""
-
-    def __init__(self, texts: pa.Array | pa.ChunkedArray):
-        words = Words(texts, NON_SPACE)
-        self.hashes = np.insert(words.hashes(), words.offsets[1:], _END)
-        self.offsets = words.offsets + np.arange(len(words.offsets))
-
-    def longer(self, at: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the tokens `at` have a context of `depth`, and its hash, given their contexts one shorter."""
-        goes_on = self.hashes[at - depth + 1] != _END if depth > 1 else np.ones(len(at), bool)
-        return goes_on, scramble(contexts[goes_on] + self.hashes[at[goes_on] - depth])
-
-
 @dataclass(frozen=True)
 class Contexts:
-    """The nodes of a tree, the root first: each one's hash, parent, depth, tokens and distinct next tokens."""
+    """The nodes of a trunk, the root first: each one's hash, parent, depth, tokens and distinct next tokens."""
 
     hashes: np.ndarray
     parents: np.ndarray
     depths: np.ndarray
     totals: np.ndarray | None = None
     kinds: np.ndarray | None = None
+    is_retained: np.ndarray | None = None
 
-    def descend(self, tokens: _Tokens) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def descend(self, tokens: Tokens | Windows) -> Path:
         """For each depth from the root, the tokens whose context reaches it, and their nodes there."""
         at = np.arange(len(tokens.hashes))
         nodes = np.full(len(at), _ROOT)
@@ -90,20 +87,60 @@ class Contexts:
         for depth in range(1, self.depths.max() + 1):
             goes_on, contexts = tokens.longer(at, self.hashes[nodes], depth)
             nodes = index_in(self.hashes, contexts)
-            at, nodes = at[goes_on][nodes > _ROOT], nodes[nodes > _ROOT]
+            found = np.flatnonzero(nodes > _ROOT)
+            at, nodes = at[goes_on][found], nodes[found]
             yield at, nodes
 
     def keys(self, nodes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The keys under which tokens are counted after contexts. One token's keys spread over all shards."""
         return self.hashes[nodes] + tokens
 
-    def only(self, kept: np.ndarray) -> "Contexts":
-        """The tree of the kept nodes and their ancestors."""
+    def retaining(self, kept: np.ndarray) -> "Contexts":
+        """The same nodes, of which the kept ones and their ancestors are retained."""
         kept = kept | (self.depths == 0)
         for depth in range(self.depths.max(), 0, -1):
             kept[self.parents[kept & (self.depths == depth)]] = True
-        parents = (np.cumsum(kept) - 1)[self.parents[kept]]
-        return Contexts(self.hashes[kept], parents, self.depths[kept], self.totals[kept], self.kinds[kept])
+        return replace(self, is_retained=kept)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What every task knows of a tree."""
+
+    settings: TreeSettings
+    trunk: Contexts
+    codebook: Codebook
+    shards: int
+
+    def shards_of(self, tokens: Tokens) -> np.ndarray:
+        """The shard of each token's branch, or one past the last if its context never leaves the trunk."""
+        stems = _stems(self.trunk.descend(tokens))
+        reach, shards = self.trunk.depths[stems], np.full(len(stems), self.shards, self.shard_type)
+        for depth in range(1, self.settings.max_depth + 1):
+            at = np.flatnonzero(reach == depth - 1)
+            goes_on, contexts = tokens.longer(at, self.trunk.hashes[stems[at]], depth)
+            shards[at[goes_on]] = contexts % np.uint64(self.shards)
+        return shards
+
+    @property
+    def shard_type(self) -> np.dtype:
+        return np.min_scalar_type(self.shards)
+
+    def walk(self, packets: pa.Table) -> tuple[Windows, Path, np.ndarray]:
+        """The windows in some packets, their path through the trunk, and the keys of the counts along it."""
+        windows = Windows(*self.codebook.decode(packets), self.settings.max_depth)
+        path = list(self.trunk.descend(windows))
+        return windows, path, np.concatenate([self.trunk.keys(nodes, windows.hashes[at]) for at, nodes in path])
+
+
+class _Level(NamedTuple):
+    """The tokens `at` one depth, each with its node, its count there, and that node's total and distinct tokens."""
+
+    at: np.ndarray
+    nodes: np.ndarray
+    counts: np.ndarray
+    totals: np.ndarray
+    kinds: np.ndarray
 
 
 def _at_root(counts: np.ndarray, total: int, kinds: int) -> np.ndarray:
@@ -120,28 +157,46 @@ def _smoothed(
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model: the retained `contexts`, and the stored table of the tokens that follow them."""
+    """A trained model of `n_contexts` retained contexts, with stored `followers` of its trunk and stored `branches`."""
 
-    contexts: Contexts
+    layout: Layout
     followers: DataFrame
-    settings: TreeSettings
+    branches: DataFrame
+    n_contexts: int
 
     @classmethod
     def train(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTree":
         """Learn from every `text`, repeated rows counting each. Without rows, every token is unknown."""
-        texts = docs.select("text")
-        contexts, tokens = _candidates(texts, settings)
-        shards = piece_count(docs.sparkSession, tokens, tally.KEYS_PER_SHARD)
-        followers = stored(_count_followers(texts, contexts, shards))
-        totals, kinds = _node_sizes(followers, contexts)
-        contexts = replace(contexts, totals=totals, kinds=kinds)
-        is_frequent = totals >= max(settings.min_count, settings.min_share * tokens)
-        diverges = _gains(followers, contexts, shards, settings) >= settings.min_divergence * totals
-        return cls(contexts.only(is_frequent & diverges), followers, settings)
+        spark, texts = docs.sparkSession, docs.select("text")
+        size = texts.agg(F.expr("sum(16 + coalesce(octet_length(text), 0))")).first()[0]
+        shards = piece_count(spark, size, BATCH_BYTES)
+        trunk, tokens = _trunk(texts, settings.max_depth, 1 / shards)
+        follower_shards = piece_count(spark, tokens, tally.KEYS_PER_SHARD)
+        followers = stored(_count_followers(texts, trunk, follower_shards))
+        totals, kinds = _node_sizes(followers, trunk)
+        trunk = replace(trunk, totals=totals, kinds=kinds, is_retained=np.ones(len(totals), bool))
+        diverges = _gains(followers, trunk, follower_shards, settings) >= settings.min_divergence * totals
+        needed = max(settings.min_count, settings.min_share * tokens)
+
+        layout = Layout(settings, trunk, _codebook(followers), shards)
+        shared, turns = spark.sparkContext.broadcast(layout), _turns(texts, shards, _TRAINING_TURNS)
+        prune, columns = partial(_pruned, needed=needed), f"shard long, {CODE_COLUMNS}, node long, contexts double"
+        parts, pruned = np.append(np.ones(shards, np.int64), 0), []
+        with interim_storage(spark) as store:
+            blocks = store(_blocks(texts, shared))
+            for turn in range(turns):
+                own_parts = _in_turn(parts, turn, turns)
+                sent = _sent(blocks, shared, own_parts).drop("texts")
+                pruned.append(stored(_by_part(sent, own_parts, followers, shared, prune, columns)))
+        pruned = reduce(DataFrame.union, pruned)
+        below = _gathered(pruned.where("node IS NOT NULL").select("node", "contexts"), trunk)[0]
+        trunk = trunk.retaining((totals >= needed) & diverges | (below > 0))
+        branches = pruned.where("shard IS NOT NULL").drop("node", "contexts")
+        return cls(replace(layout, trunk=trunk), followers, branches, int(trunk.is_retained.sum() + below.sum()))
 
     @property
     def train_tokens(self) -> int:
-        return int(self.contexts.totals[_ROOT])
+        return int(self.layout.trunk.totals[_ROOT])
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row for each row of `docs`, whether or not its `doc_id` is null or repeated.
@@ -150,72 +205,238 @@ class SuffixTree:
         context that ends before it. `base_score` is the same from the root alone. `n_known` of the
         `n_tokens` occurred in training, and `mean_depth` is the mean length of the contexts used.
         """
-        spark, settings = docs.sparkSession, self.settings
-        shared = spark.sparkContext.broadcast(vars(self.contexts))
-        rows, hot = docs.select("doc_id", "text", F.lit(1).cast("long").alias("count")), HotKeys.find(docs, ["doc_id"])
-        if hot:
-            rows = rows.where(~hot.is_hot()).union(rows.where(hot.is_hot()).groupBy("doc_id", "text").count())
-        size = rows.agg(F.expr("sum(16 + coalesce(octet_length(text), 0))")).first()[0]
-        blocks = piece_count(spark, size, BATCH_BYTES)
-        shards = blocks // 2 + piece_count(spark, int(self.contexts.kinds.sum()), tally.KEYS_PER_SHARD)
-
-        def walk(block: pa.Table) -> tuple[Contexts, _Tokens, list, np.ndarray]:
-            tree, tokens = Contexts(**shared.value), _Tokens(block["text"])
-            path = list(tree.descend(tokens))
-            return tree, tokens, path, np.concatenate([tree.keys(nodes, tokens.hashes[at]) for at, nodes in path])
-
-        def ask(block: pa.Table) -> pa.Table:
-            keys, _ = distinct_counts(walk(block)[-1])
-            return tally.Packets(keys, shards).asked_by(block["block"][0].as_py()).table()
-
-        def offer(batches: Batches) -> Batches:
-            for batch in batches:
-                keys = tally.keys_in(batch)
-                order = np.argsort(keys, kind="stable")
-                packets = tally.Packets(keys[order], shards).with_counts(tally.counts_in(batch)[order])
-                yield from packets.table().to_batches()
-
-        def score_block(block: pa.Table, answers: pa.Table) -> pa.Table:
-            tree, tokens, path, keys = walk(block)
-            counts = tally.totals_in(answers)[index_in(distinct_counts(keys)[0], keys)]
-            known, *deeper = np.split(counts, np.cumsum([len(at) for at, _ in path])[:-1])
-            base = _at_root(known, tree.totals[_ROOT], tree.kinds[_ROOT])
-            chances, depths = base.copy(), np.zeros(len(base))
-            for (at, nodes), seen in zip(path[1:], deeper):
-                chances[at] = _smoothed(seen, tree.totals[nodes], tree.kinds[nodes], chances[at], settings)
-                depths[at] += 1
-            starts, lengths = tokens.offsets[:-1], np.diff(tokens.offsets)
-            return pa.table(
-                {
-                    "doc_id": block["doc_id"],
-                    "n_tokens": lengths,
-                    "n_known": np.add.reduceat(known > 0, starts, dtype=np.int64),
-                    "base_score": np.add.reduceat(np.log10(base), starts),
-                    "score": np.add.reduceat(np.log10(chances), starts),
-                    "mean_depth": np.add.reduceat(depths, starts) / lengths,
-                    "count": block["count"],
-                }
+        spark = docs.sparkSession
+        shared = spark.sparkContext.broadcast(self.layout)
+        packet_columns = ", ".join(["block long, texts binary", *(f"{name} binary" for name in _SUMS)])
+        row_columns = ", ".join(["block long, text long", *(f"{name} double" for name in _SUMS)])
+        with interim_storage(spark) as store:
+            blocks = store(_blocks(docs.select("doc_id", "text"), shared))
+            parts, sums = _part_counts(blocks, shared), []
+            turns = _turns(docs, int(parts.sum()), _SCORING_TURNS)
+            for turn in range(turns):
+                own_parts = _in_turn(parts, turn, turns)
+                learned = _copied_to_parts(self.branches.where(F.col("shard") % turns == turn), own_parts)
+                sent = _sent(blocks, shared, own_parts).unionByName(learned, allowMissingColumns=True)
+                scored = _by_part(sent, own_parts, self.followers, shared, _scored, packet_columns)
+                sums.append(store(scored.groupBy("block").applyInArrow(_by_text, row_columns)))
+            sums = reduce(DataFrame.union, sums).groupBy("block", "text").agg(*(F.sum(it).alias(it) for it in _SUMS))
+            rows = blocks.select("block", F.posexplode("docs").alias("text", "doc")).join(sums, ["block", "text"])
+            known, mean_depth = "bigint(n_known) AS n_known", "depth / doc.n_tokens AS mean_depth"
+            return stored(rows.selectExpr("doc.*", known, "base_score", "score", mean_depth))
+
+
+def _turns(rows: DataFrame, parts: int, most: int) -> int:
+    """In how many turns to work on the parts, so that a turn still has two for every core."""
+    return max(1, min(most, parts // (2 * rows.sparkSession.sparkContext.defaultParallelism)))
+
+
+def _in_turn(parts: np.ndarray, turn: int, turns: int) -> np.ndarray:
+    return np.where(np.arange(len(parts)) % turns == turn, parts, 0)
+
+
+def _codebook(followers: DataFrame) -> Codebook:
+    def vocabulary(batches: Batches) -> Batches:
+        for batch in batches:
+            keys, nodes, counts = _unpacked(batch)
+            is_word = (nodes == _ROOT) & (keys > END)
+            yield pa.record_batch({"token": keys[is_word].view(np.int64), "count": counts[is_word]})
+
+    words = map_partitions(followers, vocabulary, "token long, count long")
+    common = words.orderBy(F.desc("count"), "token").take(RARE - 2)
+    return Codebook(np.array([ABSENT, END, *(row.token for row in common)], np.int64).view(np.uint64))
+
+
+def _blocks(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """A row for each batch of texts: its coded tokens, their `shards`, and as `docs` each row without its text."""
+
+    def encode(batches: Batches) -> Batches:
+        layout = shared.value
+        for batch in filter(len, batches):
+            tokens = Tokens.of(batch["text"])
+            lengths = np.diff(np.flatnonzero(tokens.hashes == END), prepend=-1)
+            docs = batch.append_column("n_tokens", pa.array(lengths)).drop_columns("text").to_struct_array()
+            shards = to_binary(layout.shards_of(tokens), np.array([0, len(tokens.hashes)]))
+            block = {"docs": pa.ListArray.from_arrays([0, len(docs)], docs), "shards": shards}
+            yield pa.record_batch(block | layout.codebook.encode(tokens.hashes))
+
+    others = "".join(f"{field.name} {field.dataType.simpleString()}, " for field in rows.drop("text").schema)
+    blocks = map_partitions(rows, encode, f"docs array<struct<{others}n_tokens long>>, shards binary, {CODE_COLUMNS}")
+    return blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
+
+
+def _part_counts(blocks: DataFrame, shared: Broadcast) -> np.ndarray:
+    """Over how many tasks to spread each shard. Texts may abound in a context that was rare in training."""
+
+    def measure(batches: Batches) -> Batches:
+        for batch in batches:
+            sizes = np.bincount(from_binary(batch["shards"], shared.value.shard_type)[0])
+            yield pa.record_batch({"shard": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
+
+    sizes = map_partitions(blocks.select("shards"), measure, "shard long, size long").groupBy("shard").sum("size")
+    parts = np.zeros(shared.value.shards + 1, np.int64)
+    for shard, size in sizes.collect():
+        parts[shard] = -(-size // tally.KEYS_PER_SHARD)
+    return parts
+
+
+def _sent(blocks: DataFrame, shared: Broadcast, parts: np.ndarray) -> DataFrame:
+    """Each block's windows, in a packet for every shard that has `parts`, addressed to one of those."""
+    first_parts = offsets_of(parts)
+
+    def send(batches: Batches) -> Batches:
+        layout = shared.value
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            codes, hashes = layout.codebook.decode(block)
+            number, shards = block["block"][0].as_py(), from_binary(block["shards"], layout.shard_type)[0]
+            at = np.flatnonzero((parts > 0)[shards])
+            texts = np.searchsorted(np.flatnonzero(codes == END), at).astype(np.int32)
+            order = np.argsort(shards[at], kind="stable")
+            at, texts = at[order], texts[order]
+            offsets = run_offsets(shards[at])
+            own = shards[at[offsets[:-1]]].astype(np.int64)
+            yield pa.record_batch(
+                {"part": first_parts[own] + number % parts[own], "shard": own}
+                | packed(*windows_at(codes, hashes, at, layout.settings.max_depth), offsets)
+                | {"block": np.full(len(own), number), "texts": to_binary(texts, offsets)}
             )
 
-        grouped = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))).groupBy("block")
-        asked = grouped.applyInArrow(ask, f"{tally.KEY_COLUMNS}, block long")
-        offered = map_partitions(self.followers.drop("nodes"), offer, f"{tally.KEY_COLUMNS}, {tally.COUNT_COLUMNS}")
-        answers = tally.answered(asked.unionByName(offered, allowMissingColumns=True))
-        columns = (
-            f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, n_known long, "
-            "base_score double, score double, mean_depth double, count long"
-        )
-        scores = grouped.cogroup(answers.groupBy("block")).applyInArrow(score_block, columns)
-        return (repeat_rows(scores, "count") if hot else scores).drop("count")
+    return map_partitions(blocks.drop("docs"), send, f"part long, shard long, {CODE_COLUMNS}, block long, texts binary")
+
+
+def _copied_to_parts(branches: DataFrame, parts: np.ndarray) -> DataFrame:
+    shards = owners(offsets_of(parts))
+    places = branches.sparkSession.createDataFrame(pa.table({"shard": shards, "part": np.arange(len(shards))}))
+    return branches.join(F.broadcast(places), "shard")
+
 
+def _by_part(
+    sent: DataFrame, parts: np.ndarray, followers: DataFrame, shared: Broadcast, step: Callable, columns: str
+) -> DataFrame:
+    """Apply `step` to the layout, each part's packets, and the trunk's counts for the windows that blocks sent it."""
+    entries = int(shared.value.trunk.kinds.sum())
+    shards = int(parts.sum()) // 2 + piece_count(sent.sparkSession, entries, tally.KEYS_PER_SHARD)
+
+    def ask(packets: pa.Table) -> pa.Table:
+        keys, _ = distinct_counts(shared.value.walk(packets.filter(packets["block"].is_valid()))[-1])
+        return tally.Packets(keys, shards).asked_by(packets["part"][0].as_py()).table()
+
+    def offer(batches: Batches) -> Batches:
+        for batch in batches:
+            keys = tally.keys_in(batch)
+            order = np.argsort(keys, kind="stable")
+            packets = tally.Packets(keys[order], shards).with_counts(tally.counts_in(batch)[order])
+            yield from packets.table().to_batches()
 
-def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[Contexts, int]:
-    """A bounded tree that holds every frequent context, found in one pass, and the number of tokens.
+    grouped = sent.groupBy("part")
+    asked = grouped.applyInArrow(ask, f"{tally.KEY_COLUMNS}, block long")
+    offered = map_partitions(followers.drop("nodes"), offer, f"{tally.KEY_COLUMNS}, {tally.COUNT_COLUMNS}")
+    answered = tally.answered(asked.unionByName(offered, allowMissingColumns=True))
+    paired = grouped.cogroup(answered.groupBy("block"))
+    return paired.applyInArrow(lambda packets, answers: step(shared.value, packets, answers), columns)
+
+
+def _stems(path: Path) -> np.ndarray:
+    """Each token's deepest node in the trunk."""
+    (_, roots), *deeper = path
+    stems = roots.copy()
+    for at, nodes in deeper:
+        stems[at] = nodes
+    return stems
+
+
+def _trunk_levels(trunk: Contexts, path: Path, keys: np.ndarray, answers: pa.Table) -> Iterator[_Level]:
+    """The retained nodes along a path, from the root on."""
+    counts = tally.totals_in(answers)[index_in(distinct_counts(keys)[0], keys)]
+    for (at, nodes), own in zip(path, np.split(counts, np.cumsum([len(at) for at, _ in path])[:-1])):
+        kept = trunk.is_retained[nodes]
+        nodes = nodes[kept]
+        yield _Level(at[kept], nodes, own[kept], trunk.totals[nodes], trunk.kinds[nodes])
+
+
+def _branch_levels(trunk: Contexts, windows: Windows, stems: np.ndarray, first: int, needed: float) -> Iterator[_Level]:
+    """From depth 1 on, the nodes outside the trunk with `needed` tokens, counting the windows from `first` on."""
+    contexts, reach = trunk.hashes[stems], trunk.depths[stems]
+    for depth in range(1, windows.rows.shape[1]):
+        at = np.flatnonzero(reach == depth - 1)
+        goes_on, longer = windows.longer(at, contexts[at], depth)
+        at, (nodes, distinct) = at[goes_on], pd.factorize(longer, size_hint=1 << 14)
+        totals = np.bincount(nodes[np.searchsorted(at, first) :], minlength=len(distinct))
+        frequent = np.flatnonzero((totals >= needed)[nodes])
+        at, nodes, longer = at[frequent], nodes[frequent], longer[frequent]
+        contexts[at], reach[at] = longer, depth
+        pairs, keys = pd.factorize(longer + windows.hashes[at])
+        counts = np.bincount(pairs[np.searchsorted(at, first) :], minlength=len(keys))
+        node_of = np.empty(len(keys), np.int64)
+        node_of[pairs] = nodes
+        kinds = np.bincount(node_of[counts > 0], minlength=len(distinct))
+        yield _Level(at, nodes, counts[pairs], totals[nodes], kinds[nodes])
+
+
+def _pruned(layout: Layout, packets: pa.Table, answers: pa.Table, needed: float) -> pa.Table:
+    """A shard's windows cut back to their retained contexts, then how many `contexts` stem from each trunk `node`."""
+    trunk, settings = layout.trunk, layout.settings
+    windows, path, keys = layout.walk(packets)
+    stems, in_trunk = _stems(path), _trunk_levels(trunk, path, keys, answers)
+    chances = _at_root(next(in_trunk).counts - 1, trunk.totals[_ROOT] - 1, trunk.kinds[_ROOT])
+    for at, _, counts, totals, kinds in in_trunk:
+        chances[at] = _smoothed(counts - 1, totals - 1, kinds - (counts == 1), chances[at], settings)
+    tested = []
+    for depth, (at, nodes, counts, totals, kinds) in enumerate(_branch_levels(trunk, windows, stems, 0, needed), 1):
+        at_parent = chances[at]
+        chances[at] = own = _smoothed(counts - 1, totals - 1, kinds - (counts == 1), at_parent, settings)
+        gains = np.bincount(nodes, np.log(own / at_parent))
+        tested.append((depth, at, nodes, gains[nodes] >= settings.min_divergence * totals))
+
+    depths, below = np.zeros(len(stems), np.int64), np.zeros(len(trunk.hashes))
+    for depth, at, nodes, diverges in reversed(tested):
+        is_retained = np.bincount(nodes, diverges | (depths[at] > 0)) > 0
+        depths[at] = np.maximum(depths[at], depth * is_retained[nodes])
+        stem_of = np.zeros(len(is_retained), np.int64)
+        stem_of[nodes] = stems[at]
+        below += np.bincount(stem_of[is_retained], minlength=len(below))
+    used = np.flatnonzero(depths)
+    codes = np.where(np.arange(settings.max_depth + 1) <= depths[used, None], windows.codes[used], ABSENT)
+    offsets = run_offsets(np.arange(len(used)) // _WINDOWS_PER_ROW)
+    rows = {"shard": np.full(len(offsets) - 1, packets["shard"][0].as_py())}
+    rows |= packed(codes, windows.rows[used][codes == RARE], offsets)
+    sizes = {"node": np.flatnonzero(below), "contexts": below[below > 0]}
+    return pa.concat_tables([pa.table(rows), pa.table(sizes)], promote_options="default")
+
+
+def _scored(layout: Layout, packets: pa.Table, answers: pa.Table) -> pa.Table:
+    """For each packet that a block sent, the `_SUMS` over its windows of each text."""
+    trunk, settings = layout.trunk, layout.settings
+    asking, learned = packets.filter(packets["block"].is_valid()), packets.filter(packets["block"].is_null())
+    in_trunk = _trunk_levels(trunk, *layout.walk(asking)[1:], answers)
+    known = next(in_trunk).counts
+    base = _at_root(known, trunk.totals[_ROOT], trunk.kinds[_ROOT])
+    chances, depths = base.copy(), np.zeros(len(base))
+    windows = Windows(*layout.codebook.decode(pa.concat_tables([asking, learned])), settings.max_depth)
+    for level in chain(in_trunk, _branch_levels(trunk, windows, _stems(trunk.descend(windows)), len(base), 1)):
+        at, _, counts, totals, kinds = (column[: np.searchsorted(level.at, len(base))] for column in level)
+        chances[at] = _smoothed(counts, totals, kinds, chances[at], settings)
+        depths[at] += 1
+
+    texts, offsets = from_binary(asking["texts"], np.int32)
+    starts = run_offsets(owners(offsets), texts)[:-1]
+    offsets, values = np.searchsorted(starts, offsets), [known > 0, np.log10(base), np.log10(chances), depths]
+    sums = {name: to_binary(np.add.reduceat(it, starts, dtype=float), offsets) for name, it in zip(_SUMS, values)}
+    return pa.table({"block": asking["block"], "texts": to_binary(texts[starts], offsets)} | sums)
+
+
+def _by_text(packets: pa.Table) -> pa.Table:
+    sums = {name: from_binary(packets[name], float)[0] for name in _SUMS}
+    rows = _by_node(from_binary(packets["texts"], np.int32)[0], **sums).rename_columns({"node": "text"})
+    return rows.add_column(0, "block", pa.repeat(packets["block"][0], len(rows)))
+
+
+def _trunk(texts: DataFrame, max_depth: int, required_share: float) -> tuple[Contexts, int]:
+    """A tree that holds every context with the required share of the tokens, found in one pass, and their number.
 
     A batch reports the contexts that have half the required share there. What goes unreported is less
     than half that share in all, so a frequent context has at least the other half reported.
     """
-    share = settings.min_share / 2
+    share = required_share / 2
 
     def report(batches: Batches) -> Batches:
         def rows(contexts: np.ndarray, parents: np.ndarray, depth: int, counts: np.ndarray) -> pa.RecordBatch:
@@ -223,10 +444,10 @@ def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[Contexts, int
             return pa.record_batch(columns, names=["context", "parent", "depth", "count"])
 
         for batch in batches:
-            tokens = _Tokens(batch["text"])
+            tokens = Tokens.of(batch["text"])
             at, parents = np.arange(len(tokens.hashes)), np.zeros_like(tokens.hashes)
             yield rows(parents[:1], parents[:1], 0, np.array([len(at)]))
-            for depth in range(1, settings.max_depth + 1):
+            for depth in range(1, max_depth + 1):
                 goes_on, contexts = tokens.longer(at, parents, depth)
                 distinct, counts = distinct_counts(contexts)
                 is_common = counts >= share * len(tokens.hashes)
@@ -239,7 +460,7 @@ def _candidates(texts: DataFrame, settings: TreeSettings) -> tuple[Contexts, int
 
     reported = map_partitions(texts, report, "context long, parent long, depth long, count long")
     summed = reported.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
-    top = summed.orderBy(F.desc("count"), "depth").take(1 + math.ceil(settings.max_depth / share))
+    top = summed.orderBy(F.desc("count"), "depth").take(1 + math.ceil(max_depth / share))
     top = np.array(top or [(0, 0, 0, 0)], np.int64)
     tokens = int(top[_ROOT, -1])
     hashes, parents, depths, _ = top[top[:, -1] >= share * tokens].T.copy()
@@ -267,7 +488,7 @@ def _count_followers(texts: DataFrame, contexts: Contexts, shards: int) -> DataF
     def count(batches: Batches) -> Batches:
         tree = Contexts(**shared.value)
         for batch in batches:
-            tokens = _Tokens(batch["text"])
+            tokens = Tokens.of(batch["text"])
             at, nodes = map(np.concatenate, zip(*tree.descend(tokens)))
             yield from _summed(tree.keys(nodes, tokens.hashes[at]), nodes, None, shards).to_batches()
 
