@@ -1,11 +1,14 @@
 """The planted documents here, the abusive one included, are made up for the tests."""
 
+import random
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import CLASHING, assert_clashes_survive, prose
+from tests.llm.corpus import CLASHING, assert_clashes_survive, documents, prose
+from tests.support import assert_rows
 from wellfix.llm.frames import stored
 from wellfix.llm.jobs import read_corpus_table
 
@@ -62,5 +65,24 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path_factory):
     assert {names[row.doc_id] for row in mixed} <= left and {row.epoch for row in mixed} == {0, 1}
 
 
+def test_a_shared_passage_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    def letters(seed, words):
+        return " ".join(random.Random(seed).choices("adeilnorstu", k=words))
+
+    shortest, fifty, chained, long = letters(1, 51), letters(2, 50), letters(3, 55), prose("long", 60)
+    fifty, chained = (" ".join(word * 2 for word in text.split()) for text in (fifty, chained))
+    cut = {
+        f"é1 {shortest} 1": "é1  1",
+        f"2 {shortest} {long} 2": "2 2",
+        f"3 {long} 3 {shortest}": "33 ",
+        "4 " + "ha " * 52 + "4": "4  4",
+    }
+    whole = [None, "", f"5 {fifty} 5", f"6 {fifty} 6", shortest.upper(), chained, chained[:119], chained[45:]]
+    kept = cut | {text: text for text in whole}
+    docs = documents(spark, enumerate([*kept, shortest]))
+    left = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert_rows(left.select("doc_id", "text"), enumerate(kept.values()))
+
+
 def test_no_documents(spark, tmp_path_factory):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path_factory.mktemp("corpus"), [])).collect() == []

@@ -39,6 +39,7 @@ from wellfix.llm.frames import (
     with_findings,
     wrapped,
 )
+from wellfix.llm.words import NON_SPACE, Words
 from wellfix.operators.skew import spread_join
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,16 +53,23 @@ _RUN = "id_hash long, text_hash long, start long, windows long"
 _SPANS = "array<struct<start long, end long>>"
 
 
-def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int = 1 << 19) -> DataFrame:
+def with_repeated_spans(
+    docs: DataFrame, min_bytes: int = 400, task_bytes: int = 1 << 19, min_words: int | None = None
+) -> DataFrame:
     """Add `repeated_spans`: the maximal byte ranges covered by strings of `min_bytes` that also start elsewhere.
 
     Texts are taken as UTF-8, and ranges are half-open, from 0 and in order. Every occurrence counts,
     the first and overlapping ones too, in the same row or in another, so repeated rows cover each
     other. No match crosses rows. Null, empty and short texts get no spans. `doc_id` may be null or
     repeated. `task_bytes` is about how much text is indexed at once, and never changes the result.
+
+    With `min_words`, the spans also cover every run of that many whole words that stands elsewhere
+    byte for byte, however few bytes it has. Words lie between ASCII white space.
     """
     if not 2 <= min_bytes <= _STRETCH or not 0 < task_bytes <= bwt.MAX_SYMBOLS // 4:
         raise ValueError(f"min_bytes must be from 2 to {_STRETCH}, and task_bytes from 1 to {bwt.MAX_SYMBOLS // 4}.")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1.")
     texts = docs.where(F.octet_length("text") >= min_bytes).select(*row_key(), F.col("text").cast("binary"))
     hot = hot_row_keys(docs)
     with interim_storage(docs.sparkSession) as store:
@@ -77,6 +85,11 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = 400, task_bytes: int =
         signed = "concat(transform(runs, it -> struct(it.start, it.windows, 1 AS sign)), coalesce(changes, array()))"
         runs = suspects.join(changes, ROW_KEY, "left").select(*ROW_KEY, F.expr(signed).alias("runs"))
         spans = with_findings(runs, partial(_spans, width=min_bytes), f"repeated_spans {_SPANS}", "runs")
+        if min_words:
+            each = spans.select(*ROW_KEY, F.explode("repeated_spans").alias("span"))
+            each = each.unionByName(_short_repeats(docs, min_bytes, min_words, store))
+            runs = each.groupBy(*ROW_KEY).agg(F.expr("sort_array(collect_set(span)) AS runs"))
+            spans = with_findings(runs, _merged, f"repeated_spans {_SPANS}", "runs")
         spans = stored(spans.drop("runs").where("size(repeated_spans) > 0"))
 
     joined = spread_join(wrapped(docs, *row_key()), spans, ROW_KEY, "left", hot)
@@ -281,6 +294,31 @@ def _repeats_across_parts(verdicts: DataFrame, width: int) -> DataFrame:
     return map_partitions(open_runs, send_digests, columns).groupBy("shard").applyInArrow(compare_digests, _RUN)
 
 
+def _short_repeats(docs: DataFrame, width: int, min_words: int, store: Store) -> DataFrame:
+    """The `span` of each repeated run of `min_words` words that is too short to hold a window."""
+
+    def short_runs(batches: Batches) -> Batches:
+        for batch in batches:
+            (data, offsets), words = from_binary(batch["text"]), Words(batch["text"], NON_SPACE)
+            ends = words.ends[min_words - 1 :]
+            first = np.flatnonzero(ends - words.starts[: len(ends)] < width)
+            first = first[words.text_of(first) == words.text_of(first + min_words - 1)]
+            text = words.text_of(first)
+            # The places of words count a line break after each text.
+            starts, ends = words.starts[first] - text, ends[first] - text
+            digests = [xxhash.xxh3_128_digest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+            yield pa.record_batch(
+                {name: batch[name].take(text) for name in ROW_KEY}
+                | {"start": starts - offsets[text], "end": ends - offsets[text]}
+                | {"digest": pa.array(digests, pa.binary())}
+            )
+
+    texts = docs.select(*row_key(), F.col("text").cast("binary"))
+    runs = store(map_partitions(texts, short_runs, "id_hash long, text_hash long, start long, end long, digest binary"))
+    repeated = runs.groupBy("digest").count().where("count > 1").select("digest")
+    return spread_join(runs, repeated, ["digest"], "semi").select(*ROW_KEY, F.struct("start", "end").alias("span"))
+
+
 def _spans(runs: pa.Array, width: int) -> dict:
     """The bytes under the windows whose signed runs add up to more than nothing, as maximal ranges."""
     start, windows, sign = (field.to_numpy() for field in runs.flatten().flatten())
@@ -288,8 +326,17 @@ def _spans(runs: pa.Array, width: int) -> dict:
     start = start + (owners(runs.offsets.to_numpy()) << 32)
     edges, edge_of = np.unique(np.concatenate([start, start + windows]), return_inverse=True)
     is_repeated = np.cumsum(np.bincount(edge_of, np.concatenate([sign, -sign])))[:-1] > 0
-    starts, ends = edges[:-1][is_repeated], edges[1:][is_repeated] + width - 1
+    return _maximal(edges[:-1][is_repeated], edges[1:][is_repeated] + width - 1, len(runs))
+
+
+def _merged(spans: pa.Array) -> dict:
+    """Each row's sorted spans as maximal ranges."""
+    starts, ends = (field.to_numpy() + (owners(spans.offsets.to_numpy()) << 32) for field in spans.flatten().flatten())
+    return _maximal(starts, np.maximum.accumulate(ends), len(spans))
+
+
+def _maximal(starts: np.ndarray, ends: np.ndarray, rows: int) -> dict:
     touching = np.flatnonzero(starts[1:] <= ends[:-1])
     starts, ends = np.delete(starts, touching + 1), np.delete(ends, touching)
     spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
-    return {"repeated_spans": to_lists(starts >> 32, spans, len(runs))}
+    return {"repeated_spans": to_lists(starts >> 32, spans, rows)}
