@@ -49,6 +49,13 @@ def test_enormous_runs_are_counted_whole(spark):
     assert_rows(counted.select("n_bytes", "n_tokens"), [(1_100_000, 1_100_000), (200_000, 50_000)])
 
 
+def test_long_runs_have_the_tokenizers_own_count(spark):
+    runs = ["hello," * 10_000, "the" * 20_000, "x" + "\n" * 40_001, "\t" + "\n" * 40_002, "x\x1c" + " " * 20_001]
+    texts = [run + after for run in runs for after in ("", "word", " word", "'s", "\x1c!", run)]
+    counted = count_tokens(filed(spark, texts), vocabulary("byte_bpe_50k.tiktoken"))
+    assert_rows(counted.select("doc_id", "n_tokens"), enumerate(byte_pair_counts(texts)))
+
+
 def test_changes_add_up_and_a_batch_counts_once(spark, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("rollup"))
     twice, edited, gone = ("a", "en", "v1", 40, 10), ("a", None, "v1", 9, 3), (None, "de", "v1", 8, None)

@@ -9,6 +9,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,18 +30,28 @@ _MAX_VOCABULARY_BYTES = 64 << 20
 
 # How byte-level BPE splits a text before merging. Files of ranks do not say.
 _BYTE_BPE_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONGEST_RUN = 20_000
+# tiktoken's matcher overflows its stack on very long runs of white space. Unlike Python, it does not
+# take the separators 1C to 1F for white space.
+_LONG_RUN = 20_000
+_LONG_SPACE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{_LONG_RUN},}}")
 
 
 def _ranks_counter(content: bytes) -> Callable[[str], int]:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines())}
     encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_BPE_PIECES, mergeable_ranks=ranks, special_tokens={})
-    long_runs = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
+
+    @cache
+    def unsplit() -> tiktoken.Encoding:
+        return tiktoken.Encoding("unsplit", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
 
     def count(text: str) -> int:
-        runs = long_runs.finditer(text) if len(text) > _LONGEST_RUN else ()
-        cuts = [0, *(at for run in runs for at in range(run.start() + _LONGEST_RUN, run.end(), _LONGEST_RUN)), None]
-        return sum(len(encoding.encode_ordinary(text[start:end])) for start, end in zip(cuts, cuts[1:]))
+        tokens, done = 0, 0
+        for run in _LONG_SPACE.finditer(text) if len(text) > _LONG_RUN else ():
+            tokens += len(encoding.encode_ordinary(text[done : run.start()]))
+            # The run is one piece, except that it leaves its last character to whatever follows.
+            done = run.end() - (run.end() < len(text))
+            tokens += len(unsplit().encode_ordinary(text[run.start() : done]))
+        return tokens + len(encoding.encode_ordinary(text[done:]))
 
     return count
 
@@ -66,8 +77,7 @@ def count_tokens(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     `vocabulary` is the path, on the submitting machine, of a tiktoken, Tokenizers or SentencePiece
     file. The version is that file's name with a digest of its content. A null text has no tokens, and
-    special tokens in a text are ordinary text. tiktoken cannot take very long runs, so for it a run
-    without white space, or of nothing else, is counted in pieces of 20,000 characters.
+    special tokens in a text are ordinary text.
     """
     path = Path(vocabulary)
     if path.suffix not in _COUNTERS or path.stat().st_size > _MAX_VOCABULARY_BYTES:
