@@ -203,6 +203,17 @@ def test_a_crowd_adds_no_levels_for_distant_queries(spark):
     assert crowded.deepest_opened == plain.deepest_opened < crowded._depth - 5
 
 
+@pytest.mark.side_by_side
+def test_a_crowd_adds_no_levels_for_distant_searches_by_radius(spark):
+    random = np.random.default_rng(0)
+    field = random.uniform([-99, 35], [-98, 36], (400, 2)).tolist()
+    crowd = random.normal([-90, 40], 3e-8, (100, 2)).tolist()
+    queries = as_wells(spark, field[:20])
+    plain, crowded = (CountingGrid(as_wells(spark, places), 30_000) for places in (field, field + crowd))
+    assert_rows(crowded.within(queries), plain.within(queries).collect())
+    assert 0 < crowded.deepest_opened == plain.deepest_opened < crowded._depth - 5
+
+
 def test_a_well_whose_median_cannot_be_proven_fails_nothing(spark, monkeypatch, caplog):
     improved = consensus._improved
 

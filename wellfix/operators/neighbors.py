@@ -5,19 +5,23 @@ Earth-centred space, where neither the poles nor the antimeridian are special. A
 than a few sites is divided again, and the parts of any other cube are its sites. A search joins its
 way down these levels. At each it drops the cells that cannot matter, takes whole those that it need
 not look into, and retires the queries that have reached sites. So no join ever pairs up all sites of
-a crowded cell, a crowd costs only the queries near it, and no candidate is left out.
+a crowded cell, a crowd costs only the queries near it, and no candidate is left out. The search for
+the nearest few needs no levels: it sends each query straight to the blocks of sites that can matter.
 
 A site is a struct of `lon`, `lat`, `x`, `y` and `z`. All points must be in range.
 """
 
 import math
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wellfix.functions.geodesy import LONGEST_GEODESIC_M, WGS84, geocentric, geodesic_m
+from wellfix.functions.geodesy import LONGEST_GEODESIC_M, geocentric
+from wellfix.operators.box_tree import BULGE, SLACK_M
 from wellfix.operators.geometry import with_distances
+from wellfix.operators.nearest import nearest_candidates
 from wellfix.operators.shaping import computed_once, union_all
 from wellfix.operators.skew import spread_join, spread_pairs
 from wellfix.scratch import durable, staged
@@ -28,8 +32,6 @@ _WORLD_M = float(2**24)
 _DIVISIONS = 4
 _LEAF_SITES = 64
 _SMALLEST_CELL_M = 1e-6
-# Covers rounding, and the error of the distance formula, wherever a bound decides.
-_SLACK_M = 1e-4
 
 
 def with_place(rows: DataFrame, name: str = "place") -> DataFrame:
@@ -37,10 +39,13 @@ def with_place(rows: DataFrame, name: str = "place") -> DataFrame:
     return rows.withColumn(name, F.expr("struct(geom.lon, geom.lat)"))
 
 
-def _sites(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    distinct = rows.groupBy(*by, "geom.lon", "geom.lat").agg(F.expr("count(*) AS weight"))
+def _places(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by, "geom.lon", "geom.lat").agg(F.expr("count(*) AS weight"))
+
+
+def _sites(places: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     axes = [(value + _WORLD_M / 2).alias(axis) for axis, value in zip(_AXES, geocentric("lon", "lat"))]
-    return distinct.select(*by, F.struct("lon", "lat", *axes).alias(name), "weight")
+    return places.select(*by, F.struct("lon", "lat", *axes).alias(name), "weight")
 
 
 def _length(component: str) -> str:
@@ -50,8 +55,7 @@ def _length(component: str) -> str:
 
 def _arc(chord: str) -> str:
     """At least the length of any geodesic over this chord."""
-    tightest_diameter = 2 * WGS84.b**2 / WGS84.a
-    return f"({chord} + {0.6 / tightest_diameter**2}d * pow({chord}, 3d) + {_SLACK_M}d)"
+    return f"({chord} + {BULGE}d * pow({chord}, 3d) + {SLACK_M}d)"
 
 
 def _furthest_corner(site: str) -> str:
@@ -69,7 +73,7 @@ def _as_parts(sites: DataFrame) -> DataFrame:
         f"struct({box}) AS box",
         "1L AS sites",
         "weight",
-        f"{_SLACK_M}d AS extent",
+        f"{SLACK_M}d AS extent",
     )
 
 
@@ -87,10 +91,16 @@ class SiteGrid:
 
     def __init__(self, rows: DataFrame, radius_m: float | None = None, by: Sequence[str] = ()):
         self._by, self._radius = list(by), radius_m
-        self._top = _WORLD_M if radius_m is None else 8 * (float(radius_m) + _SLACK_M)
-        self._sites = durable(_sites(rows, by, "site"))
-        self._depth, self._passes = 0, []
-        self._parts = self._divide()
+        self._top = _WORLD_M if radius_m is None else 8 * (float(radius_m) + SLACK_M)
+        self._places = _places(rows, by)
+
+    @cached_property
+    def _sites(self) -> DataFrame:
+        return durable(_sites(self._places, self._by, "site"))
+
+    @property
+    def _depth(self) -> int:
+        return self._divided[1]
 
     def within(self, queries: DataFrame | None = None, whole_if: str = "false") -> DataFrame:
         """Every site within the radius of each query's `geom`, or of each of the grid's own sites.
@@ -109,25 +119,11 @@ class SiteGrid:
 
     def nearest(self, queries: DataFrame, count: int) -> DataFrame:
         """The sites of each query's `count` nearest rows, and any that tie with the last of them."""
-        if self._radius is None:
-            frontier = self._bounded_by_own_cells(queries, count)
-        else:
-            frontier = self._surrounding_cells(queries)
-        of_query = Window.partitionBy(*self._by, "query.lon", "query.lat")
-        # Over thousands of kilometres a chord says too little about the geodesic to tell cells apart.
-        exact = F.when(F.expr(f"{_arc(_TO_SITE)} - {_TO_SITE} > extent + 1d"), geodesic_m("query", "site"))
-        to_all = f"least({_arc(_furthest_corner('query'))}, exact + extent + {_SLACK_M}d)"
-        rows_so_far = F.sum("weight").over(of_query.orderBy("to_all"))
-        tightened = F.least("reach", F.expr(f"min(if(rows_so_far >= {count}, to_all, NULL))").over(of_query))
-
-        def narrow(parts: DataFrame) -> DataFrame:
-            bounded = parts.withColumn("exact", exact).withColumn("to_all", F.expr(to_all))
-            counted = bounded.withColumn("rows_so_far", rows_so_far).withColumn("reach", tightened)
-            return counted.where(f"greatest({_TO_BOX}, exact - extent) <= reach")
-
+        reach = math.inf if self._radius is None else self._radius + SLACK_M
+        candidates = nearest_candidates(durable(self._places), _places(queries, self._by), self._by, count, reach)
         of_place = Window.partitionBy(*self._by, "place")
         nearer = F.sum("weight").over(of_place) - F.sum("weight").over(of_place.orderBy(F.desc("distance_m")))
-        ranked = self._descend(frontier, narrow).withColumn("_nearer", nearer)
+        ranked = self._measure([candidates]).withColumn("_nearer", nearer)
         return ranked.where(f"_nearer < {count}").drop("_nearer")
 
     def diameters(self) -> DataFrame:
@@ -167,8 +163,9 @@ class SiteGrid:
     def _cell_at(self, indices: Sequence[str], level: int | str) -> Column:
         return F.expr(f"xxhash64({', '.join([str(level), *self._by, *indices])})")
 
-    def _divide(self) -> DataFrame:
-        """The parts of every cell, by `parent` and `level`: smaller cells if it is crowded, and else its sites.
+    @cached_property
+    def _divided(self) -> tuple[DataFrame, int]:
+        """Every cell's parts by `parent` and `level`, smaller cells if it is crowded and else its sites, and the depth.
 
         A pass takes only the sites that are still crowded. It tries as many levels as even crowding
         would need, or more if the sites are so few that this costs no more than one level of all.
@@ -178,29 +175,28 @@ class SiteGrid:
         census = F.expr("max(sites)"), F.expr(f"sum(if(sites > {_LEAF_SITES}, sites, 0))"), F.expr("sum(sites)")
         largest, crowded, total = sizes.agg(*census).first()
         if not crowded:
-            return _as_parts(in_top_cells)
+            return _as_parts(in_top_cells), 0
 
         deepest = math.ceil(math.log(self._top / _SMALLEST_CELL_M, _DIVISIONS))
-        sites, parts = self._sites, []
+        sites, parts, depth = self._sites, [], 0
         if crowded < total:
             placed = durable(spread_join(in_top_cells, sizes, ["cell"]))
             parts.append(_as_parts(placed.where(f"sites <= {_LEAF_SITES}")))
             sites = placed.where(f"sites > {_LEAF_SITES}").select(*sites.columns)
         while crowded:
             needed = 1 + math.ceil(math.log(largest / _LEAF_SITES, _DIVISIONS**2))
-            first, self._depth = self._depth + 1, min(self._depth + max(needed, total // crowded), deepest)
-            self._passes.append((first, self._depth))
-            at_levels = sites.withColumn("level", F.expr(f"explode(sequence({first}, {self._depth}))"))
+            first, depth = depth + 1, min(depth + max(needed, total // crowded), deepest)
+            at_levels = sites.withColumn("level", F.expr(f"explode(sequence({first}, {depth}))"))
             at_levels = at_levels.withColumn("cell", self._cell("site", "level"))
             cells = staged(self._summarize(at_levels))
             is_leaf = f"sites <= {_LEAF_SITES} OR level = {deepest}"
-            ends = cells.selectExpr("*", f"{is_leaf} AS is_leaf").where(f"is_leaf OR level = {self._depth}")
+            ends = cells.selectExpr("*", f"{is_leaf} AS is_leaf").where(f"is_leaf OR level = {depth}")
             largest, crowded, _ = ends.where("NOT is_leaf").agg(*census).first()
             placed = spread_join(at_levels, ends.where("sites > 1").select("cell", "is_leaf"), ["cell"])
             placed = durable(placed) if crowded else placed
             parts += [cells, _as_parts(placed.where("is_leaf"))]
             sites = placed.where("NOT is_leaf").select(*sites.columns)
-        return staged(union_all(parts))
+        return staged(union_all(parts)), depth
 
     def _summarize(self, at_levels: DataFrame) -> DataFrame:
         """Each cell that has a crowded `parent`, with its bounding `box` and its most central `site`."""
@@ -223,37 +219,18 @@ class SiteGrid:
     def _query_sites(self, queries: DataFrame | None) -> DataFrame:
         if queries is None:
             return self._sites.selectExpr(*self._by, "site AS query")
-        return durable(_sites(queries, self._by, "query").drop("weight"))
+        return durable(_sites(_places(queries, self._by), self._by, "query").drop("weight"))
 
     def _surrounding_cells(self, queries: DataFrame | None) -> DataFrame:
         """Each query with the radius as its `reach`, once for each of the up to eight top cells in reach."""
-        frontier = self._query_sites(queries).withColumn("reach", F.lit(self._radius + _SLACK_M))
+        frontier = self._query_sites(queries).withColumn("reach", F.lit(self._radius + SLACK_M))
         columns = frontier.columns
         for axis in _AXES:
             first, last = (f"floor((query.{axis} {sign} reach) / {self._top}d)" for sign in "-+")
             frontier = frontier.withColumn(f"_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
         return frontier.select(*columns, self._cell_at([f"_{axis}" for axis in _AXES], 0).alias("cell"))
 
-    def _bounded_by_own_cells(self, queries: DataFrame, count: int) -> DataFrame:
-        """Each query at the top cell, with a `reach` that spans the smallest cell around it with enough rows."""
-        waiting, bounded = self._query_sites(queries).withColumn("reach", F.lit(math.inf)), []
-        spanned = F.expr(f"min(least(reach, {_arc(_furthest_corner('query'))})) AS reach")
-        for first, last in self._passes:
-            own = waiting.withColumn("level", F.expr(f"explode(sequence({first}, {last}))"))
-            own = own.withColumn("cell", self._cell("query", "level"))
-            filled = self._parts.where(f"level BETWEEN {first} AND {last} AND sites > 1 AND weight >= {count}")
-            joined = spread_join(own, filled.select("cell", "box", "sites"), ["cell"], "left")
-            in_crowd = F.expr(f"any(level = {last} AND sites > {_LEAF_SITES}) IS TRUE AS in_crowd")
-            narrowed = durable(joined.groupBy(*self._by, "query").agg(spanned, in_crowd))
-            bounded.append(narrowed.where("NOT in_crowd").drop("in_crowd"))
-            waiting = narrowed.where("in_crowd").drop("in_crowd")
-            if last == self._depth or waiting.isEmpty():
-                break
-        return union_all([*bounded, waiting]).withColumn("cell", self._cell("query", 0))
-
-    def _descend(
-        self, frontier: DataFrame, narrow: Callable[[DataFrame], DataFrame], whole_if: str = "false"
-    ) -> DataFrame:
+    def _descend(self, frontier: DataFrame, narrow: Callable[[DataFrame], DataFrame], whole_if: str) -> DataFrame:
         """Open each query's cells level by level, until only sites and cells that are taken whole are left."""
         found, columns = [], frontier.columns
         for level in range(1, self._depth + 1):
