@@ -113,10 +113,10 @@ class DeliveryFolder:
         return self.listing(drop).join(self.contents(drop), "content_id").select(*DELIVERY_COLUMNS, "csv_text")
 
     def stream(self, **options: str) -> DataFrame:
-        """The `contents` of all drops as they arrive."""
+        """The `contents` of all drops as they arrive, in a session of their own."""
         files.make_folder(self.spark, self._files)
-        with files.listing_many_folders(self.spark):
-            return _contents(self.spark.readStream.options(**files.FILES_OF_ANY_AGE, **options), self._files)
+        reader = files.listing_session(self.spark).readStream
+        return _contents(reader.options(**files.FILES_OF_ANY_AGE, **options), self._files)
 
     def listing_of(self, contents: DataFrame) -> DataFrame:
         """The deliveries in these files, each once, even if a landing broke off and was repeated."""

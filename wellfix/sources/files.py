@@ -125,3 +125,17 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
 def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which to open a file source under `listing_settings`."""
     return temporary_settings(spark, listing_settings(spark))
+
+
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that keeps `listing_settings`, in which to open a stream of many files.
+
+    A stream looks up each batch's files long after it has started, with the settings that the session
+    which opened it has by then. By default that takes a task for each file.
+    """
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | listing_settings(spark)).items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    return session
