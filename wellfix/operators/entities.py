@@ -13,7 +13,7 @@ from wellfix.functions.geodesy import is_within
 from wellfix.functions.text import likeness, sameness
 from wellfix.operators.components import with_component, with_component_totals
 from wellfix.operators.neighbors import SiteGrid, with_place
-from wellfix.operators.skew import spread_join
+from wellfix.operators.skew import HotKeys, spread_join
 from wellfix.scratch import durable
 
 _DESCRIPTION = ["county", "lease", "operator", "well_number"]
@@ -42,31 +42,42 @@ def _evidence(a: str, b: str) -> Column:
     )
 
 
-def _upheld_claims(mentions: DataFrame) -> DataFrame:
-    """`mention`, `number` and its count of `sources`, where the mention fits the number's typical one."""
-    claims = mentions.selectExpr("mention", "source", "explode(numbers) AS number", f"{_PROFILE} AS profile")
-    # The typical mention has the description that most sources give, and the most filled fields.
+def _typical(claims: DataFrame) -> DataFrame:
+    """Each `number` with its count of `sources` and its `typical` mention.
+
+    That one has the description that most sources give, and the most filled fields.
+    """
     filled = " + ".join(f"int(profile.{field} IS NOT NULL)" for field in ["geom", *_DESCRIPTION])
     versions = claims.groupBy("number", "profile.lease", "profile.well_number").agg(
         F.expr("collect_set(source) AS sources"), F.expr(f"max(struct({filled}, mention, profile)) AS fullest")
     )
-    typical = versions.groupBy("number").agg(
+    return versions.groupBy("number").agg(
         F.expr("max(struct(size(sources), fullest)).fullest AS typical"),
         F.expr("size(array_distinct(flatten(collect_set(sort_array(sources))))) AS sources"),
     )
+
+
+def _upheld_claims(mentions: DataFrame) -> DataFrame:
+    """`mention`, `number` and its count of `sources`, where the mention fits the number's typical one."""
+    claims = mentions.selectExpr("mention", "source", "explode(numbers) AS number", f"{_PROFILE} AS profile")
+    hot = HotKeys.find(claims, ["number"])
+    # Most numbers have too few claims for combining them in each task to pay, so one shuffle serves both groupings.
+    typical = _typical(claims.where(~hot.is_hot()).repartition("number")).union(_typical(claims.where(hot.is_hot())))
     fits = _SHARED_NUMBER + _evidence("profile", "typical.profile") >= _ENOUGH
-    return spread_join(claims, typical, ["number"]).where(fits).select("mention", "number", "sources")
+    return spread_join(claims, typical, ["number"], hot=hot).where(fits).select("mention", "number", "sources")
 
 
 def _candidates(homed: DataFrame) -> DataFrame:
     """For each unconfirmed mention, some confirmed ones that may be the same well, as `other`."""
-    other = f"max(struct(sources, home, {_PROFILE} AS profile)) AS other"
+    other = F.expr(f"struct(sources, home, {_PROFILE} AS profile) AS other")
     confirmed, unconfirmed = homed.where("sources > 1"), homed.where("sources <= 1")
 
     searchable = "geom IS NOT NULL AND well_number IS NOT NULL"
     targets, seekers = confirmed.where(searchable), unconfirmed.where(searchable)
     near = durable(SiteGrid(targets, _SAME_AREA_M, by=["well_number"]).nearest(seekers, 1))
-    at_sites = with_place(targets, "found").groupBy("well_number", "found").agg(F.expr(other))
+    best = F.expr("max(struct(sources, home, geom, county, lease, operator)) AS best")
+    at_sites = with_place(targets, "found").groupBy("well_number", "found").agg(best)
+    at_sites = at_sites.select("well_number", "found", "best.*").select("well_number", "found", other)
     namesakes = spread_join(near, at_sites, ["well_number", "found"]).select("well_number", "place", "other")
     by_place = spread_join(with_place(seekers), namesakes, ["well_number", "place"]).withColumn(
         "matched_by", F.lit("place")
@@ -74,9 +85,11 @@ def _candidates(homed: DataFrame) -> DataFrame:
 
     # A description identifies a well only if it fits a single confirmed one, or none at all.
     described = homed.dropna(subset=_DESCRIPTION).groupBy(*_DESCRIPTION).agg(
-        F.expr(other), F.expr("min(if(sources > 1, home, NULL)) <=> max(if(sources > 1, home, NULL)) AS is_unique")
+        F.expr("max(struct(sources, home, geom)) AS best"),
+        F.expr("min(if(sources > 1, home, NULL)) <=> max(if(sources > 1, home, NULL)) AS is_unique"),
     )
-    by_description = spread_join(unconfirmed, described.where("is_unique"), _DESCRIPTION)
+    described = described.where("is_unique").select(*_DESCRIPTION, "best.*").select(*_DESCRIPTION, other)
+    by_description = spread_join(unconfirmed, described, _DESCRIPTION)
     return by_place.unionByName(by_description.withColumn("matched_by", F.lit("description")), allowMissingColumns=True)
 
 
@@ -109,7 +122,14 @@ def resolve(mentions: DataFrame) -> DataFrame:
     renumberings = homed.selectExpr("home AS a", "explode(upheld) AS b").where("a != b")
     links = renumberings.union(matches.select("home", "match.home"))
 
-    members = with_component(homed.join(matches.drop("home"), "mention", "left"), "home", links)
-    wells = with_component_totals(members, "min(struct(-sources, home)).home AS well_id", "count(*) AS mentions")
+    # Wells are put together from homes, so the mentions move only once more, with the columns that are read.
+    homes = homed.groupBy("home").agg(F.expr("max(sources) AS sources"), F.expr("count(*) AS housed"))
+    wells = with_component_totals(
+        with_component(homes, "home", links), "min(struct(-sources, home)).home AS well_id", "sum(housed) AS mentions"
+    )
+    unconfirmed = homed.where("sources <= 1").join(matches.drop("home"), "mention", "left")
+    members = homed.where("sources > 1").unionByName(unconfirmed, allowMissingColumns=True)
+    hot = HotKeys.find(homed, ["home"])
+    resolved = spread_join(members, wells.select("home", "well_id", "mentions"), ["home"], hot=hot)
     matched_by = "coalesce(match.matched_by, if(upheld IS NULL, 'none', 'identifier')) AS matched_by"
-    return wells.selectExpr(*mentions.drop("mention").columns, "well_id", "mentions", matched_by)
+    return resolved.selectExpr(*mentions.drop("mention").columns, "well_id", "mentions", matched_by)
