@@ -1,7 +1,10 @@
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_suffix_tree import PlainTree, patterned
-from tests.support import assert_rows
-from wellfix.llm import suffix_tree
+from tests.support import assert_rows, shuffle_sizes
+from wellfix.llm import suffix_tree, tally
 from wellfix.llm.suffix_tree import SuffixTree, TreeSettings
 from wellfix.llm.token_windows import RARE
 
@@ -13,3 +16,24 @@ def test_scores_are_exact_over_many_shards_and_with_more_words_than_codes(spark,
     tree, plain = SuffixTree.train(documents(spark, enumerate(learned))), PlainTree(learned, TreeSettings(min_share=0))
     assert len(plain.followers[()]) > RARE and tree.n_contexts == len(plain.retained)
     assert_rows(tree.score(documents(spark, scored)), [(number, *plain.score(text)) for number, text in scored])
+
+
+@pytest.mark.parametrize("min_divergence", [0.02, 0.6])
+def test_a_corpus_scored_by_its_own_tree_is_exact_even_with_a_held_out_flood(spark, monkeypatch, min_divergence):
+    monkeypatch.setattr(tally, "KEYS_PER_SHARD", 1500)
+    # After x or y alone either is as likely, so these are retained only for their longer contexts.
+    learned = [*ODD_TEXTS, "x x y y " * 500, patterned("long", 3000), *["seldom seen pair"] * 12]
+    rows = list(enumerate([*learned, patterned("new", 300), prose("new", 300), "seldom seen pair " * 2000, None]))
+    settings = TreeSettings(min_divergence=min_divergence)
+    tree = SuffixTree.train(documents(spark, rows), settings, held_out=F.col("doc_id") >= len(learned))
+    plain = PlainTree(learned, settings)
+    assert_rows(tree.score(), [(number, *plain.score(text)) for number, text in rows])
+
+
+def test_a_corpus_travels_once_to_be_learned_and_scored(spark):
+    docs, own, again = documents(spark, ((seed, patterned(seed, 5000)) for seed in range(20))), [], []
+    tree = SuffixTree.train(docs)
+    once = shuffle_sizes(spark, lambda: own.extend(tree.score().collect()))
+    twice = shuffle_sizes(spark, lambda: again.extend(tree.score(docs).collect()))
+    assert_rows(own, again)
+    assert 0 < sum(once) < 0.6 * sum(twice)

@@ -79,8 +79,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a suffix tree that has learned from four fifths of them, and with its root alone."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    tree = SuffixTree.train(docs.where(~_held_out(5)))
-    return tree.score(docs).select(
+    tree = SuffixTree.train(docs, held_out=_held_out(5))
+    return tree.score().select(
         "doc_id",
         _held_out(5).alias("held_out"),
         "n_tokens",

@@ -11,26 +11,48 @@ the corpus, so it is held in two parts. Where they meet never changes a score.
   each of them, the whole vocabulary included, stays in a sharded table.
 - A branch is a context just outside the trunk with all its descendants. Each token is sent with the
   tokens before it to the shard of its branch, which counts, prunes and scores that branch by itself.
+
+The branches are pruned when they are first needed. So a corpus that is scored by its own tree makes
+that journey once, for learning and for scoring alike.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-from itertools import chain
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wellfix.llm import tally
-from wellfix.llm.arrays import distinct_counts, from_binary, index_in, offsets_of, owners, run_offsets, to_binary
+from wellfix.llm.arrays import (
+    distinct_counts,
+    expand,
+    from_binary,
+    index_in,
+    offsets_of,
+    owners,
+    run_offsets,
+    to_binary,
+)
 from wellfix.llm.frames import BATCH_BYTES, interim_storage, map_partitions, piece_count, stored
-from wellfix.llm.token_windows import ABSENT, CODE_COLUMNS, END, RARE, Codebook, Tokens, Windows, packed, windows_at
+from wellfix.llm.token_windows import (
+    ABSENT,
+    CODE_COLUMNS,
+    END,
+    RARE,
+    Codebook,
+    Tokens,
+    Windows,
+    packed,
+    packed_numbers,
+    windows_at,
+)
 
 Batches = Iterator[pa.RecordBatch]
 Path = Iterable[tuple[np.ndarray, np.ndarray]]
@@ -41,7 +63,11 @@ _WINDOWS_PER_ROW = 1 << 12
 # The shards are worked on in so many turns at most, which each free their shuffle before the next begins.
 _TRAINING_TURNS, _SCORING_TURNS = 3, 6
 _FOLLOWERS = f"{tally.KEY_COLUMNS}, {tally.COUNT_COLUMNS}, nodes binary"
-_SUMS = ["n_known", "base_score", "score", "depth"]
+_COUNTED, _LOGS = ["n_known", "depth"], ["base_score", "score"]
+_SUMS = [*_COUNTED, *_LOGS]
+_SUM_PACKETS = """block long, node long, contexts double, small_gap binary, large_gap binary, small_n_known binary,
+    large_n_known binary, small_depth binary, large_depth binary, base_score binary, score binary"""
+_SUM_ROWS = ", ".join(["block long, text long, node long, contexts double", *(f"{name} double" for name in _SUMS)])
 
 
 @dataclass(frozen=True)
@@ -127,14 +153,15 @@ class Layout:
         return np.min_scalar_type(self.shards)
 
     def walk(self, packets: pa.Table) -> tuple[Windows, Path, np.ndarray]:
-        """The windows in some packets, their path through the trunk, and the keys of the counts along it."""
+        """The windows in some packets, their path through the trunk, and the keys of the counts to ask for along it."""
         windows = Windows(*self.codebook.decode(packets), self.settings.max_depth)
         path = list(self.trunk.descend(windows))
-        return windows, path, np.concatenate([self.trunk.keys(nodes, windows.hashes[at]) for at, nodes in path])
+        asked = [(windows.is_rare, _ROOT), *path[1:]]
+        return windows, path, np.concatenate([self.trunk.keys(nodes, windows.hashes[at]) for at, nodes in asked])
 
 
 class _Level(NamedTuple):
-    """The tokens `at` one depth, each with its node, its count there, and that node's total and distinct tokens."""
+    """The tokens `at` one depth, each with its node and its count there, and each node's total and distinct tokens."""
 
     at: np.ndarray
     nodes: np.ndarray
@@ -142,6 +169,19 @@ class _Level(NamedTuple):
     totals: np.ndarray
     kinds: np.ndarray
 
+    def only(self, some: slice | np.ndarray) -> "_Level":
+        return self._replace(at=self.at[some], nodes=self.nodes[some], counts=self.counts[some])
+
+    def between(self, first: int, end: int) -> "_Level":
+        return self.only(slice(*np.searchsorted(self.at, [first, end])))
+
+    def chances(self, at_parent: np.ndarray, settings: TreeSettings) -> np.ndarray:
+        return _smoothed(self.counts, self.totals[self.nodes], self.kinds[self.nodes], at_parent, settings)
+
+    def chances_left_out(self, at_parent: np.ndarray, settings: TreeSettings) -> np.ndarray:
+        kinds = self.kinds[self.nodes] - (self.counts == 1)
+        return _smoothed(self.counts - 1, (self.totals - 1)[self.nodes], kinds, at_parent, settings)
+
 
 def _at_root(counts: np.ndarray, total: int, kinds: int) -> np.ndarray:
     """Add-half probabilities over the vocabulary and one unknown token."""
@@ -157,72 +197,103 @@ def _smoothed(
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A trained model of `n_contexts` retained contexts, with stored `followers` of its trunk and stored `branches`."""
+    """A model of the stored `blocks` of a corpus, with the stored `followers` of its trunk.
+
+    A context must occur `needed` times. The trunk's nodes that are marked as retained are so whatever
+    the branches hold. Any other is retained only if a context in one of its branches is.
+    """
 
     layout: Layout
     followers: DataFrame
-    branches: DataFrame
-    n_contexts: int
+    blocks: DataFrame
+    needed: float
 
     @classmethod
-    def train(cls, docs: DataFrame, settings: TreeSettings = TreeSettings()) -> "SuffixTree":
-        """Learn from every `text`, repeated rows counting each. Without rows, every token is unknown."""
-        spark, texts = docs.sparkSession, docs.select("text")
-        size = texts.agg(F.expr("sum(16 + coalesce(octet_length(text), 0))")).first()[0]
+    def train(
+        cls, docs: DataFrame, settings: TreeSettings = TreeSettings(), held_out: Column | None = None
+    ) -> "SuffixTree":
+        """Learn from every `text` that is not `held_out`, repeats counting each. Without any, no token is known."""
+        spark, is_held = docs.sparkSession, F.lit(False) if held_out is None else held_out.eqNullSafe(True)
+        doc_id = F.col("doc_id") if "doc_id" in docs.columns else F.lit(None).cast("long")
+        rows, texts = docs.select(doc_id.alias("doc_id"), "text", (~is_held).alias("learns")), docs.where(~is_held)
+        size = rows.agg(F.expr("sum(16 + coalesce(octet_length(text), 0))")).first()[0]
         shards = piece_count(spark, size, BATCH_BYTES)
-        trunk, tokens = _trunk(texts, settings.max_depth, 1 / shards)
+        trunk, tokens = _trunk(texts.select("text"), settings.max_depth, 1 / shards)
         follower_shards = piece_count(spark, tokens, tally.KEYS_PER_SHARD)
-        followers = stored(_count_followers(texts, trunk, follower_shards))
+        followers = stored(_count_followers(texts.select("text"), trunk, follower_shards))
         totals, kinds = _node_sizes(followers, trunk)
-        trunk = replace(trunk, totals=totals, kinds=kinds, is_retained=np.ones(len(totals), bool))
+        trunk = replace(trunk, totals=totals, kinds=kinds)
         diverges = _gains(followers, trunk, follower_shards, settings) >= settings.min_divergence * totals
-        needed = max(settings.min_count, settings.min_share * tokens)
-
-        layout = Layout(settings, trunk, _codebook(followers), shards)
-        shared, turns = spark.sparkContext.broadcast(layout), _turns(texts, shards, _TRAINING_TURNS)
-        prune, columns = partial(_pruned, needed=needed), f"shard long, {CODE_COLUMNS}, node long, contexts double"
-        parts, pruned = np.append(np.ones(shards, np.int64), 0), []
-        with interim_storage(spark) as store:
-            blocks = store(_blocks(texts, shared))
-            for turn in range(turns):
-                own_parts = _in_turn(parts, turn, turns)
-                sent = _sent(blocks, shared, own_parts).drop("texts")
-                pruned.append(stored(_by_part(sent, own_parts, followers, shared, prune, columns)))
-        pruned = reduce(DataFrame.union, pruned)
-        below = _gathered(pruned.where("node IS NOT NULL").select("node", "contexts"), trunk)[0]
-        trunk = trunk.retaining((totals >= needed) & diverges | (below > 0))
-        branches = pruned.where("shard IS NOT NULL").drop("node", "contexts")
-        return cls(replace(layout, trunk=trunk), followers, branches, int(trunk.is_retained.sum() + below.sum()))
+        needed = max(settings.min_count, settings.min_share * tokens, 1)
+        layout = Layout(settings, trunk.retaining((totals >= needed) & diverges), _codebook(followers), shards)
+        return cls(layout, followers, stored(_blocks(rows, spark.sparkContext.broadcast(layout))), needed)
 
     @property
     def train_tokens(self) -> int:
         return int(self.layout.trunk.totals[_ROOT])
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    @property
+    def n_contexts(self) -> int:
+        """How many contexts are retained."""
+        below = self._branches[1]
+        return int(self._settled(below).is_retained.sum() + below.sum())
+
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
         """One row for each row of `docs`, whether or not its `doc_id` is null or repeated.
 
+        Without `docs`, the rows that `train` was given are scored, the held-out ones too.
+
         `score` is the text's log10 probability, with each token predicted from the longest retained
         context that ends before it. `base_score` is the same from the root alone. `n_known` of the
         `n_tokens` occurred in training, and `mean_depth` is the mean length of the contexts used.
         """
-        spark = docs.sparkSession
-        shared = spark.sparkContext.broadcast(self.layout)
-        packet_columns = ", ".join(["block long, texts binary", *(f"{name} binary" for name in _SUMS)])
-        row_columns = ", ".join(["block long, text long", *(f"{name} double" for name in _SUMS)])
+        spark, is_own = self.blocks.sparkSession, docs is None
+        layout = self.layout if is_own else replace(self.layout, trunk=self._settled(self._branches[1]))
+        shared = spark.sparkContext.broadcast(layout)
+        step = partial(_pruned_and_scored, needed=self.needed) if is_own else _scored
         with interim_storage(spark) as store:
-            blocks = store(_blocks(docs.select("doc_id", "text"), shared))
+            blocks = self.blocks
+            if not is_own:
+                blocks = store(_blocks(docs.selectExpr("doc_id", "text", "false AS learns"), shared))
             parts, sums = _part_counts(blocks, shared), []
-            turns = _turns(docs, int(parts.sum()), _SCORING_TURNS)
+            turns = _turns(blocks, int(parts.sum()), _TRAINING_TURNS if is_own else _SCORING_TURNS)
             for turn in range(turns):
                 own_parts = _in_turn(parts, turn, turns)
-                learned = _copied_to_parts(self.branches.where(F.col("shard") % turns == turn), own_parts)
-                sent = _sent(blocks, shared, own_parts).unionByName(learned, allowMissingColumns=True)
-                scored = _by_part(sent, own_parts, self.followers, shared, _scored, packet_columns)
-                sums.append(store(scored.groupBy("block").applyInArrow(_by_text, row_columns)))
-            sums = reduce(DataFrame.union, sums).groupBy("block", "text").agg(*(F.sum(it).alias(it) for it in _SUMS))
+                sent = _sent(blocks, shared, own_parts)
+                if not is_own:
+                    learned = _copied_to_parts(self._branches[0].where(F.col("shard") % turns == turn), own_parts)
+                    sent = sent.unionByName(learned, allowMissingColumns=True)
+                scored = _by_part(sent, own_parts, self.followers, shared, step, _SUM_PACKETS)
+                sums.append(store(scored.groupBy("block").applyInArrow(_by_text, _SUM_ROWS)))
+            sums = reduce(DataFrame.union, sums)
+            trunk = layout.trunk
+            if is_own:
+                trunk = self._settled(_gathered(sums.select("node", "contexts"), trunk)[0])
+            sums = sums.where(f"node IN ({', '.join(map(str, np.flatnonzero(trunk.is_retained)))})")
+            sums = sums.groupBy("block", "text").agg(*(F.sum(it).alias(it) for it in _SUMS))
             rows = blocks.select("block", F.posexplode("docs").alias("text", "doc")).join(sums, ["block", "text"])
-            known, mean_depth = "bigint(n_known) AS n_known", "depth / doc.n_tokens AS mean_depth"
-            return stored(rows.selectExpr("doc.*", known, "base_score", "score", mean_depth))
+            known = "doc.n_known + bigint(n_known) AS n_known"
+            base, mean_depth = "doc.base_score + base_score AS base_score", "depth / doc.n_tokens AS mean_depth"
+            return stored(rows.selectExpr("doc.doc_id", "doc.n_tokens", known, base, "score", mean_depth))
+
+    def _settled(self, below: np.ndarray) -> Contexts:
+        """The trunk, given how many contexts are retained in each node's branches."""
+        return self.layout.trunk.retaining(self.layout.trunk.is_retained | (below > 0))
+
+    @cached_property
+    def _branches(self) -> tuple[DataFrame, np.ndarray]:
+        """The stored, pruned branches by which other texts are scored, and their contexts below each trunk node."""
+        blocks, shards = self.blocks.where("learns"), self.layout.shards
+        shared, turns = blocks.sparkSession.sparkContext.broadcast(self.layout), _turns(blocks, shards, _TRAINING_TURNS)
+        prune, columns = partial(_pruned, needed=self.needed), f"shard long, {CODE_COLUMNS}, node long, contexts double"
+        parts, pruned = np.append(np.ones(shards, np.int64), 0), []
+        for turn in range(turns):
+            own_parts = _in_turn(parts, turn, turns)
+            sent = _sent(blocks, shared, own_parts).drop("texts")
+            pruned.append(stored(_by_part(sent, own_parts, self.followers, shared, prune, columns)))
+        pruned = reduce(DataFrame.union, pruned)
+        below = _gathered(pruned.where("node IS NOT NULL").select("node", "contexts"), self.layout.trunk)[0]
+        return pruned.where("shard IS NOT NULL").drop("node", "contexts"), below
 
 
 def _turns(rows: DataFrame, parts: int, most: int) -> int:
@@ -238,29 +309,42 @@ def _codebook(followers: DataFrame) -> Codebook:
     def vocabulary(batches: Batches) -> Batches:
         for batch in batches:
             keys, nodes, counts = _unpacked(batch)
-            is_word = (nodes == _ROOT) & (keys > END)
+            is_word = (nodes == _ROOT) & (keys >= END)
             yield pa.record_batch({"token": keys[is_word].view(np.int64), "count": counts[is_word]})
 
     words = map_partitions(followers, vocabulary, "token long, count long")
-    common = words.orderBy(F.desc("count"), "token").take(RARE - 2)
-    return Codebook(np.array([ABSENT, END, *(row.token for row in common)], np.int64).view(np.uint64))
+    common = words.orderBy(F.col("token") != END, F.desc("count"), "token").take(RARE - 1)
+    tokens, counts = np.array(list(({ABSENT: 0, END: 0} | dict(map(tuple, common))).items()), np.int64).T.copy()
+    return Codebook(tokens.view(np.uint64), counts)
 
 
 def _blocks(rows: DataFrame, shared: Broadcast) -> DataFrame:
-    """A row for each batch of texts: its coded tokens, their `shards`, and as `docs` each row without its text."""
+    """A row for each batch of texts: its coded tokens, their `shards`, and as `docs` each id and length.
+
+    The `docs` also have the part of `n_known` and `base_score` that the codebook's counts decide, which
+    no shard then has to send back. The tree `learns` from all the texts of a block, or from none.
+    """
 
     def encode(batches: Batches) -> Batches:
         layout = shared.value
-        for batch in filter(len, batches):
+        counts, unused = layout.codebook.counts, (0, RARE + 1 - len(layout.codebook.counts))
+        base = np.log10(_at_root(counts, layout.trunk.totals[_ROOT], layout.trunk.kinds[_ROOT]))
+        by_code = {"n_known": np.pad(np.minimum(counts, 1), unused), "base_score": np.pad(base, unused)}
+        halves = (batch.filter(np.asarray(batch["learns"]) == learns) for batch in batches for learns in (False, True))
+        for batch in filter(len, halves):
             tokens = Tokens.of(batch["text"])
-            lengths = np.diff(np.flatnonzero(tokens.hashes == END), prepend=-1)
-            docs = batch.append_column("n_tokens", pa.array(lengths)).drop_columns("text").to_struct_array()
+            codes, texts = layout.codebook.codes(tokens.hashes), np.append(0, np.flatnonzero(tokens.hashes == END) + 1)
+            docs = batch.select(["doc_id"]).append_column("n_tokens", pa.array(np.diff(texts)))
+            for name, values in by_code.items():
+                docs = docs.append_column(name, pa.array(np.add.reduceat(values.take(codes), texts[:-1])))
+            coded = packed(codes[:, None], tokens.hashes[codes == RARE], texts[[0, -1]])
             shards = to_binary(layout.shards_of(tokens), np.array([0, len(tokens.hashes)]))
-            block = {"docs": pa.ListArray.from_arrays([0, len(docs)], docs), "shards": shards}
-            yield pa.record_batch(block | layout.codebook.encode(tokens.hashes))
+            block = {"docs": pa.ListArray.from_arrays([0, len(docs)], docs.to_struct_array())}
+            yield pa.record_batch(block | {"learns": batch["learns"][:1], "shards": shards} | coded)
 
-    others = "".join(f"{field.name} {field.dataType.simpleString()}, " for field in rows.drop("text").schema)
-    blocks = map_partitions(rows, encode, f"docs array<struct<{others}n_tokens long>>, shards binary, {CODE_COLUMNS}")
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    doc = f"struct<doc_id {id_type}, n_tokens long, n_known long, base_score double>"
+    blocks = map_partitions(rows, encode, f"docs array<{doc}>, learns boolean, shards binary, {CODE_COLUMNS}")
     return blocks.withColumn("block", F.xxhash64(F.monotonically_increasing_id()))
 
 
@@ -268,39 +352,52 @@ def _part_counts(blocks: DataFrame, shared: Broadcast) -> np.ndarray:
     """Over how many tasks to spread each shard. Texts may abound in a context that was rare in training."""
 
     def measure(batches: Batches) -> Batches:
-        for batch in batches:
-            sizes = np.bincount(from_binary(batch["shards"], shared.value.shard_type)[0])
-            yield pa.record_batch({"shard": np.flatnonzero(sizes), "size": sizes[sizes > 0]})
-
-    sizes = map_partitions(blocks.select("shards"), measure, "shard long, size long").groupBy("shard").sum("size")
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            sizes = np.bincount(from_binary(block["shards"], shared.value.shard_type)[0])
+            shards = np.flatnonzero(sizes)
+            if block["learns"][0].as_py():
+                # What a branch learns from fits a task, and every part needs all of it.
+                sizes[: shared.value.shards] = 0
+            yield pa.record_batch({"shard": shards, "size": sizes[shards]})
+
+    sizes = map_partitions(blocks.select("learns", "shards"), measure, "shard long, size long")
     parts = np.zeros(shared.value.shards + 1, np.int64)
-    for shard, size in sizes.collect():
-        parts[shard] = -(-size // tally.KEYS_PER_SHARD)
+    for shard, size in sizes.groupBy("shard").sum("size").collect():
+        parts[shard] = max(1, -(-size // tally.KEYS_PER_SHARD))
     return parts
 
 
 def _sent(blocks: DataFrame, shared: Broadcast, parts: np.ndarray) -> DataFrame:
-    """Each block's windows, in a packet for every shard that has `parts`, addressed to one of those."""
+    """Each block's windows, in a packet for every shard that has `parts`, addressed to one of those.
+
+    A branch's other parts get a copy without `texts`, if the tree `learns` from the block.
+    """
     first_parts = offsets_of(parts)
 
     def send(batches: Batches) -> Batches:
         layout = shared.value
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-            codes, hashes = layout.codebook.decode(block)
+            tokens, vocabulary = layout.codebook.decode(block)
             number, shards = block["block"][0].as_py(), from_binary(block["shards"], layout.shard_type)[0]
-            at = np.flatnonzero((parts > 0)[shards])
-            texts = np.searchsorted(np.flatnonzero(codes == END), at).astype(np.int32)
+            at = np.flatnonzero((parts > 0).take(shards))
+            ends = np.searchsorted(at, np.flatnonzero(tokens == END), "right")
             order = np.argsort(shards[at], kind="stable")
-            at, texts = at[order], texts[order]
+            at, texts = at[order], owners(np.append(0, ends)).astype(np.int32)[order]
             offsets = run_offsets(shards[at])
-            own = shards[at[offsets[:-1]]].astype(np.int64)
-            yield pa.record_batch(
-                {"part": first_parts[own] + number % parts[own], "shard": own}
-                | packed(*windows_at(codes, hashes, at, layout.settings.max_depth), offsets)
-                | {"block": np.full(len(own), number), "texts": to_binary(texts, offsets)}
+            own, learns = shards[at[offsets[:-1]]].astype(np.int64), block["learns"][0].as_py()
+            packets = pa.record_batch(
+                {"part": (addressed := first_parts[own] + number % parts[own]), "shard": own}
+                | packed_numbers(windows_at(tokens, at, layout.settings.max_depth), vocabulary, offsets)
+                | {"block": np.full(len(own), number), "learns": np.full(len(own), learns)}
             )
+            yield packets.append_column("texts", to_binary(texts, offsets))
+            packet, part = expand(first_parts[own], first_parts[own + 1])
+            if learns and (is_copy := (part != addressed[packet]) & (own[packet] < layout.shards)).any():
+                copies = packets.take(packet[is_copy]).set_column(0, "part", pa.array(part[is_copy]))
+                yield copies.append_column("texts", pa.nulls(len(copies), pa.binary()))
 
-    return map_partitions(blocks.drop("docs"), send, f"part long, shard long, {CODE_COLUMNS}, block long, texts binary")
+    columns = f"part long, shard long, {CODE_COLUMNS}, block long, learns boolean, texts binary"
+    return map_partitions(blocks.drop("docs"), send, columns)
 
 
 def _copied_to_parts(branches: DataFrame, parts: np.ndarray) -> DataFrame:
@@ -344,19 +441,20 @@ def _stems(path: Path) -> np.ndarray:
     return stems
 
 
-def _trunk_levels(trunk: Contexts, path: Path, keys: np.ndarray, answers: pa.Table) -> Iterator[_Level]:
-    """The retained nodes along a path, from the root on."""
-    counts = tally.totals_in(answers)[index_in(distinct_counts(keys)[0], keys)]
-    for (at, nodes), own in zip(path, np.split(counts, np.cumsum([len(at) for at, _ in path])[:-1])):
-        kept = trunk.is_retained[nodes]
-        nodes = nodes[kept]
-        yield _Level(at[kept], nodes, own[kept], trunk.totals[nodes], trunk.kinds[nodes])
+def _trunk_levels(layout: Layout, windows: Windows, path: Path, keys: np.ndarray, answers: pa.Table) -> list[_Level]:
+    """The nodes along a path, from the root on."""
+    answered = tally.totals_in(answers)[index_in(distinct_counts(keys)[0], keys)]
+    rare, *deeper = np.split(answered, np.cumsum([windows.is_rare.sum(), *(len(at) for at, _ in path[1:])])[:-1])
+    at_root = layout.codebook.counts.take(windows.numbers[:, 0], mode="clip")
+    at_root[windows.is_rare] = rare
+    sizes = layout.trunk.totals, layout.trunk.kinds
+    return [_Level(at, nodes, counts, *sizes) for (at, nodes), counts in zip(path, [at_root, *deeper])]
 
 
 def _branch_levels(trunk: Contexts, windows: Windows, stems: np.ndarray, first: int, needed: float) -> Iterator[_Level]:
     """From depth 1 on, the nodes outside the trunk with `needed` tokens, counting the windows from `first` on."""
     contexts, reach = trunk.hashes[stems], trunk.depths[stems]
-    for depth in range(1, windows.rows.shape[1]):
+    for depth in range(1, windows.numbers.shape[1]):
         at = np.flatnonzero(reach == depth - 1)
         goes_on, longer = windows.longer(at, contexts[at], depth)
         at, (nodes, distinct) = at[goes_on], pd.factorize(longer, size_hint=1 << 14)
@@ -369,65 +467,141 @@ def _branch_levels(trunk: Contexts, windows: Windows, stems: np.ndarray, first:
         node_of = np.empty(len(keys), np.int64)
         node_of[pairs] = nodes
         kinds = np.bincount(node_of[counts > 0], minlength=len(distinct))
-        yield _Level(at, nodes, counts[pairs], totals[nodes], kinds[nodes])
+        yield _Level(at, nodes, counts[pairs], totals, kinds)
+
+
+def _retained(
+    layout: Layout, stems: np.ndarray, in_trunk: list[_Level], in_branches: list[_Level], first: int
+) -> tuple[list[_Level], np.ndarray]:
+    """The branches' retained nodes, judged by the windows from `first` on, and how many stem from each trunk node."""
+    trunk, settings, passing = layout.trunk, layout.settings, []
+    root, *deeper = (level.between(first, len(stems)) for level in [*in_trunk, *in_branches])
+    chances = np.empty(len(stems))
+    chances[first:] = _at_root(root.counts - 1, trunk.totals[_ROOT] - 1, trunk.kinds[_ROOT])
+    for number, level in enumerate(deeper, 1):
+        at_parent = chances[level.at]
+        chances[level.at] = own = level.chances_left_out(at_parent, settings)
+        if number >= len(in_trunk):
+            gains = np.bincount(level.nodes, np.log(own / at_parent), len(level.totals))
+            passing.append((gains >= settings.min_divergence * level.totals) & (level.kinds > 0))
+
+    kept, is_used, below = [], np.zeros(len(stems), bool), np.zeros(len(trunk.hashes))
+    for level, is_retained in zip(reversed(in_branches), reversed(passing)):
+        is_retained[level.nodes[is_used[level.at]]] = True
+        kept.insert(0, level := level.only(np.flatnonzero(is_retained[level.nodes])))
+        is_used[level.at] = True
+        stem_of = np.zeros(len(is_retained), np.int64)
+        stem_of[level.nodes] = stems[level.at]
+        below += np.bincount(stem_of[is_retained], minlength=len(below))
+    return kept, below
 
 
 def _pruned(layout: Layout, packets: pa.Table, answers: pa.Table, needed: float) -> pa.Table:
     """A shard's windows cut back to their retained contexts, then how many `contexts` stem from each trunk `node`."""
-    trunk, settings = layout.trunk, layout.settings
     windows, path, keys = layout.walk(packets)
-    stems, in_trunk = _stems(path), _trunk_levels(trunk, path, keys, answers)
-    chances = _at_root(next(in_trunk).counts - 1, trunk.totals[_ROOT] - 1, trunk.kinds[_ROOT])
-    for at, _, counts, totals, kinds in in_trunk:
-        chances[at] = _smoothed(counts - 1, totals - 1, kinds - (counts == 1), chances[at], settings)
-    tested = []
-    for depth, (at, nodes, counts, totals, kinds) in enumerate(_branch_levels(trunk, windows, stems, 0, needed), 1):
-        at_parent = chances[at]
-        chances[at] = own = _smoothed(counts - 1, totals - 1, kinds - (counts == 1), at_parent, settings)
-        gains = np.bincount(nodes, np.log(own / at_parent))
-        tested.append((depth, at, nodes, gains[nodes] >= settings.min_divergence * totals))
-
-    depths, below = np.zeros(len(stems), np.int64), np.zeros(len(trunk.hashes))
-    for depth, at, nodes, diverges in reversed(tested):
-        is_retained = np.bincount(nodes, diverges | (depths[at] > 0)) > 0
-        depths[at] = np.maximum(depths[at], depth * is_retained[nodes])
-        stem_of = np.zeros(len(is_retained), np.int64)
-        stem_of[nodes] = stems[at]
-        below += np.bincount(stem_of[is_retained], minlength=len(below))
+    stems, in_trunk = _stems(path), _trunk_levels(layout, windows, path, keys, answers)
+    kept, below = _retained(layout, stems, in_trunk, list(_branch_levels(layout.trunk, windows, stems, 0, needed)), 0)
+    depths = np.zeros(len(stems), np.int64)
+    for depth, level in enumerate(kept, 1):
+        depths[level.at] = depth
     used = np.flatnonzero(depths)
-    codes = np.where(np.arange(settings.max_depth + 1) <= depths[used, None], windows.codes[used], ABSENT)
+    numbers = np.where(np.arange(layout.settings.max_depth + 1) <= depths[used, None], windows.numbers[used], ABSENT)
     offsets = run_offsets(np.arange(len(used)) // _WINDOWS_PER_ROW)
     rows = {"shard": np.full(len(offsets) - 1, packets["shard"][0].as_py())}
-    rows |= packed(codes, windows.rows[used][codes == RARE], offsets)
+    rows |= packed_numbers(numbers, windows.vocabulary, offsets)
     sizes = {"node": np.flatnonzero(below), "contexts": below[below > 0]}
     return pa.concat_tables([pa.table(rows), pa.table(sizes)], promote_options="default")
 
 
 def _scored(layout: Layout, packets: pa.Table, answers: pa.Table) -> pa.Table:
-    """For each packet that a block sent, the `_SUMS` over its windows of each text."""
-    trunk, settings = layout.trunk, layout.settings
+    """The `_text_sums` of the packets that blocks sent, by the pruned branches in the others."""
+    trunk = layout.trunk
     asking, learned = packets.filter(packets["block"].is_valid()), packets.filter(packets["block"].is_null())
-    in_trunk = _trunk_levels(trunk, *layout.walk(asking)[1:], answers)
-    known = next(in_trunk).counts
-    base = _at_root(known, trunk.totals[_ROOT], trunk.kinds[_ROOT])
-    chances, depths = base.copy(), np.zeros(len(base))
-    windows = Windows(*layout.codebook.decode(pa.concat_tables([asking, learned])), settings.max_depth)
-    for level in chain(in_trunk, _branch_levels(trunk, windows, _stems(trunk.descend(windows)), len(base), 1)):
-        at, _, counts, totals, kinds = (column[: np.searchsorted(level.at, len(base))] for column in level)
-        chances[at] = _smoothed(counts, totals, kinds, chances[at], settings)
-        depths[at] += 1
-
-    texts, offsets = from_binary(asking["texts"], np.int32)
-    starts = run_offsets(owners(offsets), texts)[:-1]
-    offsets, values = np.searchsorted(starts, offsets), [known > 0, np.log10(base), np.log10(chances), depths]
-    sums = {name: to_binary(np.add.reduceat(it, starts, dtype=float), offsets) for name, it in zip(_SUMS, values)}
-    return pa.table({"block": asking["block"], "texts": to_binary(texts[starts], offsets)} | sums)
+    in_trunk = [it.only(trunk.is_retained[it.nodes]) for it in _trunk_levels(layout, *layout.walk(asking), answers)]
+    first = len(in_trunk[0].at)
+    windows = Windows(*layout.codebook.decode(pa.concat_tables([asking, learned])), layout.settings.max_depth)
+    in_branches = _branch_levels(trunk, windows, _stems(trunk.descend(windows)), first, 1)
+    return _text_sums(layout, asking, windows.is_rare, in_trunk, in_branches, np.zeros(len(trunk.hashes)))
+
+
+def _pruned_and_scored(layout: Layout, packets: pa.Table, answers: pa.Table, needed: float) -> pa.Table:
+    """The `_text_sums` of all packets that have `texts`, by the branches of those from which the tree `learns`."""
+    learns, is_copy = packets["learns"].to_numpy(), packets["texts"].is_null().to_numpy()
+    first = len(from_binary(packets["texts"].filter(~learns), np.int32)[0])
+    packets = packets.take(np.lexsort([is_copy, learns]))
+    windows, path, keys = layout.walk(packets)
+    stems, in_trunk = _stems(path), _trunk_levels(layout, windows, path, keys, answers)
+    in_branches = list(_branch_levels(layout.trunk, windows, stems, first, needed))
+    in_branches, below = _retained(layout, stems, in_trunk, in_branches, first)
+    return _text_sums(layout, packets, windows.is_rare, in_trunk, in_branches, below)
+
+
+def _text_sums(
+    layout: Layout,
+    packets: pa.Table,
+    is_rare: np.ndarray,
+    in_trunk: list[_Level],
+    in_branches: Iterable[_Level],
+    below: np.ndarray,
+) -> pa.Table:
+    """For each packet, the `_SUMS` over its windows of each text, which count if the trunk's `node` is retained.
+
+    That is the root, except for what is added by a node whose fate depends on all its branches. Its rows
+    say how many `contexts` are retained `below` it here. Only rare tokens add to `n_known` and `base_score`.
+    With many shards there is almost a sum for each token, so texts are named by the `gap` to the one before.
+    """
+    trunk, settings = layout.trunk, layout.settings
+    texts, offsets = from_binary(packets["texts"], np.int32)
+    packet_of = owners(offsets)
+
+    def summed(at: np.ndarray | slice, nodes: np.ndarray, **values: np.ndarray) -> pa.Table:
+        starts = run_offsets(nodes, packet_of[at], texts[at])[:-1]
+        rows = run_offsets(nodes[starts], packet_of[at][starts])
+        heads, gaps = starts[rows[:-1]], np.diff(texts[at][starts], prepend=0)
+        gaps[rows[:-1]] = texts[at][heads]
+        columns = {"block": packets["block"].take(packet_of[at][heads]), "node": nodes[heads]}
+        columns |= {"contexts": below[nodes[heads]]} | tally.packed_counts(gaps, rows, "gap")
+        for name in _COUNTED:
+            columns |= tally.packed_counts(np.add.reduceat(values[name], starts, dtype=np.int64), rows, name)
+        logs = {name: to_binary(np.add.reduceat(values[name], starts, dtype=float), rows) for name in _LOGS}
+        return pa.table(columns | logs)
+
+    root, *deeper = (level.between(0, len(texts)) for level in in_trunk)
+    chances = _at_root(root.counts, trunk.totals[_ROOT], trunk.kinds[_ROOT])
+    base, depths, deferred, sums = np.log10(chances), np.zeros(len(texts), np.int32), np.zeros(len(texts)), []
+    for level in deeper:
+        at_parent, is_sure = chances[level.at], trunk.is_retained[level.nodes]
+        chances[level.at] = level.chances(at_parent, settings)
+        depths[level.at] += is_sure
+        if len(unsure := np.flatnonzero(~is_sure)):
+            unsure = unsure[np.argsort(level.nodes[unsure], kind="stable")]
+            at, zeros = level.at[unsure], np.zeros(len(unsure), np.int32)
+            gains = np.log10(chances[at] / at_parent[unsure])
+            deferred[at] += gains
+            sums.append(summed(at, level.nodes[unsure], n_known=zeros, base_score=zeros, score=gains, depth=zeros + 1))
+    for level in (level.between(0, len(texts)) for level in in_branches):
+        chances[level.at] = level.chances(chances[level.at], settings)
+        depths[level.at] += 1
+    is_rare = is_rare[: len(texts)]
+    values = {"n_known": is_rare & (root.counts > 0), "base_score": np.where(is_rare, base, 0)}
+    values |= {"score": np.log10(chances) - deferred, "depth": depths}
+    return pa.concat_tables([summed(slice(None), root.nodes, **values), *sums])
 
 
 def _by_text(packets: pa.Table) -> pa.Table:
-    sums = {name: from_binary(packets[name], float)[0] for name in _SUMS}
-    rows = _by_node(from_binary(packets["texts"], np.int32)[0], **sums).rename_columns({"node": "text"})
-    return rows.add_column(0, "block", pa.repeat(packets["block"][0], len(rows)))
+    """A block's sums for each text and node, with the most `contexts` that any part retains below that node."""
+    gaps, offsets = tally.counts_in(packets, "gap"), from_binary(packets["small_gap"])[1]
+    texts = np.cumsum(gaps) - np.repeat(offsets_of(gaps)[offsets[:-1]], np.diff(offsets))
+    nodes = packets["node"].to_numpy()
+    rows, keys = pd.factorize(np.repeat(nodes << 32, np.diff(offsets)) | texts, size_hint=1 << 12)
+    contexts = np.zeros(nodes.max() + 1)
+    np.maximum.at(contexts, nodes, packets["contexts"].to_numpy())
+    return pa.table(
+        {"block": pa.repeat(packets["block"][0], len(keys)), "text": keys & 0xFFFFFFFF, "node": keys >> 32}
+        | {"contexts": contexts[keys >> 32]}
+        | {name: np.bincount(rows, tally.counts_in(packets, name)) for name in _COUNTED}
+        | {name: np.bincount(rows, from_binary(packets[name], float)[0]) for name in _LOGS}
+    )
 
 
 def _trunk(texts: DataFrame, max_depth: int, required_share: float) -> tuple[Contexts, int]:

@@ -39,7 +39,7 @@ class Packets:
         return self
 
     def with_counts(self, counts: np.ndarray) -> "Packets":
-        self._columns |= _packed_counts(counts, self._offsets)
+        self._columns |= packed_counts(counts, self._offsets)
         return self
 
     def asked_by(self, block: int) -> "Packets":
@@ -50,11 +50,12 @@ class Packets:
         return pa.table(self._columns)
 
 
-def _packed_counts(counts: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+def packed_counts(counts: np.ndarray, offsets: np.ndarray, name: str = "counts") -> dict[str, pa.Array]:
+    """Counts in a byte each, with the few that need more in a second column."""
     large = np.flatnonzero(counts >= _LARGE)
     return {
-        "small_counts": to_binary(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
-        "large_counts": to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
+        f"small_{name}": to_binary(np.minimum(counts, _LARGE).astype(np.uint8), offsets),
+        f"large_{name}": to_binary(counts[large].astype(np.int64), np.searchsorted(large, offsets)),
     }
 
 
@@ -66,10 +67,10 @@ def keys_in(packets: pa.Table | pa.RecordBatch) -> np.ndarray:
     return keys.view(np.uint64)
 
 
-def counts_in(packets: pa.Table | pa.RecordBatch) -> np.ndarray:
+def counts_in(packets: pa.Table | pa.RecordBatch, name: str = "counts") -> np.ndarray:
     """The counts of all the packets that have any, end to end."""
-    counts = from_binary(packets["small_counts"])[0].astype(np.int64)
-    counts[counts == _LARGE] = from_binary(packets["large_counts"], np.int64)[0]
+    counts = from_binary(packets[f"small_{name}"])[0].astype(np.int64)
+    counts[counts == _LARGE] = from_binary(packets[f"large_{name}"], np.int64)[0]
     return counts
 
 
@@ -83,7 +84,7 @@ def _answer(packets: pa.Table) -> pa.Table:
     asks, counts = (packets[name].is_valid().to_numpy() for name in ("block", "small_counts"))
     codes, distinct = pd.factorize(keys_in(packets))
     totals = np.bincount(codes[np.repeat(counts, sizes)], counts_in(packets), len(distinct))
-    answers = _packed_counts(totals[codes[np.repeat(asks, sizes)]], offsets_of(sizes[asks]))
+    answers = packed_counts(totals[codes[np.repeat(asks, sizes)]], offsets_of(sizes[asks]))
     return pa.table({name: packets[name].filter(asks) for name in ("block", "shard")} | answers)
 
 

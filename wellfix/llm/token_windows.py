@@ -34,35 +34,36 @@ class Tokens:
 class Windows:
     """Tokens away from their texts. Each has a row of its own, in which the `depth` tokens before it follow it."""
 
-    def __init__(self, codes: np.ndarray, hashes: np.ndarray, depth: int):
-        self.codes, self.rows = codes.reshape(-1, depth + 1), hashes.reshape(-1, depth + 1)
-        self.hashes = self.rows[:, 0].copy()
+    def __init__(self, numbers: np.ndarray, vocabulary: np.ndarray, depth: int):
+        self.numbers, self.vocabulary = numbers.reshape(-1, depth + 1), vocabulary
+        self.hashes, self.is_rare = vocabulary.take(self.numbers[:, 0]), self.numbers[:, 0] >= RARE
 
     def longer(self, at: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """Like `Tokens.longer`."""
-        older = self.rows[:, depth][at]
+        older = self.vocabulary.take(self.numbers[:, depth][at])
         goes_on = older != ABSENT
         return goes_on, scramble((contexts + older)[goes_on])
 
 
 @dataclass(frozen=True)
 class Codebook:
-    """Two-byte codes for the `common` tokens. Any other has the code `RARE`, and its whole hash goes with it."""
+    """Two-byte codes for the `common` tokens, and their `counts`. Any other is `RARE`, and its hash goes with it."""
 
     common: np.ndarray
+    counts: np.ndarray
 
-    def encode(self, hashes: np.ndarray) -> dict[str, pa.Array]:
-        """One row of `CODE_COLUMNS`."""
+    def codes(self, hashes: np.ndarray) -> np.ndarray:
         places = index_in(self.common, hashes)
-        codes = np.where(places < 0, RARE, places).astype(np.uint16)
-        return packed(codes[:, None], hashes[places < 0], np.array([0, len(codes)]))
+        return np.where(places < 0, RARE, places).astype(np.uint16)
 
     def decode(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The codes and the hashes in all the rows, end to end."""
-        codes = from_binary(rows["high_bytes"])[0].astype(np.uint16) << 8 | from_binary(rows["low_bytes"])[0]
-        hashes = np.pad(self.common, (0, RARE + 1 - len(self.common)))[codes]
-        hashes[codes == RARE] = from_binary(rows["rare_tokens"], np.uint64)[0]
-        return codes, hashes
+        """The tokens in all the rows as numbers, and each number's hash. Rare ones are numbered from `RARE` on."""
+        numbers = from_binary(rows["high_bytes"])[0].astype(np.int32)
+        numbers <<= 8
+        numbers |= from_binary(rows["low_bytes"])[0]
+        rare = from_binary(rows["rare_tokens"], np.uint64)[0]
+        numbers[numbers == RARE] = np.arange(RARE, RARE + len(rare), dtype=np.int32)
+        return numbers, np.concatenate([np.pad(self.common, (0, RARE - len(self.common))), rare])
 
 
 def packed(codes: np.ndarray, rare: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
@@ -75,10 +76,14 @@ def packed(codes: np.ndarray, rare: np.ndarray, offsets: np.ndarray) -> dict[str
     }
 
 
-def windows_at(codes: np.ndarray, hashes: np.ndarray, at: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The coded windows of some tokens of whole texts, and the hashes of the rare tokens in them."""
-    places = np.maximum(at[:, None] - np.arange(depth + 1), -1)
-    windows = codes[places]
+def packed_numbers(numbers: np.ndarray, vocabulary: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """Like `packed`, for rows of decoded tokens."""
+    return packed(np.minimum(numbers, RARE).astype(np.uint16), vocabulary[numbers[numbers >= RARE]], offsets)
+
+
+def windows_at(numbers: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """The windows of some decoded tokens of whole texts."""
+    columns = [numbers.take(at - back, mode="wrap") for back in range(depth + 1)]
     for back in range(2, depth + 1):
-        windows[windows[:, back - 1] <= END, back] = ABSENT
-    return windows, hashes[places[windows == RARE]]
+        columns[back] *= columns[back - 1] > END
+    return np.stack(columns, axis=1)
