@@ -13,10 +13,6 @@ from wellfix.llm.decontamination import with_benchmark_hits
 from wellfix.llm.frames import stored, unwrapped, wrapped
 from wellfix.llm.near_duplicates import without_near_duplicates
 
-# A passage is long if it has over fifty words, or the bytes that fifty words usually take.
-REPEATED_WORDS = 51
-REPEATED_BYTES = 250
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likely to be toxic."""
@@ -31,7 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every long passage that occurs twice. A document goes only if that leaves it without a word."""
-    spans = repeats.with_repeated_spans(wrapped(docs, "doc_id", "text"), REPEATED_BYTES, min_words=REPEATED_WORDS)
+    texts = wrapped(docs, "doc_id", "text")
+    spans = repeats.with_repeated_spans(texts, repeats.LONG_BYTES, min_words=repeats.LONG_WORDS)
     cut = repeats.with_remainder(spans)
     is_whole = F.size("repeated_spans") == 0
     shortened = F.col("row").withField("text", F.col("remainder"))

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -109,3 +110,17 @@ def test_job_on_the_given_documents(spark, tables):
         for number, text, (spans, kept) in zip(docs["doc_id"], docs["text"], brute_force(docs["text"], 400))
     ]
     assert_rows(jobs.repeated_passages(spark, tables("sf0.001")), expected)
+
+
+@pytest.mark.side_by_side
+def test_job_reports_shared_passages_of_over_fifty_words_that_are_too_short_to_remove(spark, tmp_path_factory):
+    # Made-up passages: two of over fifty words in under 400 bytes, and one of fifty words.
+    lengths = {"abc": 60, "d": 51, "e": 50}
+    usual, terse, too_few = (" ".join(f"{stem}{i}" for i in range(words)) for stem, words in lengths.items())
+    texts = [usual, usual, terse, terse, too_few, too_few, prose("alone", 200), None]
+    folder = tmp_path_factory.mktemp("passages")
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), folder / "documents.parquet")
+    measured = jobs.repeated_passages(spark, str(folder), long_passages=True)
+    expected = [(number, 0, len(text) if text in (usual, terse) else 0) for number, text in enumerate(texts)]
+    assert measured.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_passage_bytes"]
+    assert_rows(measured.select("doc_id", "n_removed", "n_passage_bytes"), expected)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wellfix.llm import chat, knn, mixing, repeats, token_counts
 from wellfix.llm.decontamination import with_benchmark_hits
-from wellfix.llm.frames import stored, unwrapped, wrapped
+from wellfix.llm.frames import ROW_KEY, row_key, stored, unwrapped, wrapped
 from wellfix.llm.licenses import LicenseClassifier
 from wellfix.llm.near_duplicates import near_duplicate_classes
 from wellfix.llm.suffix_tree import SuffixTree
@@ -181,13 +181,22 @@ def token_totals(
     return rollup.totals()
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, *, min_bytes: int = 400) -> DataFrame:
-    """Measure what is left of each document without the passages that occur more than once."""
+def repeated_passages(
+    spark: SparkSession, data_dir: str, *, min_bytes: int = 400, long_passages: bool = False
+) -> DataFrame:
+    """Measure what is left of each document without the passages that occur more than once.
+
+    A passage of over fifty words often has fewer than `min_bytes`, and then stays. With `long_passages`,
+    a second search finds those too, and `n_passage_bytes` says how much of each text they cover.
+    """
     docs = read_corpus_table(spark, data_dir, "documents").selectExpr("doc_id", "coalesce(text, '') AS text")
-    return repeats.with_remainder(repeats.with_repeated_spans(docs, min_bytes), as_text=False).selectExpr(
+    cut = repeats.with_remainder(repeats.with_repeated_spans(docs, min_bytes), as_text=False)
+    measured = cut.select("*", *row_key()).selectExpr(
+        *ROW_KEY,
         "doc_id",
         "bigint(octet_length(text)) AS n_bytes",
         "bigint(octet_length(text) - length(remainder)) AS n_removed",
         "bigint(size(repeated_spans)) AS n_spans",
         "sha2(remainder, 256) AS kept_sha256",
     )
+    return (repeats.with_long_passage_bytes(measured, docs) if long_passages else measured).drop(*ROW_KEY)

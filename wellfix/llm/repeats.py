@@ -40,10 +40,14 @@ from wellfix.llm.frames import (
     wrapped,
 )
 from wellfix.llm.words import NON_SPACE, Words
-from wellfix.operators.skew import spread_join
+from wellfix.operators.skew import HotKeys, spread_join
 
 Batches = Iterator[pa.RecordBatch]
 
+# A passage is long if it has over fifty words, or the bytes that fifty words usually take.
+LONG_WORDS, LONG_BYTES = 51, 250
+
+_TASK_BYTES = 1 << 19
 # No passage has more windows than a stretch, so a long document has many homes.
 _STRETCH = 1 << 15
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -54,7 +58,7 @@ _SPANS = "array<struct<start long, end long>>"
 
 
 def with_repeated_spans(
-    docs: DataFrame, min_bytes: int = 400, task_bytes: int = 1 << 19, min_words: int | None = None
+    docs: DataFrame, min_bytes: int = 400, task_bytes: int = _TASK_BYTES, min_words: int | None = None
 ) -> DataFrame:
     """Add `repeated_spans`: the maximal byte ranges covered by strings of `min_bytes` that also start elsewhere.
 
@@ -66,12 +70,30 @@ def with_repeated_spans(
     With `min_words`, the spans also cover every run of that many whole words that stands elsewhere
     byte for byte, however few bytes it has. Words lie between ASCII white space.
     """
+    hot = hot_row_keys(docs)
+    spans = _spans_by_key(docs, min_bytes, task_bytes, min_words, hot)
+    joined = spread_join(wrapped(docs, *row_key()), spans, ROW_KEY, "left", hot)
+    return unwrapped(joined.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array())), "repeated_spans")
+
+
+def with_long_passage_bytes(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add `n_passage_bytes` to rows with the `ROW_KEY` of `docs`: how much of that text lies in long repeated passages.
+
+    These are the spans of `with_repeated_spans` for `LONG_BYTES` and `LONG_WORDS`.
+    """
+    hot = hot_row_keys(docs)
+    spans = _spans_by_key(docs, LONG_BYTES, _TASK_BYTES, LONG_WORDS, hot)
+    size = "aggregate(repeated_spans, 0L, (size, span) -> size + span.end - span.start) AS n_passage_bytes"
+    return spread_join(rows, spans.selectExpr(*ROW_KEY, size), ROW_KEY, "left", hot).fillna({"n_passage_bytes": 0})
+
+
+def _spans_by_key(docs: DataFrame, min_bytes: int, task_bytes: int, min_words: int | None, hot: HotKeys) -> DataFrame:
+    """The `repeated_spans` of each `ROW_KEY` that has any."""
     if not 2 <= min_bytes <= _STRETCH or not 0 < task_bytes <= bwt.MAX_SYMBOLS // 4:
         raise ValueError(f"min_bytes must be from 2 to {_STRETCH}, and task_bytes from 1 to {bwt.MAX_SYMBOLS // 4}.")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be at least 1.")
     texts = docs.where(F.octet_length("text") >= min_bytes).select(*row_key(), F.col("text").cast("binary"))
-    hot = hot_row_keys(docs)
     with interim_storage(docs.sparkSession) as store:
         suspects = store(_suspects(texts, min_bytes, store))
         passages = _passages(spread_join(texts, suspects, ROW_KEY, hot=hot), min_bytes, task_bytes, store)
@@ -90,10 +112,7 @@ def with_repeated_spans(
             each = each.unionByName(_short_repeats(docs, min_bytes, min_words, store))
             runs = each.groupBy(*ROW_KEY).agg(F.expr("sort_array(collect_set(span)) AS runs"))
             spans = with_findings(runs, _merged, f"repeated_spans {_SPANS}", "runs")
-        spans = stored(spans.drop("runs").where("size(repeated_spans) > 0"))
-
-    joined = spread_join(wrapped(docs, *row_key()), spans, ROW_KEY, "left", hot)
-    return unwrapped(joined.withColumn("repeated_spans", F.coalesce("repeated_spans", F.array())), "repeated_spans")
+        return stored(spans.drop("runs").where("size(repeated_spans) > 0"))
 
 
 def with_remainder(docs: DataFrame, as_text: bool = True) -> DataFrame:
