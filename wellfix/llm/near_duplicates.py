@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wellfix.llm import tally
@@ -31,6 +31,7 @@ from wellfix.llm.arrays import (
 )
 from wellfix.llm.frames import (
     BATCH_BYTES,
+    Store,
     content_hash,
     interim_storage,
     map_partitions,
@@ -42,12 +43,15 @@ from wellfix.llm.frames import (
 )
 from wellfix.llm.words import NON_SPACE, Words
 from wellfix.operators.components import connected_components, with_component_totals
+from wellfix.operators.shaping import union_all
 from wellfix.operators.skew import HotKeys, spread_join, spread_pairs, top_per_key
 from wellfix.scratch import durable
 
 _ROUNDING = 1e-9
 _REMEMBERED_TEXTS = 200_000
 _SHINGLES_PER_STEP = 256
+# The shingles take more disk than the texts, so they are counted in turns that each free their shuffle.
+_COUNTING_TURNS = 2
 _VECTOR = """node binary, weight double, rarity double, shingles binary, weights binary,
     buckets array<long>, rarest array<struct<shingle long, max_partner double>>"""
 
@@ -137,7 +141,7 @@ def _classify(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame
     texts = members.groupBy("node").agg(*summary)
     count, size = texts.agg(F.count("*"), F.sum("size")).first()
     with interim_storage(docs.sparkSession) as store:
-        links = _links(store(_vectors(docs, count, size, likeness)), likeness.threshold)
+        links = _links(store(_vectors(docs, count, size, likeness, store)), likeness.threshold)
     placed = texts.join(connected_components(links), "node", "left")
     placed = durable(placed.withColumn("component", F.coalesce("component", "node")))
     keeper = "min(struct(doc_id IS NULL, doc_id, node)) AS keeper"
@@ -193,7 +197,19 @@ def _rarest(shingles: np.ndarray, weights: np.ndarray, holders: np.ndarray, thre
     return list(zip(shingles[order][possible].view(np.int64).tolist(), max_partner.tolist()))
 
 
-def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness) -> DataFrame:
+def _holder_counts(blocks: GroupedData, shards: int, width: int, turn: int) -> DataFrame:
+    """The answers that tell each block how many texts hold its shingles, from the shards whose turn it is."""
+
+    def count_shingles(block: pa.Table) -> pa.Table:
+        keys, counts = distinct_counts(_shingles(block, width)[0])
+        packets = tally.Packets(keys, shards).with_counts(counts).asked_by(block["block"][0].as_py()).table()
+        return packets.filter(packets["shard"].to_numpy() % _COUNTING_TURNS == turn)
+
+    packets = blocks.applyInArrow(count_shingles, f"{tally.KEY_COLUMNS}, {tally.COUNT_COLUMNS}, block long")
+    return tally.answered(packets)
+
+
+def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness, store: Store) -> DataFrame:
     """The weights and buckets of the distinct texts that can have a near duplicate at all.
 
     No text is more alike to another than the share of its weight that lies in shingles found
@@ -202,10 +218,6 @@ def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness)
     pieces = piece_count(docs.sparkSession, size, BATCH_BYTES)
     samples = likeness.bands * likeness.band_size
 
-    def count_shingles(block: pa.Table) -> pa.Table:
-        keys, counts = distinct_counts(_shingles(block, likeness.shingle_words)[0])
-        return tally.Packets(keys, pieces).with_counts(counts).asked_by(block["block"][0].as_py()).table()
-
     def sign(block: pa.Table, answers: pa.Table) -> pa.Table:
         shingles, counts, offsets = _shingles(block, likeness.shingle_words)
         totals = tally.totals_in(answers)
@@ -242,8 +254,9 @@ def _vectors(docs: DataFrame, texts: int, size: int | None, likeness: Likeness)
     words = map_partitions(docs.select(_node(), "text"), _distinct_words, "node binary, words binary")
     words = words.withColumn("block", F.pmod(F.xxhash64("node"), F.lit(pieces)))
     blocks = words.repartition("block").dropDuplicates(["block", "node"]).groupBy("block")
-    packets = blocks.applyInArrow(count_shingles, f"{tally.KEY_COLUMNS}, {tally.COUNT_COLUMNS}, block long")
-    return blocks.cogroup(tally.answered(packets).groupBy("block")).applyInArrow(sign, _VECTOR)
+    *earlier, last = (_holder_counts(blocks, pieces, likeness.shingle_words, turn) for turn in range(_COUNTING_TURNS))
+    answers = union_all([*map(store, earlier), last])
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(sign, _VECTOR)
 
 
 def _links(vectors: DataFrame, threshold: float) -> DataFrame:
