@@ -214,7 +214,7 @@ class SiteGrid:
         return needed.withColumn("extent", F.expr(_arc(_furthest_corner("site"))))
 
     def _level(self, level: int) -> DataFrame:
-        return self._parts.where(f"level = {level}").drop("level")
+        return self._divided[0].where(f"level = {level}").drop("level")
 
     def _query_sites(self, queries: DataFrame | None) -> DataFrame:
         if queries is None:
