@@ -1,9 +1,10 @@
 """The search for the wells nearest to field checks, near and far. All wells and checks are made up."""
 
 import numpy as np
+import pytest
 
 from tests import brute_force
-from tests.support import assert_rows, shuffle_sizes, write_tables
+from tests.support import assert_rows, final_plan, shuffle_sizes, write_tables
 from wellfix.operators.skew import HOT_KEY_ROWS
 from wellfix.plans.proximity import nearest_wells
 
@@ -26,3 +27,39 @@ def test_checks_near_and_far_move_few_bytes_each(spark, configure, tmp_path):
     expected = [(check, rank + 1, f"042{well:07d}") for (check, rank), well in np.ndenumerate(nearest)]
     assert_rows([row[:3] for row in found], expected)
     assert 0 < sum(moved) < 300 * (len(wells) + len(checks))
+
+
+def write_places(folder, wells, checks):
+    return write_tables(
+        folder,
+        occ_headers=[
+            {"record_id": i, "api": f"042{i:07d}", "sh_lon": lon, "sh_lat": lat} for i, (lon, lat) in enumerate(wells)
+        ],
+        field_checks=[{"check_id": i, "geom_wkt": f"POINT({lon} {lat})"} for i, (lon, lat) in enumerate(checks)],
+    )
+
+
+def test_pairs_of_checks_and_wells_are_shuffled_once(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    wells, checks = np.split(np.random.default_rng(0).uniform([-99, 35], [-98, 36], (12_000, 2)), [2000])
+    folder = write_places(tmp_path, wells, checks)
+    moved = shuffle_sizes(spark, lambda: nearest_wells(spark, folder).collect())
+    # A shuffle of all pairs takes over 20 bytes for each, and no other comes close to that.
+    assert sum(size > 20 * 3 * len(checks) for size in moved) == 1
+
+
+def test_the_checks_are_not_broadcast(spark, tmp_path):
+    wells, checks = np.random.default_rng(0).uniform([-99, 35], [-98, 36], (2, 50, 2))
+    assert "Broadcast" not in final_plan(nearest_wells(spark, write_places(tmp_path, wells, checks)))
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_wells_that_share_a_place_rank_by_number_among_lone_ones(splitting_spark, tmp_path, count):
+    random = np.random.default_rng(0)
+    places = random.uniform([-99, 35], [-98, 36], (80, 2))
+    wells = random.permutation(np.repeat(places, [60, *[1, 1, 2, 3, 5] * 15, 1, 1, 1, 1], axis=0))
+    checks = np.concatenate([places + 1e-3, random.normal(places[0], 1e-4, (50, 2)), np.tile(places[3], (50, 1))])
+    metres = brute_force.distances(checks, wells)
+    nearest = np.argsort(metres, kind="stable")[:, :count]
+    expected = [(i, rank + 1, f"042{well:07d}", metres[i, well], False) for (i, rank), well in np.ndenumerate(nearest)]
+    assert_rows(nearest_wells(splitting_spark, write_places(tmp_path, wells, checks), count=count), expected, 1e-4)

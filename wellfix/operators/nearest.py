@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wellfix.operators.box_tree import Boxes, BoxTree
 from wellfix.operators.skew import HotKeys, hot_key_rows
@@ -35,11 +36,12 @@ def nearest_candidates(
     """`by`, a `query`, a `site` and its `weight`, for at least the sites of each query's `count` nearest rows in reach.
 
     Both tables have distinct rows of `by`, `lon` and `lat`. The sites also have a `weight`, and are read
-    several times.
+    several times. Any further columns of theirs are returned too.
     """
     spark, group = sites.sparkSession, F.xxhash64(F.lit(0), *by).alias("_group")
     ship_library(spark)
-    sites = sites.select(group, "lon", "lat", "weight")
+    carried = sites.drop(*by, "lon", "lat").schema
+    sites = sites.select(group, "lon", "lat", *carried.names)
     queries = queries.select(*by, group, "lon", "lat", F.lit(reach_m).alias("reach"))
     sites, queries = _in_blocks(sites, queries, count)
 
@@ -47,7 +49,7 @@ def nearest_candidates(
     hot = HotKeys.find(queries, ["_block"], 4 * hot_key_rows(spark))
     queries = queries.withColumn("_slice", hot.salt(queries))
     sites = sites.withColumn("_slice", F.explode(F.sequence(F.lit(0), hot.slice_count() - 1)))
-    columns = queries.selectExpr(*by, "lon", "lat", "0d AS site_lon", "0d AS site_lat", "0L AS weight").schema
+    columns = StructType([*queries.selectExpr(*by, "lon", "lat", "0d AS site_lon", "0d AS site_lat").schema, *carried])
     no_pairs = to_arrow_schema(columns).empty_table()
 
     def search(asking: pa.Table, block: pa.Table) -> pa.Table:
@@ -55,12 +57,13 @@ def nearest_candidates(
             return no_pairs
         pairs = BoxTree(Boxes.of(block)).candidates(Boxes.of(asking), asking["reach"].to_numpy().copy(), count)
         query, site = map(np.concatenate, zip(*pairs))
-        asked, found = asking.select([*by, "lon", "lat"]).take(query), block.select(["lon", "lat", "weight"]).take(site)
+        asked = asking.select([*by, "lon", "lat"]).take(query)
+        found = block.select(["lon", "lat", *carried.names]).take(site)
         return pa.table([*asked.columns, *found.columns], names=columns.names)
 
     paired = queries.groupBy("_block", "_slice").cogroup(sites.groupBy("_block", "_slice"))
     return paired.applyInArrow(search, columns.toNullable()).selectExpr(
-        *by, "struct(lon, lat) AS query", "struct(site_lon AS lon, site_lat AS lat) AS site", "weight"
+        *by, "struct(lon, lat) AS query", "struct(site_lon AS lon, site_lat AS lat) AS site", *carried.names
     )
 
 
@@ -107,6 +110,7 @@ def _patches(placed: DataFrame, patch_sites: int) -> pa.Table:
         values = [patches.group, *patches.degrees, patches.weight, own, *patches.low, *patches.high]
         return pa.table(values, names=["_group", "lon", "lat", "weight", "_block", *_CORNERS])
 
+    placed = placed.select("_group", "lon", "lat", "weight", "_block")
     columns = placed.withColumns({name: F.lit(0.0) for name in _CORNERS}).schema.toNullable()
     return placed.groupBy("_block").applyInArrow(outline, columns).toArrow()
 

@@ -39,8 +39,9 @@ def with_place(rows: DataFrame, name: str = "place") -> DataFrame:
     return rows.withColumn(name, F.expr("struct(geom.lon, geom.lat)"))
 
 
-def _places(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*by, "geom.lon", "geom.lat").agg(F.expr("count(*) AS weight"))
+def _places(rows: DataFrame, by: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    least = (F.min(name).alias(name) for name in carried)
+    return rows.groupBy(*by, "geom.lon", "geom.lat").agg(F.expr("count(*) AS weight"), *least)
 
 
 def _sites(places: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -92,11 +93,11 @@ class SiteGrid:
     def __init__(self, rows: DataFrame, radius_m: float | None = None, by: Sequence[str] = ()):
         self._by, self._radius = list(by), radius_m
         self._top = _WORLD_M if radius_m is None else 8 * (float(radius_m) + SLACK_M)
-        self._places = _places(rows, by)
+        self._rows = rows
 
     @cached_property
     def _sites(self) -> DataFrame:
-        return durable(_sites(self._places, self._by, "site"))
+        return durable(_sites(_places(self._rows, self._by), self._by, "site"))
 
     @property
     def _depth(self) -> int:
@@ -117,13 +118,27 @@ class SiteGrid:
         found = self.within(queries, whole_if=f"to_all <= {self._radius}")
         return found.groupBy(*self._by, "place").agg(F.sum("weight").alias("weight"))
 
-    def nearest(self, queries: DataFrame, count: int) -> DataFrame:
-        """The sites of each query's `count` nearest rows, and any that tie with the last of them."""
+    def nearest(self, queries: DataFrame, count: int, members: DataFrame | None = None) -> DataFrame:
+        """The sites of each query's `count` nearest rows, and any that tie with the last of them.
+
+        With `members`, these rows take the place of their sites, each with a weight of 1. They must be
+        the grid's own rows, `count` of each site or all if it has fewer, with `by`, their place as `found`
+        and any other columns of theirs that are wanted.
+        """
         reach = math.inf if self._radius is None else self._radius + SLACK_M
-        candidates = nearest_candidates(durable(self._places), _places(queries, self._by), self._by, count, reach)
+        keys = [*self._by, "found"]
+        carried = [] if members is None else members.drop(*keys).columns
+        sites = durable(_places(self._rows, self._by, carried))
+        candidates = nearest_candidates(sites, _places(queries, self._by), self._by, count, reach)
+        measured = self._measure([candidates], carried)
+        if members is not None:
+            # A row that is alone at its site came through the search, so only shared sites need a join.
+            measured = durable(measured)
+            shared = spread_join(measured.where("weight > 1").drop(*carried), members, keys)
+            measured = measured.where("weight = 1").unionByName(shared.withColumn("weight", F.lit(1)))
         of_place = Window.partitionBy(*self._by, "place")
         nearer = F.sum("weight").over(of_place) - F.sum("weight").over(of_place.orderBy(F.desc("distance_m")))
-        ranked = self._measure([candidates]).withColumn("_nearer", nearer)
+        ranked = measured.withColumn("_nearer", nearer)
         return ranked.where(f"_nearer < {count}").drop("_nearer")
 
     def diameters(self) -> DataFrame:
@@ -247,9 +262,9 @@ class SiteGrid:
         parts = spread_join(frontier.withColumnRenamed("cell", "parent"), self._level(level), ["parent"])
         return parts.where(f"{_TO_BOX} <= reach")
 
-    def _measure(self, candidates: Sequence[DataFrame]) -> DataFrame:
+    def _measure(self, candidates: Sequence[DataFrame], carried: Sequence[str] = ()) -> DataFrame:
         columns = [*self._by, "struct(query.lon, query.lat) AS place", "struct(site.lon, site.lat) AS found", "weight"]
-        pairs = union_all(part.selectExpr(*columns) for part in candidates)
+        pairs = union_all(part.selectExpr(*columns, *carried) for part in candidates)
         measured = with_distances(computed_once(pairs, "found"), distance_m=("place", "found"))
         return measured if self._radius is None else measured.where(f"distance_m <= {self._radius}d")
 

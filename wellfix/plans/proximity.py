@@ -72,9 +72,11 @@ def nearest_wells(spark: SparkSession, data_dir: str, *, count: int = 3) -> Data
 
     # Wells in one place tie, so only those with the smallest numbers can be among the nearest.
     at_sites = top_per_key(with_place(wells, "found").select("found", "uwi_10"), ["found"], ["uwi_10"], count, "tie")
-    candidates = spread_join(durable(SiteGrid(wells).nearest(checks, count)), at_sites, ["found"])
+    # Both rankings leave their rows sorted for a merge. Spark judges a checkpoint's size by the compressed
+    # files behind it, and would else broadcast all wells and checks at many times its limit.
+    candidates = SiteGrid(wells).nearest(checks, count, members=at_sites.drop("tie").hint("merge"))
     nearest = top_per_key(candidates, ["place"], ["distance_m", "uwi_10"], count, "neighbor_rank")
-    return spread_join(checks, nearest, ["place"]).selectExpr(
+    return spread_join(checks, nearest.hint("merge"), ["place"]).selectExpr(
         "check_id", "neighbor_rank", "uwi_10", "distance_m", "uwi_10 <=> named AS is_named"
     )
 
