@@ -1,8 +1,10 @@
 """What following a folder of many files asks of the cluster. All reports are made up."""
 
-from tests.test_feeds import deliveries
+from tests.support import assert_rows, write_tables
+from tests.test_feeds import NOON, deliveries
+from wellfix.plans.ingest import bronze_sp_load
 from wellfix.sources.dataset import SCHEMAS
-from wellfix.streaming.loads import ReportArrivals
+from wellfix.streaming.loads import ReportArrivals, incremental_csv_load
 
 
 def test_a_batch_of_many_files_takes_no_task_for_each(spark, warehouse):
@@ -15,3 +17,48 @@ def test_a_batch_of_many_files_takes_no_task_for_each(spark, warehouse):
     stages = [tracker.getStageInfo(stage) for it in jobs for stage in it.stageIds]
     assert max(stage.numTasks for stage in stages if stage) < 60
     assert job.loader.ledger.read().count() == 120
+
+
+def test_small_files_share_a_task_unless_the_user_sets_an_open_cost(spark, warehouse, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.minPartitionNum": "1"})
+    folder, sent = ReportArrivals(warehouse).folder, deliveries(*(f"API\n{number}" for number in range(40)))
+    folder.land(spark.createDataFrame(sent, SCHEMAS["sp_files"]), "first")
+    files_by_task = []
+
+    def count_files(contents, batch_id=None):
+        files_by_task.append(contents.rdd.glom().map(len).collect())
+
+    count_files(folder.contents("first"))
+    writer = folder.stream().writeStream.foreachBatch(count_files).trigger(availableNow=True)
+    writer.start(checkpointLocation=warehouse.folder("checkpoints")).awaitTermination()
+    configure({"spark.sql.files.openCostInBytes": "1m"})
+    count_files(folder.contents("first"))
+    assert files_by_task == [[40], [40], [8] * 5]
+
+
+def test_deliveries_with_nulls_copies_or_no_records_are_accounted_for(spark, tmp_path):
+    located = "API,Latitude,Longitude\n007,1,2\n"
+    sent = [
+        (1, "twice.csv", located),
+        (1, "twice.csv", located),
+        (2, "twice.csv", "API\nlater"),
+        (3, "same_text.csv", located),
+        (4, None, "API\nnameless"),
+        (5, "null.csv", None),
+        (6, "empty.csv", ""),
+        (7, "header.csv", "API\r\n"),
+        (None, "no_id.csv", "API\nwithout id"),
+    ]
+    rows = [{"file_id": i, "file_name": name, "landed_at": NOON, "csv_text": text} for i, name, text in sent]
+    data_dir = write_tables(tmp_path, sp_files=rows)
+    stored = [("twice.csv", "007"), ("twice.csv", "007"), ("same_text.csv", "007"), (None, "nameless")]
+    assert_rows(bronze_sp_load(spark, data_dir).select("file_name", "api"), stored)
+    accounts = [
+        ("twice.csv", 1, 1, 1, 1),
+        ("same_text.csv", 3, 1, 1, 0),
+        (None, 4, 0, 0, 0),
+        ("empty.csv", 6, 0, 0, 0),
+        ("header.csv", 7, 0, 0, 0),
+        ("no_id.csv", None, 0, 0, 1),
+    ]
+    assert_rows(incremental_csv_load(spark, data_dir, waves=1), accounts)

@@ -104,9 +104,10 @@ class DeliveryFolder:
         return self.spark.read.schema(self._MANIFEST).parquet(*(f"{self._manifest}/{drop}" for drop in drops))
 
     def contents(self, drop: str) -> DataFrame:
-        """`content_id` and `csv_text` of a drop's files."""
-        with files.listing_many_folders(self.spark):
-            return _contents(self.spark.read, f"{self._files}/{drop}")
+        """`content_id` and `csv_text` of a drop's files, in a session of their own."""
+        session = files.small_files_session(self.spark)
+        with files.listing_many_folders(session):
+            return _contents(session.read, f"{self._files}/{drop}")
 
     def read(self, drop: str) -> DataFrame:
         """The deliveries of a drop."""

@@ -13,6 +13,9 @@ from wellfix.session import shuffle_partitions, temporary_settings
 
 # By default a file stream skips, without a word, any file that is a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
+# By default Spark adds 4 MB for each file when it fills a task, so a task of 128 MB gets 32 files however
+# small they are. With this it gets up to 2,048.
+_MANY_FILES_PER_TASK = {"spark.sql.files.openCostInBytes": "64k"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -127,15 +130,26 @@ def listing_many_folders(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, listing_settings(spark))
 
 
-def listing_session(spark: SparkSession) -> SparkSession:
-    """A copy of the session that keeps `listing_settings`, in which to open a stream of many files.
+def small_files_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose file sources give each task many small files, unless an open cost is set.
 
-    A stream looks up each batch's files long after it has started, with the settings that the session
-    which opened it has by then. By default that takes a task for each file.
+    A scan is cut into tasks only when it runs, by the settings of the session that opened it.
     """
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in (spark.conf.getAll | listing_settings(spark)).items():
+    for key, value in (_MANY_FILES_PER_TASK | spark.conf.getAll).items():
         if inherited.get(key) != value:
             session.conf.set(key, value)
     return session
+
+
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A `small_files_session` that keeps `listing_settings`, in which to open a stream of many files.
+
+    A stream looks up each batch's files long after it has started, with the settings that the session
+    which opened it has by then. By default that takes a task for each file.
+    """
+    session = small_files_session(spark)
+    for key, value in listing_settings(spark).items():
+        session.conf.set(key, value)
+    return session
