@@ -1,6 +1,8 @@
 """What following a folder of many files asks of the cluster. All reports are made up."""
 
-from tests.support import assert_rows, write_tables
+from pyspark.sql import functions as F
+
+from tests.support import assert_rows, final_plan, write_tables
 from tests.test_feeds import NOON, deliveries
 from wellfix.plans.ingest import bronze_sp_load
 from wellfix.sources.dataset import SCHEMAS
@@ -62,3 +64,19 @@ def test_deliveries_with_nulls_copies_or_no_records_are_accounted_for(spark, tmp
         ("no_id.csv", None, 0, 0, 1),
     ]
     assert_rows(incremental_csv_load(spark, data_dir, waves=1), accounts)
+
+
+def test_reports_are_read_as_plain_bytes_even_where_text_output_is_compressed(spark, warehouse, configure):
+    configure({"mapreduce.output.fileoutputformat.compress": "true"})
+    folder = ReportArrivals(warehouse).folder
+    sent = spark.createDataFrame(deliveries("", "\n", "\ufeffAPI\r", "API\n\0é🛢"), SCHEMAS["sp_files"])
+    folder.land(sent, "first")
+    assert_rows(folder.read("first"), sent.collect())
+    assert "FileScan binaryFile" in final_plan(folder.contents("first"))
+
+
+def test_a_report_that_breaks_off_within_a_character_is_read_back_whole(spark, warehouse):
+    # The broken text is made up for the test: it ends in the first byte of a two-byte character.
+    folder, whole = ReportArrivals(warehouse).folder, spark.createDataFrame(deliveries("API\n1"), SCHEMAS["sp_files"])
+    folder.land(whole.withColumn("csv_text", F.expr("concat(csv_text, string(X'C3'))")), "first")
+    assert_rows(folder.read("first").selectExpr("binary(csv_text)"), [(b"API\n1\xc3",)])

@@ -19,6 +19,8 @@ from wellfix.sources.warehouse import Warehouse
 ARRIVAL_ORDER = ["landed_at", "file_id"]
 DELIVERY_COLUMNS = ["file_id", "file_name", "landed_at"]
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 _WITHIN_QUOTES = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_WITHIN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
@@ -91,7 +93,7 @@ class DeliveryFolder:
         listing.write.parquet(f"{self._manifest}/{drop}", "overwrite")
         distinct = identified.repartition(shuffle_partitions(self.spark), "content_id").dropDuplicates(["content_id"])
         writer = distinct.select(F.spark_partition_id().alias("shelf"), "csv_text").write.mode("overwrite")
-        writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=1)
+        writer = writer.options(partitionOverwriteMode="static", maxRecordsPerFile=1, compression="none")
         writer.partitionBy("shelf").text(f"{self._files}/{drop}")
 
     def drops(self) -> list[str]:
@@ -130,8 +132,10 @@ def _content_id(drop: Column) -> Column:
 
 
 def _contents(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    # Spark's whole-text reader copies the Hadoop configuration for each file, which costs more than reading a report.
+    landed = reader.load(path, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
     # The text writer ends every file with a line feed of its own.
-    texts = reader.text(path, wholetext=True, recursiveFileLookup=True).selectExpr(
-        "split_part(_metadata.file_path, '/', -3) AS drop", "left(value, length(value) - 1) AS csv_text"
+    texts = landed.selectExpr(
+        "split_part(path, '/', -3) AS drop", "string(substring(content, 1, length(content) - 1)) AS csv_text"
     )
     return texts.select(_content_id(F.col("drop")).alias("content_id"), "csv_text")
