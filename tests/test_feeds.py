@@ -19,7 +19,7 @@ from wellfix.sources.dataset import SCHEMAS
 from wellfix.sources.exports import read_documents
 from wellfix.sources.json_text import feed_records, with_json_object
 from wellfix.sources.landing import read_with_inferred_types, write_landings
-from wellfix.sources.records import column_names, field_name
+from wellfix.sources.records import column_names, field_name, field_names
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -184,6 +184,21 @@ def test_many_deliveries_land_as_files_in_few_folders(spark, warehouse):
     assert_rows(folder.read("first"), [tuple(row.values()) for row in sent])
 
 
+def test_field_names_come_once_each_by_first_appearance(spark):
+    rows = [(3, ["b", "a", "b"]), (3, ["b", "a", "b"]), (1, ["z", "", "a"]), (2, None), (2, []), (None, ["y", "B"])]
+    records = spark.createDataFrame(rows, "line_id long, names array<string>")
+    assert field_names(records) == ["b", "y", "z", "", "B", "a"]
+    assert field_names(records, ["line_id"]) == ["y", "B", "z", "", "a", "b"]
+    assert field_names(records.where("line_id = 2")) == []
+
+
+def test_member_names_are_found_without_sorting_the_members_of_all_records(spark):
+    assert field_names(spark.range(100).selectExpr("array('b', string(id % 2)) AS names")) == ["b", "0", "1"]
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "posexplode" in plan and "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_names_that_spark_would_confuse_get_stable_columns_of_their_own():
     first = column_names(["API", "api", "file_name", ""], ["file_name"])
     assert first["API"] == "API" and len({"file_name", *map(str.lower, first.values())}) == 5

@@ -21,10 +21,12 @@ _FEW_COLUMNS = 64
 
 def field_names(records: DataFrame, order: Sequence[str] = ()) -> list[str]:
     """Every name in `names`, by its first appearance in `order` and then by its position."""
+    # Spark finds the least number by hashing, but the least struct only by sorting every field of every record.
+    appearance = F.struct(*order, "position") if order else F.col("position")
     first_seen = (
         records.selectExpr(*order, "posexplode(names) AS (position, name)")
         .groupBy("name")
-        .agg(F.min(F.struct(*order, "position")).alias("first_seen"))
+        .agg(F.min(appearance).alias("first_seen"))
     )
     return [row.name for row in first_seen.orderBy("first_seen", "name").select("name").collect()]
 
